@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.categories import by_interval
 from creditloom.functions.numbers import finite
 from creditloom.operators.information import MISSING_CLASS_COUNT
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.ranking import running_totals
-from creditloom.operators.relational import broadcast_if_small
 from creditloom.sources.scratch import checkpoint
 from creditloom.sources.tables import literal_table
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from creditloom.functions.numbers import finite, is_finite
 from creditloom.operators.relational import all_of
 
+MAX_MISSING_PERCENT = 95
+
 
 def columns_like(
     df: DataFrame, suffix: str = "", of_type: type | tuple[type, ...] = DataType
@@ -33,6 +35,20 @@ def drop_invalid(df: DataFrame, columns: Sequence[str], zero: bool = False) -> D
     return valid.where(all_of(F.col(name) != 0 for name in columns)) if zero else valid
 
 
+def is_dense_enough(filled: Column, rows: Column) -> Column:
+    """Whether a feature with so many values is worth keeping; exactly at the limit it is."""
+    return 100 * (rows - filled) <= MAX_MISSING_PERCENT * rows
+
+
+def drop_sparse(df: DataFrame) -> DataFrame:
+    """Drop the columns of a numeric table that are nearly always missing."""
+    values = ", ".join(f"double(`{name}`)" for name in df.columns)
+    cells = df.selectExpr(f"posexplode(array({values})) AS (position, value)")
+    dense = is_dense_enough(F.count(finite("value")), F.count("*")).alias("dense")
+    sparse = cells.groupBy("position").agg(dense).where("NOT dense").collect()
+    return df.drop(*[df.columns[row.position] for row in sparse])
+
+
 def require_numeric(df: DataFrame) -> None:
     """Raise if a table that is meant for a model still has columns of another type."""
     numeric = columns_like(df, of_type=NumericType)

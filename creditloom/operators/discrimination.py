@@ -17,9 +17,10 @@ from creditloom.functions.numbers import (
     ratio,
     sum_or_zero,
 )
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.quantiles import bin_edges, bin_number, quantiles_of_counts
 from creditloom.operators.ranking import ranked, running_totals
-from creditloom.operators.relational import broadcast_if_small, in_segments, join_groups
+from creditloom.operators.relational import in_segments, join_groups
 from creditloom.sources.scratch import checkpoint
 
 LOG_LOSS_MARGIN = 1e-15
@@ -176,7 +177,7 @@ def cutoff_summary(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
         "best_gap": F.max(ratio(hits, "bads_total") - ratio("false_positives", "goods_total")),
         "balanced_cutoff": F.max_by(threshold, F.struct(-imbalance, threshold)),
         "roc_auc": _auc(),
-        "average_precision": F.sum(recall_step * precision),
+        "average_precision": _average_precision(),
         "pr_area": F.sum(recall_step * (precision + earlier_precision) / 2),
     }
     both_classes = F.max(pairs) > 0
@@ -266,12 +267,34 @@ def confusion(df: DataFrame, label: str, scores: Sequence[str], share: float = 0
             sum_or_zero(F.when(flagged, goods)).alias("false_positives"),
             sum_or_zero(F.when(~flagged, bads)).alias("false_negatives"),
             sum_or_zero(F.when(~flagged, goods)).alias("true_negatives"),
-            log_loss_of_levels().alias("log_loss"),
+            _log_loss().alias("log_loss"),
         )
     )
 
 
-def log_loss_of_levels() -> Column:
+def fit_measures(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of `score_levels`: `auc`, `log_loss`, `average_precision` and `macro_f1`.
+
+    The last is the mean F1 of both classes when scores above one half are flagged.
+    """
+    flagged, bads = F.col("score") > 0.5, F.col("bads")
+    goods = F.col("rows") - bads
+    wrong = F.sum(F.when(flagged, goods).otherwise(bads))
+    rights = [2 * sum_or_zero(F.when(flagged, bads)), 2 * sum_or_zero(F.when(~flagged, goods))]
+    bad_f1, good_f1 = (F.coalesce(ratio(right, right + wrong), F.lit(0)) for right in rights)
+    return (
+        _thresholds(levels, by)
+        .groupBy(*by)
+        .agg(
+            _auc().alias("auc"),
+            _log_loss().alias("log_loss"),
+            _average_precision().alias("average_precision"),
+            ((bad_f1 + good_f1) / 2).alias("macro_f1"),
+        )
+    )
+
+
+def _log_loss() -> Column:
     """Aggregate over `score_levels`: the mean binary cross-entropy."""
     probability = clip_probability("score", LOG_LOSS_MARGIN)
     bads, goods = F.col("bads"), F.col("rows") - F.col("bads")
@@ -296,6 +319,12 @@ def _auc() -> Column:
     return F.try_divide(F.sum(goods * outranked_by), F.sum("bads").cast("double") * F.sum(goods))
 
 
+def _average_precision() -> Column:
+    """Aggregate over `_thresholds`: the precision at each bad's own score, on average."""
+    precision = F.col("true_positives") / F.col("rows_upto")
+    return F.try_divide(F.sum(F.col("bads") * precision), F.sum("bads"))
+
+
 def _exact_product(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The product of two counts, which can exceed 64 bits."""
     return as_column(first).cast("decimal(18,0)") * as_column(second).cast("decimal(18,0)")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.discrimination import gini_of_levels, score_levels, stack_scores
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.quantiles import bin_edges, bin_number
-from creditloom.operators.relational import broadcast_if_small, join_groups
+from creditloom.operators.relational import join_groups
 from creditloom.sources.scratch import checkpoint
 
 # Added to both counts of a group that lacks a class, to keep its logarithm finite.
@@ -24,6 +25,9 @@ def feature_power(
 ) -> DataFrame:
     """Per `feature` and segment: `cases`, non-empty quantile `bins`, their `iv` and the `gini`.
 
+    `gini` ranks by the raw value and keeps its sign. `woe_gini` ranks by the bins' weight of
+    evidence, and so also credits a feature whose risk does not rise or fall steadily.
+
     Each segment is cut at its own quantiles, unless `edges_from`, an expression over the segment
     column, names another segment whose edges it borrows.
     """
@@ -42,23 +46,25 @@ def feature_power(
         .agg(F.sum("bads").alias("bads"), F.sum(F.col("rows") - F.col("bads")).alias("goods"))
     )
     return join_groups(gini_of_levels(levels, by), information_value(binned, by), by).select(
-        *by, "cases", "bins", "iv", "gini"
+        *by, "cases", "bins", "iv", "gini", "woe_gini"
     )
 
 
 def information_value(binned: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of `bins` and the `iv` of each group, from `bads` and `goods` per bin."""
-    group = Window.partitionBy(*by)
-    extra = F.when((F.col("bads") == 0) | (F.col("goods") == 0), MISSING_CLASS_COUNT).otherwise(0)
-    shares = binned.select(
-        *by,
-        *[
-            F.try_divide(F.col(name) + extra, F.sum(name).over(group)).alias(name)
-            for name in ("bads", "goods")
-        ],
-    )
-    bads, goods = F.col("bads"), F.col("goods")
-    return shares.groupBy(*by).agg(
-        F.count("*").cast("int").alias("bins"),
-        F.sum((bads - goods) * F.log(bads / goods)).alias("iv"),
+    """Each group's number of `bins`, `iv` and `woe_gini`, from `bads` and `goods` per bin."""
+    bads, goods, group = F.col("bads"), F.col("goods"), Window.partitionBy(*by)
+    extra = F.when((bads == 0) | (goods == 0), MISSING_CLASS_COUNT).otherwise(0)
+    bad_share, good_share = (F.try_divide(n + extra, F.sum(n).over(group)) for n in (bads, goods))
+    weighed = binned.withColumns({"woe": F.log(bad_share / good_share), "gap": bad_share - good_share})
+    # Goods in bins of equal weight are in both sums, and so cancel.
+    safer, riskier = (F.sum(goods).over(group.orderBy(way("woe"))) for way in (F.asc, F.desc))
+    pairs = F.sum(bads).cast("double") * F.sum(goods)
+    return (
+        weighed.withColumn("lead", (safer - riskier).cast("double"))
+        .groupBy(*by)
+        .agg(
+            F.count("*").cast("int").alias("bins"),
+            F.sum(F.col("gap") * F.col("woe")).alias("iv"),
+            F.try_divide(F.sum(bads * F.col("lead")), pairs).alias("woe_gini"),
+        )
     )

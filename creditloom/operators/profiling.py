@@ -1,17 +1,19 @@
 """Describing a table: column profiles, frequencies, fill rates and correlations."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from creditloom.functions.numbers import finite, ratio
+from creditloom.functions.numbers import count_or_null, finite, ratio, sum_or_zero
 from creditloom.operators.cleaning import columns_like, nullify
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.operators.relational import join_groups, top_rows, union_all
 from creditloom.operators.summaries import deviation
 from creditloom.sources.scratch import checkpoint
+from creditloom.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _PROFILE_TYPES = {
@@ -70,58 +72,50 @@ def fill_rates(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair, each over the rows where both are finite."""
-
-    def pair(first: str, second: str) -> Column:
-        # Both orders of a pair use the same aggregates, which Spark then computes once.
-        a, b = sorted([first, second])
-        scale = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
-        return F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.regr_count(a, b).alias("cases"),
-            F.try_divide(F.regr_sxy(a, b), scale).alias("correlation"),
-        )
-
+    # A row per pair keeps the aggregate narrow enough for code generation.
+    pairs = list(combinations_with_replacement(columns, 2))
+    sides = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
     values = df.select(*[finite(name).cast("double").alias(name) for name in columns])
-    pairs = F.array(*[pair(first, second) for first in columns for second in columns])
-    return values.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    long = values.selectExpr(f"stack({len(pairs)}, {sides}) AS (pair, a, b)").dropna()
+    scale = F.sqrt(F.var_pop("a") * F.var_pop("b"))
+    measured = long.groupBy("pair").agg(
+        F.count("*").alias("cases"), F.try_divide(F.covar_pop("a", "b"), scale).alias("correlation")
+    )
+    both_orders = {(n, *order) for n, pair in enumerate(pairs) for order in (pair, pair[::-1])}
+    names = literal_table(df.sparkSession, sorted(both_orders), "pair int, column_a string, column_b string")
+    return names.join(measured, "pair", "left").fillna(0, "cases").drop("pair")
 
 
 def _profile_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    values = df.select(*by, *[finite(name).cast("double").alias(name) for name in columns])
-    moments = _per_column(
-        values, columns, by, "number", mean=F.avg, deviation=deviation, minimum=F.min, maximum=F.max
-    )
     keys = [*by, "column_name"]
+    values = df.select(*by, *[finite(name).cast("double").alias(name) for name in columns])
     long = values.unpivot(list(by), list(columns), "column_name", "_value")
+    moments = long.groupBy(*keys).agg(
+        F.lit("number").alias("kind"),
+        F.count("_value").alias("filled"),
+        F.count_if(F.isnull("_value")).alias("missing"),
+        F.avg("_value").alias("mean"),
+        deviation("_value").alias("deviation"),
+        F.min("_value").alias("minimum"),
+        F.max("_value").alias("maximum"),
+    )
     return join_groups(moments, exact_quantiles(long, "_value", QUARTILES, keys), keys, "left")
 
 
 def _profile_texts(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     keys = [*by, "column_name"]
-    long = df.unpivot(list(by), list(columns), "column_name", "_value").dropna(subset="_value")
-    levels = long.groupBy(*keys, "_value").count()
-    modes = levels.groupBy(*keys).agg(
-        F.count("*").alias("distinct_values"),
-        F.min(F.struct(-F.col("count"), "_value"))["_value"].alias("top_value"),
-        F.max("count").alias("top_count"),
-    )
-    return join_groups(_per_column(df, columns, by, "text"), modes, keys, "left")
-
-
-def _per_column(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], kind: str, **statistics
-) -> DataFrame:
-    """Counts and mergeable statistics of many columns from one aggregation, a row for each."""
-    described = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("kind"),
-            F.count(name).alias("filled"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            *[statistic(name).alias(label) for label, statistic in statistics.items()],
+    long = df.unpivot(list(by), list(columns), "column_name", "_value")
+    known, count = F.col("_value").isNotNull(), F.col("count")
+    return (
+        long.groupBy(*keys, "_value")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.lit("text").alias("kind"),
+            sum_or_zero(F.when(known, count)).alias("filled"),
+            sum_or_zero(F.when(~known, count)).alias("missing"),
+            count_or_null(known).alias("distinct_values"),
+            F.min(F.when(known, F.struct(-count, "_value")))["_value"].alias("top_value"),
+            F.max(F.when(known, count)).alias("top_count"),
         )
-        for name in columns
-    ]
-    wide = df.groupBy(*by).agg(F.array(*described).alias("_columns"))
-    return wide.select(*by, F.inline("_columns"))
+    )

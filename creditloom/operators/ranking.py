@@ -31,7 +31,7 @@ def running_totals(
 
     within = _up_to_row([SLICE, *by], order)
     local = sliced.withColumns({f"{name}_upto": F.sum(name).over(within) for name in weights})
-    placed = join_groups(local, slice_offsets(sliced, weights, by), [SLICE, *by])
+    placed = join_groups(local, slice_offsets(sliced, weights, by).drop(*weights), [SLICE, *by])
     return placed.withColumns(
         {f"{name}_upto": F.col(f"{name}_before") + F.col(f"{name}_upto") for name in weights}
     ).drop(SLICE, *[f"{name}_before" for name in weights])

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_of
+from creditloom.operators.lookup import Lookup, broadcast_if_small
 from creditloom.sources.scratch import checkpoint
 
-BROADCAST_ROWS = 1_000_000
-
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
@@ -23,12 +22,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is small; else joins shuffle it."""
-    df = checkpoint(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
@@ -60,6 +53,13 @@ def attach(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     return reduce(lambda wide, block: wide.join(block, key, "left"), blocks, base)
 
 
+def override(base: DataFrame, corrections: DataFrame, key: str, column: str) -> DataFrame:
+    """Replace a column's value wherever a table with one row per key has a corrected one."""
+    patch = corrections.select(key, F.col(column).alias("_corrected")).dropna()
+    patched = base.join(patch, key, "left").withColumn(column, F.coalesce("_corrected", column))
+    return patched.select(*base.columns)
+
+
 def require_unique(df: DataFrame, key: str) -> None:
     """Raise if a key occurs in more than one row."""
     repeated = df.groupBy(key).count().where(F.col("count") > 1).first()
@@ -111,20 +111,17 @@ def to_wide(
     )
 
 
-def history_before(
-    cases: DataFrame, events: DataFrame, key: str, event_time: str, inclusive: bool
-) -> DataFrame:
+def history_before(cases: Lookup, events: DataFrame, event_time: str, inclusive: bool) -> DataFrame:
     """Pair each case with its key's events up to the midnight that starts `decision_date`."""
     cutoff = F.col("decision_date").cast(events.schema[event_time].dataType)
     known = F.col(event_time) <= cutoff if inclusive else F.col(event_time) < cutoff
-    return events.join(cases, key).where(known)
+    return cases.join_to(events).where(known)
 
 
 def score_for_month(cases: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Attach the history row of each case's own decision month; no other month fills in."""
-    return cases.withColumn("month", month_of("decision_date")).join(
-        history, [key, "month"], "left"
-    )
+    monthly = cases.withColumn("month", month_of("decision_date"))
+    return Lookup(history, [key, "month"]).join_to(monthly, "left")
 
 
 def current_snapshot(

@@ -13,34 +13,43 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.ranking import SLICE, slice_offsets
-from creditloom.operators.relational import broadcast_if_small, join_groups, with_group_values
+from creditloom.operators.relational import join_groups, with_group_values
+from creditloom.session import shuffle_partitions
 
-SLICE_BITS = 12
+LEADING_BITS = 24
+SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
 class Shuffle:
-    """A pseudo-random order of rows, with the slice of that order in which each row lies."""
+    """A pseudo-random order of rows, with the leading bits of the hash behind it."""
 
     order: Sequence[Column | str]
-    slice: Column
+    leading_bits: Column
 
     @classmethod
     def seeded(cls, keys: Sequence[str], seed: int | str) -> "Shuffle":
         """Order by a seeded hash of columns that identify a row."""
         draw = F.xxhash64(F.lit(str(seed)), *keys)
-        return cls([draw, *keys], F.shiftright(draw, 64 - SLICE_BITS))
+        return cls([draw, *keys], F.shiftright(draw, 64 - LEADING_BITS))
 
     @classmethod
     def by_digest(cls, digest: Column) -> "Shuffle":
         """Order by a hexadecimal digest of the key, which any database can reproduce."""
-        return cls([digest], F.substring(digest, 1, SLICE_BITS // 4))
+        return cls([digest], F.conv(F.substring(digest, 1, LEADING_BITS // 4), 16, 10).cast("long"))
+
+    def sliced(self, df: DataFrame) -> DataFrame:
+        """Cut the order into enough slices to fill the cluster. No draw depends on how many."""
+        slices = shuffle_partitions(df.sparkSession) * SLICES_PER_PARTITION
+        bits = min((slices - 1).bit_length(), LEADING_BITS)
+        return df.withColumn(SLICE, F.shiftright(self.leading_bits, LEADING_BITS - bits))
 
 
 def shuffled_places(df: DataFrame, shuffle: Shuffle, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's `place` in its shuffled stratum, from 1, and the size `group_rows`."""
-    sliced = df.withColumn(SLICE, shuffle.slice)
+    sliced = shuffle.sliced(df)
     numbered = sliced.withColumn("place", _place_in_slice(shuffle, by))
     placed = join_groups(numbered, _offsets(sliced, by), [SLICE, *by])
     place = (F.col("_before") + F.col("place")).alias("place")
@@ -49,7 +58,7 @@ def shuffled_places(df: DataFrame, shuffle: Shuffle, by: Sequence[str] = ()) ->
 
 def sample_rows(df: DataFrame, size: int, shuffle: Shuffle, by: Sequence[str] = ()) -> DataFrame:
     """`size` rows of every stratum, or all of a smaller one. Only about that many are shuffled."""
-    sliced = df.withColumn(SLICE, shuffle.slice)
+    sliced = shuffle.sliced(df)
     return _fill_quotas(sliced, _offsets(sliced, by).withColumn("_quota", F.lit(size)), shuffle, by)
 
 
@@ -61,7 +70,7 @@ def flag_samples(
     A size may be an expression over `group_rows`. Only the slice in which a sample ends is
     sorted, to find its last row. All other rows are compared with that row where they lie.
     """
-    sliced = df.withColumn(SLICE, shuffle.slice)
+    sliced = shuffle.sliced(df)
     ends = {name: F.least(F.lit(size), "group_rows") for name, size in sizes.items()}
     before = F.col("_before")
     holds_an_end = [(before < end) & (end <= before + F.col("_rows")) for end in ends.values()]
@@ -91,7 +100,7 @@ def balance_classes(
     `cap` limits the rows per class and may depend on the `by` columns.
     """
     strata = [*by, label]
-    sliced = df.where(F.col(label).isin(0, 1)).withColumn(SLICE, shuffle.slice)
+    sliced = shuffle.sliced(df.where(F.col(label).isin(0, 1)))
     class_sizes = [
         F.max(F.when(F.col(label) == value, F.col("group_rows")).otherwise(0)).over(
             Window.partitionBy(*by)

@@ -12,38 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.lookup import Lookup
 from creditloom.operators.ranking import ranked
 from creditloom.operators.spatial.search import distinct, weigh_circles
-from creditloom.operators.spatial.tiles import (
-    TILE_POINTS,
-    Tiling,
-    cut_into_shards,
-    cut_into_tiles,
-    locations,
-)
+from creditloom.operators.spatial.tiles import Tiling, cut_into_shards, cut_into_tiles, locations
 from creditloom.sources.scratch import checkpoint
 
 _NO_TILE = -1
 
 
-def radius_counts(
-    queries: DataFrame,
-    points: DataFrame,
-    radii: Mapping[str, float],
-    tile_points: int = TILE_POINTS,
-) -> DataFrame:
+def radius_counts(queries: DataFrame, points: DataFrame, radii: Mapping[str, float]) -> DataFrame:
     """Add a column per named radius: the number of points strictly closer than it."""
     circles = {f"_{name}": F.lit(float(radius) * radius) for name, radius in radii.items()}
-    counted = _count_inside(queries.withColumns(circles), points, list(radii), tile_points)
+    counted = _count_inside(queries.withColumns(circles), points, list(radii))
     return counted.select(*queries.columns, *radii)
 
 
 def distance_rank(
-    queries: DataFrame,
-    points: DataFrame,
-    query_key: str,
-    point_key: str,
-    tile_points: int = TILE_POINTS,
+    queries: DataFrame, points: DataFrame, query_key: str, point_key: str
 ) -> DataFrame:
     """The `rank` by distance, from 1, of the point that each query names in `point_key`.
 
@@ -55,8 +41,9 @@ def distance_rank(
         point_key, F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon"), "place"
     )
     north, east = F.col("lat") - F.col("point_lat"), F.col("lon") - F.col("point_lon")
-    circles = queries.join(named, point_key).withColumn("_closer", north * north + east * east)
-    counted = checkpoint(_count_inside(circles, points, ["closer"], tile_points))
+    circles = Lookup(named, [point_key]).join_to(queries)
+    circles = circles.withColumn("_closer", north * north + east * east)
+    counted = checkpoint(_count_inside(circles, points, ["closer"]))
 
     # Other addresses at exactly the same distance are rare, so a join settles those ties.
     own_address = F.struct(F.col("point_lat").alias("lat"), F.col("point_lon").alias("lon"))
@@ -76,12 +63,10 @@ def snap_to_grid(df: DataFrame, step: float) -> DataFrame:
     return df.withColumns({axis: F.rint(F.col(axis) / step) * step for axis in ("lat", "lon")})
 
 
-def _count_inside(
-    queries: DataFrame, points: DataFrame, names: Sequence[str], tile_points: int
-) -> DataFrame:
+def _count_inside(queries: DataFrame, points: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a count `<name>` for each squared radius `_<name>`, and the first circle's `rim`."""
     addresses = points.groupBy("lat", "lon").agg(F.count("*").alias("weight"))
-    tiling = cut_into_tiles(addresses.withColumn("run", F.lit(0)), 1, F.col("weight"), tile_points)
+    tiling = cut_into_tiles(addresses.withColumn("run", F.lit(0)), 1, F.col("weight"))
     if not tiling.index:
         return _count_in_tiles(queries.withColumn("tile", F.lit(0)), tiling, names)
 
@@ -94,7 +79,7 @@ def _count_inside(
         .groupBy(*geometry)
         .agg(*[F.sum(name).alias(name) for name in names], _joined_rims().alias("rim"))
     )
-    return queries.join(counts, geometry)
+    return Lookup(counts, geometry).join_to(queries)
 
 
 def _joined_rims() -> Column:

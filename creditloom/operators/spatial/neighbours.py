@@ -18,7 +18,6 @@ from creditloom.operators.relational import top_rows
 from creditloom.operators.spatial import estimates
 from creditloom.operators.spatial.search import boxes_in_reach, distinct, nearest
 from creditloom.operators.spatial.tiles import (
-    TILE_POINTS,
     Shards,
     Tiling,
     cut_into_shards,
@@ -35,7 +34,6 @@ def estimate_from_neighbours(
     tie_order: Sequence[str],
     estimate: estimates.Estimate,
     exact: bool = True,
-    tile_points: int = TILE_POINTS,
 ) -> DataFrame:
     """Add to each query row an estimate from its k nearest points; null if there are no points.
 
@@ -57,7 +55,7 @@ def estimate_from_neighbours(
     points = points.select(*dict.fromkeys(["run", "lat", "lon", *tie_order, *estimate.values]))
     points = top_rows(points, ["run", "lat", "lon"], tie_order, max(k, default=1)).drop("place")
 
-    tiling = cut_into_tiles(points, len(k), F.lit(1), tile_points)
+    tiling = cut_into_tiles(points, len(k), F.lit(1))
     shards = cut_into_shards(queries.withColumn("tile", tiling.home), tiling.points)
     if exact and tiling.index:
         borrowed = _borrowed_points(_requests(shards, tiling, k), tiling, k, tie_order)
@@ -77,18 +75,14 @@ def estimate_from_neighbours(
     return shards.apply(search, StructType([*shards.queries.schema, *added])).select(*columns)
 
 
-def knn_join(
-    queries: DataFrame, points: DataFrame, k: int, point_key: str, tile_points: int = TILE_POINTS
-) -> DataFrame:
+def knn_join(queries: DataFrame, points: DataFrame, k: int, point_key: str) -> DataFrame:
     """One row per query and neighbour, with its `rank` from 1 and its distance in `degrees`.
 
     The neighbour's key and coordinates come as `neighbour_<column>`. The lower key wins a tie.
     """
     types = {name: dict(points.dtypes)[name] for name in (point_key, "lat", "lon")}
     lists = ["degrees", *[f"neighbour_{name}" for name in types]]
-    found = estimate_from_neighbours(
-        queries, points, k, [point_key], estimates.listing(types), tile_points=tile_points
-    )
+    found = estimate_from_neighbours(queries, points, k, [point_key], estimates.listing(types))
     rows = found.select(*queries.columns, F.posexplode(F.arrays_zip(*lists)).alias("_at", "_found"))
     return rows.select(*queries.columns, (F.col("_at") + 1).alias("rank"), "_found.*")
 

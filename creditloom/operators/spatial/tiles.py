@@ -59,15 +59,15 @@ class Shards:
         return queries.cogroup(points).applyInArrow(search, schema)
 
 
-def cut_into_tiles(points: DataFrame, runs: int, weight: Column, tile_points: int) -> Tiling:
+def cut_into_tiles(points: DataFrame, runs: int, weight: Column) -> Tiling:
     """Split the map of each run at the medians of a sample until its tiles are small enough."""
     points = checkpoint(points)
     sizes = [row["count"] for row in points.groupBy("run").count().collect()]
-    if max(sizes, default=0) <= tile_points:
+    if max(sizes, default=0) <= TILE_POINTS:
         return Tiling(points.withColumn("tile", F.col("run")), F.col("run"), None)
 
     context = points.sparkSession.sparkContext
-    tile_points = max(tile_points, sum(sizes) // TILE_BUDGET)
+    tile_points = max(TILE_POINTS, sum(sizes) // TILE_BUDGET)
     stride = max(tile_points // SAMPLE_PER_TILE, 1)
     sample = points.where(F.xxhash64(*points.columns) % stride == 0).select("run", "lat", "lon")
     cuts = context.broadcast(_median_cuts(sample.toArrow(), runs, tile_points // stride))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import finite, is_finite, ratio, sum_or_zero
 from creditloom.operators.discrimination import judged
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.quantiles import value_counts
-from creditloom.operators.relational import broadcast_if_small, join_groups
+from creditloom.operators.relational import join_groups
 
 EMPTY_BIN_SHARE = 0.001
 

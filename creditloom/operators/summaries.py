@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.quantiles import exact_quantiles
-from creditloom.operators.relational import broadcast_if_small, join_groups
+from creditloom.operators.relational import join_groups
 
 HEAVY_ROWS = 100_000
 
@@ -22,26 +23,25 @@ def summarize(
     aggregates: Mapping[str, Column],
     medians: Mapping[str, str] | None = None,
     distinct: Mapping[str, str] | None = None,
-    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """One row per group with mergeable `aggregates`, exact `medians` and `distinct` counts.
 
     `medians` and `distinct` map result names to input columns, whose missing values must be
-    null. The first key names the customer, who is heavy with more than `heavy_rows` rows.
+    null. The first key names the customer, who is heavy with more than HEAVY_ROWS rows.
     The input is read more than once, so it should be cheap to scan.
     """
     medians, distinct = medians or {}, distinct or {}
     named = [column.alias(name) for name, column in aggregates.items()]
     customer = keys[0]
-    heavy = df.groupBy(customer).count().where(F.col("count") > heavy_rows).select(customer)
+    heavy = df.groupBy(customer).count().where(F.col("count") > HEAVY_ROWS).select(customer)
     if heavy.isEmpty():
         return _gathered(df, keys, named, medians, distinct)
 
     heavy = broadcast_if_small(heavy)
     light_rows = join_groups(df, heavy, [customer], "left_anti")
-    other_rows = join_groups(df, heavy, [customer], "left_semi")
+    heavy_rows = join_groups(df, heavy, [customer], "left_semi")
     return _gathered(light_rows, keys, named, medians, distinct).unionByName(
-        _spread_out(other_rows, keys, named, medians, distinct)
+        _spread_out(heavy_rows, keys, named, medians, distinct)
     )
 
 

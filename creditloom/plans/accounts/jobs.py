@@ -129,8 +129,9 @@ def affordability_feature_power(
     segmented = in_segments(cohort, [F.lit("all"), month_label("month"), product_segment])
     edges_from = F.when(F.col("segment").contains(":"), F.col("segment")).otherwise("all")
     features = ["est_debt", *[f"est_dti_{income}" for income in INCOMES]]
-    power = feature_power(segmented, features, "label", "segment", edges_from).drop("bins")
-    return Workspace(spark, out_dir).deliver_ranking(power, "affordability_feature_power", "gini")
+    power = feature_power(segmented, features, "label", "segment", edges_from)
+    saved = Workspace(spark, out_dir).deliver_ranking(power, "affordability_feature_power", "gini")
+    return saved.drop("bins", "woe_gini")
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import DAY_MONTH_SHORT_YEAR, months_apart, parse_date
 from creditloom.functions.numbers import clamp, finite, ratio
 from creditloom.operators.cleaning import drop_invalid
+from creditloom.operators.lookup import Lookup
 from creditloom.operators.quantiles import quantiles_of_counts, value_counts
-from creditloom.operators.relational import broadcast_if_small, to_wide
+from creditloom.operators.relational import to_wide
 from creditloom.sources.scratch import checkpoint
 
 ACCOUNT_KEY = ("case_id", "account_id")
@@ -114,7 +115,8 @@ def estimate_terms(accounts: DataFrame) -> DataFrame:
         "tenure_from_rate": months_to_repay(emi, F.col("rate_from_balance") / MONTHLY),
     }
     return (
-        repaired.join(broadcast_if_small(ranges), "loan_type")
+        Lookup(ranges, ["loan_type"])
+        .join_to(repaired)
         .withColumns(direct)
         .withColumns({name: plausible(months, "tenure") for name, months in chained.items()})
         .select(*repaired.columns, *ESTIMATES)

@@ -10,6 +10,7 @@ from creditloom.functions.dates import month_range
 from creditloom.functions.numbers import is_finite, ratio
 from creditloom.models.scorecard import Scorecard, blend, blend_by_segment
 from creditloom.operators.discrimination import gini
+from creditloom.operators.lookup import Lookup
 from creditloom.operators.relational import current_snapshot, union_all
 from creditloom.operators.spatial import estimates
 from creditloom.plans.cases import borrowers, ntc_flag, read_cases
@@ -77,12 +78,19 @@ CASE_SCORE_SCHEMA = (
 )
 
 
-def probe_cells(runs: Sequence[Run], base: DataFrame, panel: DataFrame | None) -> DataFrame:
-    """Neighbour label totals at the sampled points, and at the centres of the other cells."""
-    sample = draw_samples(runs, base, panel)
+def probe_cells(
+    runs: Sequence[Run], base: DataFrame, panel: DataFrame | None, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Neighbour label totals at the sampled points, and at the centres of the other cells.
+
+    With `wanted`, only the cells named in its `grid_id` are measured.
+    """
+    sample, centres = draw_samples(runs, base, panel), cell_centres(base)
+    if wanted is not None:
+        centres = centres.join(wanted.select("grid_id").distinct(), "grid_id")
     points = sample.select("run", "grid_id", "lat", "lon", "label")
     without_cell = points.where(F.col("grid_id").isNull())
-    probes = union_all([cell_probes(points, cell_centres(base), len(runs)), without_cell])
+    probes = union_all([cell_probes(points, centres, len(runs)), without_cell])
     return score_places(probes, sample, runs, estimates.totals("label"))
 
 
@@ -148,7 +156,7 @@ def cell_payment_trend_scores(
     These scores react months sooner than the default scores, which wait for labels to mature.
     """
     runs = configured_runs(spark, data_dir, [month.replace(day=1)], PANEL_LABELS)
-    panel = checkpoint(delinquency_panel(spark, data_dir, _run_date_of(month)))
+    panel = delinquency_panel(spark, data_dir, _run_date_of(month))
     probes = probe_cells(runs, borrowers(read_cases(spark, data_dir)), panel)
     return Workspace(spark, out_dir).save(average_cells(probes, runs), "cell_payment_trend_scores")
 
@@ -206,7 +214,7 @@ def case_geo_score_backfill(
         raise ValueError("The last month lies before the first")
     if pending := [month for month in months if not out.has_month(table, month)]:
         base = borrowers(read_cases(spark, data_dir))
-        panel = checkpoint(delinquency_panel(spark, data_dir, run_date))
+        panel = delinquency_panel(spark, data_dir, run_date)
         for start in range(0, len(pending), months_per_pass):
             batch = pending[start : start + months_per_pass]
             runs = configured_runs(spark, data_dir, batch)
@@ -234,7 +242,7 @@ def case_combined_score_export(
     """
     runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
     base = borrowers(read_cases(spark, data_dir))
-    sample = draw_samples(runs, base, checkpoint(delinquency_panel(spark, data_dir, run_date)))
+    sample = draw_samples(runs, base, delinquency_panel(spark, data_dir, run_date))
     probes = score_places(_sampled_places(sample), sample, runs, estimates.totals("label"))
 
     facts = ["case_id", "ntc_flag", "risk_score", "batch"]
@@ -273,7 +281,8 @@ def _sampled_places(sample: DataFrame) -> DataFrame:
 def _with_cell_score(homes: DataFrame, probes: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Add the mean score of the sampled points in each home's cell, or else the fallback."""
     cells = probes.groupBy("run", "grid_id").agg(mean_of_totals().alias("cell_score"))
-    return with_run_settings(homes.join(cells, ["run", "grid_id"], "left"), runs).withColumns(
+    matched = Lookup(cells, ["run", "grid_id"]).join_to(homes, "left")
+    return with_run_settings(matched, runs).withColumns(
         {
             "cell_score": F.coalesce("cell_score", "fallback_score"),
             "used_fallback": F.col("cell_score").isNull(),

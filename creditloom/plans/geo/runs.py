@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import add_months, month_of, month_range
 from creditloom.functions.numbers import ratio
+from creditloom.operators.lookup import Lookup
 from creditloom.operators.relational import union_all
 from creditloom.operators.sampling import Shuffle, balance_classes
 from creditloom.operators.spatial import estimates
@@ -94,19 +95,18 @@ def configured_runs(
     ]
 
 
-def in_periods(df: DataFrame, date: str, periods: Sequence[Period]) -> DataFrame:
+def in_periods(df: DataFrame, date: str, periods: Sequence[Period | None]) -> DataFrame:
     """Repeat each row for every period that holds its date, numbered in `run`."""
     months = [
         (run, month, *period)
         for run, period in enumerate(periods)
+        if period
         for month in month_range(period.start, period.end - DAY)
     ]
     calendar = literal_table(df.sparkSession, months, "run int, _month date, _start date, _end date")
-    if periods:
-        starts, ends = zip(*periods)
-        df = df.where(Period(min(starts), max(ends)).holds(date))
     inside = (F.col(date) >= F.col("_start")) & (F.col(date) < F.col("_end"))
-    matched = df.join(F.broadcast(calendar), (month_of(date) == F.col("_month")) & inside)
+    matches = (month_of(date) == F.col("_month")) & inside
+    matched = df.where(_in_any(date, periods)).join(F.broadcast(calendar), matches)
     return matched.select("run", *df.columns)
 
 
@@ -128,9 +128,9 @@ def draw_samples(runs: Sequence[Run], base: DataFrame, panel: DataFrame | None =
         balance_key = F.concat_ws(":", case_key, F.col("balance_date").cast("string"))
         sources.append(_observations(panel, "balance_date", PANEL_LABELS, balance_key, runs))
     cap = _per_run([run.sample_cap for run in runs], "bigint")
-    shuffle = Shuffle.by_digest(F.col("digest"))
+    shuffle = Shuffle(["digest"], F.col("leading_bits"))
     sample = balance_classes(union_all(sources), "label", shuffle, cap, ["run"])
-    return checkpoint(sample.drop("digest"))
+    return checkpoint(sample.drop("digest", "leading_bits"))
 
 
 def score_places(
@@ -144,9 +144,9 @@ def score_places(
 def cell_probes(points: DataFrame, centres: DataFrame, runs: int) -> DataFrame:
     """Where cells are measured: at their training points, or at the centre if they have none."""
     every_run = F.explode(F.lit(list(range(runs))).cast("array<int>"))
-    occupied = points.select("run", "grid_id").distinct()
-    empty = centres.withColumn("run", every_run).join(occupied, ["run", "grid_id"], "left_anti")
-    return union_all([points.join(centres, "grid_id", "left_semi"), empty])
+    cells, occupied = Lookup(centres, ["grid_id"]), points.select("run", "grid_id").distinct()
+    empty = cells.table.withColumn("run", every_run).join(occupied, ["run", "grid_id"], "left_anti")
+    return union_all([cells.join_to(points, "left_semi"), empty])
 
 
 def mean_of_totals() -> Column:
@@ -157,16 +157,27 @@ def mean_of_totals() -> Column:
 def _observations(
     df: DataFrame, date: str, labels: Sequence[str], key: Column, runs: Sequence[Run]
 ) -> DataFrame:
-    nothing = Period(runs[0].training.start, runs[0].training.start) if runs else None
-    periods = [run.training if run.target in labels else nothing for run in runs]
-    target = _per_run([run.target for run in runs], "string")
+    """The labelled rows of one table, once for every run that trains on them."""
     used = [name for name in labels if any(run.target == name for run in runs)]
-    label = F.coalesce(*[F.when(target == name, F.col(name)) for name in used], F.lit(None))
-    return in_periods(df.withColumn("digest", F.md5(key)), date, periods).select(
-        *("run", "case_id", "lat", "lon", "grid_id", "digest"),
-        F.col(date).alias("observed_on"),
-        label.cast("int").alias("label"),
+    periods = [run.training if run.target in used else None for run in runs]
+    # Digests are stored first; Spark would otherwise compute them again for every run.
+    observed = checkpoint(
+        df.where(_in_any(date, periods)).select(
+            *("case_id", "lat", "lon", "grid_id"),
+            F.col(date).alias("observed_on"),
+            F.md5(key).alias("digest"),
+            Shuffle.by_digest(F.md5(key)).leading_bits.alias("leading_bits"),
+            F.array(*used).cast("array<int>").alias("label"),
+        )
     )
+    target = _per_run([used.index(run.target) if run.target in used else None for run in runs], "int")
+    return in_periods(observed, "observed_on", periods).withColumn("label", F.get("label", target))
+
+
+def _in_any(date: str, periods: Sequence[Period | None]) -> Column:
+    """A filter on the periods' overall range, which can reach the scan."""
+    days = [day for period in periods if period for day in period]
+    return Period(min(days), max(days)).holds(date) if days else F.lit(False)
 
 
 def _per_run(values: Sequence, kind: str) -> Column:

@@ -104,7 +104,7 @@ def store_feature_power(spark: SparkSession, data_dir: str, out_dir: str | None
     cohort = radius_counts(cohort, stores, STORE_RADII)
     cohort = radius_counts(cohort, _homes(spark, data_dir), CASE_RADII)
     power = feature_power(cohort, [*DISTANCE_FEATURES, *STORE_RADII, *CASE_RADII], "label")
-    return out.deliver_ranking(power, "store_feature_power", "gini")
+    return out.deliver_ranking(power, "store_feature_power", "gini").drop("woe_gini")
 
 
 def _homes(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -123,14 +123,13 @@ def cell_score_uplift_study(
     blend is fitted on June to August and judged on September and October.
     """
     out, cases = Workspace(spark, out_dir), read_cases(spark, data_dir)
-    runs = configured_runs(spark, data_dir, UPLIFT_MONTHS)
-    panel = checkpoint(delinquency_panel(spark, data_dir, RUN_DATE))
-    cell_scores = average_cells(probe_cells(runs, borrowers(cases), panel), runs)
-    history = out.save(cell_probabilities(cell_scores), "study_history")
-
     loans = cases.where(
         (F.upper("product") == "ACL") & is_approved() & UPLIFT_YEAR.holds("decision_date")
     )
+    runs = configured_runs(spark, data_dir, UPLIFT_MONTHS)
+    probes = probe_cells(runs, borrowers(cases), delinquency_panel(spark, data_dir, RUN_DATE), loans)
+    history = out.save(cell_probabilities(average_cells(probes, runs)), "study_history")
+
     usable = F.col("score_ntc").isNotNull() & is_finite("risk_score") & F.col(DEFAULT_LABEL).isin(0, 1)
     split = F.when(usable, split_by_time("decision_date", UPLIFT_TEST_FROM, "train", "test"))
     study = checkpoint(

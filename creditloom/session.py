@@ -30,6 +30,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many pieces the session cuts a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Submit independent pieces of Spark work side by side, and return their results in order."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:

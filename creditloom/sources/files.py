@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -46,7 +46,11 @@ def read_csv(
     Without `multiline`, values cannot hold line breaks but large files can be split between
     tasks. With `keep_empty_text`, a quoted empty value is empty text instead of null.
     """
-    reader = spark.read.schema(schema).options(
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Tools spell NaN and infinity in many ways. A cast knows them all, the CSV reader only one.
+    doubles = [field.name for field in fields if field.dataType == DoubleType()]
+    as_text = [StructField(f.name, StringType()) if f.name in doubles else f for f in fields]
+    reader = spark.read.schema(StructType(as_text)).options(
         **_CSV_DIALECT,
         encoding=encoding,
         multiLine=multiline,
@@ -56,7 +60,7 @@ def read_csv(
     )
     if keep_empty_text:
         reader = reader.option("nullValue", "\0")
-    return reader.csv(path)
+    return reader.csv(path).withColumns({name: F.col(name).cast("double") for name in doubles})
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -67,8 +67,8 @@ def maintain(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if len(views) > 1:
-            # Renaming detaches the batch from the stream's sort order, which a cache cannot keep.
-            batch = batch.toDF(*batch.columns).persist()
+            # Spark fails to cache a batch that carries the stream's sort order; this drops it.
+            batch = batch.coalesce(batch.rdd.getNumPartitions() or 1).persist()
         try:
             for name, view in views.items():
                 tables[name].write(view(batch), batch_id)

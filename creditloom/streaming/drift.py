@@ -52,5 +52,6 @@ def track_score_drift(
     def update(all_counts: DataFrame, batch_id: int) -> None:
         monitor.write(by_month(all_counts), batch_id)
 
-    drain(counts, out, monitor.name, "complete", update)
+    if any(baseline.cases):
+        drain(counts, out, monitor.name, "complete", update)
     return monitor.read()
