@@ -27,6 +27,8 @@ AREAS = {
         studies.knn_risk_tuning,
         studies.knn_window_backtest,
         studies.cell_score_uplift_study,
+        studies.point_and_cell_gini,
+        studies.location_scorecard_refit,
     ),
     "Location income": (
         income.cell_income_publish,
@@ -89,6 +91,7 @@ AREAS = {
     "Direct-debit mandates": (
         mandates.mandate_features,
         mandates.mandate_woe_groups,
+        mandates.mandate_woe_scorecard,
         mandates.mandate_default_model,
         mandates.mandate_learning_curve,
         mandates.mandate_feature_elimination,

@@ -38,7 +38,9 @@ def fit_rules(
     """The leaves of one tree. Every row with finite features meets exactly one of them."""
     if df.isEmpty():
         return [Rule()]
-    learner = DecisionTreeClassifier(labelCol=label, maxDepth=depth, maxBins=CANDIDATE_CUTS, seed=seed)
+    learner = DecisionTreeClassifier(
+        labelCol=label, maxDepth=depth, maxBins=CANDIDATE_CUTS, seed=seed
+    )
     tree = learner.fit(df.select(label, feature_vector(features).alias("features")))
 
     # MLlib shows Python the tree only as indented text.

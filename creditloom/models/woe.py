@@ -56,7 +56,8 @@ def group_categories(
     groups = _fit_groups(by_rate, max_groups, min_share).drop("cases", "bads")
 
     rate = F.col("bad_rate")
-    inside = (rate > F.coalesce("lower_edge", F.lit(-1))) & (rate <= F.coalesce("upper_edge", F.lit(1)))
+    lower, upper = F.coalesce("lower_edge", F.lit(-1)), F.coalesce("upper_edge", F.lit(1))
+    inside = (lower < rate) & (rate <= upper)
     belongs = F.when(F.col("group_id") == MISSING_GROUP, rate.isNull()).otherwise(inside)
     return (
         rated.join(F.broadcast(groups), "feature")

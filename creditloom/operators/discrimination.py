@@ -37,10 +37,18 @@ def bad_rates(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Labelled `cases`, `bads` and `bad_rate` per group."""
     labelled = df.where(F.col(label).isin(0, 1))
     return labelled.groupBy(*by).agg(
-        F.count("*").alias("cases"), sum_or_zero(label).alias("bads"), F.avg(label).alias("bad_rate")
+        F.count("*").alias("cases"),
+        sum_or_zero(label).alias("bads"),
+        F.avg(label).alias("bad_rate"),
     )
 
 
+def has_both_classes(df: DataFrame, label: str) -> bool:
+    """Whether there is anything to learn or to measure."""
+    cases, bads, _ = bad_rates(df, label).first()
+    return 0 < bads < cases
+
+
 def stack_scores(df: DataFrame, scores: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Several score columns as rows of `score_name` and `score`, to judge them in one pass."""
     pairs = [
@@ -99,8 +107,8 @@ def gini_cube(
         return rows
 
     value = F.col(score)
-    magnitude = F.pow(2, F.floor(F.log2(F.abs(value)) * BUCKETS_PER_DOUBLING) / BUCKETS_PER_DOUBLING)
-    bucket = F.coalesce(F.signum(value) * magnitude, F.lit(0.0)).alias("score")
+    exponent = F.floor(F.log2(F.abs(value)) * BUCKETS_PER_DOUBLING) / BUCKETS_PER_DOUBLING
+    bucket = F.coalesce(F.signum(value) * F.pow(2, exponent), F.lit(0.0)).alias("score")
     finest = (
         judged(df, label, score)
         .groupBy(*by, bucket)
@@ -131,7 +139,11 @@ def gini_of_levels(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = (
         _thresholds(levels, by)
         .groupBy(*by)
-        .agg(sum_or_zero("rows").alias("cases"), sum_or_zero("bads").alias("bads"), _auc().alias("auc"))
+        .agg(
+            sum_or_zero("rows").alias("cases"),
+            sum_or_zero("bads").alias("bads"),
+            _auc().alias("auc"),
+        )
     )
     return totals.select(
         *by,

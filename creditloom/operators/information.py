@@ -55,7 +55,9 @@ def information_value(binned: DataFrame, by: Sequence[str]) -> DataFrame:
     bads, goods, group = F.col("bads"), F.col("goods"), Window.partitionBy(*by)
     extra = F.when((bads == 0) | (goods == 0), MISSING_CLASS_COUNT).otherwise(0)
     bad_share, good_share = (F.try_divide(n + extra, F.sum(n).over(group)) for n in (bads, goods))
-    weighed = binned.withColumns({"woe": F.log(bad_share / good_share), "gap": bad_share - good_share})
+    weighed = binned.withColumns(
+        {"woe": F.log(bad_share / good_share), "gap": bad_share - good_share}
+    )
     # Goods in bins of equal weight are in both sums, and so cancel.
     safer, riskier = (F.sum(goods).over(group.orderBy(way("woe"))) for way in (F.asc, F.desc))
     pairs = F.sum(bads).cast("double") * F.sum(goods)

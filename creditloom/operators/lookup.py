@@ -22,10 +22,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table, self.keys = checkpoint(table), list(keys)
-        self.is_small = self.table.count() <= BROADCAST_ROWS
+        self.rows = self.table.count()
+        self.is_small = self.rows <= BROADCAST_ROWS
 
     def join_to(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join with `df`, whose keys have the same types, on the left."""
+        """An inner, left, semi or anti join with `df` on the left. Key types must agree."""
         if self.is_small:
             return df.join(F.broadcast(self.table), self.keys, how)
 

@@ -82,7 +82,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("*").alias("cases"), F.try_divide(F.covar_pop("a", "b"), scale).alias("correlation")
     )
     both_orders = {(n, *order) for n, pair in enumerate(pairs) for order in (pair, pair[::-1])}
-    names = literal_table(df.sparkSession, sorted(both_orders), "pair int, column_a string, column_b string")
+    names = literal_table(
+        df.sparkSession, sorted(both_orders), "pair int, column_a string, column_b string"
+    )
     return names.join(measured, "pair", "left").fillna(0, "cases").drop("pair")
 
 

@@ -95,7 +95,7 @@ def in_segments(df: DataFrame, segments: Sequence[Column], name: str = "segment"
 
 
 def to_wide(
-    df: DataFrame, key: str, slices: Mapping[str, Column], values: Sequence[str]
+    df: DataFrame, keys: Sequence[str], slices: Mapping[str, Column], values: Sequence[str]
 ) -> DataFrame:
     """Turn long rows into one row per key, with a column `<value>_<slice>` for each pair.
 
@@ -104,9 +104,9 @@ def to_wide(
     """
     name = F.coalesce(*[F.when(meets, label) for label, meets in slices.items()])
     entry = F.when(name.isNotNull(), F.struct(name, F.struct(*values)))
-    packed = df.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("_slices"))
+    packed = df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_slices"))
     return packed.selectExpr(
-        key,
+        *keys,
         *[f"_slices['{label}'].{value} AS {value}_{label}" for label in slices for value in values],
     )
 
@@ -133,6 +133,9 @@ def current_snapshot(
     absent = F.col("month").isNull()
     return keys.join(latest, keys.columns, "left").select(
         *keys.columns,
-        *[F.when(absent, value).otherwise(F.col(name)).alias(name) for name, value in defaults.items()],
+        *[
+            F.when(absent, value).otherwise(F.col(name)).alias(name)
+            for name, value in defaults.items()
+        ],
         absent.alias("defaulted"),
     )

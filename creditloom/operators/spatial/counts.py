@@ -102,8 +102,8 @@ def _route(circles: DataFrame, tiling: Tiling, names: Sequence[str]) -> DataFram
             tile = np.r_[np.full(len(counted), _NO_TILE), tiles["tile"][boxes]]
             result = batch.take(np.r_[counted, rows])
             result = result.append_column("tile", pa.array(tile, pa.int32()))
-            for name, counts in zip(names, inside):
-                result = result.append_column(name, pa.array(np.pad(counts[counted], (0, len(rows)))))
+            for name, counts in zip(names, np.pad(inside[:, counted], ((0, 0), (0, len(rows))))):
+                result = result.append_column(name, pa.array(counts))
             yield result
 
     return circles.mapInArrow(route, _extended(circles, ["tile int", *_count_fields(names)]))
@@ -114,7 +114,9 @@ def _count_in_tiles(requests: DataFrame, tiling: Tiling, names: Sequence[str]) -
         radii = [asked[f"_{name}"].to_numpy() for name in names]
         circles, restore = distinct(np.vstack([locations(asked), *radii]))
         spots, weights = locations(known), known["weight"].to_numpy()
-        found = [weigh_circles(circles[:2], row[None], spots, spots, weights) for row in circles[2:]]
+        found = [
+            weigh_circles(circles[:2], row[None], spots, spots, weights) for row in circles[2:]
+        ]
         for name, (inside, _, _) in zip(names, found):
             asked = asked.append_column(name, pa.array(inside[0, restore]))
 

@@ -69,7 +69,7 @@ def weighted_means(value: str, weightings: Mapping[str, Weighting]) -> Estimate:
 
 
 def running_means(value: str, weightings: Mapping[str, Weighting], ks: Sequence[int]) -> Estimate:
-    """Per weighting, the list of means over the nearest k for every k: one search tunes them all."""
+    """Per weighting, the means over the nearest k for every k: one search tunes them all."""
 
     def compute(distances, values):
         ends = np.minimum(ks, values.shape[1]) - 1

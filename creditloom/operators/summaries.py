@@ -21,8 +21,8 @@ def summarize(
     df: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
-    medians: Mapping[str, str] | None = None,
-    distinct: Mapping[str, str] | None = None,
+    medians: Mapping[str, str],
+    distinct: Mapping[str, str],
 ) -> DataFrame:
     """One row per group with mergeable `aggregates`, exact `medians` and `distinct` counts.
 
@@ -30,63 +30,52 @@ def summarize(
     null. The first key names the customer, who is heavy with more than HEAVY_ROWS rows.
     The input is read more than once, so it should be cheap to scan.
     """
-    medians, distinct = medians or {}, distinct or {}
-    named = [column.alias(name) for name, column in aggregates.items()]
     customer = keys[0]
     heavy = df.groupBy(customer).count().where(F.col("count") > HEAVY_ROWS).select(customer)
     if heavy.isEmpty():
-        return _gathered(df, keys, named, medians, distinct)
+        return summarize_small_groups(df, keys, aggregates, medians, distinct)
 
     heavy = broadcast_if_small(heavy)
     light_rows = join_groups(df, heavy, [customer], "left_anti")
     heavy_rows = join_groups(df, heavy, [customer], "left_semi")
-    return _gathered(light_rows, keys, named, medians, distinct).unionByName(
-        _spread_out(heavy_rows, keys, named, medians, distinct)
+    return summarize_small_groups(light_rows, keys, aggregates, medians, distinct).unionByName(
+        _summarize_large_groups(heavy_rows, keys, aggregates, medians, distinct)
     )
 
 
-def deviation(value: str) -> Column:
-    """Aggregate: the sample standard deviation, exactly 0 when all values are equal."""
-    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(value))
-
-
-def _gathered(
+def summarize_small_groups(
     df: DataFrame,
     keys: Sequence[str],
-    aggregates: Sequence[Column],
+    aggregates: Mapping[str, Column],
     medians: Mapping[str, str],
     distinct: Mapping[str, str],
 ) -> DataFrame:
+    """`summarize` in one aggregation, for groups that are known to fit in memory."""
+    columns = {
+        **aggregates,
+        **{name: F.sort_array(F.collect_list(value)) for name, value in medians.items()},
+        **{name: F.size(F.collect_set(value)).cast("long") for name, value in distinct.items()},
+    }
     # Lists do not shrink in a partial aggregate, so plain rows are the cheaper thing to shuffle.
-    grouped = (
-        df.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            *aggregates,
-            *[F.sort_array(F.collect_list(value)).alias(name) for name, value in medians.items()],
-            *[F.size(F.collect_set(value)).cast("long").alias(name) for name, value in distinct.items()],
-        )
-    )
+    grouped = df.repartition(*keys).groupBy(*keys).agg(*_named(columns))
     return grouped.withColumns({name: _middle(name) for name in medians})
 
 
-def _middle(ordered: str) -> Column:
-    size = F.size(ordered)
-    lower, upper = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
-    return (lower + upper) / 2
+def deviation(value: str) -> Column:
+    """Aggregate: the sample standard deviation, exactly 0 when all values are equal."""
+    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+    return F.when(constant, 0.0).otherwise(F.stddev_samp(value))
 
 
-def _spread_out(
+def _summarize_large_groups(
     df: DataFrame,
     keys: Sequence[str],
-    aggregates: Sequence[Column],
+    aggregates: Mapping[str, Column],
     medians: Mapping[str, str],
     distinct: Mapping[str, str],
 ) -> DataFrame:
-    grouped = df.groupBy(*keys).agg(
-        *aggregates, *[F.count_distinct(value).alias(name) for name, value in distinct.items()]
-    )
+    counts = {name: F.count_distinct(value) for name, value in distinct.items()}
+    grouped = df.groupBy(*keys).agg(*_named({**aggregates, **counts}))
     if not medians:
         return grouped
     values = [F.col(value).cast("double").alias(name) for name, value in medians.items()]
@@ -94,3 +83,13 @@ def _spread_out(
     middles = exact_quantiles(long, "_value", {"_median": 0.5}, [*keys, "_name"])
     wide = middles.groupBy(*keys).pivot("_name", list(medians)).agg(F.first("_median"))
     return join_groups(grouped, wide, keys, "left")
+
+
+def _middle(ordered: str) -> Column:
+    size = F.size(ordered)
+    lower, upper = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
+    return (lower + upper) / 2
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -102,7 +102,9 @@ def account_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumnRenamed("cases", "accounts").drop("r2")
 
 
-def affordability_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def affordability_ratios(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Relate each borrower's monthly obligations to income, with reported and estimated figures.
 
     Obligations are other instalments, this loan's, and a fixed living allowance.

@@ -87,7 +87,9 @@ def _clamped(estimate: str, measure: str) -> str:
 
 def _months_to_repay(instalment: str, interest: str) -> str:
     growth = f"{instalment} / nullif({instalment} - principal * ({interest}), 0)"
-    return ratio(f"ln(if({growth} > 0, {growth}, NULL))", f"ln(nullif(greatest(1 + {interest}, 0), 0))")
+    return ratio(
+        f"ln(if({growth} > 0, {growth}, NULL))", f"ln(nullif(greatest(1 + {interest}, 0), 0))"
+    )
 
 
 _FROM_BALANCE = ratio("(principal * pow(1 + r, n) - balance) * r", "pow(1 + r, n) - 1")
@@ -138,7 +140,11 @@ WITH credible AS MATERIALIZED (
 _BURDENS = [
     f"{ratio(f'{debt} + emi + 1500', income)} AS {prefix}_{suffix}"
     for prefix, debt in (("dti", "debt"), ("est_dti", "est_debt"))
-    for suffix, income in (("reported", "income"), ("predicted", "pred_income"), ("min", "min_income"))
+    for suffix, income in (
+        ("reported", "income"),
+        ("predicted", "pred_income"),
+        ("min", "min_income"),
+    )
 ]
 
 AFFORDABILITY_RATIOS = f"""

@@ -57,7 +57,8 @@ def repair(accounts: DataFrame) -> DataFrame:
         return parse_date(name, DAY_MONTH_SHORT_YEAR)
 
     affordable = F.col("emi") <= MAX_EMI_TO_PRINCIPAL * F.col("principal")
-    dated = drop_invalid(accounts, ["principal", *TERMS]).where(affordable).withColumns(
+    complete = drop_invalid(accounts, ["principal", *TERMS]).where(affordable)
+    dated = complete.withColumns(
         {
             "is_open": date("closed_on").isNull(),
             "history_months": months_apart(date("history_start"), date("history_end")),
@@ -85,7 +86,7 @@ def estimate_terms(accounts: DataFrame) -> DataFrame:
     1st and 95th percentile of the loan type, and default to the latter.
     """
     measures = {term: F.col("measure") == term for term in TERMS}
-    ranges = to_wide(type_percentiles(accounts), "loan_type", measures, ["p1", "p95"])
+    ranges = to_wide(type_percentiles(accounts), ["loan_type"], measures, ["p1", "p95"])
     repaired = repair(accounts)
     principal, balance, emi, paid, tenure = map(
         F.col, ("principal", "balance", "emi", "paid_count", "tenure")
@@ -102,7 +103,9 @@ def estimate_terms(accounts: DataFrame) -> DataFrame:
 
     so_far, in_full = F.pow(1 + interest, paid), F.pow(1 + interest, tenure)
     direct = {
-        "emi_from_balance": plausible(ratio((principal * so_far - balance) * interest, so_far - 1), "emi"),
+        "emi_from_balance": plausible(
+            ratio((principal * so_far - balance) * interest, so_far - 1), "emi"
+        ),
         "emi_annuity": ratio(principal * interest * in_full, in_full - 1),
         "rate_from_balance": plausible(
             ratio(MONTHLY * (balance + emi * paid - principal), principal * paid), "rate"

@@ -26,7 +26,9 @@ def geocoder_lookups(lookups: DataFrame) -> DataFrame:
 def with_location(lookups: DataFrame) -> DataFrame:
     """Add the answer's `location`: its `lat`, `lon` and `grid_id`, or null if it is unusable."""
     parsed = lookups.withColumn("_answer", parse_document("response_body"))
-    numbers = parsed.withColumns({f"_{axis}": number_at("_answer", f"$.{axis}") for axis in ("lat", "lon")})
+    numbers = parsed.withColumns(
+        {f"_{axis}": number_at("_answer", f"$.{axis}") for axis in ("lat", "lon")}
+    )
     lat, lon = F.col("_lat"), F.col("_lon")
     cell = integer_at("_answer", "$.Grid_id")
     location = F.struct(lat.alias("lat"), lon.alias("lon"), cell.alias("grid_id"))
@@ -105,12 +107,16 @@ def merge_geocode_batches(
     return cases
 
 
-def area_profile_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def area_profile_flatten(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn the stored answers of the area-statistics service into one row per indicator.
 
     A lookup without indicators, or with a broken answer, keeps one row at position -1.
     """
-    lookups = read_table(spark, data_dir, "address_lookups").where(F.col("service") == "area_profile")
+    lookups = read_table(spark, data_dir, "address_lookups").where(
+        F.col("service") == "area_profile"
+    )
     answers = lookups.select("lookup_id", "case_id", "response_body").distinct()
     entries = answers.withColumn("answer", parse_document("response_body")).select(
         "lookup_id",

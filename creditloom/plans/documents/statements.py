@@ -92,7 +92,9 @@ def attribute_rows(parsed: DataFrame) -> DataFrame:
     return (
         parsed.select("response_id", F.explode("sections").alias("section", "elements"))
         .select("response_id", "section", F.posexplode("elements").alias("position", "element"))
-        .select("response_id", "section", "position", F.explode("element").alias("attribute", "text"))
+        .select(
+            "response_id", "section", "position", F.explode("element").alias("attribute", "text")
+        )
         .withColumn("attribute_value", _present(F.col("text")))
         .drop("text")
     )
@@ -126,7 +128,9 @@ def statement_quarantine(
     """List the statement responses that are empty or not well-formed, to request them again."""
     responses = _responses_since(spark, data_dir, first_part_date)
     checked = responses.withColumn("sections", read_xml("xml_text", len, "int"))
-    rejects = Workspace(spark, out_dir).save(rejected_rows(checked).distinct(), "rejected_statements")
+    rejects = Workspace(spark, out_dir).save(
+        rejected_rows(checked).distinct(), "rejected_statements"
+    )
     return rejects.drop("xml_text")
 
 

@@ -61,6 +61,7 @@ LOCATION_SCORECARDS = {
         },
     ),
 }
+SCORECARD_INPUTS = sorted({name for card in LOCATION_SCORECARDS.values() for name in card.weights})
 COMBINED_SCORECARDS = {
     "Others": Scorecard(2.69028934, {"risk_score": 0.943849, "geo_score": 0.791181}),
     "NTC": Scorecard(0.69204446, {"risk_score": 0.617087, "geo_score": 0.828352}),
@@ -132,6 +133,16 @@ def case_scores(runs: Sequence[Run], base: DataFrame, panel: DataFrame) -> DataF
     )
 
 
+def cell_scores_by_case(
+    runs: Sequence[Run], base: DataFrame, panel: DataFrame, cases: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """Those `cases` that have all the scorecards' inputs, with a column for each."""
+    sample = draw_samples(runs, base, panel)
+    probes = score_places(_sampled_places(sample), sample, runs, estimates.totals("label"))
+    homes = _decided_in(cases.select(*keep, "decision_date", "grid_id"), runs)
+    return _side_by_side(_with_cell_score(homes, probes, runs), keep, "cell_score")
+
+
 def cell_default_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: dt.date = SCORED_MONTH
 ) -> DataFrame:
@@ -242,15 +253,12 @@ def case_combined_score_export(
     """
     runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
     base = borrowers(read_cases(spark, data_dir))
-    sample = draw_samples(runs, base, delinquency_panel(spark, data_dir, run_date))
-    probes = score_places(_sampled_places(sample), sample, runs, estimates.totals("label"))
-
-    facts = ["case_id", "ntc_flag", "risk_score", "batch"]
+    panel = delinquency_panel(spark, data_dir, run_date)
     batch = F.when(F.col("decision_date") < second_batch_from, 1).otherwise(2)
-    cases = base.where(is_finite("risk_score")).withColumns({"ntc_flag": ntc_flag(), "batch": batch})
-    homes = _decided_in(cases.select(*facts, "decision_date", "grid_id"), runs)
+    derived = {"ntc_flag": ntc_flag(), "batch": batch}
+    cases = base.where(is_finite("risk_score")).withColumns(derived)
     scores = (
-        _side_by_side(_with_cell_score(homes, probes, runs), facts, "cell_score")
+        cell_scores_by_case(runs, base, panel, cases, ["case_id", "risk_score", *derived])
         .withColumn("geo_score", blend_by_segment("ntc_flag", LOCATION_SCORECARDS))
         .select(
             "case_id",
@@ -292,6 +300,5 @@ def _with_cell_score(homes: DataFrame, probes: DataFrame, runs: Sequence[Run]) -
 
 def _side_by_side(scores: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """A column per score that the location scorecards read, for the keys that have them all."""
-    names = sorted({name for card in LOCATION_SCORECARDS.values() for name in card.weights})
-    columns = [F.max(F.when(F.col("score_name") == name, F.col(value))).alias(name) for name in names]
-    return scores.groupBy(*keys).agg(*columns).dropna(subset=names)
+    wide = scores.groupBy(*keys).pivot("score_name", SCORECARD_INPUTS).agg(F.first(value))
+    return wide.dropna(subset=SCORECARD_INPUTS)

@@ -103,7 +103,9 @@ def in_periods(df: DataFrame, date: str, periods: Sequence[Period | None]) -> Da
         if period
         for month in month_range(period.start, period.end - DAY)
     ]
-    calendar = literal_table(df.sparkSession, months, "run int, _month date, _start date, _end date")
+    calendar = literal_table(
+        df.sparkSession, months, "run int, _month date, _start date, _end date"
+    )
     inside = (F.col(date) >= F.col("_start")) & (F.col(date) < F.col("_end"))
     matches = (month_of(date) == F.col("_month")) & inside
     matched = df.where(_in_any(date, periods)).join(F.broadcast(calendar), matches)
@@ -170,7 +172,9 @@ def _observations(
             F.array(*used).cast("array<int>").alias("label"),
         )
     )
-    target = _per_run([used.index(run.target) if run.target in used else None for run in runs], "int")
+    target = _per_run(
+        [used.index(run.target) if run.target in used else None for run in runs], "int"
+    )
     return in_periods(observed, "observed_on", periods).withColumn("label", F.get("label", target))
 
 

@@ -70,7 +70,7 @@ def _scored_places(first: str, last: str, places: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY score_name, month, label ORDER BY draw)
             <= least(sample_cap, sum(label) OVER run, sum(1 - label) OVER run)
     ), scored AS MATERIALIZED (
-        SELECT score_name, month, lat, lon, avg(label) AS score
+        SELECT score_name, month, lat, lon, avg(label) AS score, sum(label) AS hits, count(*) AS n
         FROM (
             SELECT q.*, p.label
             FROM (SELECT score_name, month, lat, lon FROM drawn UNION {places}) q
@@ -80,7 +80,7 @@ def _scored_places(first: str, last: str, places: str) -> str:
             )
         ) GROUP BY ALL
     ), sampled_cells AS (
-        SELECT score_name, month, grid_id, count(*) AS sampled, avg(score) AS cell_mean
+        SELECT score_name, month, grid_id, count(*) AS sampled, sum(hits) / sum(n) AS cell_mean
         FROM drawn JOIN scored USING (score_name, month, lat, lon) GROUP BY ALL
     )"""
 
@@ -159,6 +159,18 @@ LEFT JOIN scored USING (score_name, month, lat, lon)
 LEFT JOIN sampled_cells USING (score_name, month, grid_id)
 """
 
+POINT_AND_CELL_GINI = f"""
+WITH judged AS MATERIALIZED (
+    SELECT scores.*, label FROM ({CASE_GEO_SCORES}) scores JOIN ({MATURED}) USING (case_id)
+    WHERE month BETWEEN '2019-06-01' AND '2019-09-01'
+), points AS ({gini("SELECT *, point_score AS score FROM judged", "score_name, month")}),
+cells AS ({gini("SELECT *, cell_score AS score FROM judged", "score_name, month")})
+SELECT score_name, month, cells.cases, cells.bads, avg(used_fallback::INT) AS fallback_share,
+       points.gini AS point_gini, cells.gini AS cell_gini
+FROM judged JOIN cells USING (score_name, month) LEFT JOIN points USING (score_name, month)
+GROUP BY ALL
+"""
+
 COMBINED_SCORES = f"""
 SELECT case_id, ntc_flag, geo_score,
        CASE ntc_flag

@@ -63,7 +63,8 @@ def store_proximity_features(
     Going far to apply when stores are near can signal risk. The three feature blocks are kept,
     and a restart reuses the finished ones unless `resume` is off.
     """
-    out, homes, stores = Workspace(spark, out_dir), _homes(spark, data_dir), _stores(spark, data_dir)
+    out = Workspace(spark, out_dir)
+    homes, stores = _homes(spark, data_dir), _stores(spark, data_dir)
     builders = {
         "nearest_store": lambda: with_nearest_store(homes, stores),
         "used_store": lambda: with_used_store(_homes(spark, data_dir, "store_id"), stores),
@@ -94,7 +95,9 @@ def approx_customer_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return radius_counts(homes, homes, CASE_RADII).drop("lat", "lon")
 
 
-def store_feature_power(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_feature_power(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rank the store and density features by how well each alone predicts default."""
     out, stores = Workspace(spark, out_dir), _stores(spark, data_dir)
     cohort = matured(read_cases(spark, data_dir)).where(is_located())

@@ -8,15 +8,40 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_range
 from creditloom.functions.numbers import is_finite
-from creditloom.models.scorecard import Scorecard, as_logits, blend, coefficient_table, fit_blend
+from creditloom.models.scorecard import (
+    Scorecard,
+    as_logits,
+    blend,
+    blend_by_segment,
+    coefficient_table,
+    fit_blend,
+)
 from creditloom.models.selection import best_l1_strength
-from creditloom.operators.discrimination import gini, gini_of_scores
+from creditloom.operators.discrimination import gini, gini_gain, gini_of_scores, has_both_classes
 from creditloom.operators.relational import attach, score_for_month
 from creditloom.operators.sampling import Shuffle, assign_folds, split_by_time
 from creditloom.operators.spatial import estimates
-from creditloom.plans.cases import DEFAULT_LABEL, SEED, borrowers, is_approved, labelled, read_cases
+from creditloom.plans.cases import (
+    DEFAULT_LABEL,
+    OUT_OF_TIME_FROM,
+    SEED,
+    borrowers,
+    is_approved,
+    labelled,
+    matured,
+    ntc_flag,
+    read_cases,
+)
 from creditloom.plans.geo.extracts import RUN_DATE, delinquency_panel
-from creditloom.plans.geo.risk import average_cells, cell_probabilities, probe_cells
+from creditloom.plans.geo.risk import (
+    LOCATION_SCORECARDS,
+    SCORECARD_INPUTS,
+    average_cells,
+    case_scores,
+    cell_probabilities,
+    cell_scores_by_case,
+    probe_cells,
+)
 from creditloom.plans.geo.runs import (
     Period,
     Run,
@@ -25,6 +50,7 @@ from creditloom.plans.geo.runs import (
     in_periods,
     score_places,
 )
+from creditloom.session import in_parallel
 from creditloom.sources.scratch import checkpoint
 from creditloom.sources.tables import literal_table
 from creditloom.sources.workspace import Workspace
@@ -127,10 +153,12 @@ def cell_score_uplift_study(
         (F.upper("product") == "ACL") & is_approved() & UPLIFT_YEAR.holds("decision_date")
     )
     runs = configured_runs(spark, data_dir, UPLIFT_MONTHS)
-    probes = probe_cells(runs, borrowers(cases), delinquency_panel(spark, data_dir, RUN_DATE), loans)
+    panel = delinquency_panel(spark, data_dir, RUN_DATE)
+    probes = probe_cells(runs, borrowers(cases), panel, wanted=loans)
     history = out.save(cell_probabilities(average_cells(probes, runs)), "study_history")
 
-    usable = F.col("score_ntc").isNotNull() & is_finite("risk_score") & F.col(DEFAULT_LABEL).isin(0, 1)
+    scored = F.col("score_ntc").isNotNull() & is_finite("risk_score")
+    usable = scored & F.col(DEFAULT_LABEL).isin(0, 1)
     split = F.when(usable, split_by_time("decision_date", UPLIFT_TEST_FROM, "train", "test"))
     study = checkpoint(
         score_for_month(loans, history, "grid_id").select(
@@ -139,22 +167,97 @@ def cell_score_uplift_study(
     )
 
     scorecard = _tuned_blend(study.where(F.col("split") == "train"), tries)
-    blended = study.withColumn("blended_score", F.when(F.col("split").isNotNull(), blend(scorecard)))
+    blended = study.withColumn(
+        "blended_score", F.when(F.col("split").isNotNull(), blend(scorecard))
+    )
     out.report(coefficient_table(spark, {"blend": scorecard}), "coefficients")
     compared = ["risk_score", "blended_score"]
     out.report(gini_of_scores(blended.dropna(subset="split"), "label", compared, ["split"]), "gini")
     return blended.select("case_id", "score_existing", "score_ntc", "split", "blended_score")
 
 
+def point_and_cell_gini(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: dt.date = dt.date(2019, 6, 1),
+    last_month: dt.date = dt.date(2019, 9, 1),
+) -> DataFrame:
+    """Measure what publishing scores per cell loses against scoring each home exactly.
+
+    One row per score and month, over the matured loans. `fallback_share` is the part of them
+    whose cell had no training point.
+    """
+    base = borrowers(read_cases(spark, data_dir))
+    runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
+    scores = case_scores(runs, base, delinquency_panel(spark, data_dir, RUN_DATE))
+    judged = checkpoint(scores.join(matured(base).select("case_id", "label"), "case_id"))
+
+    by = ["score_name", "month"]
+    counts = judged.groupBy(*by).agg(
+        F.count("*").alias("cases"),
+        F.sum("label").alias("bads"),
+        F.avg(F.col("used_fallback").cast("int")).alias("fallback_share"),
+    )
+    kinds = {"point_score": "point_gini", "cell_score": "cell_gini"}
+    long = judged.unpivot([*by, "label"], list(kinds), "kind", "score")
+    ginis = gini(long, "label", "score", [*by, "kind"]).groupBy(*by).pivot("kind", list(kinds))
+    return counts.join(ginis.agg(F.first("gini")).withColumnsRenamed(kinds), by)
+
+
+def location_scorecard_refit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_month: dt.date = dt.date(2019, 3, 1),
+    last_month: dt.date = dt.date(2019, 9, 1),
+    test_from: dt.date = OUT_OF_TIME_FROM,
+) -> DataFrame:
+    """Refit the weights that turn cell scores into a default probability, per segment.
+
+    The result sets each new coefficient beside the one in production. The report compares the
+    two scorecards' Gini on the training months and on the later ones.
+    """
+    out, base = Workspace(spark, out_dir), borrowers(read_cases(spark, data_dir))
+    split = split_by_time("decision_date", test_from, "train", "test")
+    cases = matured(base).withColumns({"ntc_flag": ntc_flag(), "split": split})
+    runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
+    panel = delinquency_panel(spark, data_dir, RUN_DATE)
+    facts = ["case_id", "ntc_flag", "split", "label"]
+    table = checkpoint(cell_scores_by_case(runs, base, panel, cases, facts))
+
+    def refit(segment: str) -> Scorecard | None:
+        train = table.where((F.col("ntc_flag") == segment) & (F.col("split") == "train"))
+        return fit_blend(train, SCORECARD_INPUTS, "label", penalty="l1")
+
+    refitted = dict(zip(LOCATION_SCORECARDS, in_parallel(spark, refit, LOCATION_SCORECARDS)))
+    versions = {"in_production": LOCATION_SCORECARDS, "refitted": refitted}
+    scored = table.withColumns(
+        {name: blend_by_segment("ntc_flag", cards) for name, cards in versions.items()}
+    )
+    comparison = gini_gain(scored, "label", "in_production", ["refitted"], ["ntc_flag", "split"])
+    out.report(comparison, "gini")
+
+    rows = [
+        (segment, term, old.terms().get(term, 0.0), new.terms()[term] if new else None)
+        for (segment, old), new in zip(LOCATION_SCORECARDS.items(), refitted.values())
+        for term in ("intercept", *SCORECARD_INPUTS)
+    ]
+    schema = "ntc_flag string, term string, in_production double, refitted double"
+    return out.report(literal_table(spark, rows, schema).coalesce(1), "coefficients")
+
+
 def _tuned_blend(train: DataFrame, tries: int) -> Scorecard:
     """The blend with the best of some random L1 penalties; without both classes, no blend."""
+    if not has_both_classes(train, "label"):
+        return Scorecard(0.0, {"risk_score": 1.0})
     draws = random.Random(SEED)
     strengths = [10 ** draws.uniform(-2, 2) for _ in range(tries)]
     folded = assign_folds(train, UPLIFT_FOLDS, Shuffle.seeded(["case_id"], SEED), ["label"])
     logits = checkpoint(as_logits(folded, UPLIFT_SCORES))
     c = best_l1_strength(logits, UPLIFT_SCORES, "label", strengths, UPLIFT_FOLDS)
-    fitted = fit_blend(train, UPLIFT_SCORES, "label", penalty="l1", c=c)
-    return fitted or Scorecard(0.0, {"risk_score": 1.0})
+    return fit_blend(train, UPLIFT_SCORES, "label", penalty="l1", c=c)
 
 
 def _validation_cases(base: DataFrame) -> DataFrame:

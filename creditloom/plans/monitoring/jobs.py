@@ -46,7 +46,11 @@ def mature_gini_report(
 
     def per_check(df: DataFrame, fields) -> DataFrame:
         rows = [
-            F.struct(F.lit(target).alias("target"), F.lit(score).alias("score_name"), *fields(target, score))
+            F.struct(
+                F.lit(target).alias("target"),
+                F.lit(score).alias("score_name"),
+                *fields(target, score),
+            )
             for target, score in checks
         ]
         return df.select("segment", "month", F.inline(F.array(*rows)))
@@ -66,7 +70,9 @@ def mature_gini_report(
     return Workspace(spark, out_dir).deliver(report, "gini_report", by=["segment"])
 
 
-def approx_segment_gini(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
+def approx_segment_gini(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.01
+) -> DataFrame:
     """Estimate the Gini per product and month, and for their totals, to a proven tolerance."""
     cases = _matured(spark, data_dir).withColumns(
         {
@@ -139,7 +145,9 @@ def score_density(
     return curves.select("population", "grid_point", "score", "bandwidth", "density")
 
 
-def case_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def case_column_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Profile the numeric and text columns of all applications, identifiers aside."""
     described = profiling.profile(read_cases(spark, data_dir).drop(*IDENTIFIERS))
     return Workspace(spark, out_dir).deliver(described, "case_column_profile")

@@ -74,7 +74,8 @@ def score_calibration(
     fit_before: dt.date = dt.date(2019, 5, 1),
 ) -> DataFrame:
     """Rescale the risk score so that it matches the default rate of each credit-history segment."""
-    cases = read_cases(spark, data_dir).where(is_finite("risk_score")).withColumn("ntc_flag", ntc_flag())
+    scored = read_cases(spark, data_dir).where(is_finite("risk_score"))
+    cases = scored.withColumn("ntc_flag", ntc_flag())
     observed = matured(cases).where(F.col("decision_date") < fit_before)
 
     def calibrate(segment: str):

@@ -9,7 +9,7 @@ from creditloom.models.segments import fit_rules, leaf_number
 from creditloom.models.shared_fits import Fit, fit_together
 from creditloom.models.woe import group_numbers, with_number_woe
 from creditloom.operators.cleaning import drop_invalid
-from creditloom.operators.discrimination import bad_rates, gini_of_scores
+from creditloom.operators.discrimination import bad_rates, gini_of_scores, has_both_classes
 from creditloom.operators.profiling import profile
 from creditloom.operators.relational import attach
 from creditloom.operators.sampling import Shuffle, assign_folds, balance_classes
@@ -67,7 +67,13 @@ def stepwise_selection(
     Gains and losses are in Gini points. The result lists every addition and removal.
     """
     changes, chosen = selection.stepwise(
-        _folded_table(spark, data_dir), PREDICTORS, "label", FOLDS, min_gain, max_loss, max_correlation
+        _folded_table(spark, data_dir),
+        PREDICTORS,
+        "label",
+        FOLDS,
+        min_gain,
+        max_loss,
+        max_correlation,
     )
     _report_predictors(Workspace(spark, out_dir), chosen)
     steps = [(step, *change) for step, change in enumerate(changes, 1)]
@@ -80,8 +86,7 @@ def l1_penalty_path(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The predictors alive at the best cross-validated step are written as the selection.
     """
     table, rows, chosen = _folded_table(spark, data_dir), [], []
-    cases, bads, _ = bad_rates(table, "label").first()
-    if 0 < bads < cases:
+    if has_both_classes(table, "label"):
         cards = fit_together(table, "label", [Fit(PREDICTORS, 1 / c) for c in PATH_STRENGTHS])
         ginis = selection.scorecard_ginis(table, "label", cards, [range(1, FOLDS + 1)] * len(cards))
         rows = [
@@ -90,9 +95,13 @@ def l1_penalty_path(spark: SparkSession, data_dir: str, out_dir: str | None = No
             for term, coefficient in cards[step].terms().items()
         ]
         best = selection.best_l1_strength(table, PREDICTORS, "label", PATH_STRENGTHS, FOLDS)
-        chosen = [name for name, weight in cards[PATH_STRENGTHS.index(best)].weights.items() if weight]
+        chosen = [
+            name for name, weight in cards[PATH_STRENGTHS.index(best)].weights.items() if weight
+        ]
     _report_predictors(Workspace(spark, out_dir), chosen)
-    return literal_table(spark, rows, "step int, term string, c double, coefficient double, gini double")
+    return literal_table(
+        spark, rows, "step int, term string, c double, coefficient double, gini double"
+    )
 
 
 def predictor_clusters(
@@ -111,7 +120,9 @@ def predictor_clusters(
         (name, cluster, ginis.get(name), name == strongest(cluster))
         for name, cluster in clusters.items()
     ]
-    table = literal_table(spark, rows, "feature string, cluster string, gini double, selected boolean")
+    table = literal_table(
+        spark, rows, "feature string, cluster string, gini double, selected boolean"
+    )
     return Workspace(spark, out_dir).deliver(table.coalesce(1), "predictor_clusters")
 
 

@@ -62,7 +62,8 @@ def panel_stratum_cap(
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Thin the delinquency panel per month and flag combination, keeping rare ones whole."""
-    sizes, key, flags = {"in_large": large, "in_small": small}, ["case_id", "balance_date"], ["newly_late", "no_payment"]
+    sizes = {"in_large": large, "in_small": small}
+    key, flags = ["case_id", "balance_date"], ["newly_late", "no_payment"]
     panel = checkpoint(delinquency_panel(spark, data_dir, run_date))
     monthly = panel.withColumn("month", month_of("balance_date"))
     flagged = flag_samples(monthly, sizes, Shuffle.seeded(key, seed), ["month", *flags])

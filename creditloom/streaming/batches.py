@@ -43,7 +43,11 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def drain(
-    stream: DataFrame, out: Workspace, name: str, mode: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    out: Workspace,
+    name: str,
+    mode: str,
+    handle: Callable[[DataFrame, int], None],
 ) -> None:
     """Hand everything that has landed so far to `handle`, batch by batch."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)

@@ -17,7 +17,9 @@ def mask_arriving_reports(
     """Mask newly landed bureau reports and quarantine the invalid ones."""
     reports = read_landing(spark, landing_dir, "bureau_reports", files_per_batch)
     views = {"masked_reports": bureau.masked_rows, "quarantine": bureau.quarantined_rows}
-    return maintain(bureau.rewrite_reports(reports, bureau.MASKING), Workspace(spark, out_dir), views)
+    return maintain(
+        bureau.rewrite_reports(reports, bureau.MASKING), Workspace(spark, out_dir), views
+    )
 
 
 def flatten_arriving_statements(

@@ -29,7 +29,8 @@ def track_delinquency_alerts(
 
     def flagged(balance, position):
         previous = F.get("history", position - 1)["dpd"]
-        for name, value in {"previous_dpd": previous, **delinquency_flags(balance["dpd"], previous)}.items():
+        flags = delinquency_flags(balance["dpd"], previous)
+        for name, value in {"previous_dpd": previous, **flags}.items():
             balance = balance.withField(name, value)
         return balance
 

@@ -71,6 +71,8 @@ def at_scale(spark, monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr("creditloom.operators.lookup.BROADCAST_ROWS", -1)
     monkeypatch.setattr("creditloom.operators.summaries.HEAVY_ROWS", 30)
+    monkeypatch.setattr("creditloom.operators.lookback.BUSY_PAIRS", 20)
+    monkeypatch.setattr("creditloom.operators.day_ranges.SLICE_ROWS", 7)
     monkeypatch.setattr("creditloom.operators.spatial.tiles.TILE_POINTS", 300)
     with settings(
         spark,

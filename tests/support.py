@@ -74,7 +74,9 @@ def write_odd_copy(source: Path, folder: Path) -> str:
         table = pq.read_table(source / f"{name}.parquet")
         table = table.group_by(table.column_names, use_threads=False).aggregate([]).combine_chunks()
         intact = ALWAYS_FILLED.get(name, table.column_names)
-        table = pa.table({c: table[c] if c in intact else spoil(table[c]) for c in table.column_names})
+        table = pa.table(
+            {c: table[c] if c in intact else spoil(table[c]) for c in table.column_names}
+        )
         order = np.arange(len(table))
         if name in REPEATING:
             order = np.r_[order, random.choice(order, len(order) // 20)]
@@ -95,7 +97,9 @@ def copy_with(data_dir: str, folder: Path, **queries: str) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     with connect(data_dir) as connection:
         for name in SCHEMAS:
-            connection.sql(queries.get(name, f"FROM {name}")).write_parquet(f"{folder}/{name}.parquet")
+            connection.sql(queries.get(name, f"FROM {name}")).write_parquet(
+                f"{folder}/{name}.parquet"
+            )
     return str(folder)
 
 
@@ -111,7 +115,9 @@ def frame(df: DataFrame) -> pd.DataFrame:
 
 def read_export(folder: Path) -> pd.DataFrame:
     """All CSV files below a folder, read without Spark."""
-    parts = [pd.read_csv(file, float_precision="round_trip") for file in sorted(folder.rglob("*.csv"))]
+    parts = [
+        pd.read_csv(file, float_precision="round_trip") for file in sorted(folder.rglob("*.csv"))
+    ]
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 

@@ -14,7 +14,9 @@ from tests.support import frame
 
 def within_rank(values, estimate, share, slack):
     values = np.asarray(values)
-    return (values < estimate).mean() <= share + slack and (values <= estimate).mean() >= share - slack
+    return (values < estimate).mean() <= share + slack and (
+        values <= estimate
+    ).mean() >= share - slack
 
 
 def test_account_percentiles(spark, large_dir, large_db):
@@ -49,13 +51,17 @@ def test_segment_gini(spark, large_dir, large_db):
         unnest([strftime(decision_date, '%Y-%m'), '(all)']) months(m)
     """
     exact = large_db.sql(gini(segments, "product, month")).df().sort_values(["product", "month"])
-    found = frame(monitoring.approx_segment_gini(spark, large_dir)).sort_values(["product", "month"])
+    found = frame(
+        monitoring.approx_segment_gini(spark, large_dir)
+    ).sort_values(["product", "month"])
     assert found.drop(columns="gini").values.tolist() == exact.drop(columns="gini").values.tolist()
     assert np.allclose(found["gini"], exact["gini"], rtol=0, atol=0.01, equal_nan=True)
 
 
 def test_customer_density(spark, odd_dir, odd_db):
-    homes = odd_db.sql("FROM loan_cases WHERE isfinite(lat) AND isfinite(lon) ORDER BY case_id").df()
+    homes = odd_db.sql(
+        "FROM loan_cases WHERE isfinite(lat) AND isfinite(lon) ORDER BY case_id"
+    ).df()
     found = frame(stores.approx_customer_density(spark, odd_dir)).sort_values("case_id")
     spots = (homes["lat"] + 1j * homes["lon"]).to_numpy()
     distances = np.abs(spots[:, None] - spots)

@@ -45,18 +45,33 @@ def test_mandate_model_holds_up_out_of_time(spark, large_dir, mandate_cohort, tm
     assert len(read_export(tmp_path / "scores_csv")) == len(scored)
 
 
+def test_evidence_scorecard_rivals_the_count_of_failures(spark, large_dir, mandate_cohort):
+    scored = frame(mandates.mandate_woe_scorecard(spark, large_dir)).merge(mandate_cohort)
+    train, test = (scored[scored["split"] == name] for name in ("train", "test"))
+    assert len(scored) == len(mandate_cohort)
+    assert train["score"].mean() == pytest.approx(train["label"].mean(), abs=1e-5)
+    assert gini(test, "score") >= gini(test, "failures") - 0.05
+
+
 def test_test_labels_change_no_mandate_score(spark, odd_dir, tmp_path):
     flip = "if(decision_date >= '2019-08-01', 1 - fstqpd30, fstqpd30) AS fstqpd30"
     flipped = copy_with(odd_dir, tmp_path, loan_cases=f"SELECT * REPLACE ({flip}) FROM loan_cases")
     before, after = (
-        rows(mandates.mandate_default_model(spark, folder, rounds=3), "case_id", "score", "blended_score")
+        rows(
+            mandates.mandate_default_model(spark, folder, rounds=3),
+            "case_id",
+            "score",
+            "blended_score",
+        )
         for folder in (odd_dir, flipped)
     )
     assert before == after
 
 
 def test_cross_validation_scores_each_fold_unseen(spark, large_dir, mandate_cohort):
-    scored = frame(mandates.mandate_cross_validation(spark, large_dir, rounds=10)).merge(mandate_cohort)
+    scored = frame(
+        mandates.mandate_cross_validation(spark, large_dir, rounds=10)
+    ).merge(mandate_cohort)
     assert len(scored) == (mandate_cohort["decision_date"] < "2019-08-01").sum()
     sizes = scored.groupby(["fold", "label"]).size().unstack()
     assert list(sizes.index) == [1, 2, 3, 4, 5, 6] and (sizes.max() - sizes.min() <= 1).all()
@@ -102,7 +117,9 @@ def test_payment_model_and_its_stack(spark, large_dir, large_db):
     scored = frame(payments.payment_default_model(spark, large_dir, rounds=10))
     assert sorted(scored["case_id"]) == sorted(cohort["case_id"])
     scored = scored.merge(cohort)
-    assert all((cases["split"] == "test").sum() == len(cases) // 5 for _, cases in scored.groupby("month"))
+    assert all(
+        (cases["split"] == "test").sum() == len(cases) // 5 for _, cases in scored.groupby("month")
+    )
     test = scored[scored["split"] == "test"]
     assert gini(test, "score") >= gini(test, "digital_risk") - 0.1
     assert gini(test, "blended_score") >= gini(test, "risk_score") - 0.05
@@ -118,7 +135,9 @@ def test_parameter_search_saves_its_winner(spark, odd_dir, tmp_path):
 
 
 def test_importance_sweep_nests_its_feature_sets(spark, odd_dir):
-    sweep = frame(payments.payment_importance_sweep(spark, odd_dir, rounds=2)).sort_values("threshold")
+    sweep = frame(
+        payments.payment_importance_sweep(spark, odd_dir, rounds=2)
+    ).sort_values("threshold")
     sets = [set(names.split(",")) for names in sweep["features"]]
     assert len(sets[0]) == 18 and all(later < earlier for earlier, later in zip(sets, sets[1:]))
     assert (sweep["train_gini"] > 0).all() and sweep["test_gini"].notna().all()

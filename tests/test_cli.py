@@ -15,7 +15,9 @@ def test_help_lists_every_job():
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     folders = ["--data-dir", tiny_dir, "--out-dir", str(tmp_path)]
     cli.main(["geo_base_extract", *folders, "--run-date", "2021-05-15", "--show", "0"])
-    assert min(rows(spark.read.parquet(f"{tmp_path}/geo_base"), "decision_date")) >= (day("2020-01-01"),)
+    assert min(
+        rows(spark.read.parquet(f"{tmp_path}/geo_base"), "decision_date")
+    ) >= (day("2020-01-01"),)
 
 
 def test_a_result_is_saved_and_shown(spark, tiny_dir, tmp_path, capsys):

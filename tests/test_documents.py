@@ -47,9 +47,13 @@ def valid_reports(odd_db):
 
 def test_masking_by_hand(spark, tmp_path):
     documents = {"7_x_20190101.xml": REPORT, "8_x.xml": REPORT, "9_x_1": "<a>", "9_x_2": " \n"}
-    masked = bureau.bureau_report_masking(spark, report_table(tmp_path, documents), tmp_path / "out")
+    masked = bureau.bureau_report_masking(
+        spark, report_table(tmp_path, documents), tmp_path / "out"
+    )
     texts = f"{bureau.MASK}|kept|{bureau.MASK}|2|A & <b> \ré|tail"
-    assert rows(masked.drop("masked_xml")) == [("7_x_20190101.xml", "MASKED_7_20190101.xml", 2, 2, texts)]
+    assert rows(masked.drop("masked_xml")) == [
+        ("7_x_20190101.xml", "MASKED_7_20190101.xml", 2, 2, texts)
+    ]
     root = ElementTree.fromstring(masked.first().masked_xml)
     assert (root.tag, root.attrib, root[1].attrib) == ("CreditReport", {}, {"kind": 'a"\nb'})
 
@@ -71,9 +75,10 @@ def test_masking_files_twice_equals_masking_once(spark, tmp_path):
 
 def test_deep_nesting_prefixes_and_external_entities(spark, tmp_path):
     (tmp_path / "private.txt").write_text("leak")
+    doctype = f'<!DOCTYPE r [<!ENTITY e SYSTEM "{tmp_path}/private.txt">]>'
     documents = {
         "1_deep_1": f"<r><Account>{'<n>' * 5000}x{'</n>' * 5000}</Account></r>",
-        "2_entity_1": f'<!DOCTYPE r [<!ENTITY e SYSTEM "{tmp_path}/private.txt">]><r><Account>&e;</Account></r>',
+        "2_entity_1": f"{doctype}<r><Account>&e;</Account></r>",
         "3_prefix_1": '<r xmlns="urn:a" xmlns:p="urn:p"><Account><p:x>1</p:x></Account></r>',
     }
     reduced = bureau.bureau_report_reduction(spark, report_table(tmp_path, documents))
@@ -87,9 +92,18 @@ def test_masked_reports_equal_an_edited_dom(spark, odd_dir, valid_reports):
     assert sorted(row.file_name for row in found) == sorted(valid_reports)
     for row in found:
         known = bureau.MASKING.known_segments
-        kept = [each.cloneNode(True) for each in children(valid_reports[row.file_name]) if each.tagName in known]
+        kept = [
+            each.cloneNode(True)
+            for each in children(valid_reports[row.file_name])
+            if each.tagName in known
+        ]
         personal = [each for each in kept if each.tagName in bureau.PERSONAL_SEGMENTS]
-        fields = [each for part in personal for each in children(part) if each.tagName in bureau.PERSONAL_FIELDS]
+        fields = [
+            each
+            for part in personal
+            for each in children(part)
+            if each.tagName in bureau.PERSONAL_FIELDS
+        ]
         for field in fields:
             while field.firstChild and field.firstChild not in children(field):
                 field.removeChild(field.firstChild)
@@ -110,7 +124,10 @@ def test_reduction_and_audit_account_for_every_segment(spark, odd_dir, valid_rep
     assert {row.tag: row.occurrences for row in audit} == Counter(sum(tags.values(), []))
     for row in audit:
         files = [name for name in tags if row.tag in tags[name]]
-        assert (row.reports, row.customers) == (len(files), len({name.split("_")[0] for name in files}))
+        assert (row.reports, row.customers) == (
+            len(files),
+            len({name.split("_")[0] for name in files}),
+        )
 
 
 def test_a_gap_in_a_statement_shifts_no_month(spark, tmp_path):
@@ -119,7 +136,12 @@ def test_a_gap_in_a_statement_shifts_no_month(spark, tmp_path):
         <O income="a&amp;b"/></MonthwiseDetails></A>"""
     texts = [document, document[:-2], "<A/><B/>", None]
     records = [
-        {"response_id": number, "request_id": "STATEMENT", "part_date": "20200701", "xml_text": text}
+        {
+            "response_id": number,
+            "request_id": "STATEMENT",
+            "part_date": "20200701",
+            "xml_text": text,
+        }
         for number, text in enumerate(texts)
     ]
     data_dir = write_tables(tmp_path, bank_statements=records * 2)
@@ -127,7 +149,9 @@ def test_a_gap_in_a_statement_shifts_no_month(spark, tmp_path):
     incomes = [f"income_{month}" for month in range(5)]
     assert rows(flat, "account_number", *incomes) == [(" 01", "1", None, None, "a&b", None)]
     assert list(read_export(tmp_path / "out" / "statements_csv").columns) == flat.columns
-    rejects = rows(statements.statement_quarantine(spark, data_dir), "response_id", "reason", "characters")
+    rejects = rows(
+        statements.statement_quarantine(spark, data_dir), "response_id", "reason", "characters"
+    )
     assert rejects == [(1, "malformed", len(document) - 2), (2, "malformed", 8), (3, "empty", 0)]
 
 
@@ -151,6 +175,8 @@ def test_every_statement_is_flattened_or_quarantined(spark, odd_dir, odd_db):
         for tag, columns in statements.SECTION_COLUMNS.items():
             named = [each for each in sections if each.tagName == tag]
             assert all(row[column] == attribute(named, 0, name) for name, column in columns.items())
-        months = sum((children(each) for each in sections if each.tagName == "MonthwiseDetails"), [])
+        months = sum(
+            (children(each) for each in sections if each.tagName == "MonthwiseDetails"), []
+        )
         for name, column in statements.MONTH_COLUMNS.items():
             assert all(row[f"{column}_{at}"] == attribute(months, at, name) for at in range(6))

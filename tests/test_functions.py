@@ -25,7 +25,9 @@ def test_non_finite_numbers_and_markers_become_null(evaluate):
 
 
 def test_missing_values_move_to_the_far_ends(evaluate):
-    filled = evaluate(numbers.fill_missing("x"), "double", [2.0, None, math.nan, -math.inf, math.inf])
+    filled = evaluate(
+        numbers.fill_missing("x"), "double", [2.0, None, math.nan, -math.inf, math.inf]
+    )
     assert filled == [2.0, -9999999, -9999999, -9999999, 9999999]
 
 
@@ -87,11 +89,25 @@ def test_month_range_crosses_years():
 def test_phone_key(evaluate):
     # These numbers are made up for the test.
     phones = [" +001234567890 ", "123", "  ", "009999999999", None]
-    assert evaluate(text.phone_key("x"), "string", phones) == ["1234567890", "123", None, None, None]
+    assert evaluate(text.phone_key("x"), "string", phones) == [
+        "1234567890",
+        "123",
+        None,
+        None,
+        None,
+    ]
 
 
 def test_only_plain_amounts_are_read_from_notes(evaluate):
-    notes = ["Verified_Income- 19 500", "120.5", "verified_income-na", "9-12", "1,200", "5\n", "1e3"]
+    notes = [
+        "Verified_Income- 19 500",
+        "120.5",
+        "verified_income-na",
+        "9-12",
+        "1,200",
+        "5\n",
+        "1e3",
+    ]
     amounts = evaluate(text.parse_amount("x", "Verified_Income-"), "string", notes)
     assert amounts == [19500, 120.5, *[None] * 5]
 

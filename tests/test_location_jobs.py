@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from creditloom.plans.geo import income, risk, studies
+from creditloom.plans.geo import sql as geo_sql
 from creditloom.plans.geo.runs import Period, training_period
+from creditloom.plans.sql import MATURED, NTC_FLAG
 from tests.support import copy_with, day, frame, read_export, rows
 
 MARCH, FEBRUARY = day("2020-03-01"), day("2020-02-01")
@@ -29,7 +31,10 @@ def test_publishing_again_or_for_an_older_month_keeps_the_current_risk(spark, ti
     exported = read_export(tmp_path / "cell_risk_2020_03_csv")
     assert list(exported.columns) == ["grid_id", "month", "score_existing", "score_ntc"]
     history = spark.read.parquet(f"{tmp_path}/cell_risk_history")
-    assert rows(history.groupBy("month").count()) == [(FEBRUARY, len(exported)), (MARCH, len(exported))]
+    assert rows(history.groupBy("month").count()) == [
+        (FEBRUARY, len(exported)),
+        (MARCH, len(exported)),
+    ]
 
 
 def test_republishing_incomes_replaces_the_month(spark, tiny_dir, tmp_path):
@@ -47,10 +52,11 @@ def test_backfill_resumes_and_ignores_later_outcomes(spark, tiny_dir, tmp_path):
     scores = rows(risk.case_geo_score_backfill(spark, tiny_dir, tmp_path, **months))
     finished = modified(table / f"month={july}")
 
+    all_bad = f"if(decision_date >= '{june}', 1, fpd10) AS fpd10"
     rewritten = copy_with(
         tiny_dir,
         tmp_path / "rewritten",
-        loan_cases=f"SELECT * REPLACE (if(decision_date >= '{june}', 1, fpd10) AS fpd10) FROM loan_cases",
+        loan_cases=f"SELECT * REPLACE ({all_bad}) FROM loan_cases",
         balances=f"SELECT * REPLACE (if(balance_date >= '{june}', 99, dpd) AS dpd) FROM balances",
     )
     (table / f"month={june}" / "_SUCCESS").unlink()
@@ -62,14 +68,20 @@ def test_uplift_study_uses_the_scores_published_for_the_own_month(spark, odd_dir
     study = frame(studies.cell_score_uplift_study(spark, odd_dir, tmp_path))
     loans = odd_db.sql(
         "SELECT case_id, grid_id, risk_score, month(decision_date) AS month FROM loan_cases "
-        "WHERE upper(product) = 'ACL' AND lower(decision) = 'approved' AND year(decision_date) = 2019"
+        "WHERE upper(product) = 'ACL' AND lower(decision) = 'approved' "
+        "AND year(decision_date) = 2019"
     ).df()
     assert sorted(study["case_id"]) == sorted(loans["case_id"])
     study = study.merge(loans)
-    assert study.groupby("split")["month"].agg(set).to_dict() == {"train": {6, 7, 8}, "test": {9, 10}}
+    assert study.groupby("split")["month"].agg(set).to_dict() == {
+        "train": {6, 7, 8},
+        "test": {9, 10},
+    }
     assert study.loc[~study["month"].between(6, 10), "score_ntc"].isna().all()
 
-    published = frame(risk.cell_risk_publish(spark, odd_dir, month=day("2019-09-01")).where("NOT defaulted"))
+    published = frame(
+        risk.cell_risk_publish(spark, odd_dir, month=day("2019-09-01")).where("NOT defaulted")
+    )
     september = study[study["month"] == 9]
     expected = september["grid_id"].map(published.set_index("grid_id")["score_ntc"])
     assert september["score_ntc"].tolist() == pytest.approx(expected.tolist(), nan_ok=True)
@@ -79,3 +91,19 @@ def test_uplift_study_uses_the_scores_published_for_the_own_month(spark, odd_dir
     odds = used[list(weights)].clip(1e-10, 1 - 1e-10).apply(lambda p: np.log(p / (1 - p)))
     blended = 1 / (1 + np.exp(-intercept - odds @ list(weights.values())))
     assert study["blended_score"].dropna().tolist() == pytest.approx(blended.tolist())
+
+
+def test_refitted_scorecards_are_the_penalised_optimum(spark, odd_dir, odd_db):
+    refit = frame(studies.location_scorecard_refit(spark, odd_dir, last_month=day("2019-04-01")))
+    scores = odd_db.sql(
+        f"""SELECT case_id, label, {NTC_FLAG} AS ntc_flag, score_name, cell_score
+        FROM ({geo_sql.CASE_GEO_SCORES}) JOIN ({MATURED}) USING (case_id)
+        WHERE month IN ('2019-03-01', '2019-04-01')"""
+    ).df()
+    for segment, long in scores.groupby("ntc_flag"):
+        wide = long.pivot(index=["case_id", "label"], columns="score_name", values="cell_score")
+        inputs = np.log(wide / (1 - wide)).assign(intercept=1)
+        weights = refit[refit["ntc_flag"] == segment].set_index("term")["refitted"]
+        misses = wide.index.get_level_values("label") - 1 / (1 + np.exp(-inputs @ weights))
+        pull = misses.to_numpy() @ inputs
+        assert pull["intercept"] == pytest.approx(0, abs=1e-3) and pull.abs().max() < 1 + 1e-3

@@ -33,7 +33,9 @@ def scored(spark):
     ],
 )
 def test_gini_by_hand(scored, scores, labels, expected):
-    assert rows(discrimination.gini(scored(scores, labels), "label", "score"), "gini") == [(expected,)]
+    assert rows(
+        discrimination.gini(scored(scores, labels), "label", "score"), "gini"
+    ) == [(expected,)]
 
 
 def test_gini_counts_all_pairs_and_ignores_rescaling(scored, any_slicing):
@@ -113,6 +115,8 @@ def test_grouped_gini_sees_risk_at_both_ends_of_a_feature(scored):
 
 
 def test_errors_use_rows_with_both_values(spark):
-    table = literal_table(spark, [(1.0, 4.0), (3.0, 2.0), (9.0, None)], "actual double, guess double")
+    table = literal_table(
+        spark, [(1.0, 4.0), (3.0, 2.0), (9.0, None)], "actual double, guess double"
+    )
     found = regression_errors(table, "actual", "guess").first()
     assert found == pytest.approx((2, 2, 3, math.sqrt(5), 2, -4))

@@ -137,7 +137,10 @@ def test_search_reports_the_metrics_of_out_of_fold_scores(planted):
     def metrics(fold):
         label, score = fold["label"].to_numpy(), fold["score"].to_numpy()
         flagged = score > 0.5
-        f1s = [2 * ((flagged == c) & (label == c)).sum() / ((flagged == c).sum() + (label == c).sum()) for c in (0, 1)]
+        f1s = [
+            2 * ((flagged == c) & (label == c)).sum() / ((flagged == c).sum() + (label == c).sum())
+            for c in (0, 1)
+        ]
         return (
             (pairwise_gini(label, score) + 1) / 2,
             -np.log(np.where(label, score, 1 - score)).mean(),
@@ -176,10 +179,17 @@ def test_number_groups_find_a_step_and_set_missing_values_apart(spark, any_slici
 
 def test_a_rare_category_joins_its_neighbour_in_risk(spark):
     counts = {"safe": (100, 5), "risky": (100, 50), "rare": (3, 3), None: (10, 1)}
-    records = [(level, int(n < bads)) for level, (cases, bads) in counts.items() for n in range(cases)]
+    records = [
+        (level, int(n < bads)) for level, (cases, bads) in counts.items() for n in range(cases)
+    ]
     table = literal_table(spark, records, "x string, label int")
     grouping = woe.group_categories(table, ["x"], "label", 3, 0.05)
-    assert dict(rows(grouping, "level", "group_id")) == {"(missing)": 0, "safe": 1, "risky": 2, "rare": 2}
+    assert dict(rows(grouping, "level", "group_id")) == {
+        "(missing)": 0,
+        "safe": 1,
+        "risky": 2,
+        "rare": 2,
+    }
     new = literal_table(spark, [(None,), ("rare",), ("unseen",)], "x string")
     known = dict(rows(grouping, "level", "woe"))
     expected = [(None, known["(missing)"]), ("rare", known["risky"]), ("unseen", 0.0)]

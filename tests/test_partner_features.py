@@ -58,7 +58,9 @@ def test_a_line_repeated_in_a_third_of_the_rows_is_split_between_tasks(spark, at
     )
     lines = read_table(spark, data_dir, "retail_lines").repartition(64)
     matched = match_lines(lines, phone_owners(read_table(spark, data_dir, "loan_cases")))
-    sizes = [size for _, size in rows(matched.groupBy(F.spark_partition_id().alias("task")).count())]
+    sizes = [
+        size for _, size in rows(matched.groupBy(F.spark_partition_id().alias("task")).count())
+    ]
     assert sum(sizes) == 9000 and max(sizes) < 2000
 
 
@@ -110,6 +112,8 @@ def test_reason_classes_are_a_parameter(spark, tmp_path):
 def test_estimates_invert_an_exact_annuity(spark, tmp_path):
     terms = {"principal": 100_000, "balance": 0, "emi": 8884.878868, "rate": 1200, "tenure": 12}
     account = {"case_id": 1, "account_id": "a", "loan_type": 5, "closed_on": "01-01-19", **terms}
-    estimates = accounts.account_term_estimates(spark, write_tables(tmp_path, bureau_accounts=[account]))
+    estimates = accounts.account_term_estimates(
+        spark, write_tables(tmp_path, bureau_accounts=[account])
+    )
     expected = (8884.878868, 8884.878868, 6.618546, 6.618546, 12, 12)
     assert estimates.first()[2:8] == pytest.approx(expected)

@@ -26,13 +26,18 @@ def test_a_salted_join_equals_the_plain_one(spark, at_scale, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 > 0, F.col("id"))
     long = spark.range(900).withColumn("key", key)
     keyed = spark.range(800).select((F.col("id") % 500).alias("key"), F.col("id").alias("value"))
-    assert rows(lookup.Lookup(keyed, ["key"]).join_to(long, how)) == rows(long.join(keyed, "key", how))
+    assert rows(lookup.Lookup(keyed, ["key"]).join_to(long, how)) == rows(
+        long.join(keyed, "key", how)
+    )
 
 
 def test_null_is_a_group_like_any_other(spark):
     left = literal_table(spark, [(None, 1), ("a", 2)], "g string, x int")
     right = literal_table(spark, [(None, 3)], "g string, y int")
-    assert rows(relational.join_groups(left, right, ["g"], "left")) == [(None, 1, 3), ("a", 2, None)]
+    assert rows(relational.join_groups(left, right, ["g"], "left")) == [
+        (None, 1, 3),
+        ("a", 2, None),
+    ]
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
@@ -43,7 +48,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_wide_columns_do_not_depend_on_the_data(spark):
     long = literal_table(spark, [(1, 30, 5.0), (2, 99, 6.0)], "id int, days int, total double")
-    wide = relational.to_wide(long, "id", {str(d): F.col("days") == d for d in (30, 60)}, ["total"])
+    wide = relational.to_wide(
+        long, ["id"], {str(d): F.col("days") == d for d in (30, 60)}, ["total"]
+    )
     assert wide.columns == ["id", "total_30", "total_60"]
     assert rows(wide) == [(1, 5.0, None), (2, None, None)]
 
@@ -94,7 +101,9 @@ def test_a_column_missing_exactly_at_the_limit_is_kept(spark):
 def test_delinquency_flags_ignore_copies_and_gaps(spark):
     history = zip((1, 2, 3, 5, 6, 7, 8), (0, 5, 35, 62, 0, None, 40))
     balances = [(1, day(f"2019-{month:02}-28"), dpd) for month, dpd in history]
-    flagged = flag_balances(literal_table(spark, balances * 2, "case_id int, balance_date date, dpd int"))
+    flagged = flag_balances(
+        literal_table(spark, balances * 2, "case_id int, balance_date date, dpd int")
+    )
     _, newly_late, no_payment = zip(*rows(flagged, "balance_date", "newly_late", "no_payment"))
     assert newly_late == (0, 1, 0, 0, 0, 0, 0)
     assert no_payment == (0, 0, 1, 0, 0, 0, 0)

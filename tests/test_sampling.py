@@ -43,7 +43,9 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark, population):
 def test_digest_order_can_be_reproduced_elsewhere(population):
     shuffle = Shuffle.by_digest(F.md5(F.col("id").cast("string")))
     lowest = sorted(range(3000), key=lambda key: hashlib.md5(str(key).encode()).hexdigest())[:50]
-    assert [key for (key,) in rows(sampling.sample_rows(population, 50, shuffle), "id")] == sorted(lowest)
+    assert [
+        key for (key,) in rows(sampling.sample_rows(population, 50, shuffle), "id")
+    ] == sorted(lowest)
 
 
 def test_classes_are_balanced_at_the_rarer_one_or_the_cap(population):

@@ -93,13 +93,17 @@ def test_stepwise_selection_equals_a_plain_search(spark, odd_dir, complete, tmp_
         return 100 * np.mean(ginis)
 
     chosen = set()
-    for _, action, feature, reached in rows(predictors.stepwise_selection(spark, odd_dir, tmp_path)):
+    for _, action, feature, reached in rows(
+        predictors.stepwise_selection(spark, odd_dir, tmp_path)
+    ):
         options = set(PREDICTORS) - chosen if action == "add" else chosen
         assert feature == max(sorted(options), key=lambda name: power(chosen ^ {name}))
         chosen ^= {feature}
         assert reached == pytest.approx(power(chosen), abs=1e-6)
     assert all(power(chosen | {name}) < power(chosen) + 0.05 for name in PREDICTORS)
-    assert {name for (name,) in rows(spark.read.parquet(f"{tmp_path}/selected_predictors"))} == chosen
+    assert {
+        name for (name,) in rows(spark.read.parquet(f"{tmp_path}/selected_predictors"))
+    } == chosen
 
 
 def test_every_step_of_the_penalty_path_is_optimal(spark, odd_dir, complete):
@@ -119,7 +123,9 @@ def test_the_strongest_predictor_of_each_cluster_is_selected(spark, odd_dir, com
     found = frame(predictors.predictor_clusters(spark, odd_dir)).set_index("feature")
     alike = complete[PREDICTORS].corr().abs()
     for name in PREDICTORS:
-        assert found["gini"][name] == pytest.approx(pairwise_gini(complete["label"], complete[name]))
+        assert found["gini"][name] == pytest.approx(
+            pairwise_gini(complete["label"], complete[name])
+        )
     for cluster, members in found.groupby("cluster"):
         assert cluster == min(members.index)
         assert list(members.index[members["selected"]]) == [members["gini"].abs().idxmax()]
@@ -129,7 +135,9 @@ def test_the_strongest_predictor_of_each_cluster_is_selected(spark, odd_dir, com
 
 def test_warning_rules_partition_the_borrowers(spark, large_dir, large_db):
     finite = " AND ".join(f"isfinite({name})" for name in predictors.WARNING_PREDICTORS)
-    eligible = large_db.sql(f"FROM loan_cases WHERE year(decision_date) = 2018 AND dpd120 IN (0, 1) AND {finite}")
+    eligible = large_db.sql(
+        f"FROM loan_cases WHERE year(decision_date) = 2018 AND dpd120 IN (0, 1) AND {finite}"
+    )
     leaves = frame(predictors.early_warning_segments(spark, large_dir))
     for leaf in leaves.itertuples():
         counts = eligible.filter(leaf.rule).aggregate("count(*), sum(dpd120)").fetchall()
@@ -139,7 +147,9 @@ def test_warning_rules_partition_the_borrowers(spark, large_dir, large_db):
     assert leaves["sample_goods"].sum() == leaves["sample_bads"].sum() == leaves["bads"].sum()
     labels = np.concatenate([np.arange(leaf.cases) < leaf.bads for leaf in leaves.itertuples()])
     rates = np.repeat(leaves["bads"] / leaves["cases"], leaves["cases"])
-    assert pairwise_gini(labels, rates) >= pairwise_gini(everyone["dpd120"], everyone["risk_score"]) - 0.05
+    assert pairwise_gini(labels, rates) >= pairwise_gini(
+        everyone["dpd120"], everyone["risk_score"]
+    ) - 0.05
 
 
 def test_numeric_groups_beat_the_best_single_cut(spark, odd_dir, matured):
@@ -148,7 +158,9 @@ def test_numeric_groups_beat_the_best_single_cut(spark, odd_dir, matured):
         known = matured[np.isfinite(matured[name])]
         intervals = groups[groups["group_id"] > 0].sort_values("group_id")
         numbers = np.searchsorted(intervals["upper_edge"].dropna(), known[name])
-        counts = known.groupby([numbers, 1 - known["label"]]).size().unstack(fill_value=0).to_numpy()
+        counts = known.groupby(
+            [numbers, 1 - known["label"]]
+        ).size().unstack(fill_value=0).to_numpy()
         assert counts.cumsum(axis=1).tolist() == intervals[["bads", "cases"]].values.tolist()
         assert len(intervals) <= 5 and intervals["cases"].min() >= 0.05 * len(known)
         assert groups["cases"].sum() == len(matured)

@@ -88,7 +88,9 @@ def test_runs_see_only_their_own_points(spark, any_tiling, monkeypatch):
     )
     order = np.argsort(squared(queries, points), kind="stable")
     own = [ranking[ranking % 2 == q % 3][: ks[q % 3]] for q, ranking in enumerate(order)]
-    assert rows(found, "q", "total") == [(q, p.sum() if len(p) else None) for q, p in enumerate(own)]
+    assert rows(found, "q", "total") == [
+        (q, p.sum() if len(p) else None) for q, p in enumerate(own)
+    ]
 
 
 def test_tiles_and_shards_stay_small_under_a_hot_address(spark, monkeypatch):

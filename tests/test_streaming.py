@@ -25,7 +25,9 @@ def with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
         landing.mkdir()
         source = pq.read_table(f"{odd_dir}/{table}.parquet")
         for part in range(3):
-            pq.write_table(source.take(np.arange(part, len(source), 3)), landing / f"{part}.parquet")
+            pq.write_table(
+                source.take(np.arange(part, len(source), 3)), landing / f"{part}.parquet"
+            )
         write = BatchTable.write
 
         def write_and_crash(self, batch, batch_id):
@@ -63,17 +65,23 @@ def test_reports_are_masked_exactly_once(spark, odd_dir, with_a_crash, tmp_path)
 
 
 def test_alerts_equal_the_batch_flags(spark, odd_dir, with_a_crash):
-    expected = flag_balances(read_table(spark, odd_dir, "balances")).where("newly_late + no_payment > 0")
+    expected = flag_balances(read_table(spark, odd_dir, "balances")).where(
+        "newly_late + no_payment > 0"
+    )
     assert rows(with_a_crash(upserts.track_delinquency_alerts, "balances")) == rows(expected)
 
 
 def test_locations_come_from_the_earliest_usable_answer(odd_db, with_a_crash):
     streamed = with_a_crash(upserts.track_case_locations, "address_lookups")
-    assert_same_table(streamed.toArrow(), odd_db.sql(address_sql.EARLIEST_LOCATIONS).to_arrow_table())
+    assert_same_table(
+        streamed.toArrow(), odd_db.sql(address_sql.EARLIEST_LOCATIONS).to_arrow_table()
+    )
 
 
 def test_monthly_drift_equals_the_batch_index(spark, odd_dir, with_a_crash):
-    streamed = dict(rows(with_a_crash(drift.track_score_drift, "loan_cases", odd_dir), "month", "psi"))
+    streamed = dict(
+        rows(with_a_crash(drift.track_score_drift, "loan_cases", odd_dir), "month", "psi")
+    )
     cases = read_table(spark, odd_dir, "loan_cases")
     latest = cases.where(F.col("decision_date") >= max(streamed))
     expected = psi_table(cases.where("year(decision_date) = 2018"), latest, "risk_score").first()
@@ -107,7 +115,8 @@ def test_bill_totals_ignore_resent_lines(deliver):
 
 
 def test_statement_attributes_are_open_ended_and_written_once(spark, deliver, tmp_path):
-    text = '<A><Account x:new=" 1"/><Account b="2"/><MonthwiseDetails><M/><N c="NA"/></MonthwiseDetails></A>'
+    text = """<A><Account x:new=" 1"/><Account b="2"/>
+        <MonthwiseDetails><M/><N c="NA"/></MonthwiseDetails></A>"""
     good = {"response_id": 1, "request_id": "STATEMENT", "part_date": "20000101", "xml_text": text}
     bad = good | {"response_id": 2, "xml_text": "<A>"}
     for _ in range(2):
