@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,9 @@ def fit_rules(
     """The leaves of one tree. Every row with finite features meets exactly one of them."""
     if df.isEmpty():
         return [Rule()]
-    learner = DecisionTreeClassifier(
+    # On a 0/1 label a regression tree splits as a classifier does, but MLlib then keeps leaves
+    # apart that share their majority class and differ in risk.
+    learner = DecisionTreeRegressor(
         labelCol=label, maxDepth=depth, maxBins=CANDIDATE_CUTS, seed=seed
     )
     tree = learner.fit(df.select(label, feature_vector(features).alias("features")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.operators.lookup import Lookup
-from creditloom.operators.ranking import ranked
+from creditloom.operators.ranking import ranked, running_totals
 from creditloom.operators.spatial.search import distinct, weigh_circles
 from creditloom.operators.spatial.tiles import Tiling, cut_into_shards, cut_into_tiles, locations
 from creditloom.sources.scratch import checkpoint
@@ -45,17 +45,13 @@ def distance_rank(
     circles = circles.withColumn("_closer", north * north + east * east)
     counted = checkpoint(_count_inside(circles, points, ["closer"]))
 
-    # Other addresses at exactly the same distance are rare, so a join settles those ties.
     own_address = F.struct(F.col("point_lat").alias("lat"), F.col("point_lon").alias("lon"))
-    rivals = counted.select(
-        query_key, F.col(point_key).alias("_own"), F.inline(F.array_remove("rim", own_address))
-    )
-    tied = rivals.join(points, ["lat", "lon"]).where(F.col(point_key) < F.col("_own"))
-    ahead = tied.groupBy(query_key).agg(F.count("*").alias("_ahead"))
-    rank = F.col("closer") + F.col("place") + F.coalesce("_ahead", F.lit(0))
-    return counted.join(ahead, query_key, "left").select(
-        *queries.columns, "point_lat", "point_lon", rank.alias("rank")
-    )
+    rivals = counted.select(query_key, point_key, F.inline(F.array_remove("rim", own_address)))
+    rank = F.col("closer") + F.col("place")
+    if not rivals.isEmpty():
+        counted = counted.join(_ties_lost(rivals, points, query_key, point_key), query_key, "left")
+        rank += F.coalesce("ties_lost", F.lit(0))
+    return counted.select(*queries.columns, "point_lat", "point_lon", rank.alias("rank"))
 
 
 def snap_to_grid(df: DataFrame, step: float) -> DataFrame:
@@ -63,6 +59,16 @@ def snap_to_grid(df: DataFrame, step: float) -> DataFrame:
     return df.withColumns({axis: F.rint(F.col(axis) / step) * step for axis in ("lat", "lon")})
 
 
+def _ties_lost(rivals: DataFrame, points: DataFrame, query_key: str, point_key: str) -> DataFrame:
+    """Per query, the points with a lower key at other addresses just as far away as its own."""
+    question = ["lat", "lon", point_key]
+    asked = rivals.select(*question).distinct().withColumn("lower", F.lit(0))
+    merged = asked.unionByName(points.withColumn("lower", F.lit(1)))
+    answers = running_totals(merged, [point_key], ["lower"], ["lat", "lon"]).where("lower = 0")
+    lost = Lookup(answers, question).join_to(rivals)
+    return lost.groupBy(query_key).agg(F.sum("lower_upto").alias("ties_lost"))
+
+
 def _count_inside(queries: DataFrame, points: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a count `<name>` for each squared radius `_<name>`, and the first circle's `rim`."""
     addresses = points.groupBy("lat", "lon").agg(F.count("*").alias("weight"))
@@ -126,7 +132,7 @@ def _count_in_tiles(requests: DataFrame, tiling: Tiling, names: Sequence[str]) -
         addresses = pa.StructArray.from_arrays(list(spots[:, members[order]]), ["lat", "lon"])
         return asked.append_column("rim", pa.ListArray.from_arrays(starts, addresses).take(restore))
 
-    shards = cut_into_shards(requests, tiling.points)
+    shards = cut_into_shards(requests, tiling)
     added = [*_count_fields(names), "rim array<struct<lat: double, lon: double>>"]
     return shards.apply(count, _extended(shards.queries, added)).drop("tile", "shard")
 

@@ -56,7 +56,7 @@ def estimate_from_neighbours(
     points = top_rows(points, ["run", "lat", "lon"], tie_order, max(k, default=1)).drop("place")
 
     tiling = cut_into_tiles(points, len(k), F.lit(1))
-    shards = cut_into_shards(queries.withColumn("tile", tiling.home), tiling.points)
+    shards = cut_into_shards(queries.withColumn("tile", tiling.home), tiling)
     if exact and tiling.index:
         borrowed = _borrowed_points(_requests(shards, tiling, k), tiling, k, tie_order)
         shards = replace(shards, points=shards.points.unionByName(borrowed))

@@ -28,13 +28,14 @@ MAX_SHARD_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Tiling:
-    """Points with their `tile`, and the expression that gives any location its home tile.
+    """Points with their `tile`, their number, and the expression for a location's home tile.
 
     `index` holds each tile's number, run, corners and weight. It is None when every run fits in
     a single tile, and nothing needs to look beyond its own.
     """
 
     points: DataFrame
+    size: int
     home: Column
     index: Broadcast | None
 
@@ -64,7 +65,7 @@ def cut_into_tiles(points: DataFrame, runs: int, weight: Column) -> Tiling:
     points = checkpoint(points)
     sizes = [row["count"] for row in points.groupBy("run").count().collect()]
     if max(sizes, default=0) <= TILE_POINTS:
-        return Tiling(points.withColumn("tile", F.col("run")), F.col("run"), None)
+        return Tiling(points.withColumn("tile", F.col("run")), sum(sizes), F.col("run"), None)
 
     context = points.sparkSession.sparkContext
     tile_points = max(TILE_POINTS, sum(sizes) // TILE_BUDGET)
@@ -78,10 +79,10 @@ def cut_into_tiles(points: DataFrame, runs: int, weight: Column) -> Tiling:
 
     home = home_tile("run", "lat", "lon")
     tiled = checkpoint(points.withColumn("tile", home))
-    return Tiling(tiled, home, context.broadcast(_describe_tiles(tiled, weight)))
+    return Tiling(tiled, sum(sizes), home, context.broadcast(_describe_tiles(tiled, weight)))
 
 
-def cut_into_shards(queries: DataFrame, points: DataFrame) -> Shards:
+def cut_into_shards(queries: DataFrame, tiling: Tiling) -> Shards:
     """Salt the queries of each `tile` by their number, and copy its points to every shard."""
     spark = queries.sparkSession
     queries = checkpoint(queries)
@@ -105,8 +106,8 @@ def cut_into_shards(queries: DataFrame, points: DataFrame) -> Shards:
     first, count = F.col("_first"), F.col("_count")
     return Shards(
         with_shard(queries, first + F.pmod(F.hash(*queries.columns), count)),
-        with_shard(points, F.explode(F.sequence(first, first + count - 1))),
-        tasks=max(math.ceil(total / shard_rows), 1),
+        with_shard(tiling.points, F.explode(F.sequence(first, first + count - 1))),
+        tasks=max(math.ceil(total / shard_rows), min(shards, tiling.size // TILE_POINTS), 1),
     )
 
 

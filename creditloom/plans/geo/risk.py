@@ -35,7 +35,7 @@ from creditloom.plans.geo.runs import (
 )
 from creditloom.sources.files import read_csv
 from creditloom.sources.scratch import checkpoint
-from creditloom.sources.tables import CASE_LABELS
+from creditloom.sources.tables import CASE_LABELS, tables_fingerprint
 from creditloom.sources.workspace import Workspace
 
 # The scorecards in production: weights on the logits of the scores, per credit-history segment.
@@ -173,23 +173,19 @@ def cell_payment_trend_scores(
 
 
 def cell_risk_publish(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    month: dt.date = SCORED_MONTH,
-    resume: bool = True,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: dt.date = SCORED_MONTH
 ) -> DataFrame:
     """Run a month end to end: extract, score the cells, and publish their default probabilities.
 
     The month is replaced in the history, and the returned current table is rebuilt from the
-    history's latest month. Finished stages are reused; turn `resume` off after the inputs changed.
+    history's latest month. A restart reuses finished stages as long as the inputs are unchanged.
     """
     out, month = Workspace(spark, out_dir), month.replace(day=1)
     cases = read_cases(spark, data_dir)
+    inputs = tables_fingerprint(spark, data_dir, "loan_cases", "balances", "score_config")
 
     def stage(name: str, build) -> DataFrame:
-        return out.stage(f"stages/{month}/{name}", build, resume)
+        return out.stage(f"stages/{month}/{name}", build, inputs)
 
     columns = ["case_id", "decision_date", "lat", "lon", "grid_id", *CASE_LABELS]
     base = stage("borrowers", lambda: borrowers(cases).select(*columns))

@@ -11,7 +11,7 @@ from creditloom.operators.relational import attach
 from creditloom.operators.spatial.counts import distance_rank, radius_counts, snap_to_grid
 from creditloom.operators.spatial.neighbours import knn_join
 from creditloom.plans.cases import is_located, matured, read_cases
-from creditloom.sources.tables import read_table
+from creditloom.sources.tables import read_table, tables_fingerprint
 from creditloom.sources.workspace import Workspace
 
 RADII = {"005": 0.005, "010": 0.01, "020": 0.02, "030": 0.03, "050": 0.05}
@@ -56,22 +56,23 @@ def nearest_stores(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
 
 
 def store_proximity_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, resume: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Describe the stores around each home, and how many of them the applicant passed by.
 
     Going far to apply when stores are near can signal risk. The three feature blocks are kept,
-    and a restart reuses the finished ones unless `resume` is off.
+    and a restart reuses the finished ones as long as the inputs are unchanged.
     """
     out = Workspace(spark, out_dir)
     homes, stores = _homes(spark, data_dir), _stores(spark, data_dir)
+    inputs = tables_fingerprint(spark, data_dir, "loan_cases", "stores")
     builders = {
         "nearest_store": lambda: with_nearest_store(homes, stores),
         "used_store": lambda: with_used_store(_homes(spark, data_dir, "store_id"), stores),
         "store_counts": lambda: radius_counts(homes, stores, STORE_RADII),
     }
     nearest, used, counts = (
-        out.stage(f"blocks/{name}", build, resume).drop("lat", "lon")
+        out.stage(f"blocks/{name}", build, inputs).drop("lat", "lon")
         for name, build in builders.items()
     )
     features = _with_distance_ratio(attach(counts, [nearest, used], "case_id"))

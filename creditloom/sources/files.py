@@ -73,6 +73,13 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file below the paths is added, removed or rewritten."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.coalesce(F.hex(state), F.lit("0"))).first()[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on any file system that Spark can read."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.sources.files import fingerprint
+
 CASE_LABELS = ("fpd10", "fpd30", "fspd30", "fstpd30", "fstqpd30", "fstqpd60", "dpd120")
 MATURITY_FLAGS = ("mature_30", "mature_60", "mature_90", "mature_120")
 
@@ -87,6 +89,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes whenever one of the raw tables does."""
+    return fingerprint(spark, *[table_path(data_dir, name) for name in names])
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings or fitted parameters as a table.
 

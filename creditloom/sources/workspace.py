@@ -42,12 +42,18 @@ class Workspace:
         LOG.info("Wrote %s", self.path(name))
         return self.load(name, df.schema)
 
-    def stage(self, name: str, build: Callable[[], DataFrame], resume: bool = True) -> DataFrame:
-        """Build and save a table, unless an earlier attempt finished it."""
-        if resume and self.finished(name):
+    def stage(self, name: str, build: Callable[[], DataFrame], inputs: str) -> DataFrame:
+        """Build and save a table, unless an earlier attempt finished it from the same inputs.
+
+        `inputs` identifies what the table is made from, usually by a `fingerprint`.
+        """
+        marker = self.path(f"{name}/_BUILT_FROM_{inputs}")
+        if self.finished(name) and exists(self.spark, marker):
             LOG.info("Reusing %s", self.path(name))
             return self.load(name)
-        return self.save(build(), name)
+        saved = self.save(build(), name)
+        touch(self.spark, marker)
+        return saved
 
     def export(self, df: DataFrame, name: str, by: Sequence[str] = ()) -> str:
         """Write CSV files with headers to `<name>_csv` and return their folder."""

@@ -36,7 +36,7 @@ def track_score_drift(
         row = (found.bins.low, found.bins.high, found.cases)
         return literal_table(spark, [row], "low double, high double, cases array<bigint>")
 
-    low, high, cases = out.stage("baseline_bins", describe_baseline).first()
+    low, high, cases = out.stage("baseline_bins", describe_baseline, str(baseline_year)).first()
     baseline = Baseline(EqualBins(low, high, len(cases)), cases)
 
     def by_month(counts: DataFrame) -> DataFrame:

@@ -121,6 +121,13 @@ def read_export(folder: Path) -> pd.DataFrame:
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
+def modified(folder: Path) -> dict[Path, int]:
+    """When each Parquet file below a folder was written."""
+    times = {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+    assert times
+    return times
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order, with doubles equal to nine digits."""
     assert actual.column_names == expected.column_names

@@ -7,15 +7,11 @@ from creditloom.plans.geo import income, risk, studies
 from creditloom.plans.geo import sql as geo_sql
 from creditloom.plans.geo.runs import Period, training_period
 from creditloom.plans.sql import MATURED, NTC_FLAG
-from tests.support import copy_with, day, frame, read_export, rows
+from tests.support import copy_with, day, frame, modified, read_export, rows
 
 MARCH, FEBRUARY = day("2020-03-01"), day("2020-02-01")
 
 
-def modified(folder):
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
-
-
 def test_training_periods():
     assert training_period(MARCH, 365, 120, "fpd30") == Period(day("2018-11-02"), day("2019-11-02"))
     assert training_period(MARCH, 85, 1, "newly_late") == Period(day("2019-12-01"), MARCH)

@@ -13,7 +13,7 @@ from creditloom.sources import files, scratch
 from creditloom.sources.tables import literal_table
 from creditloom.sources.warehouse import Connection, read_query
 from creditloom.sources.workspace import Workspace
-from tests.support import assert_same_table, day, moment, read_export, rows
+from tests.support import assert_same_table, day, modified, moment, read_export, rows
 
 AWKWARD_TEXTS = [" é, ", 'say "hi"', "back\\", "a\nb", "a\r\nb", "a\rb", "007", "#x", '"', "", None]
 
@@ -57,20 +57,20 @@ def test_overlapping_geocoder_batches_merge(spark, odd_db, tmp_path):
     assert len(read_export(tmp_path / "still_missing_csv")) == merged.where("NOT found").count()
 
 
-def test_retail_feeds_are_stacked_and_finished_ones_skipped(spark, odd_dir, odd_db, tmp_path):
-    feeds = tmp_path / "in"
+def test_retail_feeds_are_stacked_and_only_unchanged_ones_skipped(spark, odd_dir, odd_db, tmp_path):
+    feeds, stages = tmp_path / "in", tmp_path / "feeds"
     odd_db.execute(f"COPY retail_lines TO '{feeds}' (FORMAT csv, PARTITION_BY (feed))")
-    expected = odd_db.sql(retail_sql.LINE_HISTORY).to_arrow_table()
-    assert_same_table(
-        retail.load_retail_feeds(spark, str(feeds), odd_dir, tmp_path).toArrow(), expected
-    )
-
-    finished, interrupted = sorted(feeds.iterdir())[:2]
-    next(finished.glob("*.csv")).write_text("no longer readable")
-    (tmp_path / "feeds" / interrupted.name / "_SUCCESS").unlink()
-    assert_same_table(
-        retail.load_retail_feeds(spark, str(feeds), odd_dir, tmp_path).toArrow(), expected
-    )
+    unchanged, corrected = sorted(feeds.iterdir())[:2]
+    file = next(corrected.glob("*.csv"))
+    whole = file.read_text()
+    file.write_text(whole.splitlines()[0])
+    retail.load_retail_feeds(spark, str(feeds), odd_dir, tmp_path)
+
+    written = modified(stages / unchanged.name)
+    file.write_text(whole)
+    history = retail.load_retail_feeds(spark, str(feeds), odd_dir, tmp_path)
+    assert_same_table(history.toArrow(), odd_db.sql(retail_sql.LINE_HISTORY).to_arrow_table())
+    assert modified(stages / unchanged.name) == written
     summarised = spark.read.parquet(f"{tmp_path}/column_summary").select("feed").distinct()
     assert summarised.count() == len(list(feeds.iterdir())) + 1
 
@@ -94,13 +94,15 @@ def test_a_parallel_warehouse_read_loses_no_row(spark, tmp_path):
     assert "secret" not in repr(connection)
 
 
-def test_only_a_finished_stage_is_reused(spark, tmp_path):
-    out = Workspace(spark, tmp_path)
-    assert out.stage("numbers", lambda: spark.range(1)).count() == 1
-    assert out.stage("numbers", lambda: spark.range(2)).count() == 1
-    assert out.stage("numbers", lambda: spark.range(3), resume=False).count() == 3
+def test_a_stage_is_reused_only_if_finished_from_the_same_inputs(spark, tmp_path):
+    def stage(size, inputs):
+        return Workspace(spark, tmp_path).stage(
+            "numbers", lambda: spark.range(size), inputs
+        ).count()
+
+    assert [stage(1, "old"), stage(2, "old"), stage(3, "new"), stage(4, "old")] == [1, 1, 3, 4]
     (tmp_path / "numbers" / "_SUCCESS").unlink()
-    assert out.stage("numbers", lambda: spark.range(4)).count() == 4
+    assert stage(5, "old") == 5
 
 
 def test_scratch_goes_to_the_configured_folder_and_is_required_on_a_cluster(spark):

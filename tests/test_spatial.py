@@ -98,7 +98,7 @@ def test_tiles_and_shards_stay_small_under_a_hot_address(spark, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_SHARD_ROWS", 200)
     homes = on_map(spark, country(5, 12_000), "id").withColumn("run", F.lit(0))
     tiling = tiles.cut_into_tiles(homes.dropDuplicates(["lat", "lon"]), 1, F.lit(1))
-    shards = tiles.cut_into_shards(homes.withColumn("tile", tiling.home), tiling.points)
+    shards = tiles.cut_into_shards(homes.withColumn("tile", tiling.home), tiling)
     assert shards.queries.count() == homes.count()
     assert max(rows(shards.queries.groupBy("shard").count(), "count")) < (300,)
     assert max(rows(shards.points.groupBy("shard").count(), "count")) < (800,)
