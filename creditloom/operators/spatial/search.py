@@ -108,6 +108,8 @@ def _blocks(
     queries: np.ndarray, candidates: int, narrow: Callable
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Halve the queries along their widest side until few of them face few candidates."""
+    # On any other memory layout, every `take` would first copy the whole array.
+    queries = np.ascontiguousarray(queries)
     pending = [(np.arange(queries.shape[1]), np.arange(candidates))]
     while pending:
         rows, kept = pending.pop()

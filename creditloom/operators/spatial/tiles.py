@@ -22,7 +22,8 @@ TILE_POINTS = 100_000
 SAMPLE_PER_TILE = 64
 # Tiles grow instead of multiplying beyond this many, which bounds the sample and the index.
 TILE_BUDGET = 65_536
-MIN_SHARD_ROWS = 2_000
+SHARDS_PER_CORE = 3
+MIN_SHARD_ROWS = 4_000
 MAX_SHARD_ROWS = 100_000
 
 
@@ -88,8 +89,8 @@ def cut_into_shards(queries: DataFrame, tiling: Tiling) -> Shards:
     queries = checkpoint(queries)
     demand = sorted(queries.groupBy("tile").count().collect())
     total = sum(rows for _, rows in demand)
-    cores = spark.sparkContext.defaultParallelism
-    shard_rows = min(max(math.ceil(total / cores), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+    wanted = SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    shard_rows = min(max(math.ceil(total / wanted), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
 
     plan, shards = [], 0
     for tile, rows in demand:

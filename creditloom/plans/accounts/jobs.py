@@ -110,7 +110,11 @@ def affordability_ratios(
     Obligations are other instalments, this loan's, and a fixed living allowance.
     """
     ratios = _affordability(spark, data_dir).select(
-        *("case_id", "min_income", "mean_income", "income_ratio", "est_debt"),
+        "case_id",
+        "min_income",
+        "mean_income",
+        "income_ratio",
+        "est_debt",
         *[f"{debt}_{income}" for debt in DEBTS for income in INCOMES],
     )
     return Workspace(spark, out_dir).save(ratios, "affordability_ratios")

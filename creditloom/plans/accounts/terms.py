@@ -70,7 +70,10 @@ def repair(accounts: DataFrame) -> DataFrame:
     paid_off = ~F.col("is_open") | (F.col("balance") == 0)
     paid_count = F.when(paid_off, tenure).otherwise(F.greatest("paid_count", "history_months"))
     return dated.select(
-        *(*ACCOUNT_KEY, "loan_type", "is_open", "principal"),
+        *ACCOUNT_KEY,
+        "loan_type",
+        "is_open",
+        "principal",
         finite("balance").alias("balance"),
         "emi",
         _rate_in_percent().alias("rate"),

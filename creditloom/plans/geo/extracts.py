@@ -42,7 +42,14 @@ def geo_base_extract(
     """Stage the approved, geocoded applications since 500 days before the run date."""
     base = borrowers(read_cases(spark, data_dir))
     extract = base.where(F.col("decision_date") >= run_date - CASE_HISTORY).select(
-        *("case_id", "decision_date", "lat", "lon", "grid_id", "fpd10", "fpd30", "fstqpd30"),
+        "case_id",
+        "decision_date",
+        "lat",
+        "lon",
+        "grid_id",
+        "fpd10",
+        "fpd30",
+        "fstqpd30",
         finite("income").alias("income"),
         "product",
         ntc_flag().alias("ntc_flag"),

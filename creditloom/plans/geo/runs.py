@@ -165,7 +165,10 @@ def _observations(
     # Digests are stored first; Spark would otherwise compute them again for every run.
     observed = checkpoint(
         df.where(_in_any(date, periods)).select(
-            *("case_id", "lat", "lon", "grid_id"),
+            "case_id",
+            "lat",
+            "lon",
+            "grid_id",
             F.col(date).alias("observed_on"),
             F.md5(key).alias("digest"),
             Shuffle.by_digest(F.md5(key)).leading_bits.alias("leading_bits"),

@@ -52,7 +52,9 @@ SELECT case_id, activity_type, category, window_days,
 
 _MEASURES = [
     *[f"{amount}_{name}" for amount in ("value", "points") for name in (*_FUNCTIONS, "sum")],
-    *("activities", "active_months", "active_days"),
+    "activities",
+    "active_months",
+    "active_days",
 ]
 
 WINDOW_RATIOS = f"""

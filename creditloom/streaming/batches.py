@@ -1,7 +1,10 @@
 """Reading a landing folder as a stream, and tables that take each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +16,15 @@ from creditloom.sources.workspace import Workspace
 FILES_PER_BATCH = 1000
 
 
+@dataclass(frozen=True)
+class View:
+    """A table fed by a stream: its name, its `rows` in a batch, and the `key` that they update."""
+
+    name: str
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    key: Sequence[str] = ()
+
+
 class BatchTable:
     """A Parquet table with a folder per micro-batch.
 
@@ -42,43 +54,37 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def drain(
-    stream: DataFrame,
-    out: Workspace,
-    name: str,
-    mode: str,
-    handle: Callable[[DataFrame, int], None],
-) -> None:
-    """Hand everything that has landed so far to `handle`, batch by batch."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    writer.start(checkpointLocation=out.path(f"progress/{name}")).awaitTermination()
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key for as long as the stream lives.
+
+    Spark sends all copies of a row to one task, so each task thins its own rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
 def maintain(
-    stream: DataFrame,
-    out: Workspace,
-    views: dict[str, Callable[[DataFrame], DataFrame]],
-    keys: dict[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Drain a stream into a table per named view of its rows, and return the first table.
-
-    With `keys`, the stream emits updates and each table is upserted by its key.
-    """
-    tables = {
-        name: BatchTable(out, name, view(stream).schema, keys[name] if keys else ())
-        for name, view in views.items()
-    }
+    stream: DataFrame, out: Workspace, views: Sequence[View], mode: str = "append"
+) -> list[DataFrame]:
+    """Work through all that has landed, writing each batch to the views' tables; return these."""
+    tables = [BatchTable(out, view.name, view.rows(stream).schema, view.key) for view in views]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if len(views) > 1:
             # Spark fails to cache a batch that carries the stream's sort order; this drops it.
             batch = batch.coalesce(batch.rdd.getNumPartitions() or 1).persist()
         try:
-            for name, view in views.items():
-                tables[name].write(view(batch), batch_id)
+            for table, view in zip(tables, views):
+                table.write(view.rows(batch), batch_id)
         finally:
             batch.unpersist()
 
-    main = next(iter(views))
-    drain(stream, out, main, "update" if keys else "append", write)
-    return tables[main].read()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
+    writer.start(checkpointLocation=out.path(f"progress/{views[0].name}")).awaitTermination()
+    return [table.read() for table in tables]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.plans.documents import bureau, statements
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.batches import FILES_PER_BATCH, maintain, read_landing
+from creditloom.streaming.batches import FILES_PER_BATCH, View, drop_copies, maintain, read_landing
 
 
 def mask_arriving_reports(
@@ -16,10 +16,13 @@ def mask_arriving_reports(
 ) -> DataFrame:
     """Mask newly landed bureau reports and quarantine the invalid ones."""
     reports = read_landing(spark, landing_dir, "bureau_reports", files_per_batch)
-    views = {"masked_reports": bureau.masked_rows, "quarantine": bureau.quarantined_rows}
-    return maintain(
-        bureau.rewrite_reports(reports, bureau.MASKING), Workspace(spark, out_dir), views
-    )
+    views = [
+        View("masked_reports", bureau.masked_rows),
+        View("quarantine", bureau.quarantined_rows),
+    ]
+    rewritten = bureau.rewrite_reports(reports, bureau.MASKING)
+    masked, _ = maintain(rewritten, Workspace(spark, out_dir), views)
+    return masked
 
 
 def flatten_arriving_statements(
@@ -34,9 +37,10 @@ def flatten_arriving_statements(
     The long form keeps attributes that the vendor adds without notice.
     """
     responses = read_landing(spark, landing_dir, "bank_statements", files_per_batch)
-    fresh = statements.statement_responses(responses).dropDuplicates(["response_id"])
-    views = {
-        "statement_attributes": statements.attribute_rows,
-        "rejected_statements": statements.rejected_rows,
-    }
-    return maintain(statements.parse_statements(fresh), Workspace(spark, out_dir), views)
+    fresh = drop_copies(statements.statement_responses(responses), ["response_id"])
+    views = [
+        View("statement_attributes", statements.attribute_rows),
+        View("rejected_statements", statements.rejected_rows),
+    ]
+    attributes, _ = maintain(statements.parse_statements(fresh), Workspace(spark, out_dir), views)
+    return attributes

@@ -10,7 +10,7 @@ from creditloom.operators.stability import Baseline, EqualBins, bin_counts, stab
 from creditloom.plans.cases import read_cases
 from creditloom.sources.tables import literal_table
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.batches import FILES_PER_BATCH, BatchTable, drain, read_landing
+from creditloom.streaming.batches import FILES_PER_BATCH, View, maintain, read_landing
 
 
 def track_score_drift(
@@ -47,11 +47,7 @@ def track_score_drift(
     later = arrivals.where(F.col("decision_date") > year_end)
     monthly = later.withColumn("month", month_of("decision_date"))
     counts = bin_counts(monthly, "risk_score", baseline.bins, ["month"])
-    monitor = BatchTable(out, "score_drift", by_month(counts).schema, ["month"])
-
-    def update(all_counts: DataFrame, batch_id: int) -> None:
-        monitor.write(by_month(all_counts), batch_id)
-
-    if any(baseline.cases):
-        drain(counts, out, monitor.name, "complete", update)
-    return monitor.read()
+    if not any(baseline.cases):
+        return spark.createDataFrame([], by_month(counts).schema)
+    (monitor,) = maintain(counts, out, [View("drift_changes", by_month, ["month"])], "complete")
+    return out.report(monitor, "score_drift")

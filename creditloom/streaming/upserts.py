@@ -1,4 +1,8 @@
-"""Tables that late or repeated rows can correct: alerts, bill totals and locations."""
+"""Tables that late or repeated rows can correct: alerts, bill totals and locations.
+
+Every micro-batch writes only what it changed. At the end of a run, the newest version of each row
+is also published as a plain table for readers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from creditloom.operators.delinquency import delinquency_flags
 from creditloom.plans.addresses.jobs import REQUEST_ORDER, geocoder_lookups, with_location
 from creditloom.plans.retail.features import bill_totals, clean_lines
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.batches import FILES_PER_BATCH, maintain, read_landing
+from creditloom.streaming.batches import FILES_PER_BATCH, View, drop_copies, maintain, read_landing
 
 BILL_KEY = ("phone", "bill_id", "store_code")
 
@@ -39,9 +43,9 @@ def track_delinquency_alerts(
         raised = F.filter(months, lambda month: month["newly_late"] + month["no_payment"] > 0)
         return loans.select("case_id", raised.alias("alerts"))
 
-    loans, name = balances.groupBy("case_id").agg(history), "delinquency_alerts"
-    table = maintain(loans, Workspace(spark, out_dir), {name: alerts}, {name: ["case_id"]})
-    return table.select("case_id", F.inline("alerts"))
+    out, loans = Workspace(spark, out_dir), balances.groupBy("case_id").agg(history)
+    (current,) = maintain(loans, out, [View("alert_changes", alerts, ["case_id"])], "update")
+    return out.save(current.select("case_id", F.inline("alerts")), "alerts")
 
 
 def track_bill_totals(
@@ -67,7 +71,7 @@ def track_bill_totals(
         .withColumns({name: F.when(is_line, F.col(name) + 0.0) for name in ("quantity", "amount")})
     )
     bills = (
-        facts.dropDuplicates()
+        drop_copies(facts, facts.columns)
         .groupBy(*BILL_KEY)
         .agg(
             F.count_if(is_line).alias("lines"),
@@ -76,7 +80,8 @@ def track_bill_totals(
         )
     )
     out = Workspace(spark, out_dir)
-    return maintain(bills, out, {"bills": lambda changed: changed}, {"bills": BILL_KEY})
+    (current,) = maintain(bills, out, [View("bill_changes", key=BILL_KEY)], "update")
+    return out.save(current, "bills")
 
 
 def track_case_locations(
@@ -101,10 +106,18 @@ def track_case_locations(
         .agg(F.min(F.struct(*REQUEST_ORDER, "location", body)).alias("answer"))
         .select("case_id", "answer.*")
     )
-    lookup = ["case_id", "lookup_id", "requested_at"]
-    views = {
-        "case_locations": lambda rows: rows.where(~unusable).select(*lookup, "location.*"),
-        "unusable_responses": lambda rows: rows.where(unusable).select(*lookup, "response_body"),
-    }
-    keys = {"case_locations": ["case_id"], "unusable_responses": ["lookup_id"]}
-    return maintain(answers, Workspace(spark, out_dir), views, keys)
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.where(~unusable).select("case_id", "lookup_id", "requested_at", "location.*")
+
+    def failed(rows: DataFrame) -> DataFrame:
+        return rows.where(unusable).drop("location")
+
+    out = Workspace(spark, out_dir)
+    views = [
+        View("location_changes", located, ["case_id"]),
+        View("unusable_changes", failed, ["lookup_id"]),
+    ]
+    locations, failures = maintain(answers, out, views, "update")
+    out.save(failures, "unusable_responses")
+    return out.save(locations, "case_locations")

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 from creditloom import cli
 from creditloom.jobs import JOBS
@@ -12,6 +13,11 @@ def test_help_lists_every_job():
     assert all(name in text for name in JOBS)
 
 
+def test_readme_lists_every_job():
+    text = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`" in text for name in JOBS)
+
+
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     folders = ["--data-dir", tiny_dir, "--out-dir", str(tmp_path)]
     cli.main(["geo_base_extract", *folders, "--run-date", "2021-05-15", "--show", "0"])
