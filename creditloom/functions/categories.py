@@ -27,7 +27,7 @@ def one_hot(value: ColumnOrName, levels: Sequence[str], suffix: str) -> list[Col
     ]
 
 
-def by_interval(value: ColumnOrName, edges: Sequence[float], outcomes: Sequence) -> Column:
+def by_interval(value: ColumnOrName, edges: Sequence, outcomes: Sequence) -> Column:
     """Pick one of `len(edges) + 1` outcomes by right-closed interval. Null stays null."""
     value = as_column(value)
     result = F.when(value.isNull(), None)

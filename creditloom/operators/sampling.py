@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.categories import by_interval
 from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.ranking import SLICE, slice_offsets
 from creditloom.operators.relational import join_groups, with_group_values
@@ -111,9 +112,11 @@ def balance_classes(
     return _fill_quotas(sliced, quotas, shuffle, strata)
 
 
-def split_by_time(date: str, boundary: dt.date, earlier: str, later: str) -> Column:
-    """Name the periods before a date and from that date on."""
-    return F.when(F.col(date) < boundary, earlier).when(F.col(date) >= boundary, later)
+def split_by_time(date: str, first: str, **starts: dt.date) -> Column:
+    """Name each date's period: `first`, then each keyword from its start date on."""
+    later = sorted(starts, key=starts.get)
+    last_days = [starts[name] - dt.timedelta(days=1) for name in later]
+    return by_interval(date, last_days, [first, *later])
 
 
 def hold_out(

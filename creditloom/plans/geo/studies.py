@@ -159,7 +159,7 @@ def cell_score_uplift_study(
 
     scored = F.col("score_ntc").isNotNull() & is_finite("risk_score")
     usable = scored & F.col(DEFAULT_LABEL).isin(0, 1)
-    split = F.when(usable, split_by_time("decision_date", UPLIFT_TEST_FROM, "train", "test"))
+    split = F.when(usable, split_by_time("decision_date", "train", test=UPLIFT_TEST_FROM))
     study = checkpoint(
         score_for_month(loans, history, "grid_id").select(
             "case_id", *UPLIFT_SCORES, F.col(DEFAULT_LABEL).alias("label"), split.alias("split")
@@ -220,7 +220,7 @@ def location_scorecard_refit(
     two scorecards' Gini on the training months and on the later ones.
     """
     out, base = Workspace(spark, out_dir), borrowers(read_cases(spark, data_dir))
-    split = split_by_time("decision_date", test_from, "train", "test")
+    split = split_by_time("decision_date", "train", test=test_from)
     cases = matured(base).withColumns({"ntc_flag": ntc_flag(), "split": split})
     runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
     panel = delinquency_panel(spark, data_dir, RUN_DATE)

@@ -139,7 +139,7 @@ def score_density(
     recent_from: dt.date = RECENT_FROM,
 ) -> DataFrame:
     """Smooth the score distributions of all earlier and recent applications for overlaying."""
-    population = split_by_time("decision_date", recent_from, "baseline", "new")
+    population = split_by_time("decision_date", "baseline", new=recent_from)
     cases = read_cases(spark, data_dir).withColumn("population", population)
     curves = stability.density(cases, score, ["population"])
     return curves.select("population", "grid_point", "score", "bandwidth", "density")

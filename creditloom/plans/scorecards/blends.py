@@ -37,7 +37,7 @@ def logistic_score_blend(
     A larger `c` means a weaker penalty.
     """
     out = Workspace(spark, out_dir)
-    split = split_by_time("decision_date", test_from, "train", "test")
+    split = split_by_time("decision_date", "train", test=test_from)
     cases = _doubly_scored(spark, data_dir).withColumn("split", split)
     scorecard = fit_blend(cases.where(F.col("decision_date") < test_from), SCORES, "label", c=c)
     blended = cases.withColumn("blended_score", blend(scorecard))

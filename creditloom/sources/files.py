@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -66,11 +67,18 @@ def read_csv(
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row of `file_name` and `xml_text` per `*.xml` file of a folder."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.xml")
-    # File metadata is URI-encoded, where a plus sign stands for itself.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return files.select(
-        F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("xml_text")
-    )
+    texts = files.select("_metadata.file_name", F.col("value").alias("xml_text"))
+
+    # Spark lists empty files but gives them no row.
+    listed = pa.array([uri.rsplit("/", 1)[-1] for uri in files.inputFiles()], pa.string())
+    filled = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.xml"
+    ).select("_metadata.file_name")
+    empty = spark.createDataFrame(pa.table({"file_name": listed})).subtract(filled)
+
+    # The names are URI-encoded, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return texts.unionByName(empty.withColumn("xml_text", F.lit(""))).withColumn("file_name", name)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

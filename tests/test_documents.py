@@ -73,6 +73,21 @@ def test_masking_files_twice_equals_masking_once(spark, tmp_path):
     assert [row.file_name for row in once] == [file.name]
 
 
+def test_files_are_read_in_their_declared_encoding_or_quarantined(spark, tmp_path):
+    contents = {
+        "1_latin_1.xml": REPORT.encode("latin-1"),
+        "2_unknown_1.xml": REPORT.replace("ISO-8859-1", "no-such-code").encode("latin-1"),
+        "3_binary_1.xml": bytes(range(255, 0, -1)),
+        "4_empty_1.xml": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    (masked,) = bureau.mask_report_files(spark, str(tmp_path), tmp_path / "_out").collect()
+    assert "é" in masked.text_values
+    quarantine = rows(spark.read.parquet(f"{tmp_path}/_out/quarantine"))
+    assert [reason for _, reason in quarantine] == ["malformed", "malformed", "empty"]
+
+
 def test_deep_nesting_prefixes_and_external_entities(spark, tmp_path):
     (tmp_path / "private.txt").write_text("leak")
     doctype = f'<!DOCTYPE r [<!ENTITY e SYSTEM "{tmp_path}/private.txt">]>'

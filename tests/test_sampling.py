@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import sampling
 from creditloom.operators.sampling import Shuffle
 from creditloom.plans.scorecards import samples
-from tests.support import frame, rows, settings
+from tests.support import day, frame, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,13 @@ def test_hold_out_rounds_down_exactly(spark):
     assert rows(split.groupBy("split").count()) == [("test", 29), ("train", 71)]
 
 
+def test_each_period_starts_on_its_own_date(spark):
+    days = spark.range(4).select(F.date_add(F.lit(day("2019-01-01")), F.col("id").cast("int")))
+    period = sampling.split_by_time("day", "train", test=day("2019-01-04"), valid=day("2019-01-02"))
+    named = rows(days.toDF("day").withColumn("period", period))
+    assert [name for _, name in named] == ["train", "valid", "valid", "test"]
+
+
 def test_fixed_size_samples_are_written(spark, tiny_dir, tmp_path):
     flags = frame(samples.fixed_size_sample(spark, tiny_dir, tmp_path, small=40))
     assert flags["in_large"].all() and flags["in_small"].sum() == 40
