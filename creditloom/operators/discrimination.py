@@ -268,6 +268,7 @@ def confusion(df: DataFrame, label: str, scores: Sequence[str], share: float = 0
     """Per score: the confusion counts of flagging above its `share` quantile, and its log loss."""
     by = ["score_name"]
     levels = checkpoint(score_levels(stack_scores(df, scores, [label]), label, "score", by))
+    # There is one cut-off per listed score.
     cutoffs = F.broadcast(quantiles_of_counts(levels, "score", {"cutoff": share}, by))
     flagged = F.col("score") > F.col("cutoff")
     bads, goods = F.col("bads"), F.col("rows") - F.col("bads")

@@ -26,11 +26,14 @@ def running_totals(
     ranged = df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
     # Range boundaries come from a sample, so they are fixed before anything relies on them.
     sliced = checkpoint(ranged)
-    if sliced.rdd.getNumPartitions() <= 1:
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
         return _within_groups(sliced, order, weights, [SLICE, *by]).drop(SLICE)
 
     within = _up_to_row([SLICE, *by], order)
-    local = sliced.withColumns({f"{name}_upto": F.sum(name).over(within) for name in weights})
+    local = sliced.repartitionById(slices, SLICE).withColumns(
+        {f"{name}_upto": F.sum(name).over(within) for name in weights}
+    )
     placed = join_groups(local, slice_offsets(sliced, weights, by).drop(*weights), [SLICE, *by])
     return placed.withColumns(
         {f"{name}_upto": F.col(f"{name}_before") + F.col(f"{name}_upto") for name in weights}

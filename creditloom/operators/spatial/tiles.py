@@ -87,6 +87,7 @@ def cut_into_shards(queries: DataFrame, tiling: Tiling) -> Shards:
     """Salt the queries of each `tile` by their number, and copy its points to every shard."""
     spark = queries.sparkSession
     queries = checkpoint(queries)
+    # TILE_BUDGET bounds this list, and the plan that is broadcast below.
     demand = sorted(queries.groupBy("tile").count().collect())
     total = sum(rows for _, rows in demand)
     wanted = SHARDS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -172,13 +172,13 @@ def _observations(
             F.col(date).alias("observed_on"),
             F.md5(key).alias("digest"),
             Shuffle.by_digest(F.md5(key)).leading_bits.alias("leading_bits"),
-            F.array(*used).cast("array<int>").alias("label"),
+            *used,
         )
     )
-    target = _per_run(
-        [used.index(run.target) if run.target in used else None for run in runs], "int"
-    )
-    return in_periods(observed, "observed_on", periods).withColumn("label", F.get("label", target))
+    target = _per_run([run.target for run in runs], "string")
+    label = F.coalesce(*[F.when(target == name, F.col(name)) for name in used], F.lit(None))
+    rows = in_periods(observed, "observed_on", periods)
+    return rows.withColumn("label", label.cast("int")).drop(*used)
 
 
 def _in_any(date: str, periods: Sequence[Period | None]) -> Column:

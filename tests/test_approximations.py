@@ -13,10 +13,8 @@ from tests.support import frame
 
 
 def within_rank(values, estimate, share, slack):
-    values = np.asarray(values)
-    return (values < estimate).mean() <= share + slack and (
-        values <= estimate
-    ).mean() >= share - slack
+    below, reached = (values < estimate).mean(), (values <= estimate).mean()
+    return below - slack <= share <= reached + slack
 
 
 def test_account_percentiles(spark, large_dir, large_db):
@@ -50,11 +48,10 @@ def test_segment_gini(spark, large_dir, large_db):
         unnest([coalesce(upper(product), '(missing)'), '(all)']) products(p),
         unnest([strftime(decision_date, '%Y-%m'), '(all)']) months(m)
     """
-    exact = large_db.sql(gini(segments, "product, month")).df().sort_values(["product", "month"])
-    found = frame(
-        monitoring.approx_segment_gini(spark, large_dir)
-    ).sort_values(["product", "month"])
-    assert found.drop(columns="gini").values.tolist() == exact.drop(columns="gini").values.tolist()
+    keys, counts = ["product", "month"], ["product", "month", "cases", "bads"]
+    exact = large_db.sql(gini(segments, "product, month")).df().sort_values(keys)
+    found = frame(monitoring.approx_segment_gini(spark, large_dir)).sort_values(keys)
+    assert found[counts].values.tolist() == exact[counts].values.tolist()
     assert np.allclose(found["gini"], exact["gini"], rtol=0, atol=0.01, equal_nan=True)
 
 

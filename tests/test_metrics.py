@@ -33,9 +33,7 @@ def scored(spark):
     ],
 )
 def test_gini_by_hand(scored, scores, labels, expected):
-    assert rows(
-        discrimination.gini(scored(scores, labels), "label", "score"), "gini"
-    ) == [(expected,)]
+    assert discrimination.gini(scored(scores, labels), "label", "score").first().gini == expected
 
 
 def test_gini_counts_all_pairs_and_ignores_rescaling(scored, any_slicing):

@@ -36,6 +36,10 @@ def newton(features, labels, ridge=0.0):
     return weights
 
 
+def bads_and_goods(table, group):
+    return table.groupby([group, 1 - table["label"]]).size().unstack(fill_value=0).to_numpy()
+
+
 def information(groups, total_bads, total_goods):
     parts = []
     for bads, goods in groups:
@@ -147,9 +151,8 @@ def test_warning_rules_partition_the_borrowers(spark, large_dir, large_db):
     assert leaves["sample_goods"].sum() == leaves["sample_bads"].sum() == leaves["bads"].sum()
     labels = np.concatenate([np.arange(leaf.cases) < leaf.bads for leaf in leaves.itertuples()])
     rates = np.repeat(leaves["bads"] / leaves["cases"], leaves["cases"])
-    assert pairwise_gini(labels, rates) >= pairwise_gini(
-        everyone["dpd120"], everyone["risk_score"]
-    ) - 0.05
+    incumbent = pairwise_gini(everyone["dpd120"], everyone["risk_score"])
+    assert pairwise_gini(labels, rates) >= incumbent - 0.05
 
 
 def test_numeric_groups_beat_the_best_single_cut(spark, odd_dir, matured):
@@ -158,13 +161,11 @@ def test_numeric_groups_beat_the_best_single_cut(spark, odd_dir, matured):
         known = matured[np.isfinite(matured[name])]
         intervals = groups[groups["group_id"] > 0].sort_values("group_id")
         numbers = np.searchsorted(intervals["upper_edge"].dropna(), known[name])
-        counts = known.groupby(
-            [numbers, 1 - known["label"]]
-        ).size().unstack(fill_value=0).to_numpy()
+        counts = bads_and_goods(known, numbers)
         assert counts.cumsum(axis=1).tolist() == intervals[["bads", "cases"]].values.tolist()
         assert len(intervals) <= 5 and intervals["cases"].min() >= 0.05 * len(known)
         assert groups["cases"].sum() == len(matured)
-        levels = known.groupby([name, 1 - known["label"]]).size().unstack(fill_value=0).to_numpy()
+        levels = bads_and_goods(known, name)
         assert information(counts, *totals) >= best_single_cut(levels, totals) - 0.002
 
 

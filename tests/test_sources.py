@@ -95,10 +95,10 @@ def test_a_parallel_warehouse_read_loses_no_row(spark, tmp_path):
 
 
 def test_a_stage_is_reused_only_if_finished_from_the_same_inputs(spark, tmp_path):
+    out = Workspace(spark, tmp_path)
+
     def stage(size, inputs):
-        return Workspace(spark, tmp_path).stage(
-            "numbers", lambda: spark.range(size), inputs
-        ).count()
+        return out.stage("numbers", lambda: spark.range(size), inputs).count()
 
     assert [stage(1, "old"), stage(2, "old"), stage(3, "new"), stage(4, "old")] == [1, 1, 3, 4]
     (tmp_path / "numbers" / "_SUCCESS").unlink()
