@@ -7,30 +7,39 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 PARALLEL_JOBS = 8
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where that costs the next step an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that loop run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These apply only where the cluster has no setting of its own.
+FALLBACK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next step an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams never drop state, so it is kept on disk rather than in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. The defaults affect speed only; jobs accept any session."""
+    """Start or fetch a session. Its settings change no result; jobs accept any session."""
     builder = SparkSession.builder.appName("creditloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in FALLBACK_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, FALLBACK_SETTINGS[name])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
