@@ -70,11 +70,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     texts = files.select("_metadata.file_name", F.col("value").alias("xml_text"))
 
     # Spark lists empty files but gives them no row.
-    listed = pa.array([uri.rsplit("/", 1)[-1] for uri in files.inputFiles()], pa.string())
-    filled = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.xml"
-    ).select("_metadata.file_name")
-    empty = spark.createDataFrame(pa.table({"file_name": listed})).subtract(filled)
+    names = pa.array([uri.rsplit("/", 1)[-1] for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    filled = spark.read.load(path, "binaryFile", pathGlobFilter="*.xml")
+    empty = listed.subtract(filled.select("_metadata.file_name"))
 
     # The names are URI-encoded, where a plus sign stands for itself.
     name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
