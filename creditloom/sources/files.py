@@ -99,6 +99,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file, which must not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's visible subfolders; none if it does not exist."""
     file_system, location = _locate(spark, path)
