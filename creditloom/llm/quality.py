@@ -121,7 +121,7 @@ def term_frequencies(column: pa.Array) -> np.ndarray:
     """
     vocabulary, codes, owners = arrays.encode_words(pc.ascii_split_whitespace(column))
     data, edges = arrays.raw_bytes(vocabulary)
-    final = data[edges[1:] - 1]
+    final = np.append(np.uint8(0), data)[edges[1:]]
     is_sign = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
     shapes = np.minimum(np.diff(edges), _LONGEST_SHAPE) // 2 * 256 + final * is_sign[final]
     for case in (pc.ascii_is_lower, pc.ascii_is_upper, pc.ascii_is_title):
