@@ -99,7 +99,7 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
     Cuts fall before a blank where there is one within the radius, and never inside a character.
     """
     # Blanks around each text keep its cuts independent of its neighbours in the batch.
-    margin = max(radius, _HASH_BITS)
+    margin = radius + _HASH_BITS
     stretches = np.column_stack([np.full(len(offsets), margin), np.append(np.diff(offsets), 0)])
     in_text = np.repeat(np.tile([False, True], len(offsets)), stretches.ravel())
     padded = np.full(len(in_text), _BLANK, np.uint8)
