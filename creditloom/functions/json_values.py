@@ -4,21 +4,26 @@ Answers are parsed to VARIANT rather than to a struct: a field of the wrong type
 that field alone, and a number can be told from a text.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import ColumnOrName, finite
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_END_MARK = "end of document"
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """The text as a VARIANT if it is exactly one well-formed JSON value, else null."""
+def parse_document(spark: SparkSession, text: ColumnOrName) -> Column:
+    """The text as a VARIANT if it is exactly one well-formed JSON value, else null.
+
+    Of a repeated key the last value counts. Spark offers that only as a session setting, which is
+    therefore switched on here.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Inside a list, anything but
-    # whitespace either breaks the syntax or displaces the end mark.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    ended = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
+    # whitespace either breaks the syntax or displaces the end mark, which no text can imitate.
+    mark = F.sha2(text, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    ended = F.try_variant_get(listed, "$[1]", "string") == mark
     return F.when(ended, F.try_variant_get(listed, "$[0]", "variant"))
 
 

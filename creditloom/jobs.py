@@ -4,13 +4,13 @@ from creditloom.plans import warehouse
 from creditloom.plans.accounts import jobs as accounts
 from creditloom.plans.addresses import jobs as addresses
 from creditloom.plans.documents import bureau, statements
-from creditloom.plans.geo import extracts, income, risk, stores, studies
+from creditloom.plans.geo import extracts, income, reviews, risk, stores, studies
 from creditloom.plans.loyalty import jobs as loyalty
 from creditloom.plans.mandates import jobs as mandates
 from creditloom.plans.monitoring import jobs as monitoring
 from creditloom.plans.payments import jobs as payments
 from creditloom.plans.retail import jobs as retail
-from creditloom.plans.scorecards import blends, predictors, samples
+from creditloom.plans.scorecards import blends, predictors, samples, saved_models
 from creditloom.streaming import documents, drift, upserts
 
 AREAS = {
@@ -29,6 +29,9 @@ AREAS = {
         studies.cell_score_uplift_study,
         studies.point_and_cell_gini,
         studies.location_scorecard_refit,
+        reviews.segment_location_backtest,
+        reviews.monitor_location_scores,
+        reviews.location_score_monitoring,
     ),
     "Location income": (
         income.cell_income_publish,
@@ -55,6 +58,7 @@ AREAS = {
     "XML documents": (
         bureau.bureau_report_masking,
         bureau.mask_report_files,
+        bureau.ingest_report_files,
         bureau.bureau_report_reduction,
         bureau.bureau_segment_audit,
         statements.statement_flatten,
@@ -78,6 +82,7 @@ AREAS = {
         loyalty.loyalty_last_points,
         loyalty.loyalty_feature_table,
         loyalty.loyalty_product_scoring,
+        loyalty.loyalty_model_development,
         loyalty.loyalty_gini_by_gap,
     ),
     "Payment partner": (
@@ -87,6 +92,7 @@ AREAS = {
         payments.payment_default_model,
         payments.payment_parameter_search,
         payments.payment_importance_sweep,
+        payments.payment_full_feature_model,
     ),
     "Direct-debit mandates": (
         mandates.mandate_features,
@@ -98,6 +104,10 @@ AREAS = {
         mandates.mandate_cross_validation,
         mandates.mandate_rescoring_drift,
     ),
+    "Scoring with saved models": (
+        saved_models.score_with_saved_models,
+        saved_models.saved_model_scoring,
+    ),
     "Bureau accounts": (
         accounts.account_fill_rates,
         accounts.account_value_frequencies,

@@ -9,6 +9,7 @@ read backwards, the ids. Each distinct word of a batch is solved once, and all o
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,9 +24,12 @@ from creditloom.llm import arrays
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Solving side by side takes one NumPy step per byte, which does not pay for rare long words.
 LONG_WORD_BYTES = 48
+SECTION_BYTES = 3_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+# A character that cannot be white space, before one that is. No token spans that gap.
+_WORD_END = re.compile(rb"(?:[!-~]|[\xc3-\xe0\xe4-\xf4][\x80-\xbf]+)(?=[ \n])")
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -126,6 +130,22 @@ class Encoder:
 
     def _ordinary_counts(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = arrays.raw_bytes(texts)
+        table = np.zeros(len(data) + 1, np.int32)
+        for start, end, inner in _sections(data, offsets):
+            table[start : end + 1] = table[start] + self._count_section(data[start:end], inner)
+        return [table[start + 1 : end + 1] - table[start] for start, end in pairwise(offsets)]
+
+    def _ordinary_ids(self, texts: pa.Array) -> list[np.ndarray]:
+        data, offsets = arrays.raw_bytes(texts)
+        parts, bounds = [np.empty(0, np.uint32)], np.zeros_like(offsets)
+        for start, end, inner in _sections(data, offsets):
+            ids, before = self._encode_section(data[start:end], inner)
+            parts.append(ids)
+            bounds += before
+        return np.split(np.concatenate(parts), bounds[1:-1])
+
+    def _count_section(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The tokens up to every offset, counted on through all the texts."""
         cuts, blank_runs, half_contractions = self._word_cuts(data, offsets)
         # White space lends its last character to the next word, but not when the text ends there.
         run_lengths = blank_runs[1] - blank_runs[0]
@@ -142,10 +162,10 @@ class Encoder:
         table[half_contractions + 2] = table[half_contractions + 1] + 1
         inside = np.flatnonzero(data & 0xC0 == 0x80)
         table[inside] = table[_character_starts(data, inside)]
-        return [table[start + 1 : end + 1] - table[start] for start, end in pairwise(offsets)]
+        return table
 
-    def _ordinary_ids(self, texts: pa.Array) -> list[np.ndarray]:
-        data, offsets = arrays.raw_bytes(texts)
+    def _encode_section(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of all the texts, and how many of them lie before each offset."""
         cuts, _, _ = self._word_cuts(data, offsets)
         codes, edges, last, counts = self._solve_words(data, cuts)
         ends_token, at = np.zeros(len(last), bool), edges[1:] - 1
@@ -154,8 +174,7 @@ class Encoder:
             at = (at - self.vocabulary.lengths[last[at]])[counts[at] > 1]
         ids = self.vocabulary.ids[last[ends_token]]
         words = arrays.as_lists(ids, counts[edges[1:] - 1]).take(codes)
-        flat, bounds = words.flatten().to_numpy(), words.offsets.to_numpy()
-        return [flat[start:end] for start, end in pairwise(bounds[np.searchsorted(cuts, offsets)])]
+        return words.flatten().to_numpy(), words.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _solve_words(self, data: np.ndarray, cuts: np.ndarray):
         """Each word's code, the distinct words' offsets, and last token and count at their bytes."""
@@ -261,6 +280,16 @@ class Encoder:
         return self._kinds[points]
 
 
+def _sections(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Cut texts between words, to bound the working memory: start, end and the offsets within."""
+    start = 0
+    while start < len(data):
+        gap = _WORD_END.search(data.data, start + SECTION_BYTES)
+        end = gap.end() if gap else len(data)
+        yield start, end, offsets.clip(start, end) - start
+        start = end
+
+
 def _character_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     for _ in range(3):
         at = at - (data[at] & 0xC0 == 0x80)

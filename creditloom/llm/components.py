@@ -10,10 +10,11 @@ from creditloom.sources.scratch import checkpoint
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """The `root`, or smallest reachable node, of each `node` that is not its own root.
 
-    Edges lead from a `node` to a `smaller` one. In each step a node adopts its smallest neighbour
-    as parent, hands its other edges to that parent, and moves up to its grandparent. The number of
-    edges never grows, paths halve, and no task gathers the neighbours of one node.
+    Edges lead from a `node` to a `smaller` one or to itself. In each step a node adopts its smallest
+    neighbour as parent, hands its other edges to that parent, and moves up to its grandparent. The
+    number of edges never grows, paths halve, and no task gathers the neighbours of one node.
     """
+    edges = edges.where(F.col("smaller") < F.col("node"))
     while True:
         parents = Lookup(edges.groupBy("node").agg(F.min("smaller").alias("parent")), ["node"])
         handed_on = parents.join_to(edges).where(F.col("smaller") != F.col("parent"))

@@ -31,7 +31,7 @@ _ROW_CELLS = (
 )
 _ROWS = (
     "doc_id long, size long, passages array<long>, weights array<int>, anchors array<long>, "
-    "tight boolean, shape binary"
+    "tight boolean, typicality double, shape binary"
 )
 
 
@@ -66,6 +66,7 @@ def reduced_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     - `anchors`: for each of its rarest passages, the first document that holds it. They are so many
       that a similar document must share one of these passages, and so an anchor;
     - `tight`: whether it shares enough to be the smaller document of a similar pair;
+    - `typicality`: how many documents hold its n-grams, as a mean of logarithms;
     - a `shape`, equal for tight documents that differ only in n-grams of their own. These are
       similar to each other and to the same other documents.
     """
@@ -152,6 +153,7 @@ def _assemble_rows(cells: pa.Table, percent: int) -> pa.Table:
     distinct = arrays.run_starts(ids[order], holders[order], passages[order])
     weights = np.add.reduceat(weights[order], distinct, dtype=np.int64)
     ids, passages, anchors = (values[order[distinct]] for values in (ids, passages, anchors))
+    commonness = weights * np.log1p(holders[order[distinct]])
 
     firsts = arrays.run_starts(ids)
     ends, before = np.append(firsts, len(ids))[1:], arrays.offsets_of(weights)
@@ -177,6 +179,7 @@ def _assemble_rows(cells: pa.Table, percent: int) -> pa.Table:
             "weights": arrays.as_lists(weights[kept].astype(np.int32), lengths),
             "anchors": pa.array(rarest, pa.list_(pa.int64())),
             "tight": tight,
+            "typicality": np.add.reduceat(commonness, firsts) / sizes,
             "shape": pa.array(shapes, pa.binary()),
         }
     )

@@ -2,23 +2,19 @@
 
 With A the incidence of documents by n-grams, A times its transpose holds every overlap. Only the
 tiles of that product whose documents share an anchor (see `incidence`) can reach the threshold, so
-only they are computed. A crowded anchor is cut into stripes of bounded size, and each pair of stripes
-is a tile of its own. A tile reports link counts and a spanning forest instead of its pairs.
+only they are computed. A crowded anchor is cut into stripes of bounded size, and a pair of stripes
+is a tile of its own. Pairs of documents never leave a tile.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.components import smallest_reachable
 from creditloom.llm.documents import attach_by_id, one_text_per_id, without_ids
 from creditloom.llm.incidence import reduced_rows
+from creditloom.llm.tile_products import collect_stripe, multiply_tiles
 from creditloom.operators.lookup import Lookup
+from creditloom.operators.relational import union_all
 from creditloom.sources.scratch import checkpoint
 
 SHINGLE_WORDS = 5
@@ -26,18 +22,23 @@ SIMILARITY_PERCENT = 80
 
 STRIPE_ROWS = 256
 STRIPE_ENTRIES = 200_000
-PANEL_COLUMNS = 4096
 
 
 def near_copy_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Two documents link when their sets of word n-grams have a Jaccard similarity of `percent` or
     more, ties included. A component is named by the smallest id that its links reach. Words are
     split at ASCII white space, with A-Z in lower case; a text with too few is one n-gram.
 
+    Components are exact either way. Counting links also needs the tiles that cannot change them,
+    which cost the square of the size of a family of near copies.
+
     A null or blank text has no n-grams and no links, and a text of any length is read whole. Rows
     that share an id are one document with the greatest of their texts. A row without an id takes no
     part and has nulls throughout. An empty table gives no rows; other columns are ignored.
@@ -47,17 +48,17 @@ def near_copy_groups(
     documents, has_id = one_text_per_id(docs), F.col("doc_id").isNotNull()
     rows = checkpoint(reduced_rows(documents.where(has_id), shingle_words, percent))
     candidates = rows.where(F.col("shape").isNotNull())
-    outcomes = Lookup(_link_shapes(candidates, percent), ["shape"])
+    outcomes = Lookup(_link_shapes(candidates, percent, count_links), ["shape"])
 
     linked = outcomes.join_to(candidates.select("doc_id", "size", "shape")).drop("shape")
     alone = rows.where(F.col("shape").isNull()).select("doc_id", "size")
-    found = linked.unionByName(alone, allowMissingColumns=True)
-    return attach_by_id(documents.select("doc_id"), found).select(
+    groups = attach_by_id(documents.select("doc_id"), union_all([linked, alone])).select(
         "doc_id",
         F.coalesce("size", F.when(has_id, 0)).alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.when(has_id, 0)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(
@@ -71,25 +72,23 @@ def drop_near_copies(
     return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _link_shapes(candidates: DataFrame, percent: int) -> DataFrame:
+def _link_shapes(candidates: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """The `component_id` and `n_links` of each `shape`; one document stands in for all of it."""
-    alike = ("size", "passages", "weights", "anchors", "tight")
     shapes = checkpoint(
         candidates.groupBy("shape").agg(
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in alike],
+            *[F.first(name).alias(name) for name in candidates.drop("shape", "doc_id").columns],
         )
     )
-    products = _tiles(shapes).mapInArrow(
-        partial(_multiply_tiles, percent), "node long, smaller long, links long"
-    )
-    forest = checkpoint(products.groupBy("node", "smaller").agg(F.sum("links").alias("links")))
-    roots = smallest_reachable(forest.where(F.col("smaller") < F.col("node")).drop("links"))
-    facts = shapes.select("node", "shape", (F.col("copies") - 1).alias("links"))
-    for more in (forest.drop("smaller"), roots):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    outcomes = facts.groupBy("node").agg(
+    members = shapes.withColumn("anchor", F.explode("anchors"))
+    facts = [shapes.select("node", "shape", (F.col("copies") - 1).alias("links"))]
+    if count_links:
+        forest = multiply_tiles(_tiles(members, F.col("tight")), percent)
+        facts += [forest, smallest_reachable(forest)]
+    else:
+        facts.append(_connect(members, percent))
+    outcomes = union_all(facts).groupBy("node").agg(
         F.max("shape").alias("shape"),
         F.coalesce(F.max("root"), "node").alias("component_id"),
         F.sum("links").alias("n_links"),
@@ -97,130 +96,76 @@ def _link_shapes(candidates: DataFrame, percent: int) -> DataFrame:
     return outcomes.drop("node")
 
 
-def _tiles(shapes: DataFrame) -> DataFrame:
-    """One row per tile: its `anchor` and its one or two `stripes` of matrix rows.
+def _connect(members: DataFrame, percent: int) -> DataFrame:
+    """The nodes' roots, skipping the tiles whose rows are already known to be connected.
 
-    A crowded anchor's tight rows get the first stripes. Two rows that are not tight cannot link, so
-    the other stripes meet only those.
+    First each stripe meets only itself and its anchor's most typical row, which joins up most of a
+    family of near copies in linear time. Then the rows outside that family meet all the others.
     """
-    tight = F.col("tight")
-    members = shapes.withColumn("anchor", F.explode("anchors"))
-    load = F.greatest(F.lit(1 / STRIPE_ROWS), F.size("passages") / STRIPE_ENTRIES)
+    sized = members.groupBy("anchor").agg(
+        _stripes_for(F.lit(True)).alias("parts"),
+        F.max_by("node", F.struct("typicality", "size", "node")).alias("pilot"),
+    )
+    crowded, parts = Lookup(sized.where(F.col("parts") > 1), ["anchor"]), F.col("parts")
+    own = F.array(F.coalesce(F.pmod(F.hash("node"), parts), F.lit(0)))
+    homes = F.when(F.col("node") == F.col("pilot"), F.sequence(F.lit(0), parts - 1)).otherwise(own)
+    diagonal = (
+        crowded.join_to(members, "left")
+        .withColumn("stripe", F.explode(homes))
+        .groupBy("anchor", "stripe")
+        .agg(F.array(collect_stripe()).alias("stripes"), F.count("*").alias("rows"))
+    )
+    roots = smallest_reachable(multiply_tiles(diagonal.where(F.col("rows") > 1), percent))
+    if not crowded.rows:
+        return roots
+
+    crowds = crowded.join_to(members, "semi").join(roots, "node", "left")
+    crowds = checkpoint(crowds.withColumn("root", F.coalesce("root", "node")))
+    families = crowds.groupBy("anchor", "root").agg(
+        F.count("*").alias("rows"), F.count_if("tight").alias("tight")
+    )
+    outsiders = F.sum("rows") - F.max("rows")
+    unsettled = families.groupBy("anchor").agg(
+        F.when(outsiders < F.sum("tight"), F.max_by("root", "rows")).alias("family"),
+        F.least(outsiders, F.sum("tight")).alias("open_rows"),
+    )
+    unsettled = Lookup(unsettled.where(F.col("open_rows") > 0), ["anchor"])
+    if not unsettled.rows:
+        return roots
+    is_open = F.coalesce(F.col("root") != F.col("family"), "tight")
+    forest = multiply_tiles(_tiles(unsettled.join_to(crowds), is_open), percent)
+    return smallest_reachable(forest.select("node", "smaller").union(roots))
+
 
-    def stripes_for(wanted: Column) -> Column:
-        return F.ceil(F.sum(F.when(wanted, F.least(load, F.lit(1))).otherwise(0))).cast("int")
+def _tiles(members: DataFrame, is_open: Column) -> DataFrame:
+    """The tiles that hold every pair of an anchor's members of which at least one `is_open`.
 
+    A crowded anchor's open rows get its first stripes, and its other stripes meet only those.
+    """
     sized = members.groupBy("anchor").agg(
-        stripes_for(tight).alias("tight_stripes"),
-        stripes_for(~tight).alias("loose_stripes"),
-        F.sum(load).alias("load"),
-    )
-    crowded = Lookup(sized.where(F.col("load") > 1).drop("load"), ["anchor"])
-    tights, looses, spread = F.col("tight_stripes"), F.col("loose_stripes"), F.hash("node")
-    placed = crowded.join_to(members, "left").where(tights.isNull() | (tights > 0))
-    striped = placed.groupBy(
-        "anchor",
-        F.when(tights.isNull(), 0)
-        .when(tight, F.pmod(spread, tights))
-        .otherwise(tights + F.pmod(spread, looses))
-        .alias("stripe"),
-        F.when(tights.isNull(), 1).when(tight, tights + looses).otherwise(tights).alias("partners"),
-    ).agg(
-        F.collect_list(F.struct("node", "copies", "size", "passages", "weights", "anchors")).alias(
-            "rows"
-        )
+        _stripes_for(is_open).alias("opens"),
+        _stripes_for(~is_open).alias("others"),
+        _stripes_for(F.lit(True)).alias("parts"),
     )
-    is_alone = (F.col("stripe") == 0) & (F.col("partners") == 1) & (F.size("rows") == 1)
-    paired = striped.where(~is_alone).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+    crowded = Lookup(sized.where(F.col("parts") > 1), ["anchor"])
+    opens, others, spread = F.col("opens"), F.col("others"), F.hash("node")
+    stripe = F.when(is_open, F.pmod(spread, opens)).otherwise(opens + F.pmod(spread, others))
+    partners = F.when(is_open, opens + others).otherwise(opens)
+    striped = (
+        crowded.join_to(members, "left")
+        .withColumns({"stripe": stripe, "partners": partners})
+        .fillna({"stripe": 0, "partners": 1})
+        .where(F.col("partners") > 0)
+        .groupBy("anchor", "stripe", "partners")
+        .agg(collect_stripe().alias("rows"))
     )
+    paired = striped.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiles = paired.groupBy("anchor", F.least("stripe", "partner"), F.greatest("stripe", "partner"))
-    return tiles.agg(F.collect_list("rows").alias("stripes")).select("anchor", "stripes")
-
-
-class _Sparse(NamedTuple):
-    """A sparse matrix as coordinates and values."""
-
-    height: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """Some columns, given in sorted order, as a dense panel."""
-        at = np.searchsorted(columns, self.columns).clip(max=len(columns) - 1)
-        wanted = columns[at] == self.columns
-        panel = np.zeros((self.height, len(columns)))
-        panel[self.rows[wanted], at[wanted]] = self.values[wanted]
-        return panel
-
-    def overlaps(self, other: "_Sparse") -> np.ndarray:
-        """The weight of the columns that each row shares with each of the other's."""
-        total = np.zeros((self.height, other.height))
-        common = np.intersect1d(self.columns, other.columns)
-        for start in range(0, len(common), PANEL_COLUMNS):
-            panel = common[start : start + PANEL_COLUMNS]
-            total += self.dense(panel) @ np.sign(other.dense(panel)).T
-        return total
-
-
-class _Stripe(NamedTuple):
-    nodes: np.ndarray
-    copies: np.ndarray
-    sizes: np.ndarray
-    passages: _Sparse
-    earlier_anchors: _Sparse
-
-
-def _read_stripe(rows: pa.StructArray, anchor: int) -> _Stripe:
-    nodes, copies, sizes, passages, weights, anchors = rows.flatten()
-
-    def coordinates(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(rows)), np.diff(lists.offsets)), lists.flatten().to_numpy()
-
-    owners, anchors = coordinates(anchors)
-    earlier = anchors < anchor
-    return _Stripe(
-        nodes.to_numpy(),
-        copies.to_numpy(),
-        sizes.to_numpy(),
-        _Sparse(len(rows), *coordinates(passages), weights.flatten().to_numpy()),
-        _Sparse(len(rows), owners[earlier], anchors[earlier], np.ones(earlier.sum())),
-    )
+    return tiles.agg(F.collect_list("rows").alias("stripes"))
 
 
-def _multiply_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.empty((3, 0), np.int64)]
-        for anchor, tile in zip(batch["anchor"].to_pylist(), batch["stripes"], strict=True):
-            stripes = [_read_stripe(stripe.values, anchor) for stripe in tile.values]
-            found.append(_tile_links(stripes[0], stripes[-1], percent))
-        yield pa.record_batch(list(np.hstack(found)), ["node", "smaller", "links"])
-
-
-def _tile_links(left: _Stripe, right: _Stripe, percent: int) -> np.ndarray:
-    """Three rows: the linked nodes, the smallest node each reaches here, and its links here."""
-    overlaps = left.passages.overlaps(right.passages)
-    linked = (100 + percent) * overlaps >= percent * np.add.outer(left.sizes, right.sizes)
-    # A pair that shares several anchors counts at the first of them.
-    linked &= left.earlier_anchors.overlaps(right.earlier_anchors) == 0
-    itself = np.equal.outer(left.nodes, right.nodes)
-    left_roots, right_roots = _spread_smallest(linked | itself, left.nodes, right.nodes)
-
-    linked &= ~itself
-    found = np.array([left.nodes, left_roots, linked @ right.copies])
-    if right is not left:
-        found = np.hstack([found, [right.nodes, right_roots, left.copies @ linked]])
-    return found[:, found[2] > 0]
-
-
-def _spread_smallest(
-    joined: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give the rows and columns of a bipartite graph the smallest label that they reach."""
-    while True:
-        new_left = np.minimum(left, np.where(joined, right, left[:, None]).min(axis=1))
-        new_right = np.minimum(right, np.where(joined, new_left[:, None], right).min(axis=0))
-        if np.array_equal(new_right, right):
-            return new_left, new_right
-        left, right = new_left, new_right
+def _stripes_for(wanted: Column) -> Column:
+    """Aggregate: the stripes that the wanted rows need, by their number and by their entries."""
+    load = F.greatest(F.size("passages"), F.lit(STRIPE_ENTRIES // STRIPE_ROWS))
+    total = F.sum(F.when(wanted, F.least(load, F.lit(STRIPE_ENTRIES))).otherwise(0))
+    return F.ceil(total / STRIPE_ENTRIES).cast("int")

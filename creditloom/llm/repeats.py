@@ -39,8 +39,6 @@ class Salter:
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add `salt`, which is null unless the row's `digest` is hot."""
-        if not self.has_hot:
-            return rows.withColumn("salt", F.lit(None).cast("int"))
         hot = self.hot.withColumn("salts", F.lit(shuffle_partitions(rows.sparkSession)))
         salt = F.pmod(F.hash("doc_id", F.spark_partition_id()), "salts")
         return rows.join(F.broadcast(hot), "digest", "left").withColumn("salt", salt).drop("salts")

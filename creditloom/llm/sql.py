@@ -29,10 +29,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT other, origin FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, n_shingles, component_id, coalesce(n_links, 0) AS n_links
-FROM sizes
-JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 TEXTS_WITHOUT_REPEATED_LINES = r"""

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from creditloom.models.scorecard import Scorecard
 
-MAX_SCANS = 30
+MAX_SCANS = 100
 MAX_SWEEPS = 1000
 # Newton's error is about the square of its last step.
 LAST_STEP = 1e-4
+LAST_GAIN = 1e-9
 NO_FOLD = 0
 
 
@@ -35,7 +36,10 @@ class Fit:
 def fit_together(
     table: DataFrame, label: str, fits: Sequence[Fit], start: Scorecard | None = None
 ) -> list[Scorecard]:
-    """Fit all models on a table of finite features, a 0/1 label and `fold`, from `start`."""
+    """Fit all models on a table of finite features, a 0/1 label and `fold`, from `start`.
+
+    Raises if a model has not converged after `MAX_SCANS` scans.
+    """
     names = list(dict.fromkeys(name for fit in fits for name in fit.features))
     rows = table.select(*[F.col(name).cast("double") for name in ("fold", label, *names)])
     held_out = np.array([fit.held_out_fold for fit in fits])
@@ -55,8 +59,12 @@ def fit_together(
         best, lowest = np.where(improved, trial, best), np.minimum(cost, lowest)
         stepped = _newton_step(trial, gradient, curvature, prices)
         trial = np.where(improved, stepped, (best + trial) / 2)
-        if np.abs(trial - best).max() < LAST_STEP:
+        # Where a feature separates the classes, weights grow for ever but the loss stops falling.
+        is_flat = improved[:, 0] & (np.abs(gradient * (trial - best)).sum(axis=1) < LAST_GAIN)
+        if (is_flat | (np.abs(trial - best).max(axis=1) < LAST_STEP)).all():
             break
+    else:
+        raise ArithmeticError(f"The logistic fits did not converge within {MAX_SCANS} scans")
 
     fitted = [dict(zip(("intercept", *names), (row + 0.0).tolist())) for row in trial]
     return [

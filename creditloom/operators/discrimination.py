@@ -20,7 +20,7 @@ from creditloom.functions.numbers import (
 from creditloom.operators.lookup import broadcast_if_small
 from creditloom.operators.quantiles import bin_edges, bin_number, quantiles_of_counts
 from creditloom.operators.ranking import ranked, running_totals
-from creditloom.operators.relational import in_segments, join_groups
+from creditloom.operators.relational import in_segments, join_groups, with_group_values
 from creditloom.sources.scratch import checkpoint
 
 LOG_LOSS_MARGIN = 1e-15
@@ -264,6 +264,32 @@ def quantile_capture(df: DataFrame, label: str, score: str, bins: int = 10) -> D
     )
 
 
+def quantile_gains(levels: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Lift and the Kolmogorov-Smirnov gap per group of `score_levels` and quantile bin.
+
+    Equal scores share a bin. The non-empty bins have a `place` from 1, riskiest first.
+    """
+    binned = with_group_values(levels, bin_edges(levels, "score", bins, by), by)
+    table = binned.groupBy(*by, bin_number("score", "edges").alias("bin")).agg(
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.sum("rows").alias("cases"),
+        F.sum("bads").alias("bads"),
+        F.sum(F.col("rows") - F.col("bads")).alias("goods"),
+    )
+    whole = Window.partitionBy(*by)
+    so_far = whole.orderBy(F.desc("bin"))
+    total = {name: F.sum(name).over(whole) for name in ("cases", "bads", "goods")}
+    reached = {name: ratio(F.sum(name).over(so_far), total[name]) for name in ("bads", "goods")}
+    return table.withColumns(
+        {
+            "place": F.row_number().over(so_far),
+            "lift": ratio(F.col("bads") / F.col("cases"), total["bads"] / total["cases"]),
+            "ks": 100 * (reached["bads"] - reached["goods"]),
+        }
+    ).drop("bin")
+
+
 def confusion(df: DataFrame, label: str, scores: Sequence[str], share: float = 0.95) -> DataFrame:
     """Per score: the confusion counts of flagging above its `share` quantile, and its log loss."""
     by = ["score_name"]

@@ -2,28 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import checkpoint
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 100_000_000
 MIN_HOT_SHARE = 0.0005
 
 
 class Lookup:
     """A narrow table with few rows per key, computed and counted once.
 
-    If it is small it is broadcast. Otherwise both sides are shuffled, and the rows of frequent
-    keys are salted over all partitions. Spark's own skew handling is not enough here: it does
-    not apply when a side is already grouped by the key, as a lookup usually is.
+    If it is small in rows and bytes it is broadcast. Otherwise both sides are shuffled, and the
+    rows of frequent keys are salted over all partitions. Spark's own skew handling is not enough
+    here: it does not apply when a side is already grouped by the key, as a lookup usually is.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table, self.keys = checkpoint(table), list(keys)
-        self.rows = self.table.count()
-        self.is_small = self.rows <= BROADCAST_ROWS
+        row_bytes = sum(map(_approximate_bytes, table.schema), F.lit(0).cast("long"))
+        self.rows, size = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = self.rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
     def join_to(self, df: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with `df` on the left. Key types must agree."""
@@ -45,3 +48,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small; else joins shuffle it."""
     counted = Lookup(df, [])
     return F.broadcast(counted.table) if counted.is_small else counted.table
+
+
+def _approximate_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType | BinaryType | MapType | StringType | StructType):
+        return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return F.lit(8)

@@ -30,14 +30,19 @@ def running_totals(
     if slices <= 1:
         return _within_groups(sliced, order, weights, [SLICE, *by]).drop(SLICE)
 
-    within = _up_to_row([SLICE, *by], order)
-    local = sliced.repartitionById(slices, SLICE).withColumns(
-        {f"{name}_upto": F.sum(name).over(within) for name in weights}
-    )
-    placed = join_groups(local, slice_offsets(sliced, weights, by).drop(*weights), [SLICE, *by])
-    return placed.withColumns(
-        {f"{name}_upto": F.col(f"{name}_before") + F.col(f"{name}_upto") for name in weights}
-    ).drop(SLICE, *[f"{name}_before" for name in weights])
+    local = _within_groups(sliced.repartitionById(slices, SLICE), order, weights, [SLICE, *by])
+    # Only groups that cross a slice's edge need offsets, and each slice has at most two of them.
+    reach = F.count("*").over(Window.partitionBy(*by)).alias("_slices")
+    offsets = slice_offsets(sliced, weights, by)
+    sums = F.struct(*offsets.drop(SLICE, *by, *weights).columns).alias("_offset")
+    crossing = offsets.select(SLICE, *by, sums, reach).where("_slices > 1").drop("_slices")
+    placed = join_groups(local, F.broadcast(crossing), [SLICE, *by], "left")
+    for name in weights:
+        before = F.coalesce(f"_offset.{name}_before", F.lit(0))
+        total = F.coalesce(f"_offset.{name}_total", f"{name}_total")
+        upto = before + F.col(f"{name}_upto")
+        placed = placed.withColumns({f"{name}_upto": upto, f"{name}_total": total})
+    return placed.drop(SLICE, "_offset")
 
 
 def ranked(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -64,15 +69,11 @@ def _within_groups(
     df: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """`running_totals` by plain windows, for groups that are known to be small."""
-    running = _up_to_row(by, order)
-    whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    window = Window.partitionBy(*by).orderBy(*order)
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.select(
         "*",
         *[F.sum(name).over(running).alias(f"{name}_upto") for name in weights],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
     )
-
-
-def _up_to_row(by: Sequence[str], order: Sequence[Column | str]):
-    window = Window.partitionBy(*by).orderBy(*order)
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

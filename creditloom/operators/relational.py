@@ -82,11 +82,17 @@ def top_rows(
 ) -> DataFrame:
     """The first `count` rows per key, numbered from 1 in `place`.
 
-    For counts up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000 by default) Spark
-    applies the limit on both sides of the shuffle, so a hot key never reaches one task whole.
+    A hot key never reaches one task whole. Up to a threshold Spark applies the limit on both sides
+    of the shuffle; for larger counts the rows of each input partition compete among themselves first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= count)
+
+    def first_rows(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = first_rows(df.withColumn("_origin", F.spark_partition_id()), "_origin").drop("_origin")
+    return first_rows(df)
 
 
 def in_segments(df: DataFrame, segments: Sequence[Column], name: str = "segment") -> DataFrame:

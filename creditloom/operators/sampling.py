@@ -52,7 +52,7 @@ def shuffled_places(df: DataFrame, shuffle: Shuffle, by: Sequence[str] = ()) ->
     """Add each row's `place` in its shuffled stratum, from 1, and the size `group_rows`."""
     sliced = shuffle.sliced(df)
     numbered = sliced.withColumn("place", _place_in_slice(shuffle, by))
-    placed = join_groups(numbered, _offsets(sliced, by), [SLICE, *by])
+    placed = join_groups(numbered, broadcast_if_small(_offsets(sliced, by)), [SLICE, *by])
     place = (F.col("_before") + F.col("place")).alias("place")
     return placed.select(*df.columns, place, "group_rows")
 
@@ -129,6 +129,15 @@ def hold_out(
     return flag_samples(df, {"_held": size}, shuffle, by).select(*df.columns, split)
 
 
+def add_validation(
+    df: DataFrame, share: float, shuffle: Shuffle, by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn floor(share * n) of a stratum's n rows of `split` 'train' into 'valid'."""
+    is_train = F.col("split") == "train"
+    development = hold_out(df.where(is_train).drop("split"), share, shuffle, by, "valid")
+    return df.where(~is_train).unionByName(development)
+
+
 def assign_folds(df: DataFrame, folds: int, shuffle: Shuffle, by: Sequence[str]) -> DataFrame:
     """Add `fold`, from 1, such that fold sizes within each stratum differ by at most one."""
     fold = ((F.col("place") - 1) % folds + 1).cast("int")

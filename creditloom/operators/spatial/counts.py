@@ -24,7 +24,7 @@ _NO_TILE = -1
 def radius_counts(queries: DataFrame, points: DataFrame, radii: Mapping[str, float]) -> DataFrame:
     """Add a column per named radius: the number of points strictly closer than it."""
     circles = {f"_{name}": F.lit(float(radius) * radius) for name, radius in radii.items()}
-    counted = _count_inside(queries.withColumns(circles), points, list(radii))
+    counted = _count_inside(queries.withColumns(circles), points, list(radii), fixed=True)
     return counted.select(*queries.columns, *radii)
 
 
@@ -43,7 +43,7 @@ def distance_rank(
     north, east = F.col("lat") - F.col("point_lat"), F.col("lon") - F.col("point_lon")
     circles = Lookup(named, [point_key]).join_to(queries)
     circles = circles.withColumn("_closer", north * north + east * east)
-    counted = checkpoint(_count_inside(circles, points, ["closer"]))
+    counted = checkpoint(_count_inside(circles, points, ["closer"], fixed=False))
 
     own_address = F.struct(F.col("point_lat").alias("lat"), F.col("point_lon").alias("lon"))
     rivals = counted.select(query_key, point_key, F.inline(F.array_remove("rim", own_address)))
@@ -69,23 +69,29 @@ def _ties_lost(rivals: DataFrame, points: DataFrame, query_key: str, point_key:
     return lost.groupBy(query_key).agg(F.sum("lower_upto").alias("ties_lost"))
 
 
-def _count_inside(queries: DataFrame, points: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a count `<name>` for each squared radius `_<name>`, and the first circle's `rim`."""
+def _count_inside(
+    queries: DataFrame, points: DataFrame, names: Sequence[str], fixed: bool
+) -> DataFrame:
+    """Add a count `<name>` for each squared radius `_<name>`.
+
+    `fixed` radii are the same for all queries. Otherwise the first circle's `rim` is added too.
+    """
     addresses = points.groupBy("lat", "lon").agg(F.count("*").alias("weight"))
     tiling = cut_into_tiles(addresses.withColumn("run", F.lit(0)), 1, F.col("weight"))
     if not tiling.index:
-        return _count_in_tiles(queries.withColumn("tile", F.lit(0)), tiling, names)
+        return _count_in_tiles(queries.withColumn("tile", F.lit(0)), tiling, names, not fixed)
 
     geometry = ["lat", "lon", *[f"_{name}" for name in names]]
     routed = checkpoint(_route(queries.select(*geometry).distinct(), tiling, names))
-    whole_tiles = routed.where(F.col("tile") == _NO_TILE).drop("tile")
-    cut_tiles = _count_in_tiles(routed.where(F.col("tile") != _NO_TILE).drop(*names), tiling, names)
+    is_whole = F.col("tile") == _NO_TILE
+    cut_tiles = _count_in_tiles(routed.where(~is_whole).drop(*names), tiling, names, not fixed)
+    keys, rims = (["lat", "lon"], []) if fixed else (geometry, [_joined_rims().alias("rim")])
     counts = (
-        cut_tiles.unionByName(whole_tiles, allowMissingColumns=True)
-        .groupBy(*geometry)
-        .agg(*[F.sum(name).alias(name) for name in names], _joined_rims().alias("rim"))
+        cut_tiles.unionByName(routed.where(is_whole).drop("tile"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[F.sum(name).alias(name) for name in names], *rims)
     )
-    return Lookup(counts, geometry).join_to(queries)
+    return Lookup(counts, keys).join_to(queries)
 
 
 def _joined_rims() -> Column:
@@ -115,7 +121,9 @@ def _route(circles: DataFrame, tiling: Tiling, names: Sequence[str]) -> DataFram
     return circles.mapInArrow(route, _extended(circles, ["tile int", *_count_fields(names)]))
 
 
-def _count_in_tiles(requests: DataFrame, tiling: Tiling, names: Sequence[str]) -> DataFrame:
+def _count_in_tiles(
+    requests: DataFrame, tiling: Tiling, names: Sequence[str], with_rim: bool
+) -> DataFrame:
     def count(asked: pa.Table, known: pa.Table) -> pa.Table:
         radii = [asked[f"_{name}"].to_numpy() for name in names]
         circles, restore = distinct(np.vstack([locations(asked), *radii]))
@@ -125,6 +133,8 @@ def _count_in_tiles(requests: DataFrame, tiling: Tiling, names: Sequence[str]) -
         ]
         for name, (inside, _, _) in zip(names, found):
             asked = asked.append_column(name, pa.array(inside[0, restore]))
+        if not with_rim:
+            return asked
 
         _, rows, members = found[0]
         order = np.argsort(rows)
@@ -133,7 +143,7 @@ def _count_in_tiles(requests: DataFrame, tiling: Tiling, names: Sequence[str]) -
         return asked.append_column("rim", pa.ListArray.from_arrays(starts, addresses).take(restore))
 
     shards = cut_into_shards(requests, tiling)
-    added = [*_count_fields(names), "rim array<struct<lat: double, lon: double>>"]
+    added = _count_fields(names) + ["rim array<struct<lat: double, lon: double>>"] * with_rim
     return shards.apply(count, _extended(shards.queries, added)).drop("tile", "shard")
 
 

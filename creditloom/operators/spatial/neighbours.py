@@ -33,7 +33,7 @@ def estimate_from_neighbours(
     k: int | Sequence[int],
     tie_order: Sequence[str],
     estimate: estimates.Estimate,
-    exact: bool = True,
+    slack: float = 0.0,
 ) -> DataFrame:
     """Add to each query row an estimate from its k nearest points; null if there are no points.
 
@@ -41,8 +41,8 @@ def estimate_from_neighbours(
     equal distances. A list `k` has one entry per value of the tables' `run` column, and queries
     then see only the points of their run.
 
-    Without `exact`, tiles lend no points. That saves two of the three passes, and affects only
-    queries whose neighbourhood crosses a tile's edge.
+    With `slack`, a query's n-th neighbour is at most 1 + slack times as far away as the true one,
+    and fewer queries need points from other tiles.
     """
     added = StructType.fromDDL(estimate.schema)
     columns = [*queries.columns, *added.names]
@@ -50,6 +50,8 @@ def estimate_from_neighbours(
         k, queries, points = [k], *(side.withColumn("run", F.lit(0)) for side in (queries, points))
     if min(k, default=1) < 1:
         raise ValueError("The number of neighbours must be positive")
+    if slack < 0:
+        raise ValueError("The slack cannot be negative")
 
     # Of the points that share an address, only the first k can be anyone's neighbours.
     points = points.select(*dict.fromkeys(["run", "lat", "lon", *tie_order, *estimate.values]))
@@ -57,8 +59,8 @@ def estimate_from_neighbours(
 
     tiling = cut_into_tiles(points, len(k), F.lit(1))
     shards = cut_into_shards(queries.withColumn("tile", tiling.home), tiling)
-    if exact and tiling.index:
-        borrowed = _borrowed_points(_requests(shards, tiling, k), tiling, k, tie_order)
+    if tiling.index:
+        borrowed = _borrowed_points(_requests(shards, tiling, k, slack), tiling, k, tie_order)
         shards = replace(shards, points=shards.points.unionByName(borrowed))
 
     fields = to_arrow_schema(added)
@@ -87,7 +89,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, point_key: str) -> D
     return rows.select(*queries.columns, (F.col("_at") + 1).alias("rank"), "_found.*")
 
 
-def _requests(shards: Shards, tiling: Tiling, k: Sequence[int]) -> DataFrame:
+def _requests(shards: Shards, tiling: Tiling, k: Sequence[int], slack: float) -> DataFrame:
     """A row for each query location and foreign tile within its squared `reach`."""
     index = tiling.index
 
@@ -96,7 +98,7 @@ def _requests(shards: Shards, tiling: Tiling, k: Sequence[int]) -> DataFrame:
         reach = np.full(spots.shape[1], np.inf)
         if known.num_rows >= count:
             for rows, _, squared in nearest(spots, locations(known), count):
-                reach[rows] = squared.max(axis=1)
+                reach[rows] = squared.max(axis=1) / (1 + slack) ** 2
 
         run, home, shard = (asked[name][0].as_py() for name in ("run", "tile", "shard"))
         foreign = (index.value["run"] == run) & (index.value["tile"] != home)

@@ -25,7 +25,7 @@ def geocoder_lookups(lookups: DataFrame) -> DataFrame:
 
 def with_location(lookups: DataFrame) -> DataFrame:
     """Add the answer's `location`: its `lat`, `lon` and `grid_id`, or null if it is unusable."""
-    parsed = lookups.withColumn("_answer", parse_document("response_body"))
+    parsed = lookups.withColumn("_answer", parse_document(lookups.sparkSession, "response_body"))
     numbers = parsed.withColumns(
         {f"_{axis}": number_at("_answer", f"$.{axis}") for axis in ("lat", "lon")}
     )
@@ -118,7 +118,7 @@ def area_profile_flatten(
         F.col("service") == "area_profile"
     )
     answers = lookups.select("lookup_id", "case_id", "response_body").distinct()
-    entries = answers.withColumn("answer", parse_document("response_body")).select(
+    entries = answers.withColumn("answer", parse_document(spark, "response_body")).select(
         "lookup_id",
         "case_id",
         text_at("answer", "$.status").alias("status"),

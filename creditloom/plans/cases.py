@@ -16,9 +16,10 @@ RECENT_FROM = dt.date(2020, 1, 1)
 SEED = 1
 
 
-def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All applications."""
-    return read_table(spark, data_dir, "loan_cases")
+def read_cases(spark: SparkSession, data_dir: str, before: dt.date | None = None) -> DataFrame:
+    """All applications, or those decided before a day."""
+    cases = read_table(spark, data_dir, "loan_cases")
+    return cases.where(F.col("decision_date") < before) if before else cases
 
 
 def is_approved() -> Column:

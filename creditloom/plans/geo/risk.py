@@ -1,6 +1,7 @@
 """Default risk by location: cell scores, their monthly publication, and scores per application."""
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +73,7 @@ SCALING_SCORECARDS = {
 }
 # The default probabilities published for a cell that has no scores.
 UNSCORED_CELL = {"score_existing": 0.05909955379812824, "score_ntc": 0.08894919166065231}
-
-CASE_SCORE_SCHEMA = (
-    "case_id bigint, score_name string, point_score double, cell_score double, "
-    "used_fallback boolean, month date"
-)
+CASE_SCORES = "case_scores"
 
 
 def probe_cells(
@@ -195,9 +192,9 @@ def cell_risk_publish(
     probabilities = stage("probabilities", lambda: cell_probabilities(scores))
 
     out.export(probabilities, f"cell_risk_{month:%Y_%m}")
-    history = out.save_month(probabilities, "cell_risk_history", month)
+    history = out.publish_months(probabilities, "cell_risk_history", [month])
     current = current_snapshot(known_cells(cases), history, UNSCORED_CELL)
-    return out.save(current, "cell_risk_current")
+    return out.publish(current, "cell_risk_current")
 
 
 def case_geo_score_backfill(
@@ -213,23 +210,23 @@ def case_geo_score_backfill(
     """Give past applications the location scores that they would have had when decided.
 
     Each month trains on its own earlier period only. The months of a pass share their scans and
-    are written together, and a restart skips every month that was written.
+    are published together. A restart skips the months that were written with the same `run_date`
+    and `score_config`.
     """
     out, table = Workspace(spark, out_dir), "case_geo_scores"
     months = month_range(first_month, last_month)
     if not months:
         raise ValueError("The last month lies before the first")
-    if pending := [month for month in months if not out.has_month(table, month)]:
+    settings = repr([run_date, configured_runs(spark, data_dir, [SCORED_MONTH])])
+    mark, marks = hashlib.sha256(settings.encode()).hexdigest(), out.table(table).marks()
+    if pending := [month for month in months if marks.get(str(month)) != mark]:
         base = borrowers(read_cases(spark, data_dir))
         panel = delinquency_panel(spark, data_dir, run_date)
         for start in range(0, len(pending), months_per_pass):
             batch = pending[start : start + months_per_pass]
             runs = configured_runs(spark, data_dir, batch)
-            out.add_months(case_scores(runs, base, panel), table, batch)
-    written = out.load(table, CASE_SCORE_SCHEMA).where(F.col("month").isin(months))
-    return written.select(
-        "case_id", "score_name", "month", "point_score", "cell_score", "used_fallback"
-    )
+            out.publish_months(case_scores(runs, base, panel), table, batch, mark)
+    return out.table(table).read(map(str, months))
 
 
 def case_combined_score_export(
@@ -245,8 +242,10 @@ def case_combined_score_export(
     """Export each application's location score, alone and blended with the existing risk score.
 
     `scaled_score` is the existing score on the blend's scale, for comparison. The CSV export
-    has a folder per batch, and the result is read back from it.
+    has a folder per batch, and the result is read back from it. The table `case_scores` keeps
+    these scores together with their inputs, for monitoring.
     """
+    out = Workspace(spark, out_dir)
     runs = configured_runs(spark, data_dir, month_range(first_month, last_month))
     base = borrowers(read_cases(spark, data_dir))
     panel = delinquency_panel(spark, data_dir, run_date)
@@ -256,17 +255,14 @@ def case_combined_score_export(
     scores = (
         cell_scores_by_case(runs, base, panel, cases, ["case_id", "risk_score", *derived])
         .withColumn("geo_score", blend_by_segment("ntc_flag", LOCATION_SCORECARDS))
-        .select(
-            "case_id",
-            "ntc_flag",
-            "geo_score",
-            blend_by_segment("ntc_flag", COMBINED_SCORECARDS).alias("combined_score"),
-            blend_by_segment("ntc_flag", SCALING_SCORECARDS).alias("scaled_score"),
-            "batch",
-        )
+        .withColumn("combined_score", blend_by_segment("ntc_flag", COMBINED_SCORECARDS))
+        .withColumn("scaled_score", blend_by_segment("ntc_flag", SCALING_SCORECARDS))
+    )
+    exported = out.save(scores, CASE_SCORES).select(
+        "case_id", "ntc_flag", "geo_score", "combined_score", "scaled_score", "batch"
     )
-    folder = Workspace(spark, out_dir).export(scores, "combined_scores", by=["batch"])
-    return read_csv(spark, folder, scores.schema, multiline=False)
+    folder = out.export(exported, "combined_scores", by=["batch"])
+    return read_csv(spark, folder, exported.schema, multiline=False)
 
 
 def _run_date_of(month: dt.date) -> dt.date:

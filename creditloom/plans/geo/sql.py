@@ -358,6 +358,74 @@ SELECT study, run::INT AS run,
 FROM tests LEFT JOIN ({gini(_BACKTEST_SCORES, "test")}) USING (test)
 """
 
+SEGMENT_BACKTEST = f"""
+WITH settings(target, first_day, ntc_k, others_k) AS (
+    VALUES ('fpd10', DATE '2018-04-22', 211, 161), ('fpd30', DATE '2018-04-01', 146, 66),
+           ('fspd30', DATE '2018-03-01', 201, 136), ('fstpd30', DATE '2018-02-01', 291, 166),
+           ('fstqpd30', DATE '2018-01-01', 351, 266)
+), tests AS (
+    SELECT segment, target, segment || target AS test, if(segment = 'NTC', ntc_k, others_k) AS k,
+           first_day, first_day + if(target = 'fpd10', 364, 365) AS last_day
+    FROM settings, (VALUES ('NTC'), ('Others')) segments(segment)
+), members AS (
+    SELECT *, CASE target WHEN 'fpd10' THEN fpd10 WHEN 'fpd30' THEN fpd30 WHEN 'fspd30' THEN fspd30
+                          WHEN 'fstpd30' THEN fstpd30 ELSE fstqpd30 END AS outcome
+    FROM ({BORROWERS}) JOIN tests ON segment = {NTC_FLAG}
+), drawn AS (
+    SELECT test, case_id, lat, lon, outcome AS value FROM members
+    WHERE value IN (0, 1) AND decision_date BETWEEN first_day AND last_day
+    WINDOW own AS (PARTITION BY test)
+    QUALIFY row_number() OVER (PARTITION BY test, value ORDER BY md5(case_id::TEXT))
+        <= least(sum(value) OVER own, sum(1 - value) OVER own)
+), homes AS (
+    SELECT test, test || ' ' || case_id AS id, k, lat, lon, fstqpd30 AS label, outcome FROM members
+    WHERE label IN (0, 1) AND decision_date BETWEEN '2019-06-01' AND '2019-08-31'
+), scored AS MATERIALIZED ({_BACKTEST_SCORES}), by_target AS (
+    SELECT test, outcome AS label, score FROM scored JOIN homes USING (test, id)
+)
+SELECT segment, target, k, (SELECT count(*) FROM drawn WHERE drawn.test = tests.test) AS sampled,
+       (SELECT count(*) FROM homes WHERE homes.test = tests.test) AS tested,
+       late.gini, own.gini AS target_gini
+FROM tests LEFT JOIN ({gini("FROM scored", "test")}) late USING (test)
+LEFT JOIN ({gini("FROM by_target", "test")}) own USING (test)
+"""
+
+_REPORT_KEYS = "segment, period, score_name"
+
+LOCATION_SCORE_REPORT = f"""
+WITH combined AS MATERIALIZED (
+    SELECT case_id, ntc_flag, geo_score, combined_score, risk_score, fstqpd30 AS label, decision_date
+    FROM ({COMBINED_SCORES}) JOIN loan_cases USING (case_id) WHERE label IN (0, 1)
+), judged AS MATERIALIZED (
+    SELECT {_REPORT_KEYS}, label, round(score, 10) AS score
+    FROM combined JOIN (
+        SELECT case_id, score_name, cell_score AS score FROM ({CASE_GEO_SCORES})
+        UNION ALL
+        SELECT case_id, score_name, score
+        FROM combined UNPIVOT (score FOR score_name IN (geo_score, combined_score, risk_score))
+    ) USING (case_id),
+    unnest(['all', ntc_flag]) segments(segment),
+    unnest(['all', strftime(decision_date, '%Y-%m')]) periods(period)
+    WHERE segment <> 'Others'
+), bins AS (
+    SELECT {_REPORT_KEYS}, len([edge FOR edge IN edges IF edge < score]) AS bin,
+           avg(label) AS rate, sum(label) AS b, sum(1 - label) AS g
+    FROM judged JOIN (
+        SELECT {_REPORT_KEYS}, {decile_edges("score")} AS edges FROM judged GROUP BY {_REPORT_KEYS}
+    ) USING ({_REPORT_KEYS})
+    GROUP BY {_REPORT_KEYS}, bin
+), gaps AS (
+    SELECT *, sum(b) OVER down / nullif(sum(b) OVER own, 0)
+              - sum(g) OVER down / nullif(sum(g) OVER own, 0) AS gap
+    FROM bins WINDOW own AS (PARTITION BY {_REPORT_KEYS}),
+                     down AS (PARTITION BY {_REPORT_KEYS} ORDER BY bin DESC)
+)
+SELECT {_REPORT_KEYS}, cases, bads, gini, 100 * max(gap) AS ks,
+       CASE WHEN gini IS NOT NULL THEN arg_max(rate, bin) / (bads / cases) END AS top_lift
+FROM gaps JOIN ({gini("FROM judged", _REPORT_KEYS)}) USING ({_REPORT_KEYS})
+GROUP BY {_REPORT_KEYS}, cases, bads, gini
+"""
+
 _HOMES = "SELECT * FROM loan_cases WHERE isfinite(lat) AND isfinite(lon)"
 _STORE_DISTANCES = f"""
 SELECT case_id,

@@ -1,8 +1,8 @@
 """Delivered files: CSV folders and folders of XML documents."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -64,16 +64,22 @@ def read_csv(
     return reader.csv(path).withColumns({name: F.col(name).cast("double") for name in doubles})
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `file_name` and `xml_text` per `*.xml` file of a folder."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.xml")
-    texts = files.select("_metadata.file_name", F.col("value").alias("xml_text"))
+def read_documents(spark: SparkSession, path: str, pattern: str = "*.xml") -> DataFrame:
+    """One row of `file_name` and `xml_text` per matching file of a folder, empty files included.
 
-    # Spark lists empty files but gives them no row.
-    names = pa.array([uri.rsplit("/", 1)[-1] for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    filled = spark.read.load(path, "binaryFile", pathGlobFilter="*.xml")
-    empty = listed.subtract(filled.select("_metadata.file_name"))
+    Names that start with a dot or an underscore are hidden, as everywhere in Spark.
+    """
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+    texts = files.select("_metadata.file_name", F.col("content").cast("string").alias("xml_text"))
+
+    # Spark lists empty files but gives them no row, so its own listing is turned into a table.
+    jvm = spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(
+        F.substring_index("value", "/", -1).alias("file_name")
+    )
+    empty = listed.subtract(texts.select("file_name"))
 
     # The names are URI-encoded, where a plus sign stands for itself.
     name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
@@ -100,16 +106,29 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a file, which must not exist yet, and return its full URI."""
+    """Create a new file, which appears only once it is complete, and return its full URI."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise OSError(f"Could not create {path}")
     return file_system.makeQualified(location).toUri().toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's visible subfolders; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""A job's output folder: typed stages, CSV exports, reports and monthly histories."""
+"""A job's output folder: typed stages, CSV exports, reports and published tables."""
 
 import datetime as dt
 import logging
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.sources.files import exists, touch, write_csv
 from creditloom.sources.scratch import fresh_folder
+from creditloom.sources.versions import VersionedTable
 
 LOG = logging.getLogger(__name__)
 LOGGED_ROWS = 50
@@ -82,19 +83,21 @@ class Workspace:
                 LOG.info("%s: %s", name, row.asDict())
         return saved
 
-    def save_month(self, df: DataFrame, name: str, month: dt.date) -> DataFrame:
-        """Replace one month of a history table and return the whole history."""
-        rows = df.drop("month")
-        self.save(rows, f"{name}/month={month}")
-        return self.load(name, StructType(list(rows.schema)).add("month", "date"))
-
-    def has_month(self, name: str, month: dt.date) -> bool:
-        """Whether a month of a history table was written to its end."""
-        return self.finished(f"{name}/month={month}")
-
-    def add_months(self, df: DataFrame, name: str, months: Sequence[dt.date]) -> None:
-        """Write several new months of a history table in one job, then mark each as finished."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month").parquet(self.path(name))
-        for month in months:
-            touch(self.spark, self.path(f"{name}/month={month}/_SUCCESS"))
+    def table(self, name: str) -> VersionedTable:
+        """A published table, which stays readable while it is changed."""
+        return VersionedTable(self.spark, self.path(name))
+
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """Switch a published table to new content and return it as read back."""
+        published = self.table(name).replace(df)
+        LOG.info("Published %s", self.path(name))
+        return published
+
+    def publish_months(
+        self, df: DataFrame, name: str, months: Sequence[dt.date], mark: str = ""
+    ) -> DataFrame:
+        """Replace some months of a published history at once, and return the whole history."""
+        history = self.table(name)
+        history.replace_parts(df, df["month"], map(str, months), mark)
+        LOG.info("Published %d months of %s", len(months), self.path(name))
+        return history.read()

@@ -1,6 +1,7 @@
 """Incremental jobs on Parquet files that land in a folder.
 
-Each job works through whatever has landed and returns the state of its table. Its progress and
-state live in the output folder, so the next call, or the call after a crash, carries on from
-there. No watermark is set: the jobs are exact however late a row comes.
+Each job works through whatever has landed and returns the state of its table, or keeps running if
+it is given `poll_seconds`. Its progress and state live in the output folder, so the next call, or
+the call after a crash, carries on from there. No watermark is set: the jobs are exact however late
+a row comes.
 """

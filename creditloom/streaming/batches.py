@@ -6,9 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.operators.relational import pick_row
+from creditloom.session import shuffle_partitions
 from creditloom.sources.files import subfolders
 from creditloom.sources.tables import SCHEMAS
 from creditloom.sources.workspace import Workspace
@@ -18,7 +19,7 @@ FILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class View:
-    """A table fed by a stream: its name, its `rows` in a batch, and the `key` that they update."""
+    """A table fed by a stream: its name, its `rows` in a batch, and any non-null `key`."""
 
     name: str
     rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -26,15 +27,13 @@ class View:
 
 
 class BatchTable:
-    """A Parquet table with a folder per micro-batch.
+    """A Parquet table that grows by a folder per micro-batch.
 
     A batch that Spark repeats after a failure replaces its own folder, so nothing is doubled.
-    With a `key`, later batches update earlier rows: a write costs only the rows that changed,
-    and a read takes the newest version of each.
     """
 
-    def __init__(self, out: Workspace, name: str, schema: StructType, key: Sequence[str] = ()):
-        self.out, self.name, self.schema, self.key = out, name, schema, key
+    def __init__(self, out: Workspace, name: str, schema: StructType):
+        self.out, self.name, self.schema = out, name, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self.out.path(f"{self.name}/batch={batch_id}"))
@@ -42,10 +41,37 @@ class BatchTable:
     def read(self) -> DataFrame:
         if not subfolders(self.out.spark, self.out.path(self.name)):
             return self.out.spark.createDataFrame([], self.schema)
-        rows = self.out.load(self.name, StructType(list(self.schema)).add("batch", "long"))
-        if self.key:
-            rows = pick_row(rows, self.key, ["batch"], last=True)
-        return rows.select(*self.schema.names)
+        return self.out.load(self.name, self.schema).select(*self.schema.names)
+
+
+class UpsertTable:
+    """A published table in buckets of its key, which is current after every micro-batch.
+
+    A batch rewrites only the buckets that hold one of its keys, and applying it twice changes
+    nothing. There are as many buckets as the first batch had shuffle partitions.
+    """
+
+    def __init__(self, out: Workspace, name: str, schema: StructType, key: Sequence[str]):
+        self.table, self.schema, self.key = out.table(name), schema, key
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        marks = self.table.marks()
+        buckets = int(next(iter(marks.values()), shuffle_partitions(rows.sparkSession)))
+        bucket = F.pmod(F.hash(*self.key), F.lit(buckets))
+        touched = [str(number) for (number,) in rows.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        # Hash partitions are these very buckets, so the join shuffles no further.
+        merged = rows.repartition(buckets, *self.key)
+        if marks:
+            stored = self.table.read(touched).repartition(buckets, *self.key)
+            merged = merged.unionByName(stored.join(merged, list(self.key), "anti"))
+        self.table.replace_parts(merged, bucket, touched, str(buckets))
+
+    def read(self) -> DataFrame:
+        if not self.table.marks():
+            return self.table.spark.createDataFrame([], self.schema)
+        return self.table.read()
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -70,21 +96,32 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def maintain(
-    stream: DataFrame, out: Workspace, views: Sequence[View], mode: str = "append"
+    stream: DataFrame, out: Workspace, views: Sequence[View], mode: str, poll_seconds: int | None
 ) -> list[DataFrame]:
-    """Work through all that has landed, writing each batch to the views' tables; return these."""
-    tables = [BatchTable(out, view.name, view.rows(stream).schema, view.key) for view in views]
+    """Write each batch to the views' tables, and return these when the stream ends.
+
+    It ends once all that has landed is done. With `poll_seconds` it instead looks for new files at
+    that interval until it is stopped.
+    """
+
+    def table_of(view: View) -> BatchTable | UpsertTable:
+        place = (out, view.name, view.rows(stream).schema)
+        return UpsertTable(*place, view.key) if view.key else BatchTable(*place)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if len(views) > 1:
-            # Spark fails to cache a batch that carries the stream's sort order; this drops it.
-            batch = batch.coalesce(batch.rdd.getNumPartitions() or 1).persist()
+        # Spark fails to cache a batch that carries the stream's sort order; this drops it.
+        batch = batch.coalesce(batch.rdd.getNumPartitions() or 1).persist()
         try:
             for table, view in zip(tables, views):
                 table.write(view.rows(batch), batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
+    tables = [table_of(view) for view in views]
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     writer.start(checkpointLocation=out.path(f"progress/{views[0].name}")).awaitTermination()
     return [table.read() for table in tables]

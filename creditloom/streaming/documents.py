@@ -13,6 +13,7 @@ def mask_arriving_reports(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Mask newly landed bureau reports and quarantine the invalid ones."""
     reports = read_landing(spark, landing_dir, "bureau_reports", files_per_batch)
@@ -21,7 +22,7 @@ def mask_arriving_reports(
         View("quarantine", bureau.quarantined_rows),
     ]
     rewritten = bureau.rewrite_reports(reports, bureau.MASKING)
-    masked, _ = maintain(rewritten, Workspace(spark, out_dir), views)
+    masked, _ = maintain(rewritten, Workspace(spark, out_dir), views, "append", poll_seconds)
     return masked
 
 
@@ -31,6 +32,7 @@ def flatten_arriving_statements(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append every attribute of newly landed bank statements, ignoring redeliveries.
 
@@ -42,5 +44,6 @@ def flatten_arriving_statements(
         View("statement_attributes", statements.attribute_rows),
         View("rejected_statements", statements.rejected_rows),
     ]
-    attributes, _ = maintain(statements.parse_statements(fresh), Workspace(spark, out_dir), views)
+    parsed = statements.parse_statements(fresh)
+    attributes, _ = maintain(parsed, Workspace(spark, out_dir), views, "append", poll_seconds)
     return attributes

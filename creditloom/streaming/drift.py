@@ -21,6 +21,7 @@ def track_score_drift(
     *,
     baseline_year: int = 2018,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Compare each later month's risk scores with those of a baseline year.
 
@@ -49,5 +50,5 @@ def track_score_drift(
     counts = bin_counts(monthly, "risk_score", baseline.bins, ["month"])
     if not any(baseline.cases):
         return spark.createDataFrame([], by_month(counts).schema)
-    (monitor,) = maintain(counts, out, [View("drift_changes", by_month, ["month"])], "complete")
-    return out.report(monitor, "score_drift")
+    views = [View("score_drift", by_month, ["month"])]
+    return maintain(counts, out, views, "complete", poll_seconds)[0]

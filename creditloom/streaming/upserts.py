@@ -1,7 +1,6 @@
 """Tables that late or repeated rows can correct: alerts, bill totals and locations.
 
-Every micro-batch writes only what it changed. At the end of a run, the newest version of each row
-is also published as a plain table for readers.
+Every micro-batch is merged into a published table, so readers see it as soon as it is done.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ def track_delinquency_alerts(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the newly-late and no-payment alerts current as month-end balances land.
 
@@ -44,8 +44,8 @@ def track_delinquency_alerts(
         return loans.select("case_id", raised.alias("alerts"))
 
     out, loans = Workspace(spark, out_dir), balances.groupBy("case_id").agg(history)
-    (current,) = maintain(loans, out, [View("alert_changes", alerts, ["case_id"])], "update")
-    return out.save(current.select("case_id", F.inline("alerts")), "alerts")
+    (current,) = maintain(loans, out, [View("alerts", alerts, ["case_id"])], "update", poll_seconds)
+    return current.select("case_id", F.inline("alerts"))
 
 
 def track_bill_totals(
@@ -54,6 +54,7 @@ def track_bill_totals(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every bill's totals current as retail lines land, counting resent lines once.
 
@@ -79,9 +80,8 @@ def track_bill_totals(
             *[total.alias(name) for name, total in bill_totals().items()],
         )
     )
-    out = Workspace(spark, out_dir)
-    (current,) = maintain(bills, out, [View("bill_changes", key=BILL_KEY)], "update")
-    return out.save(current, "bills")
+    views = [View("bills", key=BILL_KEY)]
+    return maintain(bills, Workspace(spark, out_dir), views, "update", poll_seconds)[0]
 
 
 def track_case_locations(
@@ -90,6 +90,7 @@ def track_case_locations(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each application at its earliest usable geocoder answer, whenever that lands.
 
@@ -113,11 +114,8 @@ def track_case_locations(
     def failed(rows: DataFrame) -> DataFrame:
         return rows.where(unusable).drop("location")
 
-    out = Workspace(spark, out_dir)
     views = [
-        View("location_changes", located, ["case_id"]),
-        View("unusable_changes", failed, ["lookup_id"]),
+        View("case_locations", located, ["case_id"]),
+        View("unusable_responses", failed, ["lookup_id"]),
     ]
-    locations, failures = maintain(answers, out, views, "update")
-    out.save(failures, "unusable_responses")
-    return out.save(locations, "case_locations")
+    return maintain(answers, Workspace(spark, out_dir), views, "update", poll_seconds)[0]

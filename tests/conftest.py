@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +74,7 @@ def at_scale(spark, monkeypatch):
     monkeypatch.setattr("creditloom.operators.lookup.BROADCAST_ROWS", -1)
     monkeypatch.setattr("creditloom.operators.summaries.HEAVY_ROWS", 30)
     monkeypatch.setattr("creditloom.operators.lookback.BUSY_PAIRS", 20)
+    monkeypatch.setattr("creditloom.plans.loyalty.features.CROWDED_CASES", 1)
     monkeypatch.setattr("creditloom.operators.day_ranges.SLICE_ROWS", 7)
     monkeypatch.setattr("creditloom.operators.spatial.tiles.TILE_POINTS", 300)
     with settings(

@@ -1,6 +1,7 @@
 """Approximate jobs stay within their stated errors."""
 
 import numpy as np
+import pytest
 
 from creditloom.plans.accounts import jobs as accounts
 from creditloom.plans.accounts import sql as account_sql
@@ -67,6 +68,15 @@ def test_customer_density(spark, odd_dir, odd_db):
         assert found[name].between(low, high).all()
 
 
+@pytest.mark.parametrize("tile_points", [300, 3000])
+def test_case_income_holds_its_bound_on_many_tiles(spark, large_dir, monkeypatch, tile_points):
+    exact = frame(income.case_income_scores(spark, large_dir)).sort_values("case_id")
+    monkeypatch.setattr("creditloom.operators.spatial.tiles.TILE_POINTS", tile_points)
+    found = frame(income.approx_case_income(spark, large_dir)).sort_values("case_id")
+    errors = np.abs(found["pred_income"].to_numpy() / exact["pred_income"].to_numpy() - 1)
+    assert 0 < errors.mean() <= 0.02 and np.quantile(errors, 0.95) <= 0.05
+
+
 def test_case_income(spark, odd_dir, odd_db):
     exact = odd_db.sql(geo_sql.CASE_INCOMES).df().sort_values("case_id")
     found = frame(income.approx_case_income(spark, odd_dir)).sort_values("case_id")

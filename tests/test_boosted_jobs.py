@@ -1,15 +1,19 @@
 """The boosted-tree jobs: cohorts, splits, outputs, held-out accuracy and freedom from leaks.
 
-Few boosting rounds keep these tests short.
+Most use few boosting rounds to stay short; the mandate model is also run with its defaults.
 """
 
+import inspect
+
 import pytest
 
+from creditloom.jobs import JOBS
 from creditloom.models.boosting import BoostedModel
 from creditloom.plans.loyalty import jobs as loyalty
 from creditloom.plans.loyalty import sql as loyalty_sql
 from creditloom.plans.mandates import jobs as mandates
 from creditloom.plans.mandates import sql as mandate_sql
+from creditloom.plans.payments import features as payment_features
 from creditloom.plans.payments import jobs as payments
 from creditloom.plans.payments import sql as payment_sql
 from creditloom.plans.retail import jobs as retail
@@ -17,6 +21,8 @@ from creditloom.plans.retail import sql as retail_sql
 from creditloom.plans.sql import MATURED, month
 from tests.support import copy_with, frame, pairwise_gini, read_export, rows
 
+FAILURES = " + ".join(f"undebited_{attempt}" for attempt in range(1, 7))
+
 
 def gini(table, score):
     return pairwise_gini(table["label"], table.eval(score).fillna(0))
@@ -24,16 +30,20 @@ def gini(table, score):
 
 @pytest.fixture(scope="module")
 def mandate_cohort(large_db):
-    failures = " + ".join(f"undebited_{attempt}" for attempt in range(1, 7))
     return large_db.sql(
-        f"""SELECT case_id, decision_date, risk_score, {failures} AS failures
+        f"""SELECT case_id, label, decision_date, risk_score, {FAILURES} AS failures
         FROM ({mandate_sql.ATTEMPT_FEATURES}) JOIN ({MATURED}) USING (case_id)
         WHERE product = 'CD' AND coalesce(bureau_score, 300) >= 300 AND isfinite(risk_score)"""
     ).df()
 
 
+def test_every_job_may_boost_for_200_rounds():
+    options = [inspect.signature(job).parameters for job in JOBS.values()]
+    assert {each["rounds"].default for each in options if "rounds" in each} == {200}
+
+
 def test_mandate_model_holds_up_out_of_time(spark, large_dir, mandate_cohort, tmp_path):
-    scored = frame(mandates.mandate_default_model(spark, large_dir, tmp_path, rounds=10))
+    scored = frame(mandates.mandate_default_model(spark, large_dir, tmp_path))
     assert sorted(scored["case_id"]) == sorted(mandate_cohort["case_id"])
     scored = scored.merge(mandate_cohort)
     test = scored[scored["decision_date"] >= "2019-08-01"]
@@ -68,6 +78,25 @@ def test_test_labels_change_no_mandate_score(spark, odd_dir, tmp_path):
     assert before == after
 
 
+@pytest.mark.parametrize(
+    ("job", "label", "options"),
+    [
+        (payments.payment_default_model, "fstpd30", {}),
+        (payments.payment_full_feature_model, "fstpd30", {}),
+        (retail.retail_default_model, "fstqpd30", {"tries": 2}),
+        (loyalty.loyalty_product_scoring, "fstqpd30", {}),
+    ],
+    ids=["payment", "wide payment", "retail", "loyalty"],
+)
+def test_test_labels_change_no_partner_score(spark, odd_dir, tmp_path, job, label, options):
+    before = job(spark, odd_dir, rounds=2, **options).drop("label")
+    tested = [key for (key,) in rows(before.where("split = 'test'"), "case_id")]
+    flip = f"if(case_id IN {tested}, 1 - {label}, {label}) AS {label}"
+    flipped = copy_with(odd_dir, tmp_path, loan_cases=f"SELECT * REPLACE ({flip}) FROM loan_cases")
+    assert len(set(rows(before, "score"))) > 2
+    assert rows(job(spark, flipped, rounds=2, **options).drop("label")) == rows(before)
+
+
 def test_cross_validation_scores_each_fold_unseen(spark, large_dir, mandate_cohort):
     scored = frame(
         mandates.mandate_cross_validation(spark, large_dir, rounds=10)
@@ -81,9 +110,10 @@ def test_cross_validation_scores_each_fold_unseen(spark, large_dir, mandate_coho
     assert sum(ginis) / 6 >= gini(scored, "failures") - 0.07
 
 
-def test_elimination_drops_the_unused_and_the_weakest(spark, odd_dir):
-    history = frame(mandates.mandate_feature_elimination(spark, odd_dir, rounds=3))
-    survivors = set(mandates.mandate_features(spark, odd_dir).columns) - {"case_id"}
+def test_elimination_drops_the_unused_and_the_weakest(spark, large_dir, mandate_cohort):
+    history = frame(mandates.mandate_feature_elimination(spark, large_dir, rounds=3))
+    assert history["valid_gini"].max() >= gini(mandate_cohort, "failures") - 0.15
+    survivors = set(mandates.mandate_features(spark, large_dir).columns) - {"case_id"}
     for _, step in history.groupby("round"):
         assert set(step["feature"]) == survivors
         used = step[step["importance"] > 0].sort_values(["importance", "feature"], ascending=[0, 1])
@@ -109,6 +139,16 @@ def test_rescoring_bins_follow_the_baseline_range(spark, odd_dir, tmp_path):
     assert scored["psi"].unique().tolist() == [pytest.approx(table["contribution"].sum())]
 
 
+def test_the_rescoring_model_ranks_its_baseline(spark, large_dir, large_db):
+    known = large_db.sql(
+        f"""SELECT case_id, label, {FAILURES} AS failures
+        FROM ({mandate_sql.ATTEMPT_FEATURES}) JOIN ({MATURED}) USING (case_id)"""
+    ).df()
+    scored = mandates.mandate_rescoring_drift(spark, large_dir, rounds=10)
+    baseline = frame(scored.where("population = 'baseline'")).merge(known)
+    assert gini(baseline, "score") >= gini(baseline, "failures") - 0.05
+
+
 def test_payment_model_and_its_stack(spark, large_dir, large_db):
     cohort = large_db.sql(
         f"""SELECT case_id, {month("decision_date")} AS month, risk_score, digital_risk
@@ -125,11 +165,41 @@ def test_payment_model_and_its_stack(spark, large_dir, large_db):
     assert gini(test, "blended_score") >= gini(test, "risk_score") - 0.05
 
 
-def test_parameter_search_saves_its_winner(spark, odd_dir, tmp_path):
-    trials = frame(payments.payment_parameter_search(spark, odd_dir, tmp_path, tries=3, rounds=2))
+def test_wide_payment_model_refits_on_the_features_it_used(spark, large_dir, large_db, tmp_path):
+    scored = frame(payments.payment_full_feature_model(spark, large_dir, tmp_path, rounds=5))
+    narrow = payments.payment_default_model(spark, large_dir, rounds=1)
+    test = scored[scored["split"] == "test"].merge(large_db.sql(payment_sql.PREPARED_PROFILES).df())
+    assert [(key,) for key in sorted(test.case_id)] == rows(narrow.where("split = 'test'"), "case_id")
+    assert (scored["split"] == "valid").sum() == 3 * (len(scored) - len(test)) // 10
+    assert min(gini(test, "score"), gini(test, "full_score")) >= gini(test, "digital_risk") - 0.1
+
+    assert len(read_export(tmp_path / "feature_summary_csv")) == 162
+    used = rows(spark.read.parquet(f"{tmp_path}/importances"), "place", "feature")
+    assert BoostedModel.load(spark, f"{tmp_path}/model").features == [name for _, name in used]
+    assert set(scored["features"]) == {len(used)}
+
+
+def test_wide_shares_hold_the_values_of_the_long_ones(spark, odd_dir, odd_db):
+    long = odd_db.sql(
+        f"""SELECT case_id, concat_ws('_', channel, unit, flow, name), value
+        FROM ({payment_sql.CHANNEL_SHARES}) UNPIVOT (value FOR name IN (COLUMNS('[0-9]')))"""
+    )
+    columns = payment_features.share_columns()
+    wide = payments.model_inputs(spark, odd_dir).withColumns(columns)
+    assert len(columns) == 98
+    assert rows(wide.unpivot("case_id", list(columns), "name", "x").dropna()) == sorted(long.fetchall())
+
+
+def test_parameter_search_saves_its_winner(spark, large_dir, large_db, tmp_path):
+    trials = frame(payments.payment_parameter_search(spark, large_dir, tmp_path, tries=3, rounds=8))
     assert sorted(trials["trial"]) == [1, 2, 3]
     (best,) = trials[trials["best"]].itertuples()
     assert best.test_auc == trials["test_auc"].max()
+    cohort = large_db.sql(
+        f"""SELECT fstpd30 AS label, digital_risk FROM ({payment_sql.PREPARED_PROFILES})
+        WHERE label IN (0, 1) AND risk_score IS NOT NULL"""
+    ).df()
+    assert best.test_auc >= (gini(cohort, "digital_risk") + 1) / 2 - 0.03
     saved = BoostedModel.load(spark, f"{tmp_path}/model").trees
     assert (saved.getMaxDepth(), saved.getStepSize()) == (best.max_depth, best.learning_rate)
 
@@ -172,3 +242,21 @@ def test_each_product_is_scored_by_its_own_loyalty_model(spark, large_dir, large
         test = cohort[cohort["split"] == "test"]
         assert len(test) == 3 * len(cohort) // 10
         assert gini(test, "score") >= gini(test, "-activities") - 0.15
+
+
+def test_loyalty_development_shrinks_tunes_and_blends(spark, odd_dir, tmp_path):
+    options = {"cd_features": 4, "cl_features": 3, "tries": 2, "rounds": 2}
+    scored = frame(loyalty.loyalty_model_development(spark, odd_dir, tmp_path, **options))
+    assert set(scored["product"]) == {"CD", "CL"} and scored["case_id"].is_unique
+    for product, cases in scored.groupby("product"):
+        sizes = cases["split"].value_counts()
+        assert sizes["test"] == 3 * len(cases) // 10
+        assert sizes["valid"] == (len(cases) - sizes["test"]) // 5
+        model = BoostedModel.load(spark, f"{tmp_path}/models/{product}")
+        history = rows(spark.read.parquet(f"{tmp_path}/elimination/{product}"), "round", "features")
+        assert set(model.features) == set(history[-1][1]) and len(history[0][1]) > 100
+        assert cases["features"].max() == len(model.features) <= options[f"{product.lower()}_features"]
+        best = spark.read.parquet(f"{tmp_path}/trials/{product}").where("best").first()
+        assert model.trees.getMaxDepth() == best.max_depth
+        fitted = cases[cases["split"] != "test"]
+        assert fitted["blended_score"].mean() == pytest.approx(fitted["label"].mean(), abs=1e-4)

@@ -11,7 +11,8 @@ from xml.parsers.expat import ExpatError
 import pytest
 
 from creditloom.plans.documents import bureau, statements
-from tests.support import read_export, rows, write_tables
+from creditloom.streaming.documents import mask_arriving_reports
+from tests.support import read_export, rows, write_rows, write_tables
 
 REPORT = """<?xml version="1.0" encoding="ISO-8859-1"?>
 <Reply secret="1">loose text
@@ -63,6 +64,37 @@ def test_masking_by_hand(spark, tmp_path):
     assert unknown == [("7", "Passport"), ("7", "account")]
 
 
+def test_processing_instructions_stay_in_batch_and_stream(spark, tmp_path):
+    def report(root, name):
+        account = "<Account><?keep me & <this>?>a<?bare?>b<X></X><?after x?></Account>"
+        return f"<{root}>{account}<End><IDNumber>{name}</IDNumber></End></{root}>"
+
+    text = f"<?first?>{report('r', 'ZZ<?mark?>-1')}<?last?>"
+    records = [{"file_name": "1_x_1", "xml_text": text}]
+    write_rows(tmp_path / "landing" / "0.parquet", "bureau_reports", records)
+    expected = [(f"ab|{bureau.MASK}", report("CreditReport", f"{bureau.MASK}<?mark?>"))]
+    for masked in (
+        bureau.bureau_report_masking(spark, write_tables(tmp_path, bureau_reports=records)),
+        mask_arriving_reports(spark, str(tmp_path / "landing")),
+    ):
+        assert rows(masked, "text_values", "masked_xml") == expected
+
+
+def test_a_loaded_folder_accounts_for_every_file(spark, tmp_path):
+    expected = [
+        ("1_a b+%_2019.x.xml", "1", "2019", "valid", " <r>\r\n é<!-- c --></r>\n"),
+        ("2_copy_2019_more", "2", "2019", "valid", " <r>\r\n é<!-- c --></r>\n"),
+        ("3_short.xml", None, None, "bad_name", ""),
+        ("4_nothing é_.xml", "4", "", "empty", ""),
+        ("5_blank_1.xml", "5", "1", "empty", " \t\n"),
+        ("6_cut_1.gz", "6", "1", "malformed", "<r>"),
+    ]
+    for name, *_, text in expected:
+        (tmp_path / name).write_bytes(text.encode())
+    for _ in range(2):
+        assert rows(bureau.ingest_report_files(spark, str(tmp_path), tmp_path / "_out")) == expected
+
+
 def test_masking_files_twice_equals_masking_once(spark, tmp_path):
     file = tmp_path / "7_a+b c_20190101.xml"
     (tmp_path / "notes.txt").write_text("not a report")

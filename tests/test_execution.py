@@ -2,12 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.discrimination import score_levels
 from creditloom.operators.lookup import Lookup
 from creditloom.operators.ranking import ranked
-from creditloom.operators.sampling import Shuffle, assign_folds
+from creditloom.operators.sampling import Shuffle, assign_folds, shuffled_places
 from creditloom.plans.cases import matured, read_cases
 from creditloom.plans.documents import bureau
 from creditloom.plans.mandates.jobs import mandate_features
@@ -34,6 +35,29 @@ def test_each_document_is_parsed_once(spark, tiny_dir):
     assert plan.count("parse_xml") == 1
 
 
+@pytest.mark.parametrize("order", [["id"], "shuffled"])
+def test_offsets_reach_ranked_rows_without_shuffling_them_again(spark, order):
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    table = spark.range(20_000).withColumn("group", F.col("id") % 3)
+    with settings(spark, large):
+        if order == "shuffled":
+            plan = plan_of(shuffled_places(table, Shuffle.seeded(["id"], 1), ["group"]))
+        else:
+            plan = plan_of(ranked(table, order, ["group"]))
+    above_window = plan[: plan.index("Window")]
+    assert "BroadcastHashJoin" in above_window and "Exchange" not in above_window
+
+
+def test_a_lookup_with_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("creditloom.operators.lookup.BROADCAST_BYTES", 1000)
+    keys = spark.range(3)
+    assert Lookup(keys, ["id"]).is_small
+    assert not Lookup(keys.withColumn("list", F.expr("sequence(1, 500)")), ["id"]).is_small
+
+
 def test_recomputed_stages_give_the_same_ranks_folds_and_salts(spark, at_scale):
     long = spark.range(3000).withColumn("key", F.greatest(F.col("id"), F.lit(1000)))
     keyed = Lookup(spark.range(3000).selectExpr("id AS key", "id % 7 AS value"), ["key"])

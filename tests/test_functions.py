@@ -134,18 +134,18 @@ def test_distances_along_the_equator(evaluate):
     assert evaluate(distances.flat_km(zero, zero, zero, "x"), "double", [1.0]) == [111.319]
 
 
-def test_a_json_document_is_exactly_one_value(evaluate):
+def test_a_json_document_is_exactly_one_value(spark, evaluate):
     broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}]', '{"a": 1', "{'a': 1}", "", None]
-    number = json_values.number_at(json_values.parse_document("x"), "$.a")
+    number = json_values.number_at(json_values.parse_document(spark, "x"), "$.a")
     assert evaluate(number, "string", [' {"a": 1}\n', *broken]) == [1, *[None] * len(broken)]
 
 
-def test_json_fields_are_read_by_type(evaluate):
+def test_json_fields_are_read_by_type(spark, evaluate):
     values = ["7", '"007"', "7.5", '"-7.5"', "true", '"NaN"', '"7d"', "[7]", "null"]
     documents = [f'{{"A": 1, "a": {value}}}' for value in values]
 
     def read(field):
-        return evaluate(field(json_values.parse_document("x"), "$.a"), "string", documents)
+        return evaluate(field(json_values.parse_document(spark, "x"), "$.a"), "string", documents)
 
     assert read(json_values.number_at) == [7, 7, 7.5, -7.5, *[None] * 5]
     assert read(json_values.integer_at) == [7, 7, *[None] * 7]

@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from creditloom.plans.geo import income, risk, studies
+from creditloom.plans.geo import income, reviews, risk, studies
 from creditloom.plans.geo import sql as geo_sql
 from creditloom.plans.geo.runs import Period, training_period
 from creditloom.plans.sql import MATURED, NTC_FLAG
-from tests.support import copy_with, day, frame, modified, read_export, rows
+from creditloom.sources.versions import VersionedTable
+from tests.support import copy_with, day, frame, modified, pairwise_gini, read_export, rows
 
 MARCH, FEBRUARY = day("2020-03-01"), day("2020-02-01")
 
@@ -26,7 +27,7 @@ def test_publishing_again_or_for_an_older_month_keeps_the_current_risk(spark, ti
 
     exported = read_export(tmp_path / "cell_risk_2020_03_csv")
     assert list(exported.columns) == ["grid_id", "month", "score_existing", "score_ntc"]
-    history = spark.read.parquet(f"{tmp_path}/cell_risk_history")
+    history = VersionedTable(spark, tmp_path / "cell_risk_history").read()
     assert rows(history.groupBy("month").count()) == [
         (FEBRUARY, len(exported)),
         (MARCH, len(exported)),
@@ -38,15 +39,15 @@ def test_republishing_incomes_replaces_the_month(spark, tiny_dir, tmp_path):
     current = income.cell_income_publish(spark, tiny_dir, tmp_path, sample_size=1)
     estimates = rows(current.where("NOT defaulted"), "pred_income")
     assert len(set(estimates)) == 1
-    assert spark.read.parquet(f"{tmp_path}/cell_income_history").count() == len(estimates)
+    assert VersionedTable(spark, tmp_path / "cell_income_history").read().count() == len(estimates)
 
 
 def test_backfill_resumes_and_ignores_later_outcomes(spark, tiny_dir, tmp_path):
     june, july = day("2019-06-01"), day("2019-07-01")
     months = {"first_month": june, "last_month": july}
-    table = tmp_path / "case_geo_scores"
-    scores = rows(risk.case_geo_score_backfill(spark, tiny_dir, tmp_path, **months))
-    finished = modified(table / f"month={july}")
+    scores = rows(risk.case_geo_score_backfill(spark, tiny_dir, **months))
+    only_july = months | {"first_month": july}
+    finished = risk.case_geo_score_backfill(spark, tiny_dir, tmp_path, **only_july).inputFiles()
 
     all_bad = f"if(decision_date >= '{june}', 1, fpd10) AS fpd10"
     rewritten = copy_with(
@@ -55,9 +56,53 @@ def test_backfill_resumes_and_ignores_later_outcomes(spark, tiny_dir, tmp_path):
         loan_cases=f"SELECT * REPLACE ({all_bad}) FROM loan_cases",
         balances=f"SELECT * REPLACE (if(balance_date >= '{june}', 99, dpd) AS dpd) FROM balances",
     )
-    (table / f"month={june}" / "_SUCCESS").unlink()
-    assert rows(risk.case_geo_score_backfill(spark, rewritten, tmp_path, **months)) == scores
-    assert modified(table / f"month={july}") == finished
+    resumed = risk.case_geo_score_backfill(spark, rewritten, tmp_path, **months)
+    assert rows(resumed) == scores and set(finished) < set(resumed.inputFiles())
+
+
+def test_changed_settings_redo_a_backfill_month(spark, tiny_dir, tmp_path):
+    def backfill(data_dir, **options):
+        june = dict.fromkeys(["first_month", "last_month"], day("2019-06-01"))
+        return risk.case_geo_score_backfill(spark, data_dir, tmp_path, **june, **options)
+
+    first = backfill(tiny_dir)
+    nearest_only = "SELECT * REPLACE (1 AS k) FROM score_config"
+    changed = copy_with(tiny_dir, tmp_path / "changed", score_config=nearest_only)
+    second = backfill(changed)
+    assert rows(second) != rows(first)
+    assert backfill(changed).inputFiles() == second.inputFiles()
+    assert backfill(changed, run_date=day("2020-02-15")).inputFiles() != second.inputFiles()
+
+
+def test_monitoring_reads_stored_scores_and_keeps_ties_in_one_bin(spark, tiny_dir, tmp_path):
+    cases = spark.read.parquet(f"{tiny_dir}/loan_cases.parquet")
+    constants = [f"0.5D AS {name}" for name in (*risk.SCORECARD_INPUTS, "risk_score")]
+    perfect, reverse = "fstqpd30 / 2 AS geo_score", "-fstqpd30 / 2 AS combined_score"
+    stored = cases.selectExpr("case_id", "'NTC' AS ntc_flag", perfect, reverse, *constants)
+    stored.where("fstqpd30 = 1 OR case_id % 8 = 0").write.parquet(f"{tmp_path}/{risk.CASE_SCORES}")
+    report = reviews.monitor_location_scores(spark, str(tmp_path), tiny_dir, tmp_path / "out")
+    found = {row.score_name: row for row in report.where("period = 'all'").collect()}
+    assert found["fpd10"][5:] == (0, 0, pytest.approx(1))
+    assert found["combined_score"][5:] == (-1, 0, 0)
+    assert found["geo_score"].gini == 1
+    assert len(read_export(tmp_path / "out/score_report_csv/segment=NTC")) == report.count() / 2
+
+
+def test_the_uplift_blend_keeps_the_power_of_the_existing_score(spark, large_dir, large_db):
+    study = frame(studies.cell_score_uplift_study(spark, large_dir).where("split = 'test'"))
+    test = study.merge(large_db.sql("SELECT case_id, fstqpd30, risk_score FROM loan_cases").df())
+    blended, alone = (pairwise_gini(test.fstqpd30, test[s]) for s in ("blended_score", "risk_score"))
+    assert blended >= alone - 0.03
+
+
+def test_test_labels_change_no_uplift_score(spark, odd_dir, tmp_path):
+    flip = "if(decision_date >= '2019-09-01', 1 - fstqpd30, fstqpd30) AS fstqpd30"
+    flipped = copy_with(odd_dir, tmp_path, loan_cases=f"SELECT * REPLACE ({flip}) FROM loan_cases")
+    before, after = (
+        frame(studies.cell_score_uplift_study(spark, folder)).sort_values("case_id").blended_score
+        for folder in (odd_dir, flipped)
+    )
+    assert before.notna().any() and np.allclose(before, after, rtol=1e-9, equal_nan=True)
 
 
 def test_uplift_study_uses_the_scores_published_for_the_own_month(spark, odd_dir, odd_db, tmp_path):

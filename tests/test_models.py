@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models import selection, tuning, woe
+from creditloom.models import boosting, selection, shared_fits, tuning, woe
 from creditloom.models.boosting import BoostedModel, TreeSettings, fit_boosted, training_table
 from creditloom.models.scorecard import fit_least_squares, fit_logistic
 from creditloom.models.segments import Rule, fit_rules
 from creditloom.models.shared_fits import Fit, fit_together
 from creditloom.sources.tables import literal_table
-from tests.support import frame, pairwise_gini, rows
+from tests.support import frame, pairwise_gini, rows, settings
 
 LINEAR = ["strong", "weak", "noise"]
 TREE_FEATURES = [*LINEAR, "flat", "gappy"]
@@ -59,6 +59,14 @@ def test_shared_fits_agree_with_single_fits(planted):
     assert loss_gradient(frame(planted), free) == pytest.approx(0, abs=1e-5)
 
 
+def test_shared_fits_end_on_separable_classes_but_never_unconverged(planted, monkeypatch):
+    separable = planted.withColumn("label", (F.col("strong") > 0).cast("int"))
+    assert fit_together(separable, "label", [Fit(["strong"])])[0].weights["strong"] > 100
+    monkeypatch.setattr(shared_fits, "MAX_SCANS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_together(planted, "label", [Fit(LINEAR)])
+
+
 def test_fits_without_a_unique_solution_are_refused(planted):
     assert fit_logistic(planted.where("label = 0"), LINEAR, "label") is None
     assert fit_least_squares(planted, ["strong", "flat"], "label") is None
@@ -124,6 +132,37 @@ def test_a_fit_does_not_depend_on_row_order(planted):
     assert importances(planted.orderBy("noise").repartition(5)) == importances(planted)
 
 
+def test_a_fit_on_several_partitions_is_the_same_in_any_session(spark, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "VALUES_PER_TASK", 6000)
+
+    def scores(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            table = training_table(planted.distinct(), "id")
+            assert table.rdd.getNumPartitions() == 5
+            return rows(fit_boosted(table, LINEAR, "label", TREES).score(table), "id", "score")
+
+    assert scores("2") == scores("13")
+
+
+def test_patience_outlasts_a_short_plateau_but_not_a_long_one():
+    assert boosting.best_round([3, 2, 2, 2.5, 1, 1], patience=3) == 5
+    assert boosting.best_round([3, 2, 2, 2.5, 2, 1], patience=3) == 2
+
+
+def test_a_signal_stops_later_than_noise_and_later_trees_are_cut_off(spark, planted, tmp_path):
+    # The weight evens out the classes, so that noise does not even have a base rate to learn.
+    trees, stopping = replace(TREES, rounds=50, bad_weight=2), F.col("fold") == 1
+    signal, noise = (
+        fit_boosted(planted, features, "label", trees, stopping) for features in (LINEAR, ["noise"])
+    )
+    assert noise.rounds + 20 < signal.rounds
+
+    noise.save(spark, str(tmp_path))
+    short = fit_boosted(planted.where(~stopping), ["noise"], "label", replace(trees, rounds=noise.rounds))
+    reloaded = BoostedModel.load(spark, str(tmp_path))
+    assert rows(reloaded.score(planted), "id", "score") == rows(short.score(planted), "id", "score")
+
+
 def test_without_training_rows_every_score_is_one_half(spark, planted, tmp_path):
     fit_boosted(planted.limit(0), LINEAR, "label", TREES).save(spark, str(tmp_path))
     assert set(rows(BoostedModel.load(spark, str(tmp_path)).score(planted), "score")) == {(0.5,)}

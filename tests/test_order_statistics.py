@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import profiling, quantiles, ranking
+from creditloom.operators import day_ranges, profiling, quantiles, ranking
 from creditloom.operators.summaries import deviation, summarize
 from creditloom.sources.tables import literal_table
 from tests.support import frame, rows
@@ -72,6 +72,26 @@ def test_summaries_are_the_same_for_light_and_heavy_customers(skewed, heavy_rows
     pd.testing.assert_frame_equal(found[expected.columns], expected)
 
 
+@pytest.mark.parametrize("slice_rows", [37, 1000])
+def test_statistics_over_ranges_of_days(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(day_ranges, "SLICE_ROWS", slice_rows)
+    random = np.random.default_rng(2)
+    days, values = random.integers(0, 100, 900), random.integers(-30, 90, 900) / 2
+    events = literal_table(spark, zip([1] * 900, days, values), "key int, day int, value double")
+    points = events.groupBy(*events.columns).agg(F.count("*").alias("rows"))
+    spans = [(1, first, first + length) for first in range(-9, 110, 3) for length in (0, 7, 70)]
+    ranges = literal_table(spark, spans, "key int, first_day int, last_day int")
+
+    found = day_ranges.range_statistics(points, ["key"], ranges, "key")
+    names = ["first_day", "last_day", "rows", "early", "sum", "min", "max", "median", "deviation"]
+    expected = [
+        (first, last, len(x), (x < first).sum(), x.sum(), x.min(), x.max(), np.median(x), x.std(ddof=1))
+        for _, first, last in spans
+        if len(x := values[(first <= days) & (days <= last)])
+    ]
+    assert np.array(rows(found, *names)) == pytest.approx(np.array(expected))
+
+
 def test_equal_values_deviate_by_exactly_zero(spark):
     table = spark.range(0, 999, numPartitions=7).withColumn("x", F.lit(0.1))
     assert rows(table.agg(deviation("x").alias("deviation"))) == [(0.0,)]

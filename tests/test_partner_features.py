@@ -64,7 +64,11 @@ def test_a_line_repeated_in_a_third_of_the_rows_is_split_between_tasks(spark, at
     assert sum(sizes) == 9000 and max(sizes) < 2000
 
 
-def test_loyalty_windows_include_their_last_day_and_shared_phones_count_for_all(spark, tmp_path):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_loyalty_windows_include_their_last_day_and_shared_phones_count_for_all(
+    spark, tmp_path, monkeypatch, crowd
+):
+    monkeypatch.setattr("creditloom.plans.loyalty.features.CROWDED_CASES", crowd)
     data_dir = write_tables(
         tmp_path,
         loan_cases=[case(1), case(2), case(3, DECIDED + dt.timedelta(days=1)), case(4, phone="")],

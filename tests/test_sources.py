@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.plans.addresses import jobs as addresses
 from creditloom.plans.addresses import sql as address_sql
@@ -11,6 +12,7 @@ from creditloom.plans.retail import sql as retail_sql
 from creditloom.plans.warehouse import dump_query
 from creditloom.sources import files, scratch
 from creditloom.sources.tables import literal_table
+from creditloom.sources.versions import VersionedTable
 from creditloom.sources.warehouse import Connection, read_query
 from creditloom.sources.workspace import Workspace
 from tests.support import assert_same_table, day, modified, moment, read_export, rows
@@ -105,6 +107,26 @@ def test_a_stage_is_reused_only_if_finished_from_the_same_inputs(spark, tmp_path
     assert stage(5, "old") == 5
 
 
+def test_a_failed_publication_leaves_the_old_table_readable(spark, tmp_path):
+    out = Workspace(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        out.table("numbers").read()
+    out.publish(spark.range(2), "numbers")
+    broken = spark.range(9).select(F.expr("if(id < 8, id, raise_error('simulated')) AS id"))
+    with pytest.raises(Exception, match="simulated"):
+        out.publish(broken, "numbers")
+    assert rows(out.table("numbers").read()) == [(0,), (1,)]
+    assert out.publish(spark.range(0), "numbers").isEmpty()
+
+
+def test_a_writer_removes_only_its_own_superseded_parts(spark, tmp_path):
+    VersionedTable(spark, tmp_path).replace(spark.range(1))
+    table = VersionedTable(spark, tmp_path)
+    sizes = [table.replace(spark.range(size)).count() for size in (2, 3, 4, 5)]
+    stored = {file.relative_to(tmp_path).parts[0] for file in modified(tmp_path)}
+    assert (sizes, stored) == ([2, 3, 4, 5], {"version=1", "version=4", "version=5"})
+
+
 def test_scratch_goes_to_the_configured_folder_and_is_required_on_a_cluster(spark):
     assert Workspace(spark).folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -104,20 +104,22 @@ def test_tiles_and_shards_stay_small_under_a_hot_address(spark, monkeypatch):
     assert max(rows(shards.points.groupBy("shard").count(), "count")) < (800,)
 
 
-def test_staying_within_a_tile_changes_few_estimates(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_POINTS", 15_000)
-    random = np.random.default_rng(6)
-    points = on_map(spark, random.normal(0, 1, (40_000, 2)), "p")
-    points = points.withColumn("income", F.exp(F.pmod(F.hash("p"), F.lit(1000)) / 500))
-    queries = on_map(spark, random.normal(0, 1, (2000, 2)), "q")
-
-    def incomes(exact):
-        mean = estimates.mean("income", "mean")
-        found = estimate_from_neighbours(queries, points, 201, ["p"], mean, exact)
-        return np.array(rows(found, "q", "mean"))[:, 1]
-
-    errors = np.abs(incomes(False) / incomes(True) - 1)
-    assert 0 < errors.mean() < 0.02 and np.quantile(errors, 0.95) < 0.05
+def test_slack_bounds_the_distance_of_every_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_POINTS", 100)
+    queries, points = country(6, 600), country(7, 2400)
+    found = estimate_from_neighbours(
+        on_map(spark, queries, "q"), on_map(spark, points, "p"), 9, ["p"], estimates.listing({}), 0.5
+    )
+    distances = np.array([degrees for _, degrees in rows(found, "q", "degrees")])
+    true = np.sqrt(np.sort(squared(queries, points))[:, :9])
+    assert (distances > true).any() and (distances <= 1.5 * true).all()
+
+
+def test_more_neighbours_than_spark_can_limit_early(spark):
+    queries, points = country(8, 12), country(9, 4500)
+    found = knn_join(on_map(spark, queries, "q"), on_map(spark, points, "p"), 1100, "p")
+    nearest = np.argsort(squared(queries, points), kind="stable")[:, :1100]
+    assert [p for *_, p in rows(found, "q", "rank", "neighbour_p")] == nearest.ravel().tolist()
 
 
 def test_weightings_by_hand(spark):

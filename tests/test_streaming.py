@@ -1,5 +1,8 @@
 """Streams end in the batch result, whatever the order, the batching and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +14,28 @@ from creditloom.operators.stability import psi_table
 from creditloom.plans.addresses import sql as address_sql
 from creditloom.plans.documents import bureau
 from creditloom.sources.tables import read_table
+from creditloom.sources.versions import VersionedTable
 from creditloom.streaming import documents, drift, upserts
-from creditloom.streaming.batches import BatchTable
+from creditloom.streaming.batches import BatchTable, UpsertTable
 from tests.support import assert_same_table, day, moment, rows, write_rows
 
 
+def crashing_after_second_batch(write):
+    def write_and_crash(self, batch, batch_id):
+        write(self, batch, batch_id)
+        if batch_id == 1:
+            raise OSError("simulated crash")
+
+    return write_and_crash
+
+
+def answer(case, lat, at="2019-01-02"):
+    """A geocoder answer that is made up for the test."""
+    body = f'{{"lat": {lat}, "lon": 0}}'
+    lookup = {"lookup_id": 1000 * case + lat, "case_id": case, "service": "geocode"}
+    return lookup | {"requested_at": moment(at), "response_body": body}
+
+
 @pytest.fixture
 def with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     """Stream a table in three batches, with a failure just after the second one was written."""
@@ -28,16 +48,10 @@ def with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
             pq.write_table(
                 source.take(np.arange(part, len(source), 3)), landing / f"{part}.parquet"
             )
-        write = BatchTable.write
-
-        def write_and_crash(self, batch, batch_id):
-            write(self, batch, batch_id)
-            if batch_id == 1:
-                raise OSError("simulated crash")
-
         arguments = (spark, str(landing), *inputs, tmp_path / "out")
         with monkeypatch.context() as patch:
-            patch.setattr(BatchTable, "write", write_and_crash)
+            for kind in (BatchTable, UpsertTable):
+                patch.setattr(kind, "write", crashing_after_second_batch(kind.write))
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 job(*arguments, files_per_batch=1)
         return job(*arguments, files_per_batch=1)
@@ -127,3 +141,52 @@ def test_statement_attributes_are_open_ended_and_written_once(spark, deliver, tm
 
 def test_nothing_has_landed_yet(spark, tmp_path):
     assert upserts.track_case_locations(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_failure_inside_a_batch_leaves_the_table_of_the_batch_before(
+    spark, deliver, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("simulated crash")
+
+    def land(*records):
+        return rows(deliver(upserts.track_case_locations, "address_lookups", *records), "lat")
+
+    land(answer(1, 10), answer(2, 20))
+    with monkeypatch.context() as patch:
+        patch.setattr("creditloom.sources.files.write_bytes", fail)
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            land(answer(1, 11, at="2019-01-01"), answer(3, 30))
+    published = VersionedTable(spark, tmp_path / "out" / "case_locations")
+    assert rows(published.read(), "lat") == [(10,), (20,)]
+    assert land() == [(11,), (20,), (30,)]
+
+
+def test_a_batch_of_one_row_rewrites_one_bucket(deliver):
+    def files(*records):
+        table = deliver(upserts.track_case_locations, "address_lookups", *records)
+        return table.count(), set(table.inputFiles())
+
+    cases, before = files(*[answer(case, 1) for case in range(200)])
+    still, after = files(answer(7, 2, at="2019-01-01"))
+    assert (cases, still, len(before), len(after), len(after - before)) == (200, 200, 8, 8, 1)
+
+
+def test_a_polling_stream_publishes_each_batch_while_it_runs(spark, tmp_path):
+    landing, published = tmp_path / "landing", VersionedTable(spark, tmp_path / "case_locations")
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(upserts.track_case_locations, spark, str(landing), tmp_path, poll_seconds=1)
+        try:
+            for case in (1, 2):
+                write_rows(tmp_path / "next.parquet", "address_lookups", [answer(case, 1)])
+                (tmp_path / "next.parquet").rename(landing / f"{case}.parquet")
+                deadline = time.monotonic() + 120
+                while not published.marks() or published.read().count() < case:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert job.result().count() == 2
