@@ -33,3 +33,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, for results that are read several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """`checkpoint` as Parquet, for wide results of which some steps read only a few columns."""
+    folder = fresh_folder(df.sparkSession, "scratch")
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
