@@ -49,6 +49,18 @@ def text_batches(
     return (batch[part] for batch in batches for part in bounded_slices(batch["text"], limit))
 
 
+def row_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with batches joined until they hold at least so many."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets between them."""
     strings = strings.cast(pa.large_binary())
@@ -129,3 +141,8 @@ def hash_index(values: np.ndarray) -> pd.Index:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Consecutive stretches of values as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def as_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive stretches of numbers as a binary column, which Spark moves without decoding."""
+    return cut_bytes(values, offsets_of(lengths) * values.itemsize).cast(pa.binary())

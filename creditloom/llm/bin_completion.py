@@ -98,6 +98,8 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, steps: int = SEARCH_S
     once its waste rules out beating the incumbent. A filling is tried as often as the items allow,
     and then just once. If the search ends within `steps` fillings, the plan is optimal.
     """
+    if not all(0 < length <= capacity for length in histogram):
+        raise ValueError(f"Every length must lie in 1 to {capacity}")
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
     lengths, incumbent = np.arange(capacity + 1), best_fit(counts)

@@ -8,7 +8,7 @@ from creditloom.llm.decontamination import flag_contaminated
 from creditloom.llm.exact_copies import mark_copies
 from creditloom.llm.licenses import scan_licenses
 from creditloom.llm.near_copies import near_copy_groups
-from creditloom.llm.packing import pack_documents
+from creditloom.llm.packing import cut_pieces, pack_pieces
 from creditloom.llm.quality import KEEP_SCORE, QualityModel, fit_quality, score_quality
 from creditloom.llm.repeated_lines import remove_repeated_lines
 from creditloom.llm.repeated_passages import remove_repeated_passages
@@ -88,9 +88,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
+    """Plan sequences of at most 1024 tokens: each piece's place, and a checksum of its ids."""
     vocabulary = Vocabulary.load(spark, tokenizer)
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces()
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

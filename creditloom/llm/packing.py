@@ -3,40 +3,71 @@
 Spark tokenises, cuts and counts the pieces by length. That histogram, at most one row per possible
 length, is all that the packing search sees. Its plan gives each length a list of slots, and the
 n-th piece of a length takes the n-th slot, so the packing is global without gathering any piece.
+
+Token ids travel as little-endian unsigned 32-bit integers in one binary value per row, which
+`numpy.frombuffer(ids, ID_TYPE)` reads without copying.
 """
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import as_lists, ranges, text_batches
-from creditloom.llm.bin_completion import SEARCH_STEPS, Plan, plan_bins
+from creditloom.llm.arrays import as_blobs, ranges, text_batches
+from creditloom.llm.bin_completion import SEARCH_STEPS, Plan, bins_used, plan_bins
 from creditloom.llm.byte_pairs import Encoder, Vocabulary
 from creditloom.llm.documents import texts
 from creditloom.operators.ranking import ranked
-from creditloom.sources.scratch import checkpoint
+from creditloom.sources.scratch import scratch_table
 from creditloom.sources.tables import literal_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+ID_TYPE = "<u4"
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, before long, upto long, each long, first_sequence long, first_offset long"
 
 
+class Packing(NamedTuple):
+    """Placed pieces: the short ones, which share sequences, and those that fill one each."""
+
+    short: DataFrame
+    full: DataFrame
+
+    def pieces(self) -> DataFrame:
+        """Every piece with its `sequence_id` and its gapless `offset` there."""
+        return self.short.unionByName(self.full)
+
+    def sequences(self) -> DataFrame:
+        """Per `sequence_id`: `n_tokens`, the `doc_ids` and `offsets` of its pieces, and its `ids`."""
+        part = F.struct("offset", "doc_id", "ids")
+        shared = self.short.groupBy("sequence_id").agg(
+            F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(part)).alias("parts")
+        )
+        return shared.union(self.full.select("sequence_id", "length", F.array(part))).select(
+            "sequence_id",
+            "n_tokens",
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.offset").alias("offsets"),
+            _end_to_end(F.col("parts.ids")).alias("ids"),
+        )
+
+
 def cut_pieces(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    capacity: int = SEQUENCE_TOKENS,
-    end_id: int = END_ID,
-    keep_ids: bool = False,
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
-    """Encode each text, append `end_id`, and cut it so that only its first piece is not full."""
+    """Encode each text, append `end_id`, and cut it so that only its first piece is not full.
+
+    Returns per piece `doc_id`, its number `piece`, its `start` in the document, `length` and `ids`.
+
+    A null or empty text is the end id alone, and a text of any length is encoded whole. Null ids and
+    repeated rows are cut like any other. An empty table gives no rows; other columns are ignored.
+    """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
 
@@ -44,75 +75,60 @@ def cut_pieces(
         encoder, end = Encoder(vocabulary), np.array([end_id], np.uint32)
         for batch in text_batches(batches):
             documents = encoder.encode(batch["text"])
-            ids = np.concatenate([part for ids in documents for part in (ids, end)], dtype="<u4")
+            ids = np.concatenate([part for ids in documents for part in (ids, end)], dtype=ID_TYPE)
             sizes = np.array([len(ids) + 1 for ids in documents])
             counts = -(-sizes // capacity)
             owners = np.repeat(np.arange(len(sizes)), counts)
             numbers = ranges(np.zeros_like(counts), counts)
             stops = sizes[owners] - (counts[owners] - 1 - numbers) * capacity
             lengths = np.minimum(stops, capacity)
-            pieces = np.split(ids, np.cumsum(lengths)[:-1])
-            columns = {
-                "doc_id": batch["doc_id"].take(owners),
-                "piece": numbers.astype(np.int32),
-                "start": stops - lengths,
-                "length": lengths,
-                "ids_crc32": np.fromiter(map(zlib.crc32, pieces), np.int64),
-            }
-            if keep_ids:
-                columns["ids"] = as_lists(ids.astype(np.int32), lengths)
-            yield pa.record_batch(columns)
-
-    return texts(docs).mapInArrow(cut, _PIECES + ", ids array<int>" * keep_ids)
-
-
-def pack_documents(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    capacity: int = SEQUENCE_TOKENS,
-    end_id: int = END_ID,
-    keep_ids: bool = False,
-    steps: int = SEARCH_STEPS,
-) -> DataFrame:
-    """Place every piece of `cut_pieces` in as few sequences as the search finds within `steps`.
-
-    Returns per piece `doc_id`, its number `piece`, its `start` in the document, `length`,
-    `ids_crc32` of its little-endian 32-bit ids, `sequence_id` and the gapless `offset` there. With
-    `keep_ids` the `ids` come along, for `assemble_sequences`.
-
-    A null or empty text is the end id alone, and a text of any length is packed whole. Null ids and
-    repeated rows are packed like any other, and pieces of equal length take their slots in order of
-    id. An empty table gives no rows; other columns are ignored.
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "piece": numbers.astype(np.int32),
+                    "start": stops - lengths,
+                    "length": lengths,
+                    "ids": as_blobs(ids, lengths),
+                }
+            )
+
+    return texts(docs).mapInArrow(cut, _PIECES)
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS
+) -> Packing:
+    """Place the rows of `cut_pieces` in as few sequences as the search finds within `steps`.
+
+    Only `doc_id` and `length` are read, and the other columns come along. Pieces of equal length
+    take their slots in order of id, nulls first, and repeated rows each take one. A full piece is a
+    sequence as it lies and is never shuffled; the numbers of such sequences have gaps. Without
+    pieces there are no sequences.
     """
-    pieces = checkpoint(cut_pieces(docs, vocabulary, capacity, end_id, keep_ids))
-    plan = plan_bins(dict(pieces.groupBy("length").count().collect()), capacity, steps)
-    slots = literal_table(docs.sparkSession, _slots(plan), _SLOTS)
+    stored = scratch_table(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    short = stored.where(F.col("length") != capacity)
+    plan = plan_bins(dict(short.groupBy("length").count().collect()), capacity, steps)
+    # Hashing the narrow side spares the token ids a sort.
+    placed = short.join(_places(short, plan).hint("shuffle_hash"), "_row")
+    alone = stored.where(F.col("length") == capacity).withColumns(
+        {"sequence_id": bins_used(plan) + F.col("_row"), "offset": F.lit(0).cast("long")}
+    )
+    return Packing(placed.drop("_row"), alone.drop("_row"))
 
-    queued = ranked(pieces, ["doc_id", "piece", "ids_crc32"], ["length"])
+
+def _places(pieces: DataFrame, plan: Plan) -> DataFrame:
+    """The `sequence_id` and `offset` of each `_row`."""
+    slots = literal_table(pieces.sparkSession, _slots(plan), _SLOTS)
+    queued = ranked(pieces.select("_row", "doc_id", "length"), ["doc_id", "_row"], ["length"])
     placed = queued.join(F.broadcast(slots), "length").where("place > before AND place <= upto")
     turn = F.col("place") - F.col("before") - 1
     return placed.select(
-        *pieces.columns,
+        "_row",
         (F.col("first_sequence") + F.call_function("div", turn, "each")).alias("sequence_id"),
         (F.col("first_offset") + turn % F.col("each") * F.col("length")).alias("offset"),
     )
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its token `ids`, and the `doc_ids` and `offsets` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id",
-            F.flatten("parts.ids").alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
-    )
-
-
 def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
     """Per filling and length: which pieces of that length it takes, and where they go."""
     taken, sequence = Counter(), 0
@@ -123,3 +139,7 @@ def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
             taken[length] += each * times
             offset += each * length
         sequence += times
+
+
+def _end_to_end(blobs: Column) -> Column:
+    return F.aggregate(blobs, F.lit(b""), lambda joined, blob: F.concat(joined, blob))

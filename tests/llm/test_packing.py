@@ -6,11 +6,13 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pytest
 
+from creditloom.llm import jobs
 from creditloom.llm.bin_completion import best_fit, bins_used, least_waste, plan_bins
-from creditloom.llm.packing import assemble_sequences, pack_documents
+from creditloom.llm.packing import ID_TYPE, cut_pieces, pack_pieces
 from tests.llm.support import documents, prose
-from tests.support import rows
+from tests.support import frame, plan_of, rows
 
 
 def fewest_bins(lengths, capacity):
@@ -64,30 +66,51 @@ def test_sequences_give_back_every_document(spark, any_slicing, vocabulary, true
     capacity = 64
     records = [(n, prose(n, n % 37)) for n in range(150)] + [(200 + n, "same") for n in range(80)]
     records += [(300, None), (301, " a" * 63), (302, " a" * 64), (303, prose(0, 40_000))]
-    packed = pack_documents(documents(spark, records), vocabulary, capacity, keep_ids=True)
-    sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
-    pieces = rows(packed.drop("ids"))
+    packed = pack_pieces(cut_pieces(documents(spark, records), vocabulary, capacity), capacity)
+    sequences, starts = {}, set()
+    for sequence, n_tokens, doc_ids, offsets, ids in rows(packed.sequences()):
+        sequences[sequence] = np.frombuffer(ids, ID_TYPE).tolist()
+        starts.update((sequence, *start) for start in zip(doc_ids, offsets, strict=True))
+        assert n_tokens == len(sequences[sequence])
 
     restored = {}
-    for doc_id, own in groupby(pieces, key=lambda piece: piece[0]):
+    for doc_id, own in groupby(rows(packed.pieces().drop("ids")), key=lambda piece: piece[0]):
         ids = restored[doc_id] = []
-        for number, (_, piece, start, length, crc, sequence, offset) in enumerate(own):
-            part = sequences[sequence][offset : offset + length]
-            assert (piece, start, crc) == (number, len(ids), zlib.crc32(np.array(part, "<u4")))
+        for number, (_, piece, start, length, sequence, offset) in enumerate(own):
+            assert (piece, start) == (number, len(ids)) and (sequence, doc_id, offset) in starts
             assert length == capacity or number == 0
-            ids += part
+            ids += sequences[sequence][offset : offset + length]
     assert restored == {doc_id: [*true_ids(text), 2] for doc_id, text in records}
     tokens = sum(map(len, restored.values()))
     assert sum(map(len, sequences.values())) == tokens
     assert max(map(len, sequences.values())) == capacity
     assert len(sequences) == -(-tokens // capacity)
+    assert "Exchange" not in plan_of(packed.full)
+
+
+def test_the_job_packs_tightly_and_checksums_the_true_ids(spark, tiny_dir, true_ids):
+    pieces = frame(jobs.sequence_packing(spark, tiny_dir)).sort_values("offset")
+    texts = dict(jobs.read_corpus_table(spark, tiny_dir, "documents").collect())
+    encoded = {doc_id: np.array([*true_ids(text), 2], ID_TYPE) for doc_id, text in texts.items()}
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == zlib.crc32(encoded[piece.doc_id][piece.start :][: piece.length])
+    lengths = pieces.groupby("sequence_id")["length"]
+    assert (lengths.cumsum() == pieces["offset"] + pieces["length"]).all()
+    assert lengths.sum().max() == 1024
+    assert pieces["length"].sum() == sum(map(len, encoded.values())) > 0.99 * 1024 * len(lengths)
+    assert len(lengths) <= bins_used(best_fit(np.bincount(pieces["length"])))
 
 
 def test_null_ids_repeated_rows_and_an_empty_table(spark, vocabulary):
-    packed = pack_documents(documents(spark, [(1, "a"), (1, "a"), (None, "")]), vocabulary)
-    assert rows(packed, "doc_id", "length", "sequence_id", "offset") == [
+    pieces = cut_pieces(documents(spark, [(1, "a"), (1, "a"), (None, "")]), vocabulary)
+    assert rows(pack_pieces(pieces).pieces(), "doc_id", "length", "sequence_id", "offset") == [
         (None, 1, 0, 4),
         (1, 2, 0, 0),
         (1, 2, 0, 2),
     ]
-    assert pack_documents(documents(spark, []), vocabulary).isEmpty()
+    assert pack_pieces(cut_pieces(documents(spark, []), vocabulary)).sequences().isEmpty()
+
+
+def test_a_piece_longer_than_a_sequence_is_refused():
+    with pytest.raises(ValueError, match="Every length"):
+        plan_bins({9: 1}, 8)

@@ -1,8 +1,12 @@
 """The corpus pipeline on documents made up for the test, with one planted case per stage."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from creditloom.llm.packing import END_ID, ID_TYPE
 from tests.llm.support import documents, prose, table
 from tests.support import rows
 
@@ -14,6 +18,7 @@ PLANTED = [
     (201, f"{CLEAN[2][1]} more"),
     (202, f"{prose(202, 80)} {prose(500, 30)}"),
 ]
+ODD = [(1, None), (2, ""), CLEAN[3], CLEAN[3], (4, prose(4, 100_000)), (None, prose(5, 50))]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +34,9 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, corpus_dir, tmp_path):
+def test_each_stage_removes_its_own_case_and_the_rest_is_packed(
+    spark, corpus_dir, tmp_path, true_ids
+):
     packed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
     before, removed = spark.read.parquet(f"{corpus_dir}/documents.parquet"), []
     for name in STAGE_NAMES[:-1]:
@@ -38,14 +45,26 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, corpus_di
         removed.append(rows(before.exceptAll(after), "doc_id", "text"))
         before = after
     assert removed == [JUNK, *[[case] for case in PLANTED]]
-    assert rows(packed.select("doc_id").distinct()) == [(doc_id,) for doc_id, _ in CLEAN]
+    unpacked = []
+    for doc_ids, offsets, ids in rows(packed, "doc_ids", "offsets", "ids"):
+        unpacked += zip(doc_ids, map(list, np.split(np.frombuffer(ids, ID_TYPE), offsets[1:])))
+    assert sorted(unpacked) == [(doc_id, [*true_ids(text), END_ID]) for doc_id, text in CLEAN]
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=STAGE_NAMES)
-def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=STAGE_NAMES[:-1])
+def test_a_filter_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     kept = [None, 1, 3, 4] if name == "exact_dedup" else [None, 1, 2, 3, 3, 4]
-    records = [(1, None), (2, ""), CLEAN[3], CLEAN[3], (4, prose(4, 100_000)), (None, prose(5, 50))]
-    result = stage(spark, documents(spark, records), corpus_dir)
-    first_pieces = result.where("piece = 0") if name == STAGE_NAMES[-1] else result
-    assert [doc_id for (doc_id,) in rows(first_pieces, "doc_id")] == kept
+    result = stage(spark, documents(spark, ODD), corpus_dir)
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == kept
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
+
+
+def test_packing_takes_odd_rows_and_an_empty_table(spark, corpus_dir, true_ids):
+    packed, expected = Counter(), Counter()
+    for sequence in corpus_pipeline.pack(spark, documents(spark, ODD), corpus_dir).collect():
+        for doc_id, length in zip(sequence.doc_ids, np.diff([*sequence.offsets, sequence.n_tokens])):
+            packed[doc_id] += length
+    for doc_id, text in ODD:
+        expected[doc_id] += len(true_ids(text)) + 1
+    assert packed == expected
+    assert corpus_pipeline.pack(spark, documents(spark, []), corpus_dir).isEmpty()
