@@ -11,7 +11,7 @@ from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.exact_copies import drop_copies
 from creditloom.llm.jobs import quality_model, read_corpus_table
 from creditloom.llm.near_copies import drop_near_copies
-from creditloom.llm.packing import pack_documents
+from creditloom.llm.packing import cut_pieces, pack_pieces
 from creditloom.llm.quality import drop_low_quality
 from creditloom.sources.tables import table_path
 from creditloom.sources.workspace import Workspace
@@ -41,8 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences, one result row per piece. A null text is empty."""
-    return pack_documents(docs, Vocabulary.load(spark))
+    """Pack every row's tokens, giving one row per sequence with its ids. A null text is empty."""
+    return pack_pieces(cut_pieces(docs, Vocabulary.load(spark))).sequences()
 
 
 STAGES = [
