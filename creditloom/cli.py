@@ -8,13 +8,16 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
-from creditloom.jobs import AREAS, JOBS
+from creditloom.jobs import AREAS
 from creditloom.session import build_session
 from creditloom.sources.warehouse import Connection
 from creditloom.sources.workspace import Workspace
 
+Areas = Mapping[str, Sequence[Callable]]
+
 
 def _json_file(path: str):
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -33,21 +36,22 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Areas = AREAS, program: str = "creditloom") -> argparse.ArgumentParser:
     """Derive the subcommands from the jobs' signatures and docstrings."""
     overview = [
         f"{area}:\n" + "".join(f"  {job.__name__:30}{_summary(job)}\n" for job in jobs)
-        for area, jobs in AREAS.items()
+        for area, jobs in areas.items()
     ]
     parser = argparse.ArgumentParser(
-        prog="creditloom",
-        description="Run a credit-risk job on Spark.",
+        prog=program,
+        description="Run a job on Spark.",
         epilog="\n".join(overview),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in chain.from_iterable(areas.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(job=job)
         command.add_argument("--out-dir", required=True, help="folder for the job's outputs")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "out_dir"):
@@ -56,18 +60,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job. A job that writes nothing itself has its result saved under its name."""
-    options = vars(build_parser().parse_args(argv))
-    name, out_dir, rows = options.pop("job"), options.pop("out_dir"), options.pop("show")
+    options = vars((parser or build_parser()).parse_args(argv))
+    job, out_dir, rows = options.pop("job"), options.pop("out_dir"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
 
-    spark, job = build_session(), JOBS[name]
+    spark = build_session()
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, out_dir=out_dir, **options)
     else:
-        result = Workspace(spark, out_dir).save(job(spark, **options), name)
+        result = Workspace(spark, out_dir).save(job(spark, **options), job.__name__)
     if rows > 0:
         result.show(rows)
 
