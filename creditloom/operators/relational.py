@@ -83,7 +83,7 @@ def top_rows(
     """The first `count` rows per key, numbered from 1 in `place`.
 
     A hot key never reaches one task whole. Up to a threshold Spark applies the limit on both sides
-    of the shuffle; for larger counts the rows of each input partition compete among themselves first.
+    of the shuffle; for larger counts the rows of each input partition compete first.
     """
 
     def first_rows(rows: DataFrame, *within: str) -> DataFrame:

@@ -394,7 +394,8 @@ _REPORT_KEYS = "segment, period, score_name"
 
 LOCATION_SCORE_REPORT = f"""
 WITH combined AS MATERIALIZED (
-    SELECT case_id, ntc_flag, geo_score, combined_score, risk_score, fstqpd30 AS label, decision_date
+    SELECT case_id, ntc_flag, geo_score, combined_score, risk_score, fstqpd30 AS label,
+           decision_date
     FROM ({COMBINED_SCORES}) JOIN loan_cases USING (case_id) WHERE label IN (0, 1)
 ), judged AS MATERIALIZED (
     SELECT {_REPORT_KEYS}, label, round(score, 10) AS score

@@ -16,10 +16,10 @@ _MANIFEST = "_MANIFEST"
 class VersionedTable:
     """A Parquet table in named parts, such as months or buckets of keys, with one writer at a time.
 
-    A change writes the parts that it replaces to a new version folder, and last a manifest that says
-    where every current part lies. The table is what the newest manifest lists, so a change that
-    fails leaves it as it was. A writer removes its own superseded parts one change later, to let
-    running readers finish, and never removes those of earlier runs.
+    A change writes the parts that it replaces to a new version folder, and last a manifest that
+    says where every current part lies. The table is what the newest manifest lists, so a change
+    that fails leaves it as it was. A writer removes its own superseded parts one change later, to
+    let running readers finish, and never removes those of earlier runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -169,7 +169,7 @@ def test_wide_payment_model_refits_on_the_features_it_used(spark, large_dir, lar
     scored = frame(payments.payment_full_feature_model(spark, large_dir, tmp_path, rounds=5))
     narrow = payments.payment_default_model(spark, large_dir, rounds=1)
     test = scored[scored["split"] == "test"].merge(large_db.sql(payment_sql.PREPARED_PROFILES).df())
-    assert [(key,) for key in sorted(test.case_id)] == rows(narrow.where("split = 'test'"), "case_id")
+    assert sorted(test["case_id"]) == sorted(frame(narrow.where("split = 'test'"))["case_id"])
     assert (scored["split"] == "valid").sum() == 3 * (len(scored) - len(test)) // 10
     assert min(gini(test, "score"), gini(test, "full_score")) >= gini(test, "digital_risk") - 0.1
 
@@ -187,7 +187,8 @@ def test_wide_shares_hold_the_values_of_the_long_ones(spark, odd_dir, odd_db):
     columns = payment_features.share_columns()
     wide = payments.model_inputs(spark, odd_dir).withColumns(columns)
     assert len(columns) == 98
-    assert rows(wide.unpivot("case_id", list(columns), "name", "x").dropna()) == sorted(long.fetchall())
+    stacked = wide.unpivot("case_id", list(columns), "name", "x").dropna()
+    assert rows(stacked) == sorted(long.fetchall())
 
 
 def test_parameter_search_saves_its_winner(spark, large_dir, large_db, tmp_path):
@@ -255,7 +256,8 @@ def test_loyalty_development_shrinks_tunes_and_blends(spark, odd_dir, tmp_path):
         model = BoostedModel.load(spark, f"{tmp_path}/models/{product}")
         history = rows(spark.read.parquet(f"{tmp_path}/elimination/{product}"), "round", "features")
         assert set(model.features) == set(history[-1][1]) and len(history[0][1]) > 100
-        assert cases["features"].max() == len(model.features) <= options[f"{product.lower()}_features"]
+        allowed = options[f"{product.lower()}_features"]
+        assert cases["features"].max() == len(model.features) <= allowed
         best = spark.read.parquet(f"{tmp_path}/trials/{product}").where("best").first()
         assert model.trees.getMaxDepth() == best.max_depth
         fitted = cases[cases["split"] != "test"]

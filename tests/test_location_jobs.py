@@ -91,7 +91,9 @@ def test_monitoring_reads_stored_scores_and_keeps_ties_in_one_bin(spark, tiny_di
 def test_the_uplift_blend_keeps_the_power_of_the_existing_score(spark, large_dir, large_db):
     study = frame(studies.cell_score_uplift_study(spark, large_dir).where("split = 'test'"))
     test = study.merge(large_db.sql("SELECT case_id, fstqpd30, risk_score FROM loan_cases").df())
-    blended, alone = (pairwise_gini(test.fstqpd30, test[s]) for s in ("blended_score", "risk_score"))
+    blended, alone = (
+        pairwise_gini(test.fstqpd30, test[name]) for name in ("blended_score", "risk_score")
+    )
     assert blended >= alone - 0.03
 
 

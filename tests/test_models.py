@@ -158,7 +158,8 @@ def test_a_signal_stops_later_than_noise_and_later_trees_are_cut_off(spark, plan
     assert noise.rounds + 20 < signal.rounds
 
     noise.save(spark, str(tmp_path))
-    short = fit_boosted(planted.where(~stopping), ["noise"], "label", replace(trees, rounds=noise.rounds))
+    fewer = replace(trees, rounds=noise.rounds)
+    short = fit_boosted(planted.where(~stopping), ["noise"], "label", fewer)
     reloaded = BoostedModel.load(spark, str(tmp_path))
     assert rows(reloaded.score(planted), "id", "score") == rows(short.score(planted), "id", "score")
 

@@ -85,7 +85,8 @@ def test_statistics_over_ranges_of_days(spark, monkeypatch, slice_rows):
     found = day_ranges.range_statistics(points, ["key"], ranges, "key")
     names = ["first_day", "last_day", "rows", "early", "sum", "min", "max", "median", "deviation"]
     expected = [
-        (first, last, len(x), (x < first).sum(), x.sum(), x.min(), x.max(), np.median(x), x.std(ddof=1))
+        (first, last, len(x), (x < first).sum())
+        + (x.sum(), x.min(), x.max(), np.median(x), x.std(ddof=1))
         for _, first, last in spans
         if len(x := values[(first <= days) & (days <= last)])
     ]

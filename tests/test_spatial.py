@@ -108,7 +108,12 @@ def test_slack_bounds_the_distance_of_every_neighbour(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_POINTS", 100)
     queries, points = country(6, 600), country(7, 2400)
     found = estimate_from_neighbours(
-        on_map(spark, queries, "q"), on_map(spark, points, "p"), 9, ["p"], estimates.listing({}), 0.5
+        on_map(spark, queries, "q"),
+        on_map(spark, points, "p"),
+        9,
+        ["p"],
+        estimates.listing({}),
+        slack=0.5,
     )
     distances = np.array([degrees for _, degrees in rows(found, "q", "degrees")])
     true = np.sqrt(np.sort(squared(queries, points))[:, :9])

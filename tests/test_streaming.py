@@ -176,7 +176,9 @@ def test_a_polling_stream_publishes_each_batch_while_it_runs(spark, tmp_path):
     landing, published = tmp_path / "landing", VersionedTable(spark, tmp_path / "case_locations")
     landing.mkdir()
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(upserts.track_case_locations, spark, str(landing), tmp_path, poll_seconds=1)
+        job = pool.submit(
+            upserts.track_case_locations, spark, str(landing), tmp_path, poll_seconds=1
+        )
         try:
             for case in (1, 2):
                 write_rows(tmp_path / "next.parquet", "address_lookups", [answer(case, 1)])
