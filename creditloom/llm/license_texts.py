@@ -7,7 +7,7 @@ TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved"
 
 
 class Template(NamedTuple):
-    """One wording of a licence. `marks` are the phrases in it that a match cannot lack."""
+    """One wording of a licence. `marks` are phrases that a match cannot lack, the rarest first."""
 
     license: str
     terms: str
@@ -58,8 +58,8 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """ Neither the name of the copyright holder nor the names of its contributors
-may be used to endorse or promote products derived from this software without specific prior written
+_THIRD_CLAUSE = """ Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -68,8 +68,8 @@ file except in compliance with the License. You may obtain a copy of the License
 _MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
-the {} Public License as published by the Free Software Foundation, either version {} of the License,
-or (at your option) any later version."""
+the {} Public License as published by the Free Software Foundation, either version {} of the
+License, or (at your option) any later version."""
 
 _GNU_EDITIONS = {
     "LGPL-2.1": ("GNU Lesser General", "2.1"),
@@ -83,7 +83,7 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 TEMPLATES = (
     *(
-        Template(license, terms, ("under", name), f"under {name}")
+        Template(license, terms, (name, "under"), f"under {name}")
         for license, (terms, *names) in _NAMES.items()
         for name in names
     ),
@@ -100,7 +100,7 @@ TEMPLATES = (
     Template("ISC", "permissive", ("hereby", "without fee"), _ISC),
     Template("Apache-2.0", "permissive", ("Apache License", "2.0"), _APACHE),
     Template("BSD-2-Clause", "permissive", ("redistributions",), _BSD),
-    Template("BSD-3-Clause", "permissive", ("redistributions", "endorse"), _BSD + _BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", "permissive", ("redistributions", "endorse"), _BSD + _THIRD_CLAUSE),
     Template("MPL-2.0", "copyleft", ("Mozilla Public", "2.0"), _MOZILLA),
     Template("All-Rights-Reserved", "reserved", ("all rights reserved",), "All rights reserved."),
 )

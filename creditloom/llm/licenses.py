@@ -121,11 +121,11 @@ def _starts_of(phrase: list[str], words: list[str]) -> list[int]:
 
 
 class _Wording:
-    """A template as words. Its longest mark is the cue that tells where to align it."""
+    """A template as words. Its first mark is the cue that tells where to align it."""
 
     def __init__(self, template: Template, min_coverage: float):
         self.template, self.words = template, _words(template.text)
-        self.marks = [_words(mark) for mark in sorted(template.marks, key=len, reverse=True)]
+        self.marks = [_words(mark) for mark in template.marks]
         if not self.marks or not all(m and _starts_of(m, self.words) for m in self.marks):
             raise ValueError(f"A template of {template.license} needs marks that are in its text")
         self.before_cue = _starts_of(self.marks[0], self.words)[0]
@@ -164,6 +164,7 @@ def _best_matches(text: str, wordings: Sequence[_Wording]) -> list[tuple]:
     for minus_aligned, number, first, last in sorted(candidates):
         if not taken[first : last + 1].any():
             taken[first : last + 1] = True
-            template, coverage = wordings[number].template, -minus_aligned / len(wordings[number].words)
-            found.append((template.license, template.terms, coverage, spans[first][0], spans[last][1]))
+            wording, place = wordings[number], (spans[first][0], spans[last][1])
+            coverage = -minus_aligned / len(wording.words)
+            found.append((wording.template.license, wording.template.terms, coverage, *place))
     return sorted(found, key=lambda match: match[3])
