@@ -1,8 +1,8 @@
 """A read-only table of strings in one file, searched through a memory map.
 
 All tasks on a machine share the file's pages, so a large table costs them no memory of their own.
-The file holds, as little-endian 64-bit integers, the number of entries, their sorted xxHash digests,
-their values and the offsets of their keys. The keys follow in UTF-8.
+The file holds, as little-endian 64-bit integers, the number of entries, their sorted xxHash
+digests, their values and the offsets of their keys. The keys follow in UTF-8.
 """
 
 import numpy as np

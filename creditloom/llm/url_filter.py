@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by host and path rules, without a shuffle.
 
-The rules become sorted digest arrays that Spark ships to each executor's disk once. A URL first asks
-which of its host's suffixes have rules, and with which path lengths, and then probes only for those.
+The rules become sorted digest arrays that Spark ships to each executor's disk once. A URL first
+asks which of its host's suffixes have rules, and with which path lengths, and probes for those.
 """
 
 import math
@@ -22,6 +22,8 @@ from creditloom.sources.scratch import checkpoint, fresh_folder
 VERDICTS = ("allow", "block")
 # The size of one digest array. More rules make more files, which are built one at a time.
 FILE_BYTES = 128_000_000
+# What an executor's disk is asked to hold at most, which is some 50 million rules.
+SHIPPED_BYTES = 4_000_000_000
 
 _ENTRY_BYTES = 24
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -94,6 +96,8 @@ def _ship_rules(rules: DataFrame) -> tuple[list[str], int]:
         F.sum(F.octet_length("key") + _ENTRY_BYTES),
         F.max(F.length(F.substring_index("key", _SEPARATOR, 1))),
     ).first()
+    if (size or 0) > SHIPPED_BYTES:
+        raise ValueError(f"The rules take {size} bytes, and at most {SHIPPED_BYTES} are shipped")
 
     count = math.ceil((size or 1) / FILE_BYTES)
     paths = [fresh_folder(spark, "url-rules") for _ in range(count)]
@@ -124,7 +128,8 @@ def _winning_rules(
     winners[judged] = best_first[firsts]
     outcomes = [names, pa.array(VERDICTS).take(verdicts)]
     chosen = pa.array(winners, mask=winners < 0)
-    return pa.StructArray.from_arrays([each.take(chosen) for each in outcomes], ["rule", "verdict"])
+    columns = [outcome.take(chosen) for outcome in outcomes]
+    return pa.StructArray.from_arrays(columns, ["rule", "verdict"])
 
 
 def _suffixes(hosts: pa.Array, longest: int) -> tuple[np.ndarray, pa.Array]:

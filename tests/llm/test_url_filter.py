@@ -39,7 +39,9 @@ def test_the_longest_fitting_rule_wins(spark, monkeypatch, file_bytes):
     def path(characters):
         return "/" + "".join(draw.choices(characters, k=draw.randint(0, 4)))
 
-    rules = [(host(["a", "b", "ab"]), path("xé/"), draw.choice(["allow", "block"])) for _ in range(60)]
+    rules = [
+        (host(["a", "b", "ab"]), path("xé/"), draw.choice(["allow", "block"])) for _ in range(60)
+    ]
     urls = [f"http://{host(['a', 'B', 'ab', 'É', ''])}{path('xXé/?#')}" for _ in range(800)]
     urls += [None, "", "a.b/x", "://", "x://a", "x://a?b://c/", "x://u@a:80/", "x://a/\nx"]
     urls += [f"x://{'b.' * 200_000}a/{'x' * 200_000}"]
@@ -61,6 +63,12 @@ def test_odd_rules_repeated_rows_and_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, rules, RULES)).isEmpty()
 
 
+def test_rules_beyond_the_bound_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("creditloom.llm.url_filter.SHIPPED_BYTES", 10)
+    with pytest.raises(ValueError, match="are shipped"):
+        judge_urls(table(spark, [], PAGES), table(spark, [("a", "/", "block")], RULES))
+
+
 def test_pages_are_not_shuffled(spark):
     pages = spark.range(5).selectExpr("id AS page_id", "concat('x://', id) AS url")
     assert "Exchange" not in plan_of(judge_urls(pages, table(spark, [("a", "/", "block")], RULES)))
