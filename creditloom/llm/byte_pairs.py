@@ -22,8 +22,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from creditloom.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Solving side by side takes one NumPy step per byte, which does not pay for rare long words.
+# Solving side by side takes one NumPy step per byte, which does not pay for a few long words.
 LONG_WORD_BYTES = 48
+FEW_WORDS = 128
 SECTION_BYTES = 3_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -177,12 +178,13 @@ class Encoder:
         return words.flatten().to_numpy(), words.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _solve_words(self, data: np.ndarray, cuts: np.ndarray):
-        """Each word's code, the distinct words' offsets, and last token and count at their bytes."""
+        """Each word's code, the distinct words' offsets, and last token and count per byte."""
         words = arrays.cut_bytes(data, cuts).dictionary_encode()
         data, edges = arrays.raw_bytes(words.dictionary)
         last, counts = data.astype(np.int32), np.ones(len(data), np.int32)
         starts, lengths = edges[:-1], np.diff(edges)
-        is_long = lengths > LONG_WORD_BYTES
+        all_but_few = np.sort(lengths[lengths > LONG_WORD_BYTES])[:-FEW_WORDS]
+        is_long = lengths > all_but_few.max(initial=LONG_WORD_BYTES)
         for start, end in zip(starts[is_long], edges[1:][is_long], strict=True):
             last[start:end], counts[start:end] = self._solve_one(data[start:end].tobytes())
 
@@ -256,7 +258,8 @@ class Encoder:
         for contraction in _CONTRACTIONS:
             found = quotes
             for shift in range(1, len(contraction)):
-                found = found[(padded[found + shift] == contraction[shift]) & ~is_edge[found + shift]]
+                at = found + shift
+                found = found[(padded[at] == contraction[shift]) & ~is_edge[at]]
             is_cut[found + 1], is_cut[found + len(contraction)] = False, True
             if len(contraction) == 3:
                 halves.append(found)

@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from creditloom.llm.byte_pairs import Encoder, Vocabulary
+from creditloom.llm.byte_pairs import FEW_WORDS, Encoder, Vocabulary
 from creditloom.llm.token_counts import count_tokens, tokens_in_prefix, truncate
 from tests.llm.support import documents, prose
 from tests.support import rows
 
 FRAGMENTS = [
-    *["the", " understanding", "aaaaaaaaaaaaaaaaaaaaaaaaa", "====================", "2019", "٣", "½"],
-    *[" ", "  ", "\n", "\n\n", "\t", "\xa0", "\u3000", "\x85", "\x1c", "\0", "é", "語", "🙂", "\u0301"],
+    *["the", " understanding", "a" * 25, "=" * 20, "2019", "٣", "½"],
+    *[" ", "  ", "\n", "\n\n", "\t", "\xa0", "\u3000", "\x85", "\x1c", "\0"],
+    *["é", "語", "🙂", "\u0301"],
     *["'", "'s", "'ll", "'re", "'ve", "'d", "'m", "'t", "'S", "l", "r", "e", ".", "!?"],
     *["<|endoftext|>", "<|endof", "text|>"],
 ]
@@ -41,6 +42,13 @@ def test_ids_and_every_prefix_count_equal_the_library(encoder, true_ids, texts,
         assert table.tolist() == [len(true_ids(prefix)) for prefix in prefixes]
 
 
+def test_many_long_words_are_solved_side_by_side(encoder, true_ids):
+    text = "。".join(prose(n, 10 + n % 30).replace(" ", "語") for n in range(600))
+    with mock.patch.object(encoder, "_solve_one", wraps=encoder._solve_one) as one_by_one:
+        assert encoder.encode(pa.array([text]))[0].tolist() == true_ids(text)
+    assert one_by_one.call_count <= FEW_WORDS
+
+
 def test_odd_rows_are_counted_whole(spark, vocabulary, true_ids):
     long = [prose(1, 400_000), "ab" * 20_000, " " * 30_001 + "x", prose(2, 3000).replace(" ", "")]
     records = [(1, None), (2, ""), (None, "x"), (3, "a<|endoftext|>"), (3, "a<|endoftext|>")]
