@@ -160,8 +160,10 @@ def _tiles(members: DataFrame, is_open: Column) -> DataFrame:
         .agg(collect_stripe().alias("rows"))
     )
     paired = striped.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    tiles = paired.groupBy("anchor", F.least("stripe", "partner"), F.greatest("stripe", "partner"))
-    return tiles.agg(F.collect_list("rows").alias("stripes"))
+    pair = F.sort_array(F.array_distinct(F.array("stripe", "partner"))).alias("pair")
+    tiles = paired.groupBy("anchor", pair).agg(F.collect_list("rows").alias("stripes"))
+    # A stripe that the hash left empty must not make its partners meet themselves once more.
+    return tiles.where(F.size("stripes") == F.size("pair"))
 
 
 def _stripes_for(wanted: Column) -> Column:
