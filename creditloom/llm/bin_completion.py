@@ -47,7 +47,7 @@ def least_waste(counts: np.ndarray) -> int:
 
 
 def undominated_fillings(counts: np.ndarray, max_waste: int) -> Iterator[Filling | None]:
-    """Ways to fill the bin of the largest item, least wasteful first; None for each one rejected."""
+    """Ways to fill the bin of the largest item, least wasteful first; None for each rejected."""
     rest = counts.copy()
     largest = int(np.flatnonzero(rest)[-1])
     rest[largest] -= 1

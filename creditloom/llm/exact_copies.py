@@ -95,7 +95,7 @@ def _keyed(rows: DataFrame, content: Column) -> DataFrame:
 
 
 def _compare_neighbours(rows: DataFrame, content: Column, order: Column) -> DataFrame:
-    """Sort, number the rows by `place`, and mark those that differ from the row before as `kept`."""
+    """Sort, number the rows by `place`, and mark those unlike the row before as `kept`."""
     in_order = Window.partitionBy(*_RANGE_KEY).orderBy("content", order)
     differs = ~F.col("content").eqNullSafe(F.lag("content").over(in_order))
     return (

@@ -44,7 +44,7 @@ class Packing(NamedTuple):
         return self.short.unionByName(self.full)
 
     def sequences(self) -> DataFrame:
-        """Per `sequence_id`: `n_tokens`, the `doc_ids` and `offsets` of its pieces, and its `ids`."""
+        """Per `sequence_id`: `n_tokens`, the `doc_ids` and `offsets` of its pieces, and `ids`."""
         part = F.struct("offset", "doc_id", "ids")
         shared = self.short.groupBy("sequence_id").agg(
             F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(part)).alias("parts")
@@ -65,8 +65,8 @@ def cut_pieces(
 
     Returns per piece `doc_id`, its number `piece`, its `start` in the document, `length` and `ids`.
 
-    A null or empty text is the end id alone, and a text of any length is encoded whole. Null ids and
-    repeated rows are cut like any other. An empty table gives no rows; other columns are ignored.
+    A null or empty text is the end id alone, and a text of any length is encoded whole. Null ids
+    and repeated rows are cut like others. An empty table gives no rows; other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")

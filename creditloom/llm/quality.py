@@ -57,7 +57,8 @@ def fit_quality(
         for batch in arrays.text_batches(batches):
             terms = term_frequencies(batch["text"])
             packed = arrays.as_lists(terms.ravel(), np.full(len(terms), terms.shape[1]))
-            yield batch.drop_columns("text").append_column("terms", packed).filter(terms.any(axis=1))
+            has_words = terms.any(axis=1)
+            yield batch.drop_columns("text").append_column("terms", packed).filter(has_words)
 
     described = examples.agg(F.max("text").alias("text")).mapInArrow(
         describe, "doc_id long, label double, terms array<float>"
@@ -131,8 +132,10 @@ def term_frequencies(column: pa.Array) -> np.ndarray:
     by_shape = (arrays.scrambled(shapes).view(np.int64) % (SHAPE_COLUMNS - 1) + 1)[codes]
     by_shape[1:][(codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])] = 0
 
+    rows = owners.astype(np.int64)
+
     def tally(columns: np.ndarray, width: int) -> np.ndarray:
-        cells = np.bincount(owners.astype(np.int64) * width + columns, minlength=len(column) * width)
+        cells = np.bincount(rows * width + columns, minlength=len(column) * width)
         return cells.astype(np.float32).reshape(-1, width)
 
     counts = np.hstack([tally(by_word[codes], WORD_COLUMNS), tally(by_shape, SHAPE_COLUMNS)])

@@ -1,4 +1,4 @@
-"""Multiplying tiles of the incidence matrix, and keeping of each only counts and a spanning forest."""
+"""Multiplying tiles of the incidence matrix, keeping only counts and a spanning forest."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -20,7 +20,7 @@ def collect_stripe() -> Column:
 
 
 def multiply_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    """Per linked `node`: a node no larger that it reaches, as `smaller`, and a share of its `links`.
+    """Per linked `node`: a node no larger that it reaches, as `smaller`, and some of its `links`.
 
     A tile has an `anchor` and `stripes`. A single stripe is multiplied with itself.
     """

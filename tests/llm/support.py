@@ -11,8 +11,8 @@ from creditloom.sources.tables import literal_table
 # Names that the operators use for results or along the way.
 CLASHING = """
     anchor block check component_id content count digest end first group_size head host item_id
-    keep_id kept label lane length lines n_tokens node offset path piece place row rule run salt score
-    shape size spans start verdict winner _salt _slice
+    keep_id kept label lane length lines n_tokens node offset path piece place row rule run salt
+    score shape size spans start verdict winner leaks number ids _row _salt _slice
 """.split()
 
 

@@ -48,7 +48,7 @@ def test_tied_neighbours_all_vote():
 def test_odd_rows_get_defined_scores(spark, examples):
     model = quality.fit_quality(*examples)
     assert len(model.labels) == 80
-    records = [(1, None), (2, " "), (3, prose(200, 400_000)), (4, shouting(201)), (4, shouting(201))]
+    records = [(1, None), (2, " "), (3, prose(200, 400_000)), *[(4, shouting(201))] * 2]
     docs = documents(spark, [*records, (None, prose(202, 50))])
     scores = rows(quality.score_quality(docs, model))
     assert scores == [(None, 1.0), (1, 0.75), (2, 0.75), (3, 1.0), (4, 0.0), (4, 0.0)]
