@@ -1,14 +1,16 @@
 """The sparse matrix of documents by word n-grams, reduced to what can make two documents similar.
 
-The matrix travels in cells of packed arrays, first to blocks of columns and then back to blocks of
-rows. A column block drops the n-grams that only one document holds, and merges those held by the
-very same documents into one weighted column, a *passage*. Neither step changes any overlap.
+The matrix travels in cells of packed arrays. Blocks of columns drop the n-grams that only one
+document holds. The others meet again by their holders, and those held by the very same documents
+merge into one weighted column, a *passage*. Neither step changes any overlap. Only the passages go
+back to blocks of rows.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,13 @@ from creditloom.sources.scratch import checkpoint
 # The text whose n-grams fill one block, and the documents from which a column is split by rows.
 BLOCK_TEXT_BYTES = 10_000_000
 HOT_COLUMN_ROWS = 20_000
+# The entries of one passage that may meet in a block.
+MERGED_ENTRIES = 200_000
+# Beyond this many blocks, a task takes several, one after the other.
+MAX_TASKS = 100_000
 
-_COLUMN_CELLS = "block int, doc_id array<long>, digest array<long>, size array<int>"
-_ROW_CELLS = (
-    "block int, doc_id array<long>, holders array<long>, passage array<long>, "
-    "anchor array<long>, weight array<int>"
-)
+_COLUMN_CELLS = {"doc_id": "<i8", "digest": "<i8", "weight": "<i4"}
+_ROW_CELLS = {"doc_id": "<i8", "holders": "<i8", "passage": "<i8", "anchor": "<i8", "weight": "<i4"}
 _ROWS = (
     "doc_id long, size long, passages array<long>, weights array<int>, anchors array<long>, "
     "tight boolean, typicality double, shape binary"
@@ -38,7 +41,7 @@ _ROWS = (
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text number and 64-bit digest of each text's distinct word n-grams.
 
-    Words are split at ASCII white space, with A-Z in lower case. Fewer than `width` make one n-gram.
+    Words are split at ASCII white space, with A-Z in lower case. Too few make one n-gram.
     """
     words = arrays.encode_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     lengths = np.bincount(words.owners, minlength=len(texts))
@@ -56,11 +59,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[distinct], found[distinct]
 
 
-def reduced_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def reduced_rows(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """One row per document with words, from texts with unique ids.
 
-    `size` counts its distinct n-grams. If under `percent` of them occur elsewhere, it can be similar
-    to nothing and its `shape` is null. Any other document has
+    `size` counts its distinct n-grams. If under `percent` of them occur elsewhere, it can be
+    similar to nothing and its `shape` is null. Any other document has
 
     - its `passages` and their `weights`;
     - `anchors`: for each of its rarest passages, the first document that holds it. They are so many
@@ -73,31 +76,62 @@ def reduced_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sample = checkpoint(repeats.planning_sample(docs))
     sampled_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(
-        math.ceil(sampled_bytes / repeats.SAMPLE_SHARE / BLOCK_TEXT_BYTES),
+        math.ceil(sampled_bytes / repeats.SAMPLE_SHARE / block_bytes),
         docs.sparkSession.sparkContext.defaultParallelism,
     )
     sampled = sample.mapInArrow(partial(_entries, width), "doc_id long, digest long")
     hot = repeats.hot_digests(sampled, HOT_COLUMN_ROWS).toArrow().sort_by("digest")
 
     def by_block(cells: DataFrame):
-        return cells.repartitionById(blocks, "block").groupBy("block")
+        return cells.repartitionById(min(blocks, MAX_TASKS), "block").groupBy("block")
+
+    # The more text is dealt at once, the fuller the cells; shingling needs the most memory.
+    deal = partial(_column_cells, width, blocks, hot, block_bytes // 5 + 1)
+    cells = docs.mapInArrow(deal, _schema(_COLUMN_CELLS))
+    cells = by_block(cells).applyInArrow(lambda cell: _shared(cell, blocks, hot), cells.schema)
+    cells = by_block(cells).applyInArrow(
+        lambda cell: _passages(cell, blocks, hot), _schema(_ROW_CELLS)
+    )
+    return by_block(cells).applyInArrow(lambda cell: _assemble_rows(cell, percent), _ROWS)
+
+
+class _Columns(NamedTuple):
+    """Weighted columns as lists of `ids`, end to end. Only parts of hot columns keep a digest."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    digests: np.ndarray
+    weights: np.ndarray
+
+    def starts(self) -> np.ndarray:
+        return arrays.offsets_of(self.lengths)[:-1]
 
-    cells = docs.mapInArrow(partial(_column_cells, width, blocks, hot), _COLUMN_CELLS)
-    shared = by_block(cells).applyInArrow(lambda cell: _passages(cell, blocks, hot), _ROW_CELLS)
-    return by_block(shared).applyInArrow(lambda cell: _assemble_rows(cell, percent), _ROWS)
+    def keys(self) -> np.ndarray:
+        """A hash of each list that does not depend on its order."""
+        hashes = arrays.scrambled(self.ids).view(np.int64)
+        return np.add.reduceat(hashes, self.starts()) + self.digests
 
+    def merged(self) -> "_Columns":
+        """Equal lists as one, with the sum of their weights."""
+        _, firsts, numbers = np.unique(self.keys(), return_index=True, return_inverse=True)
+        ids = self.ids[arrays.ranges(self.starts()[firsts], self.lengths[firsts])]
+        weights = np.bincount(numbers, self.weights).astype(np.int32)
+        return _Columns(ids, self.lengths[firsts], self.digests[firsts], weights)
 
-def _entries(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_batches(batches):
+
+def _entries(
+    width: int, batches: Iterator[pa.RecordBatch], text_bytes: int = arrays.SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_batches(batches, text_bytes):
         owners, found = shingle_sets(batch["text"], width)
         yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "digest": found})
 
 
 def _column_cells(
-    width: int, blocks: int, hot: pa.Table, batches: Iterator[pa.RecordBatch]
+    width: int, blocks: int, hot: pa.Table, text_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Deal entries to blocks by column, or by row in a hot column. A row's first has its size."""
-    for entries in _entries(width, batches):
+    for entries in _entries(width, batches, text_bytes):
         ids, found = entries["doc_id"].to_numpy(), entries["digest"].to_numpy()
         firsts = arrays.run_starts(ids)
         sizes = np.zeros(len(ids), np.int32)
@@ -105,50 +139,63 @@ def _column_cells(
         targets = found % blocks
         is_hot = arrays.flags(pc.is_in(entries["digest"], hot["digest"].combine_chunks()))
         targets[is_hot] = _row_blocks(ids[is_hot], blocks)
-        yield _deal(targets, blocks, doc_id=ids, digest=found, size=sizes)
+        yield _deal(targets, _COLUMN_CELLS, doc_id=ids, digest=found, weight=sizes)
 
 
-def _passages(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
-    """Reduce a block of columns to its passages. Sizes pass on as entries without holders."""
-    ids, found, sizes = _gather(cells, "doc_id", "digest", "size")
-    sized_ids, sizes = ids[sizes > 0], sizes[sizes > 0]
+def _shared(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
+    """Deal a block's shared columns by their holders. A column's first entry has its weight.
+
+    Each size goes on as a column that only its row holds.
+    """
+    ids, found, sizes = _gather(cells, _COLUMN_CELLS)
+    sized = np.flatnonzero(sizes)
+    own = _Columns(ids[sized], np.ones_like(sized), np.zeros_like(sized), sizes[sized])
+
     order = np.argsort(found)
-    ids, found = ids[order], found[order]
-    is_shared = np.zeros(len(ids), bool)
-    is_shared[1:] = found[1:] == found[:-1]
-    is_shared[:-1] |= is_shared[1:]
-    is_shared[arrays.equal_pairs(found, hot["digest"].to_numpy())[1]] = True
-    ids, found = ids[is_shared], found[is_shared]
-
-    starts = arrays.run_starts(found)
+    found, is_hot = found[order], np.zeros(len(ids), bool)
+    is_hot[arrays.equal_pairs(found, hot["digest"].to_numpy())[1]] = True
+    same = found[1:] == found[:-1]
+    kept = np.flatnonzero(is_hot | np.append(False, same) | np.append(same, False))
+    starts = arrays.run_starts(found[kept])
+    digests = np.where(is_hot[kept[starts]], found[kept[starts]], 0)
+    shared = ids[order[kept]], np.diff(starts, append=len(kept)), digests, np.ones_like(starts)
+    columns = _Columns(*map(np.append, own, shared)).merged()
+
+    # Every block may send the same long list, so such lists are merged in several places.
+    lanes = -(-columns.lengths * blocks // MERGED_ENTRIES)
+    targets = (columns.keys() + cells["block"][0].as_py() % lanes) % blocks
+    marks = {name: np.zeros(len(columns.ids), np.int64) for name in ("digest", "weight")}
+    marks["digest"][columns.starts()] = columns.digests
+    marks["weight"][columns.starts()] = columns.weights
+    dealt = _deal(np.repeat(targets, columns.lengths), _COLUMN_CELLS, doc_id=columns.ids, **marks)
+    return pa.table(dealt)
+
+
+def _passages(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
+    """Merge columns into passages and deal these to their rows. A size has no holders."""
+    ids, digests, weights = _gather(cells, _COLUMN_CELLS)
+    starts = np.flatnonzero(weights)
     lengths = np.diff(starts, append=len(ids))
-    columns = {
-        "holders": lengths.copy(),
-        "passage": np.add.reduceat(arrays.scrambled(ids), starts).view(np.int64),
-        "anchor": np.minimum.reduceat(ids, starts),
+    columns = _Columns(ids, lengths, digests[starts], weights[starts]).merged()
+    described = {
+        "holders": np.where(columns.lengths > 1, columns.lengths, 0),
+        "passage": columns.keys(),
+        "anchor": np.minimum.reduceat(columns.ids, columns.starts()),
+        "weight": columns.weights,
     }
     # No block sees all of a hot column, so all describe it by the sample. Any fixed values will do.
-    known, at = arrays.equal_pairs(found[starts], hot["digest"].to_numpy())
+    at, known = arrays.equal_pairs(hot["digest"].to_numpy(), columns.digests)
     for name, source in {"holders": "rows", "passage": "digest", "anchor": "doc_id"}.items():
-        columns[name][at] = hot[source].to_numpy()[known]
+        described[name][at] = hot[source].to_numpy()[known]
 
-    _, merged, weights = np.unique(columns["passage"], return_index=True, return_counts=True)
-    lengths, blank = lengths[merged], np.zeros(len(sizes), np.int64)
-    ids = np.append(sized_ids, ids[arrays.ranges(starts[merged], lengths)])
-    described = {
-        name: np.append(blank, np.repeat(values[merged], lengths))
-        for name, values in columns.items()
-    }
-    weights = np.append(sizes, np.repeat(weights, lengths)).astype(np.int32)
-    dealt = _deal(_row_blocks(ids, blocks), blocks, doc_id=ids, **described, weight=weights)
-    return pa.table(dealt)
+    entries = {name: np.repeat(values, columns.lengths) for name, values in described.items()}
+    targets = _row_blocks(columns.ids, blocks)
+    return pa.table(_deal(targets, _ROW_CELLS, doc_id=columns.ids, **entries))
 
 
 def _assemble_rows(cells: pa.Table, percent: int) -> pa.Table:
     """Order each document's passages from rare to common, and apply the bounds of its size."""
-    ids, holders, passages, anchors, weights = _gather(
-        cells, "doc_id", "holders", "passage", "anchor", "weight"
-    )
+    ids, holders, passages, anchors, weights = _gather(cells, _ROW_CELLS)
     order = np.lexsort((passages, holders, ids))
     distinct = arrays.run_starts(ids[order], holders[order], passages[order])
     weights = np.add.reduceat(weights[order], distinct, dtype=np.int64)
@@ -189,14 +236,24 @@ def _row_blocks(ids: np.ndarray, blocks: int) -> np.ndarray:
     return arrays.scrambled(ids).view(np.int64) % blocks
 
 
-def _deal(targets: np.ndarray, blocks: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _schema(layout: dict[str, str]) -> str:
+    return ", ".join(["block int", *(f"{name} binary" for name in layout)])
+
+
+def _deal(targets: np.ndarray, layout: dict[str, str], **columns: np.ndarray) -> pa.RecordBatch:
     """One cell per target block, with that block's part of every column."""
-    order = np.argsort(targets.astype(np.min_scalar_type(blocks)), kind="stable")
     counts = np.bincount(targets)
+    order = np.argsort(targets.astype(np.min_scalar_type(len(counts))), kind="stable")
     used = np.flatnonzero(counts)
-    parts = {name: arrays.as_lists(values[order], counts[used]) for name, values in columns.items()}
+    parts = {
+        name: arrays.as_blobs(np.asarray(columns[name], kind)[order], counts[used])
+        for name, kind in layout.items()
+    }
     return pa.record_batch({"block": used.astype(np.int32), **parts})
 
 
-def _gather(cells: pa.Table, *names: str) -> list[np.ndarray]:
-    return [pc.list_flatten(cells[name]).to_numpy() for name in names]
+def _gather(cells: pa.Table, layout: dict[str, str]) -> list[np.ndarray]:
+    return [
+        np.concatenate([arrays.raw_bytes(chunk)[0] for chunk in cells[name].chunks]).view(kind)
+        for name, kind in layout.items()
+    ]

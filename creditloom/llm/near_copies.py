@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.components import smallest_reachable
 from creditloom.llm.documents import attach_by_id, one_text_per_id, without_ids
-from creditloom.llm.incidence import reduced_rows
+from creditloom.llm.incidence import BLOCK_TEXT_BYTES, reduced_rows
 from creditloom.llm.tile_products import collect_stripe, multiply_tiles
 from creditloom.operators.lookup import Lookup
 from creditloom.operators.relational import union_all
@@ -29,6 +29,7 @@ def near_copy_groups(
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     count_links: bool = False,
+    block_bytes: int = BLOCK_TEXT_BYTES,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
@@ -37,7 +38,8 @@ def near_copy_groups(
     split at ASCII white space, with A-Z in lower case; a text with too few is one n-gram.
 
     Components are exact either way. Counting links also needs the tiles that cannot change them,
-    which cost the square of the size of a family of near copies.
+    which cost the square of the size of a family of near copies. `block_bytes` of text make one
+    block of the matrix, for which a task needs some 20 times as much memory; it changes no result.
 
     A null or blank text has no n-grams and no links, and a text of any length is read whole. Rows
     that share an id are one document with the greatest of their texts. A row without an id takes no
@@ -46,7 +48,7 @@ def near_copy_groups(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the percentage lies in 1 to 100")
     documents, has_id = one_text_per_id(docs), F.col("doc_id").isNotNull()
-    rows = checkpoint(reduced_rows(documents.where(has_id), shingle_words, percent))
+    rows = checkpoint(reduced_rows(documents.where(has_id), shingle_words, percent, block_bytes))
     candidates = rows.where(F.col("shape").isNotNull())
     outcomes = Lookup(_link_shapes(candidates, percent, count_links), ["shape"])
 
@@ -62,13 +64,16 @@ def near_copy_groups(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    block_bytes: int = BLOCK_TEXT_BYTES,
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the `near_copy_groups`, with all columns.
 
     Rows that share an id stay or go together, and rows without an id or without words stay.
     """
-    groups = near_copy_groups(docs, shingle_words, percent)
+    groups = near_copy_groups(docs, shingle_words, percent, block_bytes=block_bytes)
     return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
