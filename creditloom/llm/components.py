@@ -1,30 +1,65 @@
 """Connected components of a graph that is too large for one machine."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.arrays import row_batches
 from creditloom.operators.lookup import Lookup
 from creditloom.sources.scratch import checkpoint
 
+EDGES_PER_TASK = 1_000_000
+
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """The `root`, or smallest reachable node, of each `node` that is not its own root.
 
-    Edges lead from a `node` to a `smaller` one or to itself. In each step a node adopts its smallest
-    neighbour as parent, hands its other edges to that parent, and moves up to its grandparent. The
-    number of edges never grows, paths halve, and no task gathers the neighbours of one node.
+    Edges lead from a `node` to a `smaller` one or to itself. Two steps alternate until only stars
+    are left: each task contracts the edges that it holds, and a shuffle links what different tasks
+    know. The number of edges never grows, and no task gathers the neighbours of one node.
     """
-    edges = edges.where(F.col("smaller") < F.col("node"))
+    edges = edges.select("node", "smaller").where(F.col("smaller") < F.col("node"))
+    tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
     while True:
-        parents = Lookup(edges.groupBy("node").agg(F.min("smaller").alias("parent")), ["node"])
-        handed_on = parents.join_to(edges).where(F.col("smaller") != F.col("parent"))
-        children = parents.table.select(F.col("node").alias("child"), F.col("parent").alias("node"))
-        moved_up = parents.join_to(children, "left").select(
-            F.col("child").alias("node"),
-            F.coalesce("parent", "node").alias("smaller"),
-            F.col("parent").isNotNull().alias("changed"),
-        )
-        step = moved_up.union(handed_on.select("smaller", "parent", F.lit(True)))
-        edges = checkpoint(step.coalesce(max(parents.table.rdd.getNumPartitions(), 1)))
-        if edges.where("changed").count() == 0:
-            return edges.select("node", F.col("smaller").alias("root"))
+        edges = checkpoint(edges.coalesce(tasks).mapInArrow(_contract, "node long, smaller long"))
+        if _are_stars(edges):
+            return edges.withColumnRenamed("smaller", "root")
+        edges = _hook_and_jump(edges)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded number of edges at a time by stars that connect the same nodes."""
+    for batch in row_batches(batches, EDGES_PER_TASK):
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots[roots], roots):
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        is_leaf = nodes[roots] < nodes
+        yield pa.record_batch({"node": nodes[is_leaf], "smaller": nodes[roots[is_leaf]]})
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge to a smaller one has no other edge."""
+    both_ends = F.stack(F.lit(2), "node", F.lit(True), "smaller", F.lit(False))
+    degrees = edges.select(both_ends.alias("node", "leaves")).groupBy("node")
+    inner = degrees.agg((F.bool_or("leaves") & (F.count("*") > 1)).alias("inner"))
+    return inner.where("inner").count() == 0
+
+
+def _hook_and_jump(edges: DataFrame) -> DataFrame:
+    """A node hands its edges to its smallest neighbour, and moves up to that one's smallest."""
+    parents = Lookup(edges.groupBy("node").agg(F.min("smaller").alias("parent")), ["node"])
+    handed_on = parents.join_to(edges).where(F.col("smaller") != F.col("parent"))
+    children = parents.table.select(F.col("node").alias("child"), F.col("parent").alias("node"))
+    moved_up = parents.join_to(children, "left").select(
+        F.col("child").alias("node"), F.coalesce("parent", "node").alias("smaller")
+    )
+    return moved_up.union(handed_on.select("smaller", "parent"))

@@ -37,7 +37,9 @@ def any_scale(request, spark, monkeypatch):
         "operators.lookup.BROADCAST_ROWS": -1,
         "llm.repeats.SAMPLE_SHARE": 0.7,
         "llm.repeats.HOT_ROWS": 4,
+        "llm.components.EDGES_PER_TASK": 40,
         "llm.incidence.HOT_COLUMN_ROWS": 12,
+        "llm.incidence.MERGED_ENTRIES": 20,
         "llm.near_copies.STRIPE_ROWS": 5,
         "llm.tile_products.PANEL_COLUMNS": 7,
     }.items():

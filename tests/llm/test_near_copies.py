@@ -48,7 +48,8 @@ def families(seed):
                 at = draw.randrange(len(words) + 1)
                 words[at : at + draw.randint(0, 2)] = draw.choices("xyz", k=draw.randint(0, 2))
             versions.append(words)
-        texts += [" ".join(words) + f" {prose(99, 9)}" * (draw.random() < 0.3) for words in versions]
+        footer = f" {prose(99, 9)}"
+        texts += [" ".join(words) + footer * (draw.random() < 0.3) for words in versions]
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
@@ -62,6 +63,14 @@ def test_components_and_link_counts_equal_all_pairs(spark, any_scale, width, per
     assert rows(near_copy_groups(docs, width, percent)) == [row[:3] for row in expected]
 
 
+def test_tasks_that_hold_several_small_blocks_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("creditloom.llm.repeats.SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr("creditloom.llm.incidence.MAX_TASKS", 3)
+    records = families(1)
+    found = near_copy_groups(documents(spark, records), block_bytes=2000)
+    assert rows(found) == [row[:3] for row in all_pairs(records)]
+
+
 def test_a_large_family_around_one_original_takes_a_linear_number_of_tiles(spark, monkeypatch):
     original, draw, tiles = prose(0, 400).split(), random.Random(0), []
 
@@ -107,9 +116,12 @@ def test_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [15, 1000])
+def test_components_of_a_shuffled_path_and_a_star(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("creditloom.llm.components.EDGES_PER_TASK", edges_per_task)
     path = random.Random(0).sample(range(40), 40)
     pairs = [*zip(path, path[1:]), *[(200, leaf) for leaf in range(100, 130)], (100, 200)]
     edges = literal_table(spark, [(max(p), min(p)) for p in pairs], "node long, smaller long")
     roots = roots_of({node for pair in pairs for node in pair}, pairs)
-    assert rows(smallest_reachable(edges)) == sorted(p for p in roots.items() if p[0] != p[1])
+    found = smallest_reachable(edges.repartition(5))
+    assert rows(found) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
