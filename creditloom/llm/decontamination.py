@@ -1,27 +1,31 @@
 """Finding benchmark items in documents, even with other numbers, names and units filled in.
 
-Both sides become templates, with typed placeholders for these slots. Hashed windows of the templates
-are joined, and windows that continue each other form a match. A match counts if its slots are
-filled consistently: a value that recurs in the item must recur in the document as well.
+Both sides become templates, with typed placeholders for these slots. Hashed windows of the
+templates are joined, and windows that continue each other form a match. A match counts if its slots
+are filled consistently: a value that recurs in the item must recur in the document as well.
+
+The benchmark's windows are the broadcast side of the hash join, so documents are judged where they
+lie. A benchmark above `BLOCK_BYTES` takes a pass per block, and the findings are joined back.
 """
 
 import math
 import string
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from creditloom.llm import arrays
-from creditloom.llm.documents import attach_by_id, readable, texts, without_ids
+from creditloom.llm.documents import readable
+from creditloom.operators.relational import union_all
+from creditloom.sources.scratch import scratch_table
 
 WINDOW_WORDS = 8
 MIN_ITEM_WORDS = 5
@@ -30,32 +34,32 @@ MIN_FIXED_WORDS = 3
 LEAK_WORDS = 13
 LEAK_SHARE = 0.7
 MIN_CONSISTENCY = 0.8
-# The benchmark text that is indexed at once. A larger benchmark takes several passes.
 BLOCK_BYTES = 16_000_000
 
 # Units of length, area, mass, volume, time, money and ratio; plurals in -s are added.
 _UNIT_NAMES = """
-    millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet
-    yard mile mm cm km ft acre hectare milligram gram kilogram ounce pound ton tonne mg kg lb oz
-    milliliter millilitre liter litre gallon pint quart cup ml second minute hour day week month year
-    mph kph dollar euro cent rupee yen usd eur gbp percent degree
+    millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot
+    feet yard mile mm cm km ft acre hectare milligram gram kilogram ounce pound ton tonne mg kg lb
+    oz milliliter millilitre liter litre gallon pint quart cup ml second minute hour day week month
+    year mph kph dollar euro cent rupee yen usd eur gbp percent degree
 """.split()
 UNITS = (*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES))
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
 """.split()
 # Words that open sentences and questions, and are no names in spite of their capital.
 SENTENCE_OPENERS = """
-    a after an and as at but by each find for from he her his how i if in it its of on she so that the
-    their then there these they this to we what when where which who why with you
+    a after an and as at but by each find for from he her his how i if in it its of on she so that
+    the their then there these they this to we what when where which who why with you
 """.split()
 
 _FIXED, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = arrays.scrambled(np.arange(4))
 _PUNCTUATION = string.punctuation + "“”„‘’«»…–—¿¡€£¥₹"
-_MATCHES = "doc_id long, item_id long, matched_words int, item_words int, changed_slots int"
+_COUNTS = ("matched_words", "item_words", "changed_slots")
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_COUNTS, pa.int32())}))
 
 
 class _Template(NamedTuple):
@@ -66,6 +70,14 @@ class _Template(NamedTuple):
     slots: np.ndarray
 
 
+class _Index(NamedTuple):
+    """The items' ids and words, and per window width the sorted digests with their starts."""
+
+    item_ids: list[int | None]
+    words: _Template
+    windows: dict[int, np.ndarray]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row and leaked item of `benchmark` (`item_id`, `text`).
 
@@ -73,45 +85,68 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     literal copy. Letter case, spacing and punctuation around words do not matter. Items that are
     null or under `MIN_ITEM_WORDS` long match nothing, and repeated items count once.
     """
-    item_id, text = F.col("item_id").cast("long"), readable("text").alias("text")
-    items = benchmark.select(item_id, text).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / BLOCK_BYTES)
-
-    def matches_of(block: int) -> DataFrame:
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(_index(table))
-        return texts(docs).mapInArrow(partial(_probe, shared), _MATCHES)
-
-    return reduce(DataFrame.union, map(matches_of, range(blocks)))
+    judged = _with_leaks(docs.select("doc_id", "text"), benchmark)
+    return judged.select("row.doc_id", F.inline("leaks"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per row: `doc_id`, `contaminated`, `item_ids`, `matched_words` and `reparameterised`.
 
     `matched_words` is that of the longest leak, and `reparameterised` tells that a leak has other
-    slot values than its item. A null or empty text is clean, and a text of any length is read whole.
-    Rows that share an id share their findings, and a row without an id is never flagged. An empty
-    table gives no rows, an empty benchmark flags nothing, and other columns are ignored.
+    slot values than its item. A null or empty text is clean, and one of any length is read whole.
+    Rows with null or repeated ids are each judged by their own text, and an item without an id is
+    listed as null. An empty table gives no rows, an empty benchmark flags nothing, and other
+    columns are ignored.
     """
-    found = benchmark_matches(docs, benchmark).where(F.col("doc_id").isNotNull())
-    per_document = found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("matched_words").alias("matched_words"),
-        F.bool_or(F.col("changed_slots") > 0).alias("reparameterised"),
-    )
-    return attach_by_id(docs.select("doc_id"), per_document).select(
-        "doc_id",
-        F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("matched_words", F.lit(0)).alias("matched_words"),
-        F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
+    return _with_leaks(docs.select("doc_id", "text"), benchmark).select(
+        "row.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct("leaks.item_id")).alias("item_ids"),
+        F.coalesce(F.array_max("leaks.matched_words"), F.lit(0)).alias("matched_words"),
+        F.exists("leaks", lambda leak: leak.changed_slots > 0).alias("reparameterised"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
-    return without_ids(docs, benchmark_matches(docs, benchmark))
+    return _with_leaks(docs, benchmark).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each whole `row` with the list of its `leaks`."""
+    item_id, text = F.col("item_id").cast("long"), readable("text").alias("text")
+    items = benchmark.select(item_id, text).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    blocks = math.ceil(size / BLOCK_BYTES)
+
+    def leaks_from(block: int) -> Column:
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+        return _leaks_in(docs.sparkSession, _index(table), readable("row.text"))
+
+    rows = docs.select(F.struct("*").alias("row"))
+    if blocks == 1:
+        return rows.withColumn("leaks", leaks_from(0))
+    rows = scratch_table(rows.withColumn("number", F.monotonically_increasing_id()))
+    passes = (rows.select("number", leaks_from(block).alias("leaks")) for block in range(blocks))
+    found = union_all(passes).where(F.size("leaks") > 0).groupBy("number")
+    joined = rows.join(found.agg(F.collect_list("leaks").alias("lists")), "number", "left")
+    return joined.select("row", F.coalesce(F.flatten("lists"), F.array()).alias("leaks"))
+
+
+def _leaks_in(spark: SparkSession, index: _Index, text: Column) -> Column:
+    # As plain tuples, the index can be read by executors that do not have this package.
+    shared = spark.sparkContext.broadcast((index.item_ids, tuple(index.words), index.windows))
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        item_ids, words, windows = shared.value
+        matcher = _Matcher(_Index(item_ids, _Template(*words), windows))
+        for column in columns:
+            parts = (matcher.leaks(column[part]) for part in arrays.bounded_slices(column))
+            yield pa.array([leaks for part in parts for leaks in part], _LEAKS)
+
+    # Declared so that the optimizer never copies the call and runs it twice.
+    return search.asNondeterministic()(text)
 
 
 def _template(column: pa.Array) -> _Template:
@@ -132,7 +167,7 @@ def _template(column: pa.Array) -> _Template:
 
 
 def _readings(template: _Template) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes with placeholders, and where these are: once with names masked and once without.
+    """Word hashes with placeholders, and where these are: with names masked, then without.
 
     Names are known by their capitals, so only the second reading survives a change of case.
     """
@@ -141,8 +176,8 @@ def _readings(template: _Template) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.where(masked, _PLACEHOLDERS[template.slots], template.values), masked
 
 
-def _index(items: pa.Table) -> tuple:
-    """The items' ids and template, and per window width the sorted digests with their starts."""
+def _index(items: pa.Table) -> _Index:
+    """Windows that are nearly all placeholders would match anything, and are left out."""
     template = _template(items["text"].combine_chunks())
     lengths = np.bincount(template.owners, minlength=len(items))
     widths, windows = np.minimum(lengths, WINDOW_WORDS), {}
@@ -155,59 +190,67 @@ def _index(items: pa.Table) -> tuple:
             telling = starts[fixed[starts + width] - fixed[starts] >= MIN_FIXED_WORDS]
             found.append([arrays.window_digests(hashes, width)[telling].view(np.int64), telling])
         windows[width] = np.unique(np.hstack(found), axis=1)
-    return items["item_id"].to_pylist(), tuple(template), windows
-
-
-def _probe(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, item_words, windows = shared.value
-    items = _Template(*item_words)
-    lengths = np.bincount(items.owners)
-    tables = {width: arrays.hash_index(np.unique(found[0])) for width, found in windows.items()}
-    for batch in arrays.text_batches(batches):
-        template, hits = _template(batch["text"]), [np.empty((3, 0), np.int64)]
-        for hashes, _ in _readings(template):
-            for width, (digests, starts) in windows.items():
+    return _Index(items["item_id"].to_pylist(), template, windows)
+
+
+class _Matcher:
+    """Probes an index with texts inside a task."""
+
+    def __init__(self, index: _Index):
+        self.item_ids, self.items, self.windows = index
+        self.lengths = np.bincount(self.items.owners)
+        self.needed = np.minimum(LEAK_WORDS, LEAK_SHARE * self.lengths)
+        self.tables = {
+            width: arrays.hash_index(np.unique(found[0])) for width, found in self.windows.items()
+        }
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        """Per text, the id, matched words, length and changed slots of each item that it leaks."""
+        words, hits = _template(texts), [np.empty((3, 0), np.int64)]
+        for hashes, _ in _readings(words):
+            for width, table in self.tables.items():
                 probes = arrays.window_digests(hashes, width).view(np.int64)
-                at = np.flatnonzero(tables[width].get_indexer(probes) >= 0)
-                at = at[template.owners[at] == template.owners[at + width - 1]]
+                at = np.flatnonzero(table.get_indexer(probes) >= 0)
+                at = at[words.owners[at] == words.owners[at + width - 1]]
                 hits.append(np.array([at, np.full(len(at), width), probes[at]]))
         hits = np.unique(np.hstack(hits), axis=1)
 
-        rows, leaks = [], []
-        owners = template.owners[hits[0]]
+        found, owners = [[] for _ in range(len(texts))], words.owners[hits[0]]
         for first, end in pairwise([*arrays.run_starts(owners), len(owners)]):
-            for item, matched, changed in _covered(hits[:, first:end], windows, template, items):
-                if matched >= min(LEAK_WORDS, LEAK_SHARE * lengths[item]):
-                    rows.append(owners[first])
-                    leaks.append((item_ids[item], matched, lengths[item], changed))
-        if leaks:
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            columns = [batch["doc_id"].take(rows), *map(pa.array, zip(*leaks), kinds)]
-            yield pa.record_batch(columns, [field.split()[0] for field in _MATCHES.split(",")])
-
-
-def _covered(
-    hits: np.ndarray, windows: dict[int, np.ndarray], document: _Template, items: _Template
-) -> Iterator[tuple[int, int, int]]:
-    """Per item hit by one document: its words in consistent matches, and how many are changed."""
-    pairs = []
-    for width, (digests, starts) in windows.items():
-        at, _, probes = hits[:, hits[1] == width]
-        hit, window = arrays.equal_pairs(digests, probes)
-        pairs.append([at[hit] - starts[window], starts[window], starts[window] + width])
-    shifts, starts, ends = np.unique(np.hstack(pairs), axis=1)
-    gaps = np.cumsum(np.append(False, starts[1:] > ends[:-1]))
-
-    matched, changed = set(), set()
-    for first, end in pairwise([*arrays.run_starts(shifts, items.owners[starts], gaps), len(gaps)]):
-        words = np.arange(starts[first], ends[end - 1])
-        wanted, found = items.values[words], document.values[words + shifts[first]]
-        if _is_consistent(items.slots[words], wanted, found):
-            matched.update(words.tolist())
-            changed.update(words[wanted != found].tolist())
-    changes = Counter(items.owners[list(changed)].tolist())
-    for item, count in Counter(items.owners[list(matched)].tolist()).items():
-        yield item, count, changes[item]
+            found[owners[first]] = self._judge(self._matches(hits[:, first:end]), words)
+        return found
+
+    def _matches(self, hits: np.ndarray) -> np.ndarray:
+        """Runs of one text's windows: their shift against the items, and start and end there.
+
+        Only the items whose runs could add up to a leak are kept.
+        """
+        pairs = []
+        for width, (digests, starts) in self.windows.items():
+            at, _, probes = hits[:, hits[1] == width]
+            hit, window = arrays.equal_pairs(digests, probes)
+            pairs.append([at[hit] - starts[window], starts[window], starts[window] + width])
+        shifts, starts, ends = np.unique(np.hstack(pairs), axis=1)
+        gaps = np.cumsum(np.append(False, starts[1:] > ends[:-1]))
+        firsts = arrays.run_starts(shifts, self.items.owners[starts], gaps)
+        runs = np.array([shifts[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
+        items = self.items.owners[starts[firsts]]
+        return runs[:, np.bincount(items, runs[2] - runs[1])[items] >= self.needed[items]]
+
+    def _judge(self, matches: np.ndarray, words: _Template) -> list[tuple]:
+        """The items of which consistent matches cover enough."""
+        matched, changed = set(), set()
+        for shift, start, end in matches.T.tolist():
+            wanted, found = self.items.values[start:end], words.values[start + shift : end + shift]
+            if _is_consistent(self.items.slots[start:end], wanted, found):
+                matched.update(range(start, end))
+                changed.update((start + np.flatnonzero(wanted != found)).tolist())
+        changes = Counter(self.items.owners[list(changed)].tolist())
+        return [
+            (self.item_ids[item], count, self.lengths[item], changes[item])
+            for item, count in Counter(self.items.owners[list(matched)].tolist()).items()
+            if count >= self.needed[item]
+        ]
 
 
 def _is_consistent(slots: np.ndarray, wanted: np.ndarray, found: np.ndarray) -> bool:

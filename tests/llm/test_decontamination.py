@@ -7,7 +7,7 @@ import pytest
 from creditloom.llm import decontamination, jobs
 from creditloom.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
 from tests.llm.support import documents, prose, table
-from tests.support import rows
+from tests.support import plan_of, rows
 
 ITEMS = "item_id long, text string"
 QUESTION = (
@@ -23,7 +23,8 @@ def benchmark(spark):
 
 
 def leaks(spark, benchmark, *texts):
-    docs = documents(spark, [(n, f"{prose(50, 9)} {t} {prose(51, 9)}") for n, t in enumerate(texts)])
+    before, after = prose(5000, 9), prose(5001, 9)
+    docs = documents(spark, enumerate(f"{before} {text} {after}" for text in texts))
     return rows(benchmark_matches(docs, benchmark), "doc_id", "item_id", "changed_slots")
 
 
@@ -56,17 +57,32 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, benchmark, monkeypatch):
     assert leaks(spark, benchmark, f"{ITEM} {prose(2, 60)}") == [(0, 1, 0), (0, 2, 0)]
 
 
-def test_odd_rows(spark, benchmark):
-    first, rest = "name the largest", "known prime"
-    records = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (None, ITEM), (5, first), (6, rest)]
+def test_documents_are_searched_once_and_not_shuffled(spark, benchmark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id) AS text")
+    for operator in (benchmark_matches, flag_contaminated, drop_contaminated):
+        plan = plan_of(operator(docs, benchmark))
+        assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_an_opening_that_all_items_share_is_no_leak(spark):
+    opening = prose(0, 10)
+    items = table(spark, [(n or None, f"{opening} {prose(n + 1, 20)}") for n in range(3000)], ITEMS)
+    assert leaks(spark, items, opening, f"{opening} {prose(1, 20)}") == [(1, None, 0)]
+
+
+@pytest.mark.parametrize("block_bytes", [200, decontamination.BLOCK_BYTES])
+def test_odd_rows(spark, benchmark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    halves = [(5, "name the largest"), (6, "known prime")]
+    records = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), *halves]
     docs = documents(spark, [*records, (4, f"{prose(9, 400_000)} {ITEM}")])
-    flagged = flag_contaminated(docs, benchmark)
-    assert flagged.count() == 8
-    assert rows(flagged.where("contaminated"), "doc_id", "item_ids") == [(3, [1]), (3, [1]), (4, [1])]
+    flagged = rows(flag_contaminated(docs, benchmark), "contaminated", "doc_id", "item_ids")
+    assert flagged[:5] == [(False, doc_id, []) for doc_id in (1, 2, 3, 5, 6)]
+    assert flagged[5:] == [(True, doc_id, [1]) for doc_id in (None, 3, 3, 4)]
     kept = drop_contaminated(docs.coalesce(1).sortWithinPartitions("doc_id"), benchmark)
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id") == [(None,), (1,), (2,), (5,), (6,)]
-    assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == 8
+    assert rows(kept, "doc_id") == [(1,), (2,), (3,), (5,), (6,)]
+    assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == 9
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
 
 
