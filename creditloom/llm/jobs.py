@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.byte_pairs import Vocabulary
 from creditloom.llm.decontamination import flag_contaminated
-from creditloom.llm.exact_copies import mark_copies
-from creditloom.llm.licenses import scan_licenses
-from creditloom.llm.near_copies import near_copy_groups
-from creditloom.llm.packing import cut_pieces, pack_pieces
-from creditloom.llm.quality import KEEP_SCORE, QualityModel, fit_quality, score_quality
-from creditloom.llm.repeated_lines import remove_repeated_lines
-from creditloom.llm.repeated_passages import remove_repeated_passages
-from creditloom.llm.token_counts import count_tokens
+from creditloom.llm.exact_copies import fold_case_and_spacing, mark_copies, unchanged
+from creditloom.llm.incidence import BLOCK_TEXT_BYTES
+from creditloom.llm.licenses import MIN_COVERAGE, scan_licenses
+from creditloom.llm.near_copies import SHINGLE_WORDS, SIMILARITY_PERCENT, near_copy_groups
+from creditloom.llm.packing import END_ID, SEQUENCE_TOKENS, cut_pieces, pack_pieces
+from creditloom.llm.quality import (
+    KEEP_SCORE,
+    MAX_EXAMPLES,
+    QualityModel,
+    fit_quality,
+    score_quality,
+)
+from creditloom.llm.repeated_lines import WINDOW_LINES, remove_repeated_lines
+from creditloom.llm.repeated_passages import MIN_PASSAGE_BYTES, remove_repeated_passages
+from creditloom.llm.token_counts import TOKEN_LIMIT, count_tokens
 from creditloom.llm.url_filter import judge_urls
+from creditloom.sources.files import read_csv
 from creditloom.sources.tables import literal_table, table_path
 
 # The columns that the jobs read.
@@ -23,6 +31,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string",
 }
+RULE_SCHEMA = "host string, path string, verdict string"
 URL_RULES = (
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -43,68 +52,119 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+def quality_model(
+    spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES
+) -> QualityModel:
     """Fit the quality classifier on the labelled documents that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_quality(read_corpus_table(spark, data_dir, "documents"), labels)
+    return fit_quality(_documents(spark, data_dir), labels, max_examples)
 
 
-def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles are at least 80% alike."""
-    return near_copy_groups(read_corpus_table(spark, data_dir, "documents"))
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules_dir: str | None = None) -> DataFrame:
+    """Allow or block each page by the longest rule that fits its URL.
+
+    CSV files of host, path and verdict in `rules_dir` take the place of the built-in rules.
+    """
+    if rules_dir:
+        rules = read_csv(spark, rules_dir, RULE_SCHEMA, multiline=False)
+    else:
+        rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Score every document's quality, learning nothing from the held-out labels."""
+    model = quality_model(spark, data_dir, max_examples)
+    return score_quality(_documents(spark, data_dir), model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def license_scan(
+    spark: SparkSession, data_dir: str, *, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
+    """List the licences that each document states, and the strictest of their terms."""
+    return scan_licenses(_documents(spark, data_dir), min_coverage=min_coverage)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item, literally or with other values."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return flag_contaminated(read_corpus_table(spark, data_dir, "documents"), benchmark)
+    return flag_contaminated(_documents(spark, data_dir), benchmark)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Count each document's tokens, and find how much of it fits in 512."""
-    vocabulary = Vocabulary.load(spark, tokenizer)
-    return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+def exact_dedup(
+    spark: SparkSession, data_dir: str, *, keep: str = "largest", fold: bool = False
+) -> DataFrame:
+    """Group the documents with identical texts, keeping the one with the largest id.
 
+    With `fold`, letter case and spacing do not matter.
+    """
+    normalise = fold_case_and_spacing if fold else unchanged
+    return mark_copies(_documents(spark, data_dir), normalise, keep)
 
-def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all but the first occurrence of any three consecutive lines."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+
+def jaccard_components(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    count_links: bool = False,
+    block_bytes: int = BLOCK_TEXT_BYTES,
+) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80% alike."""
+    docs = _documents(spark, data_dir)
+    return near_copy_groups(docs, shingle_words, percent, count_links, block_bytes)
 
 
-def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all but the first occurrence of long passages."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+def line_dedup(
+    spark: SparkSession, data_dir: str, *, window_lines: int = WINDOW_LINES
+) -> DataFrame:
+    """Remove all but the first occurrence of any three consecutive lines."""
+    return remove_repeated_lines(_documents(spark, data_dir), window_lines)
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the licences that each document states, and the strictest of their terms."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+def substring_dedup(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = MIN_PASSAGE_BYTES
+) -> DataFrame:
+    """Remove all but the first occurrence of long passages."""
+    return remove_repeated_passages(_documents(spark, data_dir), min_bytes)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the longest rule that fits its URL."""
-    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, limit: int = TOKEN_LIMIT
+) -> DataFrame:
+    """Count each document's tokens, and find how much of it fits in 512."""
+    return count_tokens(_documents(spark, data_dir), Vocabulary.load(spark, tokenizer), limit)
 
 
-def sequence_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+) -> DataFrame:
     """Plan sequences of at most 1024 tokens: each piece's place, and a checksum of its ids."""
     vocabulary = Vocabulary.load(spark, tokenizer)
-    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces()
+    pieces = cut_pieces(_documents(spark, data_dir), vocabulary, capacity, end_id)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksummed, capacity).pieces()
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, learning nothing from the held-out labels."""
-    model = quality_model(spark, data_dir)
-    return score_quality(read_corpus_table(spark, data_dir, "documents"), model).select(
-        "doc_id",
-        is_held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
-    )
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents")
 
 
-def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents with identical texts, keeping the one with the largest id."""
-    return mark_copies(read_corpus_table(spark, data_dir, "documents"), keep="largest")
+AREAS = {
+    "Filters": (url_verdicts, quality_scores, license_scan, benchmark_contamination),
+    "Deduplication": (exact_dedup, jaccard_components, line_dedup, substring_dedup),
+    "Tokens": (token_counts, sequence_packing),
+}
