@@ -4,8 +4,11 @@ Each stage takes what the one before it kept. The first four return the rows tha
 columns unchanged; the operators they call say what becomes of null, repeated and empty input.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom import cli
 from creditloom.llm.byte_pairs import Vocabulary
 from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.exact_copies import drop_copies
@@ -13,7 +16,7 @@ from creditloom.llm.jobs import quality_model, read_corpus_table
 from creditloom.llm.near_copies import drop_near_copies
 from creditloom.llm.packing import cut_pieces, pack_pieces
 from creditloom.llm.quality import drop_low_quality
-from creditloom.sources.tables import table_path
+from creditloom.sources.tables import table_path, tables_fingerprint
 from creditloom.sources.workspace import Workspace
 
 
@@ -57,10 +60,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, saving each result and reading it back.
 
-    The results lie under their stage's name in `out_dir`, or in a new folder of the shared one.
+    The results lie under their stage's name in `out_dir`, or in a new folder of the shared one. A
+    restart with the same `out_dir` skips the stages that were finished from unchanged tables.
     """
     out = Workspace(spark, out_dir)
+    inputs = tables_fingerprint(spark, sf_dir, "documents", "labels", "benchmark")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = out.save(stage(spark, docs, sf_dir), name)
+        docs = out.stage(name, partial(stage, spark, docs, sf_dir), inputs)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser({"Pipeline": [run]}, "corpus_pipeline.py"))
