@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from creditloom.llm.packing import END_ID, ID_TYPE
 from tests.llm.support import documents, prose, table
-from tests.support import rows
+from tests.support import modified, rows
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 CLEAN = [(n, prose(n, 120)) for n in range(60)]
@@ -50,6 +50,10 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(
         unpacked += zip(doc_ids, map(list, np.split(np.frombuffer(ids, ID_TYPE), offsets[1:])))
     assert sorted(unpacked) == [(doc_id, [*true_ids(text), END_ID]) for doc_id, text in CLEAN]
 
+    written = modified(tmp_path)
+    assert rows(corpus_pipeline.run(spark, corpus_dir, str(tmp_path))) == rows(packed)
+    assert modified(tmp_path) == written
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=STAGE_NAMES[:-1])
 def test_a_filter_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
@@ -62,7 +66,8 @@ def test_a_filter_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, sta
 def test_packing_takes_odd_rows_and_an_empty_table(spark, corpus_dir, true_ids):
     packed, expected = Counter(), Counter()
     for sequence in corpus_pipeline.pack(spark, documents(spark, ODD), corpus_dir).collect():
-        for doc_id, length in zip(sequence.doc_ids, np.diff([*sequence.offsets, sequence.n_tokens])):
+        lengths = np.diff([*sequence.offsets, sequence.n_tokens])
+        for doc_id, length in zip(sequence.doc_ids, lengths):
             packed[doc_id] += length
     for doc_id, text in ODD:
         expected[doc_id] += len(true_ids(text)) + 1
