@@ -77,14 +77,15 @@ def test_changed_settings_redo_a_backfill_month(spark, tiny_dir, tmp_path):
 def test_monitoring_reads_stored_scores_and_keeps_ties_in_one_bin(spark, tiny_dir, tmp_path):
     cases = spark.read.parquet(f"{tiny_dir}/loan_cases.parquet")
     constants = [f"0.5D AS {name}" for name in (*risk.SCORECARD_INPUTS, "risk_score")]
-    perfect, reverse = "fstqpd30 / 2 AS geo_score", "-fstqpd30 / 2 AS combined_score"
+    perfect, reverse = "fstqpd30 / 2 AS geo_score", "case_id % 97 / 99 - fstqpd30 AS combined_score"
     stored = cases.selectExpr("case_id", "'NTC' AS ntc_flag", perfect, reverse, *constants)
     stored.where("fstqpd30 = 1 OR case_id % 8 = 0").write.parquet(f"{tmp_path}/{risk.CASE_SCORES}")
     report = reviews.monitor_location_scores(spark, str(tmp_path), tiny_dir, tmp_path / "out")
     found = {row.score_name: row for row in report.where("period = 'all'").collect()}
     assert found["fpd10"][5:] == (0, 0, pytest.approx(1))
     assert found["combined_score"][5:] == (-1, 0, 0)
-    assert found["geo_score"].gini == 1
+    # Two values give two edges, and so a single bin.
+    assert found["geo_score"][5:] == (1, 0, pytest.approx(1))
     assert len(read_export(tmp_path / "out/score_report_csv/segment=NTC")) == report.count() / 2
 
 
