@@ -150,23 +150,22 @@ def test_patience_outlasts_a_short_plateau_but_not_a_long_one():
 
 
 def test_a_signal_stops_later_than_noise(planted):
-    # The weight evens out the classes, so that noise does not even have a base rate to learn.
     # Deep trees would learn the planted signal at once, but stumps need many rounds for it.
-    trees = TreeSettings(max_depth=1, rounds=80, bad_weight=2)
-    stopping = F.col("fold") == 1
-    signal, noise = (
-        fit_boosted(planted, features, "label", trees, stopping) for features in (LINEAR, ["noise"])
-    )
+    trees, stopping = TreeSettings(max_depth=1, rounds=45, bad_weight=2), F.col("fold") == 1
+    signal = fit_boosted(planted, LINEAR, "label", trees, stopping)
+    # With every validation row under both labels, noise cannot rank them even by chance.
+    mirrored = planted.where(stopping).withColumn("label", 1 - F.col("label"))
+    noise = fit_boosted(planted.union(mirrored), ["noise"], "label", trees, stopping)
     assert noise.rounds + 20 < signal.rounds
 
 
-def test_the_trees_after_the_lowest_validation_loss_are_cut_off(spark, planted, tmp_path):
+def test_the_trees_after_the_highest_validation_auc_are_cut_off(spark, planted, tmp_path):
     trees, stopping = replace(TREES, rounds=15, bad_weight=2), F.col("fold") == 1
     whole = fit_boosted(planted.where(~stopping), ["noise"], "label", trees)
     judged = frame(whole.score_by_round(planted.where(stopping), "id", ["label"]))
-    losses = (1 + judged.label) * np.log1p(np.exp(2 * (1 - 2 * judged.label) * judged.margin))
+    ginis = [pairwise_gini(each["label"], each["margin"]) for _, each in judged.groupby("round")]
     stopped = fit_boosted(planted, ["noise"], "label", trees, stopping)
-    assert 1 < stopped.rounds == losses.groupby(judged["round"]).sum().idxmin() < 15
+    assert stopped.rounds == np.argmax(ginis) + 1 < 15
 
     stopped.save(spark, str(tmp_path))
     fewer = replace(trees, rounds=stopped.rounds)
