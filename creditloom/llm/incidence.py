@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, repeats
+from creditloom.llm.cells import Cells
 from creditloom.sources.scratch import checkpoint
 
 # The text whose n-grams fill one block, and the documents from which a column is split by rows.
@@ -27,8 +29,6 @@ BLOCK_TEXT_BYTES = 10_000_000
 HOT_COLUMN_ROWS = 20_000
 # The entries of one passage that may meet in a block.
 MERGED_ENTRIES = 200_000
-# Beyond this many blocks, a task takes several, one after the other.
-MAX_TASKS = 100_000
 
 _COLUMN_CELLS = {"doc_id": "<i8", "digest": "<i8", "weight": "<i4"}
 _ROW_CELLS = {"doc_id": "<i8", "holders": "<i8", "passage": "<i8", "anchor": "<i8", "weight": "<i4"}
@@ -82,17 +82,13 @@ def reduced_rows(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     sampled = sample.mapInArrow(partial(_entries, width), "doc_id long, digest long")
     hot = repeats.hot_digests(sampled, HOT_COLUMN_ROWS).toArrow().sort_by("digest")
 
-    def by_block(cells: DataFrame):
-        return cells.repartitionById(min(blocks, MAX_TASKS), "block").groupBy("block")
-
+    by_column, by_row = Cells(blocks, _COLUMN_CELLS), Cells(blocks, _ROW_CELLS)
     # The more text is dealt at once, the fuller the cells; shingling needs the most memory.
-    deal = partial(_column_cells, width, blocks, hot, block_bytes // 5 + 1)
-    cells = docs.mapInArrow(deal, _schema(_COLUMN_CELLS))
-    cells = by_block(cells).applyInArrow(lambda cell: _shared(cell, blocks, hot), cells.schema)
-    cells = by_block(cells).applyInArrow(
-        lambda cell: _passages(cell, blocks, hot), _schema(_ROW_CELLS)
-    )
-    return by_block(cells).applyInArrow(lambda cell: _assemble_rows(cell, percent), _ROWS)
+    deal = partial(_column_cells, width, by_column, hot, block_bytes // 5 + 1)
+    cells = docs.mapInArrow(deal, by_column.schema)
+    cells = by_column.per_block(cells, partial(_shared, by_column, hot), by_column.schema)
+    cells = by_column.per_block(cells, partial(_passages, by_row, hot), by_row.schema)
+    return by_row.per_block(cells, lambda _, *entries: _assemble_rows(percent, *entries), _ROWS)
 
 
 class _Columns(NamedTuple):
@@ -128,9 +124,10 @@ def _entries(
 
 
 def _column_cells(
-    width: int, blocks: int, hot: pa.Table, text_bytes: int, batches: Iterator[pa.RecordBatch]
+    width: int, cells: Cells, hot: pa.Table, text_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Deal entries to blocks by column, or by row in a hot column. A row's first has its size."""
+    sender, blocks = TaskContext.get().partitionId(), cells.blocks
     for entries in _entries(width, batches, text_bytes):
         ids, found = entries["doc_id"].to_numpy(), entries["digest"].to_numpy()
         firsts = arrays.run_starts(ids)
@@ -139,15 +136,15 @@ def _column_cells(
         targets = found % blocks
         is_hot = arrays.flags(pc.is_in(entries["digest"], hot["digest"].combine_chunks()))
         targets[is_hot] = _row_blocks(ids[is_hot], blocks)
-        yield _deal(targets, _COLUMN_CELLS, doc_id=ids, digest=found, weight=sizes)
+        yield cells.pack(sender, targets, doc_id=ids, digest=found, weight=sizes)
 
 
-def _shared(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
+def _shared(cells: Cells, hot: pa.Table, block: int, *entries: np.ndarray) -> pa.RecordBatch:
     """Deal a block's shared columns by their holders. A column's first entry has its weight.
 
     Each size goes on as a column that only its row holds.
     """
-    ids, found, sizes = _gather(cells, _COLUMN_CELLS)
+    ids, found, sizes = entries
     sized = np.flatnonzero(sizes)
     own = _Columns(ids[sized], np.ones_like(sized), np.zeros_like(sized), sizes[sized])
 
@@ -162,18 +159,17 @@ def _shared(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
     columns = _Columns(*map(np.append, own, shared)).merged()
 
     # Every block may send the same long list, so such lists are merged in several places.
-    lanes = -(-columns.lengths * blocks // MERGED_ENTRIES)
-    targets = (columns.keys() + cells["block"][0].as_py() % lanes) % blocks
+    lanes = -(-columns.lengths * cells.blocks // MERGED_ENTRIES)
+    targets = (columns.keys() + block % lanes) % cells.blocks
     marks = {name: np.zeros(len(columns.ids), np.int64) for name in ("digest", "weight")}
     marks["digest"][columns.starts()] = columns.digests
     marks["weight"][columns.starts()] = columns.weights
-    dealt = _deal(np.repeat(targets, columns.lengths), _COLUMN_CELLS, doc_id=columns.ids, **marks)
-    return pa.table(dealt)
+    return cells.pack(block, np.repeat(targets, columns.lengths), doc_id=columns.ids, **marks)
 
 
-def _passages(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
+def _passages(cells: Cells, hot: pa.Table, block: int, *entries: np.ndarray) -> pa.RecordBatch:
     """Merge columns into passages and deal these to their rows. A size has no holders."""
-    ids, digests, weights = _gather(cells, _COLUMN_CELLS)
+    ids, digests, weights = entries
     starts = np.flatnonzero(weights)
     lengths = np.diff(starts, append=len(ids))
     columns = _Columns(ids, lengths, digests[starts], weights[starts]).merged()
@@ -188,14 +184,13 @@ def _passages(cells: pa.Table, blocks: int, hot: pa.Table) -> pa.Table:
     for name, source in {"holders": "rows", "passage": "digest", "anchor": "doc_id"}.items():
         described[name][at] = hot[source].to_numpy()[known]
 
-    entries = {name: np.repeat(values, columns.lengths) for name, values in described.items()}
-    targets = _row_blocks(columns.ids, blocks)
-    return pa.table(_deal(targets, _ROW_CELLS, doc_id=columns.ids, **entries))
+    facts = {name: np.repeat(values, columns.lengths) for name, values in described.items()}
+    return cells.pack(block, _row_blocks(columns.ids, cells.blocks), doc_id=columns.ids, **facts)
 
 
-def _assemble_rows(cells: pa.Table, percent: int) -> pa.Table:
+def _assemble_rows(percent: int, *entries: np.ndarray) -> pa.Table:
     """Order each document's passages from rare to common, and apply the bounds of its size."""
-    ids, holders, passages, anchors, weights = _gather(cells, _ROW_CELLS)
+    ids, holders, passages, anchors, weights = entries
     order = np.lexsort((passages, holders, ids))
     distinct = arrays.run_starts(ids[order], holders[order], passages[order])
     weights = np.add.reduceat(weights[order], distinct, dtype=np.int64)
@@ -234,26 +229,3 @@ def _assemble_rows(cells: pa.Table, percent: int) -> pa.Table:
 
 def _row_blocks(ids: np.ndarray, blocks: int) -> np.ndarray:
     return arrays.scrambled(ids).view(np.int64) % blocks
-
-
-def _schema(layout: dict[str, str]) -> str:
-    return ", ".join(["block int", *(f"{name} binary" for name in layout)])
-
-
-def _deal(targets: np.ndarray, layout: dict[str, str], **columns: np.ndarray) -> pa.RecordBatch:
-    """One cell per target block, with that block's part of every column."""
-    counts = np.bincount(targets)
-    order = np.argsort(targets.astype(np.min_scalar_type(len(counts))), kind="stable")
-    used = np.flatnonzero(counts)
-    parts = {
-        name: arrays.as_blobs(np.asarray(columns[name], kind)[order], counts[used])
-        for name, kind in layout.items()
-    }
-    return pa.record_batch({"block": used.astype(np.int32), **parts})
-
-
-def _gather(cells: pa.Table, layout: dict[str, str]) -> list[np.ndarray]:
-    return [
-        np.concatenate([arrays.raw_bytes(chunk)[0] for chunk in cells[name].chunks]).view(kind)
-        for name, kind in layout.items()
-    ]

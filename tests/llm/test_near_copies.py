@@ -63,9 +63,11 @@ def test_components_and_link_counts_equal_all_pairs(spark, any_scale, width, per
     assert rows(near_copy_groups(docs, width, percent)) == [row[:3] for row in expected]
 
 
-def test_tasks_that_hold_several_small_blocks_give_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [1000, 5], ids=["straight", "through relays"])
+def test_tasks_that_hold_several_small_blocks_give_the_same_groups(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("creditloom.llm.cells.FAN_OUT", fan_out)
     monkeypatch.setattr("creditloom.llm.repeats.SAMPLE_SHARE", 0.5)
-    monkeypatch.setattr("creditloom.llm.incidence.MAX_TASKS", 3)
+    monkeypatch.setattr("creditloom.llm.cells.MAX_TASKS", 3)
     records = families(1)
     found = near_copy_groups(documents(spark, records), block_bytes=2000)
     assert rows(found) == [row[:3] for row in all_pairs(records)]
