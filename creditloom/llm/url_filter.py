@@ -2,6 +2,7 @@
 
 The rules become sorted digest arrays that Spark ships to each executor's disk once. A URL first
 asks which of its host's suffixes have rules, and with which path lengths, and probes for those.
+Rules too large for an executor's disk are asked the same two questions by shuffled joins instead.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from creditloom.llm import arrays
 from creditloom.llm.digest_array import DigestArray, build_digest_array
 from creditloom.llm.documents import readable
+from creditloom.operators.lookup import Lookup
 from creditloom.sources.files import write_bytes
 from creditloom.sources.scratch import checkpoint, fresh_folder
 
@@ -58,29 +60,32 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}, not {default!r}")
-    files, longest_host = _ship_rules(rules)
-
-    @F.arrow_udf("rule string, verdict string")
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        tables = [DigestArray(SparkFiles.get(name)) for name in files]
-        return _winning_rules(tables, hosts, paths, longest_host)
+    entries = _entries(rules)
+    size, longest_host = entries.agg(
+        F.coalesce(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.lit(0)),
+        F.coalesce(F.max(F.length(F.substring_index("key", _SEPARATOR, 1))), F.lit(0)),
+    ).first()
 
-    parts = pages.select(key, host_of("url").alias("host"), path_of("url").alias("path"))
-    return parts.withColumn("winner", judge("host", "path")).select(
-        *parts.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    parts = pages.select(
+        F.col(key).alias("page"), host_of("url").alias("host"), path_of("url").alias("path")
     )
+    if size <= SHIPPED_BYTES:
+        judged = _probe_rules(parts, _ship(entries, size), longest_host)
+    else:
+        judged = _join_rules(parts, entries, longest_host)
+    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("page").alias(key), "host", "path", "winner.rule", verdict)
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 
 
-def _ship_rules(rules: DataFrame) -> tuple[list[str], int]:
-    """Write and ship the arrays; return their file names and the length of the longest host.
+def _entries(rules: DataFrame) -> DataFrame:
+    """The rules as a `key` and an integer `value` per entry.
 
     A host has one entry per length of its rules' paths, and a rule has one with its verdict.
     """
-    spark = rules.sparkSession
     usable = rules.select(
         _lower(readable("host")).alias("host"),
         readable("path").alias("path"),
@@ -91,21 +96,54 @@ def _ship_rules(rules: DataFrame) -> tuple[list[str], int]:
         *("host", F.length("path").cast("long")),
         *(F.concat_ws(_SEPARATOR, "host", "path"), "verdict"),
     )
-    entries = checkpoint(usable.select(both.alias("key", "value")).distinct())
-    size, longest_host = entries.agg(
-        F.sum(F.octet_length("key") + _ENTRY_BYTES),
-        F.max(F.length(F.substring_index("key", _SEPARATOR, 1))),
-    ).first()
-    if (size or 0) > SHIPPED_BYTES:
-        raise ValueError(f"The rules take {size} bytes, and at most {SHIPPED_BYTES} are shipped")
+    return checkpoint(usable.select(both.alias("key", "value")).distinct())
 
-    count = math.ceil((size or 1) / FILE_BYTES)
+
+def _ship(entries: DataFrame, size: int) -> list[str]:
+    """Write the digest arrays, send them to the executors, and return their file names."""
+    spark, count = entries.sparkSession, max(math.ceil(size / FILE_BYTES), 1)
     paths = [fresh_folder(spark, "url-rules") for _ in range(count)]
     for number, path in enumerate(paths):
         part = entries.where(F.pmod(F.xxhash64("key"), count) == number).toArrow()
         content = build_digest_array(part["key"].combine_chunks(), part["value"].to_numpy())
         spark.sparkContext.addFile(write_bytes(spark, path, content))
-    return [path.rsplit("/", 1)[1] for path in paths], longest_host or 0
+    return [path.rsplit("/", 1)[1] for path in paths]
+
+
+def _probe_rules(parts: DataFrame, files: list[str], longest_host: int) -> DataFrame:
+    """Add each row's `winner` from the shipped arrays."""
+
+    @F.arrow_udf("rule string, verdict string")
+    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        tables = [DigestArray(SparkFiles.get(name)) for name in files]
+        return _winning_rules(tables, hosts, paths, longest_host)
+
+    return parts.withColumn("winner", judge("host", "path"))
+
+
+def _join_rules(parts: DataFrame, entries: DataFrame, longest_host: int) -> DataFrame:
+    """Add each row's `winner` by salted joins, in which a repeated URL is judged once."""
+    table, labels = Lookup(entries, ["key"]), F.col("labels")
+    suffixes = F.transform(
+        labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), ".")
+    )
+    asked = (
+        checkpoint(parts.select("host", "path").distinct())
+        .withColumn("labels", F.split(F.right("host", F.lit(longest_host + 1)), r"\."))
+        .select("host", "path", F.explode(suffixes).alias("key"))
+    )
+    prefix = F.left("path", F.col("value").cast("int"))
+    candidates = table.join_to(asked).select(
+        "host",
+        "path",
+        F.length("key").alias("host_length"),
+        F.concat("key", prefix).alias("rule"),
+        F.concat_ws(_SEPARATOR, "key", prefix).alias("key"),
+    )
+    verdict = F.get(F.lit(list(VERDICTS)), F.col("value").cast("int")).alias("verdict")
+    winner = F.max_by(F.struct("rule", verdict), F.struct(F.length("rule"), "host_length", "value"))
+    winners = table.join_to(candidates).groupBy("host", "path").agg(winner.alias("winner"))
+    return Lookup(winners, ["host", "path"]).join_to(parts, "left")
 
 
 def _winning_rules(

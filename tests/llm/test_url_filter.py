@@ -28,9 +28,17 @@ def scan_all_rules(url, rules):
     return host, path, rule, verdict
 
 
-@pytest.mark.parametrize("file_bytes", [url_filter.FILE_BYTES, 500])
-def test_the_longest_fitting_rule_wins(spark, monkeypatch, file_bytes):
-    monkeypatch.setattr(url_filter, "FILE_BYTES", file_bytes)
+@pytest.fixture(params=["one array", "several arrays", "too large to ship"])
+def any_rule_size(request, monkeypatch):
+    if request.param == "several arrays":
+        monkeypatch.setattr(url_filter, "FILE_BYTES", 500)
+    if request.param == "too large to ship":
+        monkeypatch.setattr(url_filter, "SHIPPED_BYTES", -1)
+        monkeypatch.setattr("creditloom.operators.lookup.BROADCAST_ROWS", -1)
+        monkeypatch.delattr(url_filter, "build_digest_array")
+
+
+def test_the_longest_fitting_rule_wins(spark, any_rule_size):
     draw = random.Random(0)
 
     def host(labels):
@@ -51,7 +59,7 @@ def test_the_longest_fitting_rule_wins(spark, monkeypatch, file_bytes):
     assert rows(judged) == expected
 
 
-def test_odd_rules_repeated_rows_and_empty_tables(spark):
+def test_odd_rules_repeated_rows_and_empty_tables(spark, any_rule_size):
     pages = table(spark, [(1, "x://a.test"), (1, "x://a.test"), (None, "x://b.test/")], PAGES)
     rules = [("A.test", None, "allow"), (None, "/", "block"), ("b.test", "/", None)]
     assert rows(judge_urls(pages, table(spark, rules, RULES), "block"), "page_id", "verdict") == [
@@ -63,12 +71,6 @@ def test_odd_rules_repeated_rows_and_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, rules, RULES)).isEmpty()
 
 
-def test_rules_beyond_the_bound_are_refused(spark, monkeypatch):
-    monkeypatch.setattr("creditloom.llm.url_filter.SHIPPED_BYTES", 10)
-    with pytest.raises(ValueError, match="are shipped"):
-        judge_urls(table(spark, [], PAGES), table(spark, [("a", "/", "block")], RULES))
-
-
 def test_pages_are_not_shuffled(spark):
     pages = spark.range(5).selectExpr("id AS page_id", "concat('x://', id) AS url")
     assert "Exchange" not in plan_of(judge_urls(pages, table(spark, [("a", "/", "block")], RULES)))
