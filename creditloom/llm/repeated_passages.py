@@ -1,19 +1,21 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends wherever that hash is lower than anywhere else
-within a radius. Such a cut depends only on the bytes around it, so a passage is cut alike wherever
-it stands, and an insertion disturbs only the chunks next to it. Unlike a test of the hash against a
-mask, this rule gives neither tiny chunks nor a long tail of large ones.
+A gear hash rolls over each text, and a chunk ends wherever that hash is the lowest within a radius.
+Such a cut depends only on the bytes around it, so a passage is cut alike wherever it stands, and an
+insertion disturbs only the chunks next to it. Unlike a test of the hash against a mask, this rule
+gives no long tail of large chunks. It gives tiny ones only where a text says the same few bytes
+over and over, and those travel as one row.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import cut_bytes, digests, raw_bytes, scrambled, text_batches
+from creditloom.llm import arrays
 from creditloom.llm.documents import attach_by_id, one_text_per_id, texts
 from creditloom.llm.repeats import SPANS, Salter, later_occurrences, merged_spans, planning_sample
 
@@ -21,7 +23,7 @@ CUT_RADIUS = 16
 MIN_PASSAGE_BYTES = 128
 
 _HASH_BITS = 16
-_GEAR = scrambled(np.arange(256)).astype(np.uint16)
+_GEAR = arrays.scrambled(np.arange(256)).astype(np.uint16)
 _BLANK = ord(" ")
 
 
@@ -39,14 +41,10 @@ def remove_repeated_passages(
     document with the greatest of their texts, and a row without an id comes back unchanged. An
     empty table gives no rows; other columns are ignored.
     """
-
-    def pieces(part: DataFrame) -> DataFrame:
-        return content_chunks(part, radius).withColumn("check", F.col("end") - F.col("start"))
-
     rows = one_text_per_id(docs)
     named = rows.where(F.col("doc_id").isNotNull())
-    salter = Salter(pieces(planning_sample(named)))
-    removals = merged_spans(later_occurrences(pieces(named), salter), min_bytes)
+    salter = Salter(content_chunks(planning_sample(named), radius))
+    removals = merged_spans(later_occurrences(content_chunks(named, radius), salter), min_bytes)
 
     text, spans = F.col("text"), F.coalesce("spans", F.array().cast(SPANS))
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
@@ -60,28 +58,33 @@ def remove_repeated_passages(
 
 
 def content_chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
-    """One row per chunk: `doc_id`, its `start` and `end` in bytes, and its 64-bit `digest`.
+    """Per chunk: `doc_id`, `start` and `end` in bytes, its `digest`, and its length as `check`.
 
-    Chunks cover each text without gaps and are about twice the radius long.
+    Chunks cover each text without gaps and are about twice the radius long. The copies that follow
+    a chunk at once share a second row, which reaches from the first of them to the last.
     """
     if radius < 1:
         raise ValueError("The radius must be at least one byte")
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            data, offsets = raw_bytes(batch["text"])
+        for batch in arrays.text_batches(batches):
+            data, offsets = arrays.raw_bytes(batch["text"])
             cuts = cut_points(data, offsets, radius)
-            owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+            chunks = arrays.cut_bytes(data, cuts)
+            firsts = _row_starts(chunks, np.searchsorted(cuts, offsets))
+            starts, ends = cuts[firsts], np.append(cuts[firsts], len(data))[1:]
+            owners = np.searchsorted(offsets, starts, "right") - 1
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
-                    "start": (cuts[:-1] - offsets[owners]).astype(np.int32),
-                    "end": (cuts[1:] - offsets[owners]).astype(np.int32),
-                    "digest": digests(cut_bytes(data, cuts)).view(np.int64),
+                    "start": (starts - offsets[owners]).astype(np.int32),
+                    "end": (ends - offsets[owners]).astype(np.int32),
+                    "digest": arrays.digests(chunks.take(firsts)).view(np.int64),
+                    "check": (cuts[firsts + 1] - starts).astype(np.int32),
                 }
             )
 
-    return texts(docs).mapInArrow(chunk, "doc_id long, start int, end int, digest long")
+    return texts(docs).mapInArrow(chunk, "doc_id long, start int, end int, digest long, check int")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -110,7 +113,7 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
     cost = (reluctance << _HASH_BITS) | gear_hashes(padded)
     lowest = _sliding_minimum(cost, radius)
     is_cut = np.zeros(len(cost), bool)
-    is_cut[radius:-radius] = cost[radius:-radius] < np.minimum(
+    is_cut[radius:-radius] = cost[radius:-radius] <= np.minimum(
         lowest[: -radius - 1], lowest[radius + 1 :]
     )
     is_cut = np.append((is_cut & (reluctance < 2))[in_text], True)
@@ -118,6 +121,14 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
     return np.flatnonzero(is_cut)
 
 
+def _row_starts(chunks: pa.Array, text_starts: np.ndarray) -> np.ndarray:
+    """The numbers of all chunks but those that equal the two before them in the same text."""
+    is_copy = np.zeros(len(chunks) + 1, bool)
+    is_copy[1:-1] = arrays.flags(pc.equal(chunks[1:], chunks[:-1]))
+    is_copy[text_starts] = False
+    return np.flatnonzero(~(is_copy & np.roll(is_copy, 1))[:-1])
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
