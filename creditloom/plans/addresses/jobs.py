@@ -85,7 +85,7 @@ def geocode_request_batch(
         F.col("case_id").cast("string").alias("referenceId"),
     )
     requests = out.save(requests.withColumn("request_body", F.to_json(body)), "requests")
-    requests.select("request_body").write.mode("overwrite").text(out.path("request_bodies"))
+    requests.select("request_body").write.mode("overwrite").text(out.target("request_bodies"))
     return requests
 
 

@@ -17,20 +17,26 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The output folders that this process has made, which are the only ones that it may replace.
+_CLAIMED: set[str] = set()
 
 
 def write_csv(
     df: DataFrame, path: str, by: Sequence[str] = (), encoding: str = UTF_8, **options
 ) -> None:
-    """Replace a folder of CSV files, with one subfolder per value of the `by` columns."""
-    writer = df.write.mode("overwrite").partitionBy(*by)
+    """Write a folder of CSV files, with one subfolder per value of the `by` columns.
+
+    The folder must be new, empty, or one that this run has made.
+    """
+    is_empty = _is_empty_folder(df.sparkSession, path)
+    writer = df.write.mode("append" if is_empty else "overwrite").partitionBy(*by)
     writer.options(
         **_CSV_DIALECT,
         **options,
         encoding=encoding,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         partitionOverwriteMode="static",
-    ).csv(path)
+    ).csv(path if is_empty else claim(df.sparkSession, path))
 
 
 def read_csv(
@@ -99,6 +105,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return a path for a writer to replace, provided that it is new or this run's own."""
+    if path not in _CLAIMED and exists(spark, path):
+        raise FileExistsError(f"{path} was not written by this run; choose another folder")
+    _CLAIMED.add(path)
+    return path
+
+
+def editions(spark: SparkSession, path: str) -> list[str]:
+    """The folders `path`, `path.2`, `path.3` and so on, as far as they exist."""
+    found = []
+    while exists(spark, edition := f"{path}.{len(found) + 1}" if found else path):
+        found.append(edition)
+    return found
+
+
+def claim_edition(spark: SparkSession, path: str) -> str:
+    """`claim` the newest of the `editions` if it is this run's own, and else the next."""
+    found = editions(spark, path)
+    if found and found[-1] in _CLAIMED:
+        return found[-1]
+    return claim(spark, f"{path}.{len(found) + 1}" if found else path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, location = _locate(spark, path)
@@ -139,6 +169,11 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def _is_empty_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and not len(file_system.listStatus(location))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.sources.files import exists, touch, write_csv
+from creditloom.sources.files import claim_edition, editions, exists, touch, write_csv
 from creditloom.sources.scratch import fresh_folder
 from creditloom.sources.versions import VersionedTable
 
@@ -18,7 +18,9 @@ LOGGED_ROWS = 50
 class Workspace:
     """Named results under one folder. Writing a name again replaces that result alone.
 
-    Without a folder, the results go to a new one under `spark.checkpoint.dir`.
+    What an earlier run left there is never removed: a later run writes beside it, to `<name>.2`,
+    `<name>.3` and so on. Without a folder, the results go to a new one under
+    `spark.checkpoint.dir`.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -28,37 +30,49 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def target(self, name: str) -> str:
+        """Where this run may write a result."""
+        return claim_edition(self.spark, self.path(name))
+
+    def newest(self, name: str) -> str:
+        """The folder of the last run that wrote a result to its end, or else its plain path."""
+        found = reversed(editions(self.spark, self.path(name)))
+        return next((at for at in found if exists(self.spark, f"{at}/_SUCCESS")), self.path(name))
+
     def finished(self, name: str) -> bool:
         """Whether a table was written to its end."""
-        return exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return exists(self.spark, f"{self.newest(name)}/_SUCCESS")
 
     def load(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Read a typed table."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.newest(name))
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write a typed table and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        LOG.info("Wrote %s", self.path(name))
-        return self.load(name, df.schema)
+        path = self.target(name)
+        df.write.mode("overwrite").parquet(path)
+        # A cluster may have switched Spark's own marker off.
+        touch(self.spark, f"{path}/_SUCCESS")
+        LOG.info("Wrote %s", path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def stage(self, name: str, build: Callable[[], DataFrame], inputs: str) -> DataFrame:
         """Build and save a table, unless an earlier attempt finished it from the same inputs.
 
         `inputs` identifies what the table is made from, usually by a `fingerprint`.
         """
-        marker = self.path(f"{name}/_BUILT_FROM_{inputs}")
-        if self.finished(name) and exists(self.spark, marker):
-            LOG.info("Reusing %s", self.path(name))
+        marker = f"_BUILT_FROM_{inputs}"
+        if self.finished(name) and exists(self.spark, f"{self.newest(name)}/{marker}"):
+            LOG.info("Reusing %s", self.newest(name))
             return self.load(name)
         saved = self.save(build(), name)
-        touch(self.spark, marker)
+        touch(self.spark, f"{self.target(name)}/{marker}")
         return saved
 
     def export(self, df: DataFrame, name: str, by: Sequence[str] = ()) -> str:
         """Write CSV files with headers to `<name>_csv` and return their folder."""
-        path = self.path(f"{name}_csv")
+        path = self.target(f"{name}_csv")
         write_csv(df, path, by)
         LOG.info("Wrote %s", path)
         return path

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.session import shuffle_partitions
-from creditloom.sources.files import subfolders
+from creditloom.sources.files import exists, subfolders
 from creditloom.sources.tables import SCHEMAS
 from creditloom.sources.workspace import Workspace
 
@@ -29,19 +29,26 @@ class View:
 class BatchTable:
     """A Parquet table that grows by a folder per micro-batch.
 
-    A batch that Spark repeats after a failure replaces its own folder, so nothing is doubled.
+    Only finished folders count, and a batch that Spark repeats after a failure is not written
+    again if it has one. So nothing is doubled.
     """
 
     def __init__(self, out: Workspace, name: str, schema: StructType):
         self.out, self.name, self.schema = out, name, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self.out.path(f"{self.name}/batch={batch_id}"))
+        name = f"{self.name}/batch={batch_id}"
+        if self.out.finished(name):
+            # Stateful steps must still see the batch, or they would not store their state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.out.save(rows, name)
 
     def read(self) -> DataFrame:
-        if not subfolders(self.out.spark, self.out.path(self.name)):
-            return self.out.spark.createDataFrame([], self.schema)
-        return self.out.load(self.name, self.schema).select(*self.schema.names)
+        spark, folder = self.out.spark, self.out.path(self.name)
+        batches = [f"{folder}/{name}" for name in subfolders(spark, folder)]
+        finished = [path for path in batches if exists(spark, f"{path}/_SUCCESS")]
+        return spark.read.schema(self.schema).parquet(*finished)
 
 
 class UpsertTable:
