@@ -3,6 +3,7 @@
 Both sides become templates, with typed placeholders for these slots. Hashed windows of the
 templates are joined, and windows that continue each other form a match. A match counts if its slots
 are filled consistently: a value that recurs in the item must recur in the document as well.
+A window that is nearly all slots says too little as a template, and is joined by its own words.
 
 The benchmark's windows are the broadcast side of the hash join, so documents are judged where they
 lie. A benchmark above `BLOCK_BYTES` takes a pass per block, and the findings are joined back.
@@ -83,7 +84,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns `doc_id`, `item_id`, `matched_words`, `item_words` and `changed_slots`, which is 0 for a
     literal copy. Letter case, spacing and punctuation around words do not matter. Items that are
-    null or under `MIN_ITEM_WORDS` long match nothing, and repeated items count once.
+    null or under `MIN_ITEM_WORDS` long match nothing, and repeated items count once. Where a
+    window of an item has under `MIN_FIXED_WORDS` words besides its slots, as in a list of numbers,
+    it matches only with the same values.
     """
     judged = _with_leaks(docs.select("doc_id", "text"), benchmark)
     return judged.select("row.doc_id", F.inline("leaks"))
@@ -177,7 +180,7 @@ def _readings(template: _Template) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _index(items: pa.Table) -> _Index:
-    """Windows that are nearly all placeholders would match anything, and are left out."""
+    """Windows that are nearly all placeholders would match anything, so they are kept literally."""
     template = _template(items["text"].combine_chunks())
     lengths = np.bincount(template.owners, minlength=len(items))
     widths, windows = np.minimum(lengths, WINDOW_WORDS), {}
@@ -189,6 +192,9 @@ def _index(items: pa.Table) -> _Index:
             fixed = arrays.offsets_of(~masked)
             telling = starts[fixed[starts + width] - fixed[starts] >= MIN_FIXED_WORDS]
             found.append([arrays.window_digests(hashes, width)[telling].view(np.int64), telling])
+        # The last reading masks the fewest words, so no reading holds what it leaves out.
+        vague = np.setdiff1d(starts, telling, assume_unique=True)
+        found.append([arrays.window_digests(template.values, width)[vague].view(np.int64), vague])
         windows[width] = np.unique(np.hstack(found), axis=1)
     return _Index(items["item_id"].to_pylist(), template, windows)
 
@@ -207,7 +213,7 @@ class _Matcher:
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the id, matched words, length and changed slots of each item that it leaks."""
         words, hits = _template(texts), [np.empty((3, 0), np.int64)]
-        for hashes, _ in _readings(words):
+        for hashes in (*(reading for reading, _ in _readings(words)), words.values):
             for width, table in self.tables.items():
                 probes = arrays.window_digests(hashes, width).view(np.int64)
                 at = np.flatnonzero(table.get_indexer(probes) >= 0)

@@ -52,6 +52,22 @@ def test_parts_and_short_items_need_enough_words(spark, benchmark):
     assert leaks(spark, benchmark, *texts) == [(0, 2, 0), (2, 2, 0), (3, 3, 0)]
 
 
+def test_items_that_are_mostly_numbers_match_by_their_own_values(spark):
+    texts = [
+        "What is the median of 12, 15, 17, 20, 22, 25, 31, 40, 44, 52, 60?",
+        "What is 12 * 34 + 56 - 78?",
+        "2 hours 15 minutes 32 seconds",
+    ]
+    items = table(spark, enumerate(texts), ITEMS)
+    quotes = [*texts, *(text.upper() for text in texts)]
+    others = [text.replace("2", "9") for text in texts]
+    docs = documents(spark, enumerate(f"{prose(1, 9)} {text} end" for text in quotes + others))
+    assert rows(benchmark_matches(docs, items)) == [
+        (n, n % 3, words, words, 0) for n, words in enumerate([16, 6, 6] * 2)
+    ]
+    assert rows(drop_contaminated(docs, items), "doc_id") == [(6,), (7,), (8,)]
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
     assert leaks(spark, benchmark, f"{ITEM} {prose(2, 60)}") == [(0, 1, 0), (0, 2, 0)]
