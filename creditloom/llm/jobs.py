@@ -18,7 +18,11 @@ from creditloom.llm.quality import (
     score_quality,
 )
 from creditloom.llm.repeated_lines import WINDOW_LINES, remove_repeated_lines
-from creditloom.llm.repeated_passages import MIN_PASSAGE_BYTES, remove_repeated_passages
+from creditloom.llm.repeated_passages import (
+    MIN_PASSAGE_BYTES,
+    MIN_PASSAGE_WORDS,
+    remove_repeated_passages,
+)
 from creditloom.llm.token_counts import TOKEN_LIMIT, count_tokens
 from creditloom.llm.url_filter import judge_urls
 from creditloom.sources.files import read_csv
@@ -131,10 +135,14 @@ def line_dedup(
 
 
 def substring_dedup(
-    spark: SparkSession, data_dir: str, *, min_bytes: int = MIN_PASSAGE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_bytes: int = MIN_PASSAGE_BYTES,
+    min_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
     """Remove all but the first occurrence of long passages."""
-    return remove_repeated_passages(_documents(spark, data_dir), min_bytes)
+    return remove_repeated_passages(_documents(spark, data_dir), min_bytes, min_words=min_words)
 
 
 def token_counts(

@@ -5,13 +5,18 @@ Such a cut depends only on the bytes around it, so a passage is cut alike wherev
 insertion disturbs only the chunks next to it. Unlike a test of the hash against a mask, this rule
 gives no long tail of large chunks. It gives tiny ones only where a text says the same few bytes
 over and over, and those travel as one row.
+
+A passage of short words may hold too few bytes of whole chunks to be noticed. Its own bytes tell
+whether that is so, and just those passages are compared by a digest of their own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,7 @@ from creditloom.llm.repeats import SPANS, Salter, later_occurrences, merged_span
 
 CUT_RADIUS = 16
 MIN_PASSAGE_BYTES = 128
+MIN_PASSAGE_WORDS = 50
 
 _HASH_BITS = 16
 _GEAR = arrays.scrambled(np.arange(256)).astype(np.uint16)
@@ -28,23 +34,35 @@ _BLANK = ord(" ")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES, radius: int = CUT_RADIUS
+    docs: DataFrame,
+    min_bytes: int = MIN_PASSAGE_BYTES,
+    radius: int = CUT_RADIUS,
+    min_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
     """Cut out every stretch of at least `min_bytes` whose chunks all occur earlier in the corpus.
 
     Returns per document `doc_id`, the remaining `text`, its former `n_bytes`, `n_removed_bytes` and
     `removed_spans` of UTF-8 offsets with exclusive ends. Earlier means a smaller id, or further up
-    in the same text. About one chunk at either end of a repeated passage stays, so the defaults
-    catch passages from about 40 words and spare single sentences.
+    in the same text. A passage of `min_words` that is repeated byte for byte is always cut, however
+    short its words. About one chunk at either end of a repeated passage may stay, so the defaults
+    catch ordinary prose from about 40 words and spare single sentences.
 
     A null text is empty, and a text of any length is read whole. Rows that share an id are one
     document with the greatest of their texts, and a row without an id comes back unchanged. An
     empty table gives no rows; other columns are ignored.
     """
+    if min_words < 1:
+        raise ValueError("A passage must have at least one word")
+
+    def pieces_of(some: DataFrame) -> DataFrame:
+        passages = partial(_thin_passages, radius=radius, min_bytes=min_bytes, words=min_words)
+        return _pieces(some, radius, _chunk_rows, passages)
+
     rows = one_text_per_id(docs)
     named = rows.where(F.col("doc_id").isNotNull())
-    salter = Salter(content_chunks(planning_sample(named), radius))
-    removals = merged_spans(later_occurrences(content_chunks(named, radius), salter), min_bytes)
+    salter = Salter(pieces_of(planning_sample(named)))
+    repeated = later_occurrences(pieces_of(named), salter, "check")
+    removals = merged_spans(repeated, min_bytes, exempt=F.col("check") < 0)
 
     text, spans = F.col("text"), F.coalesce("spans", F.array().cast(SPANS))
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
@@ -63,28 +81,7 @@ def content_chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
     Chunks cover each text without gaps and are about twice the radius long. The copies that follow
     a chunk at once share a second row, which reaches from the first of them to the last.
     """
-    if radius < 1:
-        raise ValueError("The radius must be at least one byte")
-
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches):
-            data, offsets = arrays.raw_bytes(batch["text"])
-            cuts = cut_points(data, offsets, radius)
-            chunks = arrays.cut_bytes(data, cuts)
-            firsts = _row_starts(chunks, np.searchsorted(cuts, offsets))
-            starts, ends = cuts[firsts], np.append(cuts[firsts], len(data))[1:]
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owners),
-                    "start": (starts - offsets[owners]).astype(np.int32),
-                    "end": (ends - offsets[owners]).astype(np.int32),
-                    "digest": arrays.digests(chunks.take(firsts)).view(np.int64),
-                    "check": (cuts[firsts + 1] - starts).astype(np.int32),
-                }
-            )
-
-    return texts(docs).mapInArrow(chunk, "doc_id long, start int, end int, digest long, check int")
+    return _pieces(docs, radius, _chunk_rows)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -121,6 +118,75 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
     return np.flatnonzero(is_cut)
 
 
+def _pieces(docs: DataFrame, radius: int, *finders: Callable[..., tuple]) -> DataFrame:
+    """The rows of all `finders`, which give starts, ends, digests and checks for a cut batch."""
+    if radius < 1:
+        raise ValueError("The radius must be at least one byte")
+
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches):
+            data, offsets = arrays.raw_bytes(batch["text"])
+            cuts = cut_points(data, offsets, radius)
+            for find in finders:
+                starts, ends, digests, checks = find(data, offsets, cuts)
+                owners = np.searchsorted(offsets, starts, "right") - 1
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(owners),
+                        "start": (starts - offsets[owners]).astype(np.int32),
+                        "end": (ends - offsets[owners]).astype(np.int32),
+                        "digest": digests.view(np.int64),
+                        "check": checks.astype(np.int32),
+                    }
+                )
+
+    return texts(docs).mapInArrow(chunk, "doc_id long, start int, end int, digest long, check int")
+
+
+def _chunk_rows(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple:
+    chunks = arrays.cut_bytes(data, cuts)
+    firsts = _row_starts(chunks, np.searchsorted(cuts, offsets))
+    starts, ends = cuts[firsts], np.append(cuts[firsts], len(data))[1:]
+    return starts, ends, arrays.digests(chunks.take(firsts)), cuts[firsts + 1] - starts
+
+
+def _thin_passages(
+    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, radius: int, min_bytes: int, words: int
+) -> tuple:
+    """The passages of so many `words` that are not sure to hold `min_bytes` of whole chunks.
+
+    Only cuts that depend on no byte outside a passage count, so all its copies are judged alike.
+    The check is the negated length, which sets passages apart from chunks. Neighbours that all
+    occur further up in their text share the row of the first of them.
+    """
+    starts, ends = _word_windows(data, offsets, words)
+    first = cuts.take(np.searchsorted(cuts, starts + radius + _HASH_BITS - 1), mode="clip")
+    last = cuts.take(np.searchsorted(cuts, ends - radius) - 1, mode="clip")
+    thin = np.flatnonzero(last - first < max(min_bytes, 1))
+    starts, ends, view = starts[thin], ends[thin], memoryview(data)
+    hashed = (xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts, ends))
+    digests = np.fromiter(hashed, np.uint64, len(thin))
+
+    owners = np.searchsorted(offsets, starts, "right")
+    is_copy = arrays.hash_index(digests ^ arrays.scrambled(owners)).duplicated()
+    opens = np.ones(len(thin) + 1, bool)
+    opens[1:-1] = ~(is_copy[1:] & is_copy[:-1] & (starts[1:] <= ends[:-1]))
+    firsts, lasts = opens[:-1], opens[1:]
+    return starts[firsts], ends[lasts], digests[firsts], (starts - ends)[firsts]
+
+
+def _word_windows(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple:
+    """The starts and ends of every so many consecutive `words` of one text."""
+    in_word = data > _BLANK
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[offsets] = False
+    ends = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~joined[:-1])[: len(ends)]
+    inside = ends <= np.repeat(offsets[1:], np.diff(np.searchsorted(starts, offsets)))
+    return starts[inside], ends[inside]
+
+
 def _row_starts(chunks: pa.Array, text_starts: np.ndarray) -> np.ndarray:
     """The numbers of all chunks but those that equal the two before them in the same text."""
     is_copy = np.zeros(len(chunks) + 1, bool)

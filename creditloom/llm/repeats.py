@@ -1,6 +1,6 @@
 """Finding what occurs more than once in a corpus, when one value may fill much of it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.session import shuffle_partitions
@@ -44,10 +44,11 @@ class Salter:
         return rows.join(F.broadcast(hot), "digest", "left").withColumn("salt", salt).drop("salts")
 
 
-def later_occurrences(pieces: DataFrame, salter: Salter) -> DataFrame:
+def later_occurrences(pieces: DataFrame, salter: Salter, *carried: str) -> DataFrame:
     """The `doc_id`, `start` and `end` of all but the first piece of each `digest` and `check`.
 
-    A hot digest has a first piece per salt, and only these meet to settle the very first.
+    A hot digest has a first piece per salt, and only these meet to settle the very first. The
+    `carried` columns come back as well.
     """
 
     def is_first(salt):
@@ -59,23 +60,26 @@ def later_occurrences(pieces: DataFrame, salter: Salter) -> DataFrame:
         undecided = marked.where(~F.col("first") | F.col("salt").isNotNull())
         finalists_together = F.when(~F.col("first"), F.col("salt"))
         marked = undecided.withColumn("first", F.col("first") & is_first(finalists_together))
-    return marked.where(~F.col("first")).select("doc_id", "start", "end")
+    return marked.where(~F.col("first")).select("doc_id", "start", "end", *carried)
 
 
-def merged_spans(pieces: DataFrame, min_length: int = 1) -> DataFrame:
+def merged_spans(pieces: DataFrame, min_length: int = 1, exempt: Column | None = None) -> DataFrame:
     """Per `doc_id`, the sorted `spans` that its overlapping or touching pieces cover.
 
-    Ends are exclusive, and spans shorter than `min_length` are left out.
+    Ends are exclusive, and spans shorter than `min_length` are left out, unless one of their pieces
+    is `exempt`.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = pieces.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
     numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy("doc_id", "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.lit(False) if exempt is None else F.bool_or(exempt)).alias("exempt"),
     )
     return (
-        spans.where(F.col("end") - F.col("start") >= min_length)
+        spans.where(F.col("exempt") | (F.col("end") - F.col("start") >= min_length))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
