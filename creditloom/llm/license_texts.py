@@ -7,21 +7,31 @@ TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved"
 
 
 class Template(NamedTuple):
-    """One wording of a licence. `marks` are phrases that a match cannot lack, the rarest first."""
+    """One wording of a licence. `marks` are its telling phrases, the rarest first.
+
+    A match may lack only the `optional` marks, which are not needed to tell it from other wordings.
+    """
 
     license: str
     terms: str
     marks: tuple[str, ...]
     text: str
+    optional: tuple[str, ...] = ()
 
 
 # Per SPDX identifier: its terms and the names by which notices call it.
 _NAMES = {
-    "CC0-1.0": ("public_domain", "CC0"),
-    "Unlicense": ("public_domain", "Unlicense"),
+    "CC0-1.0": ("public_domain", "CC0", "CC0 1.0"),
+    "Unlicense": ("public_domain", "Unlicense", "The Unlicense"),
     "MIT": ("permissive", "MIT License"),
     "ISC": ("permissive", "ISC License"),
-    "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
+    "Apache-2.0": (
+        "permissive",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0",
+        "Apache 2.0 License",
+    ),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
@@ -40,6 +50,8 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ("non_commercial", "CC BY-NC-SA 4.0"),
     "CC-BY-NC-ND-4.0": ("non_commercial", "CC BY-NC-ND 4.0"),
 }
+# These are also a colour, a verb and a web server, so they name a licence only after "under".
+_AMBIGUOUS_NAMES = ("CC0", "Unlicense", "Apache 2.0")
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -87,6 +99,12 @@ TEMPLATES = (
         for license, (terms, *names) in _NAMES.items()
         for name in names
     ),
+    *(
+        Template(license, terms, (name,), name)
+        for license, (terms, *names) in _NAMES.items()
+        for name in names
+        if name not in _AMBIGUOUS_NAMES
+    ),
     *(
         Template(license, terms, ("SPDX", license), f"SPDX-License-Identifier: {license}")
         for license, (terms, *_) in _NAMES.items()
@@ -96,11 +114,13 @@ TEMPLATES = (
         for license, (name, version) in _GNU_EDITIONS.items()
     ),
     Template("Unlicense", "public_domain", ("unencumbered",), _UNLICENSE),
-    Template("MIT", "permissive", ("sublicense",), _MIT),
-    Template("ISC", "permissive", ("hereby", "without fee"), _ISC),
+    Template("MIT", "permissive", ("sublicense",), _MIT, optional=("sublicense",)),
+    Template(
+        "ISC", "permissive", ("hereby", "without fee"), _ISC, optional=("hereby", "without fee")
+    ),
     Template("Apache-2.0", "permissive", ("Apache License", "2.0"), _APACHE),
-    Template("BSD-2-Clause", "permissive", ("redistributions",), _BSD),
-    Template("BSD-3-Clause", "permissive", ("redistributions", "endorse"), _BSD + _THIRD_CLAUSE),
+    Template("BSD-2-Clause", "permissive", ("redistributions",), _BSD, optional=("redistributions",)),
+    Template("BSD-3-Clause", "permissive", ("endorse",), _BSD + _THIRD_CLAUSE),
     Template("MPL-2.0", "copyleft", ("Mozilla Public", "2.0"), _MOZILLA),
     Template("All-Rights-Reserved", "reserved", ("all rights reserved",), "All rights reserved."),
 )

@@ -1,5 +1,6 @@
 """Finding licence texts and notices in documents by patience alignment."""
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -34,9 +35,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: `doc_id`, its sorted `licenses`, their strictest `terms`, and all `matches`.
 
-    A match aligns at least `min_coverage` of a template's words and all of its marks, whatever the
-    case, spacing and punctuation. It has its `coverage` and its `start` and `end` in characters. Of
-    overlapping matches the one with the most words wins, and of those the earlier template.
+    A match aligns at least `min_coverage` of a template's words and holds its required marks,
+    whatever the case, spacing and punctuation. It has its `coverage` and its `start` and `end` in
+    characters. Of overlapping matches the one with the most words wins, and of those the earlier
+    template. A name that can only mean a licence is a template by itself.
 
     Without a match, as for a null or empty text, `terms` is null. A text of any length is read
     whole. Null ids and repeated rows come back as they are. An empty table gives no rows; other
@@ -46,7 +48,7 @@ def scan_licenses(
     schema = to_arrow_schema(StructType.fromDDL(_FOUND))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        any_cue = "|".join(sorted({wording.cue.pattern for wording in wordings}))
+        any_cue = "|".join(sorted({cue for wording in wordings for cue in wording.patterns}))
         for batch in text_batches(batches):
             found = [[] for _ in range(len(batch))]
             has_cue = pc.match_substring_regex(batch["text"], any_cue, ignore_case=True)
@@ -121,42 +123,66 @@ def _starts_of(phrase: list[str], words: list[str]) -> list[int]:
 
 
 class _Wording:
-    """A template as words. Its first mark is the cue that tells where to align it."""
+    """A template as words, with the cues that tell where to align it. Every match holds a cue."""
 
     def __init__(self, template: Template, min_coverage: float):
         self.template, self.words = template, _words(template.text)
-        self.marks = [_words(mark) for mark in template.marks]
-        if not self.marks or not all(m and _starts_of(m, self.words) for m in self.marks):
+        marks = [_words(mark) for mark in template.marks]
+        if not marks or not all(m and _starts_of(m, self.words) for m in marks):
             raise ValueError(f"A template of {template.license} needs marks that are in its text")
-        self.before_cue = _starts_of(self.marks[0], self.words)[0]
-        spelled = "[^a-z0-9]+".join(map(re.escape, self.marks[0]))
-        self.cue = re.compile(spelled.replace("licens", "licen[cs]"))
+        self.required = [_words(mark) for mark in template.marks if mark not in template.optional]
+        self.required_words = {word for mark in self.required for word in mark}
+        self.counts = Counter(self.words)
         self.needed = min_coverage * len(self.words)
         self.slack = max(INSERTED_WORDS, int(INSERTED_SHARE * len(self.words)))
 
+        self.cues = [(mark, _starts_of(mark, self.words)[0]) for mark in self.required[:1] or marks]
+        if not self.required:
+            # One word more than a match can lack. The longest words tend to be the rarest.
+            longest = sorted(enumerate(self.words), key=lambda placed: -len(placed[1]))
+            spare = len(self.words) - math.ceil(self.needed)
+            self.cues += [([word], at) for at, word in longest[: spare + 1]]
+        spelled = ("[^a-z0-9]+".join(map(re.escape, phrase)) for phrase, _ in self.cues)
+        self.patterns = {pattern.replace("licens", "licen[cs]") for pattern in spelled}
+
+    def may_match(self, present: set[str]) -> bool:
+        """Whether a text with these distinct words has enough of the template's."""
+        return self.required_words <= present and (
+            sum(self.counts[word] for word in present.intersection(self.counts)) >= self.needed
+        )
+
     def matches(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The number of aligned words, and the first and last of them, wherever the cue stands."""
-        for cue in _starts_of(self.marks[0], words):
-            origin = cue - self.before_cue
+        """The number of aligned words, and the first and last of them, wherever a cue stands."""
+        cues = [(own, cue) for phrase, own in self.cues for cue in _starts_of(phrase, words)]
+        matched = set()
+        for own, cue in cues:
+            if (own, cue) in matched:
+                continue
+            origin = cue - own
             start = max(origin - self.slack, 0)
             near = words[start : origin + len(self.words) + self.slack]
-            if (Counter(near) & Counter(self.words)).total() < self.needed:
+            if (Counter(near) & self.counts).total() < self.needed:
                 continue
             # Each side of the cue is aligned outwards from it, so that the nearest words are taken.
-            before = patience_alignment(self.words[: self.before_cue][::-1], words[start:cue][::-1])
-            after = patience_alignment(self.words[self.before_cue :], near[cue - start :])
-            places = sorted([cue - 1 - at for _, at in before] + [cue + at for _, at in after])
-            covered = words[places[0] : places[-1] + 1]
-            if len(places) >= self.needed and all(_starts_of(m, covered) for m in self.marks):
-                yield len(places), places[0], places[-1]
+            before = patience_alignment(self.words[:own][::-1], words[start:cue][::-1])
+            after = patience_alignment(self.words[own:], near[cue - start :])
+            pairs = [(own - 1 - here, cue - 1 - there) for here, there in reversed(before)]
+            pairs += [(own + here, cue + there) for here, there in after]
+            if not pairs or len(pairs) < self.needed:
+                continue
+            first, last = pairs[0][1], pairs[-1][1]
+            if all(_starts_of(mark, words[first : last + 1]) for mark in self.required):
+                matched.update(pairs)
+                yield len(pairs), first, last
 
 
 def _best_matches(text: str, wordings: Sequence[_Wording]) -> list[tuple]:
-    lower, words = text.lower(), _words(text)
+    words = _words(text)
+    present = set(words)
     candidates = [
         (-aligned, number, first, last)
         for number, wording in enumerate(wordings)
-        if wording.cue.search(lower)
+        if wording.may_match(present)
         for aligned, first, last in wording.matches(words)
     ]
     spans = [word.span() for word in _WORD.finditer(text)] if candidates else []
