@@ -119,10 +119,10 @@ def jaccard_components(
     *,
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
-    count_links: bool = False,
+    count_links: bool = True,
     block_bytes: int = BLOCK_TEXT_BYTES,
 ) -> DataFrame:
-    """Group the documents whose five-word shingles are at least 80% alike."""
+    """Group the documents whose five-word shingles are at least 80% alike, and count their links."""
     docs = _documents(spark, data_dir)
     return near_copy_groups(docs, shingle_words, percent, count_links, block_bytes)
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from creditloom.llm import near_copies
+from creditloom.llm import jobs, near_copies
 from creditloom.llm.components import smallest_reachable
 from creditloom.llm.near_copies import drop_near_copies, near_copy_groups
 from creditloom.llm.tile_products import multiply_tiles
@@ -114,6 +114,13 @@ def test_repeated_and_missing_ids(spark):
     assert rows(kept, "doc_id") == [(None,), (1,), (1,), (3,)]
 
 
+def test_the_job_counts_the_links_of_each_document(spark, tmp_path):
+    family = [(n, f"{prose(0, 60)} {prose(n, 1)}") for n in (1, 2, 3)]
+    documents(spark, [*family, (4, prose(4, 60))]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(jobs.jaccard_components(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)]
+
+
 def test_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
 
