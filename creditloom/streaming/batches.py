@@ -65,15 +65,18 @@ class UpsertTable:
         marks = self.table.marks()
         buckets = int(next(iter(marks.values()), shuffle_partitions(rows.sparkSession)))
         bucket = F.pmod(F.hash(*self.key), F.lit(buckets))
-        touched = [str(number) for (number,) in rows.select(bucket).distinct().collect()]
-        if not touched:
-            return
         # Hash partitions are these very buckets, so the join shuffles no further.
-        merged = rows.repartition(buckets, *self.key)
-        if marks:
-            stored = self.table.read(touched).repartition(buckets, *self.key)
-            merged = merged.unionByName(stored.join(merged, list(self.key), "anti"))
-        self.table.replace_parts(merged, bucket, touched, str(buckets))
+        merged = changed = rows.repartition(buckets, *self.key).persist()
+        try:
+            touched = [str(number) for (number,) in changed.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            if marks:
+                stored = self.table.read(touched).repartition(buckets, *self.key)
+                merged = changed.unionByName(stored.join(changed, list(self.key), "anti"))
+            self.table.replace_parts(merged, bucket, touched, str(buckets))
+        finally:
+            changed.unpersist()
 
     def read(self) -> DataFrame:
         if not self.table.marks():
@@ -105,7 +108,7 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def maintain(
     stream: DataFrame, out: Workspace, views: Sequence[View], mode: str, poll_seconds: int | None
 ) -> list[DataFrame]:
-    """Write each batch to the views' tables, and return these when the stream ends.
+    """Write each batch to the views' tables in turn, and return these when the stream ends.
 
     It ends once all that has landed is done. With `poll_seconds` it instead looks for new files at
     that interval until it is stopped.

@@ -10,7 +10,7 @@ from creditloom.operators.delinquency import delinquency_flags
 from creditloom.plans.addresses.jobs import REQUEST_ORDER, geocoder_lookups, with_location
 from creditloom.plans.retail.features import bill_totals, clean_lines
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.batches import FILES_PER_BATCH, View, drop_copies, maintain, read_landing
+from creditloom.streaming.batches import FILES_PER_BATCH, BatchTable, View, maintain, read_landing
 
 BILL_KEY = ("phone", "bill_id", "store_code")
 
@@ -58,30 +58,28 @@ def track_bill_totals(
 ) -> DataFrame:
     """Keep every bill's totals current as retail lines land, counting resent lines once.
 
-    Each line yields two facts: the line, and the bare item on its bill. Dropping repeated facts
-    makes both distinct counts plain sums, so no state entry grows with the size of a bill.
+    No line is too late, so all must be remembered. They go to a side table rather than into the
+    stream's state, which lives in the executors. Each batch totals the bills it touches anew.
     """
     lines = clean_lines(read_landing(spark, landing_dir, "retail_lines", files_per_batch))
-    is_line = F.col("is_line")
-    facts = (
-        lines.dropna(subset=[*BILL_KEY, "bill_date"])
-        .withColumn("is_line", F.explode(F.lit([True, False])))
-        .where(is_line | F.col("item_code").isNotNull())
-        .withColumn("bill_date", F.when(is_line, F.col("bill_date")))
-        # State keys are compared by their bytes; adding zero makes -0.0 equal 0.0.
-        .withColumns({name: F.when(is_line, F.col(name) + 0.0) for name in ("quantity", "amount")})
-    )
-    bills = (
-        drop_copies(facts, facts.columns)
-        .groupBy(*BILL_KEY)
-        .agg(
-            F.count_if(is_line).alias("lines"),
-            F.count_if(~is_line).alias("items"),
-            *[total.alias(name) for name, total in bill_totals().items()],
+    out, lines = Workspace(spark, out_dir), lines.dropna(subset=[*BILL_KEY, "bill_date"])
+    received = BatchTable(out, "bill_lines", lines.schema)
+
+    def changed_bills(batch: DataFrame) -> DataFrame:
+        bills = (
+            received.read()
+            .distinct()
+            .groupBy(*BILL_KEY)
+            .agg(
+                F.count("*").alias("lines"),
+                F.count_distinct("item_code").alias("items"),
+                *[total.alias(name) for name, total in bill_totals().items()],
+            )
         )
-    )
-    views = [View("bills", key=BILL_KEY)]
-    return maintain(bills, Workspace(spark, out_dir), views, "update", poll_seconds)[0]
+        return bills.join(batch.select(*BILL_KEY).distinct(), list(BILL_KEY), "semi")
+
+    views = [View(received.name), View("bills", changed_bills, BILL_KEY)]
+    return maintain(lines, out, views, "append", poll_seconds)[1]
 
 
 def track_case_locations(

@@ -192,3 +192,14 @@ def test_a_polling_stream_publishes_each_batch_while_it_runs(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
         assert job.result().count() == 2
+
+
+def test_bill_lines_are_remembered_outside_the_executors(deliver, tmp_path):
+    # The phone number is made up for the test.
+    line = {"phone": "1000000001", "store_code": "S", "bill_date": moment("2019-01-02")}
+    lines = [line | {"bill_id": str(bill), "amount": 1.0, "feed": "a"} for bill in range(100)]
+    before = set(deliver(upserts.track_bill_totals, "retail_lines", *lines).inputFiles())
+    bills = deliver(upserts.track_bill_totals, "retail_lines", lines[0], lines[0] | {"amount": 2.0})
+    assert rows(bills, "lines", "amount") == [(1, 1.0)] * 99 + [(2, 3.0)]
+    assert len(set(bills.inputFiles()) - before) == 1
+    assert not list((tmp_path / "out" / "progress").glob("*/state"))
