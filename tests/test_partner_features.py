@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.plans.accounts import jobs as accounts
+from creditloom.plans.loyalty import catalogue
 from creditloom.plans.loyalty import jobs as loyalty
 from creditloom.plans.mandates import jobs as mandates
 from creditloom.plans.payments import jobs as payments
 from creditloom.plans.retail import jobs as retail
 from creditloom.plans.retail.features import match_lines, phone_owners
-from creditloom.sources.tables import read_table
-from tests.support import copy_with, day, moment, rows, write_tables
+from creditloom.sources.tables import literal_table, read_table
+from tests.support import copy_with, day, moment, plan_of, rows, write_tables
 
 PHONE, DECIDED = "1000000001", day("2019-06-01")
 
@@ -121,3 +122,22 @@ def test_estimates_invert_an_exact_annuity(spark, tmp_path):
     )
     expected = (8884.878868, 8884.878868, 6.618546, 6.618546, 12, 12)
     assert estimates.first()[2:8] == pytest.approx(expected)
+
+
+def test_loyalty_features_become_columns_after_the_last_shuffle(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(catalogue, "CELLS_AT_ONCE", 8)
+    records = [(case, "ab"[case % 2], float(case), case % 3 or None) for case in range(60)]
+    block = literal_table(spark, records, "case_id bigint, category string, x double, y int")
+    blocks = {"loyalty_sums": block}
+    slots = catalogue.stack_blocks(blocks)
+    kept = catalogue.kept_features(catalogue.list_features(slots, blocks, 60))
+    cases = spark.range(61).selectExpr("id AS case_id", "-id AS fact")
+    wide = catalogue.widen(slots, kept, cases, "left")
+    plan = plan_of(wide)
+    assert "sums_x_a" not in plan[plan.index("Exchange") :]
+    assert wide.columns == ["case_id", "sums_x_a", "sums_x_b", "sums_y_a", "sums_y_b", "fact"]
+    expected = [
+        (case, *[value if own == name else None for value in (x, y) for name in "ab"], -case)
+        for case, own, x, y in [*records, (60, None, None, None)]
+    ]
+    assert rows(wide) == expected
