@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.operators.lookup import Lookup
 from creditloom.operators.ranking import ranked, running_totals
-from creditloom.operators.spatial.search import distinct, weigh_circles
+from creditloom.operators.spatial.search import distinct, weigh_circles, weigh_points
 from creditloom.operators.spatial.tiles import Tiling, cut_into_shards, cut_into_tiles, locations
 from creditloom.sources.scratch import checkpoint
 
@@ -81,6 +81,8 @@ def _count_inside(
     if not tiling.index:
         return _count_in_tiles(queries.withColumn("tile", F.lit(0)), tiling, names, not fixed)
 
+    # The queries are read up to three times, and may themselves come from a search.
+    queries = checkpoint(queries)
     geometry = ["lat", "lon", *[f"_{name}" for name in names]]
     routed = checkpoint(_route(queries.select(*geometry).distinct(), tiling, names))
     is_whole = F.col("tile") == _NO_TILE
@@ -128,15 +130,12 @@ def _count_in_tiles(
         radii = [asked[f"_{name}"].to_numpy() for name in names]
         circles, restore = distinct(np.vstack([locations(asked), *radii]))
         spots, weights = locations(known), known["weight"].to_numpy()
-        found = [
-            weigh_circles(circles[:2], row[None], spots, spots, weights) for row in circles[2:]
-        ]
-        for name, (inside, _, _) in zip(names, found):
-            asked = asked.append_column(name, pa.array(inside[0, restore]))
+        inside, rows, members = weigh_points(circles[:2], circles[2:], spots, weights)
+        for name, counts in zip(names, inside):
+            asked = asked.append_column(name, pa.array(counts[restore]))
         if not with_rim:
             return asked
 
-        _, rows, members = found[0]
         order = np.argsort(rows)
         starts = np.searchsorted(rows[order], np.arange(circles.shape[1] + 1))
         addresses = pa.StructArray.from_arrays(list(spots[:, members[order]]), ["lat", "lon"])

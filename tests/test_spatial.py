@@ -169,3 +169,24 @@ def test_empty_sides(spark):
     assert rows(radius_counts(some, none, {"near": 1}), "near") == [(0,)]
     assert knn_join(some, none, 3, "p").isEmpty()
     assert knn_join(none, some, 3, "q").isEmpty()
+
+
+@settings(deadline=None, database=None)
+@given(LATTICE, LATTICE, st.sampled_from([0, 80.3]))
+def test_strip_count_separates_the_inside_from_the_rim(queries, points, offset):
+    queries, points = np.array(queries) / 10 + offset, np.array(points) / 10 + offset
+    distances, weights = squared(queries, points), np.arange(len(points)) + 1
+    radii = np.stack([distances[:, 0], *np.full((len(queries), 3), [0, 0.25, np.inf]).T])
+    with mock.patch.object(search, "CIRCLES_AT_ONCE", 7):
+        inside, *rim = search.weigh_points(queries.T, radii, points.T, weights)
+    assert (inside == (distances < radii[:, :, None]) @ weights).all()
+    assert sorted(zip(*rim)) == sorted(zip(*np.nonzero(distances == distances[:, :1])))
+
+
+def test_a_wide_circle_measures_few_of_the_points_that_it_counts():
+    points = np.random.default_rng(1).random((2, 40_000))
+    with mock.patch.object(search, "_paired_squares", wraps=search._paired_squares) as measure:
+        inside, _, _ = search.weigh_points(
+            points[:, :50], np.full((1, 50), 0.16), points, np.ones(40_000, int)
+        )
+    assert sum(len(call.args[1]) for call in measure.call_args_list) < inside.sum() / 20
