@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from creditloom.functions.numbers import count_or_null, finite, ratio, sum_or_zero
 from creditloom.operators.cleaning import columns_like, nullify
-from creditloom.operators.quantiles import exact_quantiles
+from creditloom.operators.quantiles import counts_near_quantiles, quantiles_of_counts
 from creditloom.operators.relational import join_groups, top_rows, union_all
 from creditloom.operators.summaries import deviation
 from creditloom.sources.scratch import checkpoint
@@ -101,7 +101,9 @@ def _profile_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -
         F.min("_value").alias("minimum"),
         F.max("_value").alias("maximum"),
     )
-    return join_groups(moments, exact_quantiles(long, "_value", QUARTILES, keys), keys, "left")
+    counts = counts_near_quantiles(long, "_value", QUARTILES, keys)
+    quartiles = quantiles_of_counts(counts, "_value", QUARTILES, keys)
+    return join_groups(moments, quartiles, keys, "left")
 
 
 def _profile_texts(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -112,3 +112,21 @@ def test_correlation_uses_each_pairs_own_rows(spark):
     found = {row[:2]: row[2:] for row in rows(profiling.correlations(table, table.columns))}
     assert found["a", "b"] == found["b", "a"] == (2, pytest.approx(1))
     assert found["a", "flat"] == (3, None)
+
+
+def test_only_values_near_a_quantile_are_ranked(spark):
+    random = np.random.default_rng(2)
+    groups = {
+        "wide": random.normal(0.3, 1, 4000) ** 3,
+        "tied": random.integers(-1, 2, 500).astype(float),
+        None: np.array([-1e300, -1.001, -1.0, -5e-324, 0.0, 5e-324, 7.0, 7.001, 9e9, 9.001e9]),
+    }
+    records = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    table = literal_table(spark, records, "name string, value double")
+    counts = quantiles.counts_near_quantiles(table, "value", profiling.QUARTILES, ["name"])
+    assert counts.count() < 1000
+    found = quantiles.quantiles_of_counts(counts, "value", profiling.QUARTILES, ["name"]).collect()
+    assert {name: figures for name, *figures in found} == {
+        name: pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist(), rel=1e-12)
+        for name, values in groups.items()
+    }
