@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from creditloom.operators.spatial import estimates, search, tiles
+from creditloom.operators.spatial import estimates, neighbours, search, tiles
 from creditloom.operators.spatial.counts import distance_rank, radius_counts
 from creditloom.operators.spatial.neighbours import estimate_from_neighbours, knn_join
 from creditloom.sources.tables import literal_table
@@ -190,3 +190,24 @@ def test_a_wide_circle_measures_few_of_the_points_that_it_counts():
             points[:, :50], np.full((1, 50), 0.16), points, np.ones(40_000, int)
         )
     assert sum(len(call.args[1]) for call in measure.call_args_list) < inside.sum() / 20
+
+
+@settings(deadline=None, database=None)
+@given(LATTICE, LATTICE, st.integers(1, 20))
+def test_a_reach_bound_holds_k_points(queries, points, k):
+    queries, points, k = np.array(queries) / 10, np.array(points) / 10, min(k, len(points))
+    exact = np.sort(squared(queries, points))[:, k - 1]
+    assert (search.reach_bounds(queries.T, points.T, k) >= exact).all()
+
+
+@pytest.mark.parametrize("gap", [0, 5], ids=["adjoining tile", "distant tile"])
+def test_only_queries_near_a_border_are_searched_for_their_reach(gap):
+    spots, k = np.random.default_rng(4).random((2000, 2)), 5
+    low, high = np.array([[1.0 + gap], [0.0]]), np.array([[2.0 + gap], [1.0]])
+    other = {"low": low, "high": high, "weight": np.array([k])}
+    with mock.patch.object(neighbours, "nearest", wraps=search.nearest) as spy:
+        found, reach, _ = neighbours._border_queries(spots.T, spots.T, other, k, 0.0)
+    exact = np.sort(squared(spots, spots))[:, k - 1]
+    crossing = (low[0, 0] - spots[:, 0]) ** 2 <= exact
+    assert sorted(zip(*found, reach)) == sorted(zip(*spots[crossing].T, exact[crossing]))
+    assert sum(call.args[0].shape[1] for call in spy.call_args_list) < len(spots) / 10
